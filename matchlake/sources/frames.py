@@ -1,0 +1,21 @@
+"""Small DataFrames for job reports, and unions of many DataFrames."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow keeps Python workers out of its plan."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames by column name; a column that a frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

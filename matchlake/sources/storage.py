@@ -1,0 +1,78 @@
+"""Small file operations on any file system that Spark can reach. No table data passes here."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def visible_entries(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> list[str]:
+    """The sorted names in a folder that match a glob; by default those that Spark would read."""
+    return sorted(entry.getPath().getName() for entry in _matches(spark, folder, pattern))
+
+
+def has_entries(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> bool:
+    """Whether ``visible_entries`` would find anything, without fetching the names."""
+    return len(_matches(spark, folder, pattern)) > 0
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is no such file."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, making its folder if needed."""
+    system, location = _locate(spark, path)
+    stream = system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def add_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a new file under a hidden name and then reveal it, so no reader sees half of it."""
+    write_text(spark, f"{folder}/_{name}", text)
+    system, hidden = _locate(spark, f"{folder}/_{name}")
+    if not system.rename(hidden, _locate(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"Could not add {name} to {folder}")
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder if it is absent, and return its full address including the scheme."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Make a folder that did not exist before and have it removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/{name}"
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        raise FileExistsError(folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> list[JavaObject]:
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern))
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _hadoop(spark, "Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def _hadoop(spark: SparkSession, class_name: str) -> JavaObject:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
