@@ -116,9 +116,14 @@ def player_events(goals: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def proper_matches(matches: DataFrame) -> DataFrame:
-    """The matches that were really played: two scores and two different, named clubs."""
+    """The matches that were really played."""
+    return matches.where(is_proper_match())
+
+
+def is_proper_match() -> Column:
+    """Whether a match has two scores and two different, named clubs."""
     played = F.expr("home_score IS NOT NULL AND away_score IS NOT NULL AND home != away")
-    return matches.where(played & is_filled("home") & is_filled("away"))
+    return played & is_filled("home") & is_filled("away")
 
 
 def both_sides(matches: DataFrame) -> DataFrame:

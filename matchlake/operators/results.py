@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.numbers import percent, rounded_ratio
 from matchlake.operators.cleansing import dedup_matches, drop_blank
-from matchlake.operators.facts import WIN_POINTS, club_results, match_sides, proper_matches
+from matchlake.operators.facts import (
+    WIN_POINTS,
+    club_results,
+    is_proper_match,
+    match_sides,
+    proper_matches,
+)
 from matchlake.scaling import windows
+from matchlake.scaling.filters import where_computed
 from matchlake.scaling.joins import lookup
 
 LEAGUE = ("competition", "season")
@@ -54,7 +61,10 @@ def standings(matches: DataFrame) -> DataFrame:
 
 def clean_standings(matches: DataFrame) -> DataFrame:
     """League tables that count each played match once and unite the spellings of a club."""
-    return standings(proper_matches(dedup_matches(matches))).drop("goal_diff", "points_pct")
+    # Folding is costly, so the test on the folded names must not be pushed below it.
+    played = where_computed(dedup_matches(matches), is_proper_match())
+    record = ("points", "played", "wins", "draws", "losses", "goals_for", "goals_against")
+    return standings(played).select(*LEAGUE, "club", "rank", *record)
 
 
 def home_away_performance(matches: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from matchlake.operators.facts import DELIVERY_ORDER
 from matchlake.plans.lake import Lake
 from matchlake.scaling.concurrency import map_jobs
 from matchlake.scaling.joins import latest
-from matchlake.scaling.scratch import materialize
 from matchlake.schemas import MATCH_KEY
 from matchlake.sources import flat_files, match_feed
 from matchlake.sources.tables import Table
@@ -59,7 +58,7 @@ def merge_feed(lake: Lake, lines: DataFrame) -> None:
     changes = match_feed.feed_results(lines).selectExpr(
         *MATCH_KEY, *_SCORES, "'INSERTED' AS action", "line_id AS source_id", "landed_at AS as_of"
     )
-    current_results(lake).merge(materialize(changes), _newest_version)
+    current_results(lake).merge(changes, _newest_version)
 
 
 def _newest_version(stored: DataFrame, changes: DataFrame) -> DataFrame:

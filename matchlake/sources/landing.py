@@ -7,6 +7,10 @@ Percent escapes in a file name are decoded, which lets a name hold what a file s
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.sources import storage
+
+_NAME_WITH_GLOB = r"*{\[,\],\{,\},\*,\?,\\}*"
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in the folder as ``file_name`` and ``content``."""
@@ -19,6 +23,17 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _named(reader.text(folder, wholetext=True))
 
 
+def without_repeats(batch: DataFrame, folder: str) -> DataFrame:
+    """A batch of ``stream_files`` with each file once.
+
+    Spark reads the whole batch again for every file with a glob character in its name, such as
+    ``liga-2020 [1].json``. Only a folder with such a name pays for the shuffle that undoes this.
+    """
+    if storage.has_entries(batch.sparkSession, folder, _NAME_WITH_GLOB):
+        return batch.dropDuplicates(["file_name"])
+    return batch
+
+
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file as ``file_name``, ``line_no`` from 1, and ``line``."""
     lines = F.split(F.regexp_replace("content", r"\r?\n\z", ""), r"\r?\n")

@@ -1,9 +1,9 @@
 """Tables stored as folders of files, and the ways in which jobs change them."""
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,32 +58,33 @@ class Table:
 
         The new partitions are first written aside and marked as pending. If the job stops while it
         swaps them in, the next merge completes the swap before it reads, so no row is lost. For a
-        repeated merge to double nothing, ``combine`` must be idempotent. ``changes`` is read more
-        than once, so persist it if it is costly.
+        repeated merge to double nothing, ``combine`` must be idempotent. ``changes`` is computed
+        exactly once, as the batch of a stateful stream has to be.
         """
-        self._complete_merge(changes.schema)
-        if not self.exists():
-            self.overwrite(combine(changes.limit(0), changes))
-            return
-        touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
-        if touched:
-            stored = self.read(changes.schema).where(F.col(self.partition_by).isin(touched))
-            self._merged_rows.overwrite(combine(stored, changes))
-            storage.write_text(self.spark, self._merge_state, _PENDING)
-            self._complete_merge(changes.schema)
-
-    @property
-    def _merged_rows(self) -> "Table":
-        return replace(self, path=f"{self.path}/_merge/rows", format="parquet", partition_by=None)
-
-    @property
-    def _merge_state(self) -> str:
-        return f"{self.path}/_merge/state"
+        schema = changes.schema
+        self._complete_merge(schema)
+        seen = Observation()
+        self._aside("changes").overwrite(changes.observe(seen, self._partitions()))
+        changes, touched = self._aside("changes").read(schema), seen.get["partitions"]
+        merged = combine(self.read(schema).where(F.col(self.partition_by).isin(touched)), changes)
+        if any(storage.has_entries(self.spark, self._folder(value)) for value in touched):
+            self._aside("rows").overwrite(merged)
+            storage.write_text(self.spark, self._aside("state").path, _PENDING)
+            self._complete_merge(schema)
+        elif touched:
+            self._write(merged, "dynamic")
+        elif not self.exists():
+            self._empty_partition(changes, _NULL_PARTITION)
 
     def _complete_merge(self, schema: StructType) -> None:
-        if storage.read_text(self.spark, self._merge_state) == _PENDING:
-            self._write(self._merged_rows.read(schema), "dynamic")
-            storage.write_text(self.spark, self._merge_state, "")
+        state = self._aside("state").path
+        if storage.read_text(self.spark, state) == _PENDING:
+            self._write(self._aside("rows").read(schema), "dynamic")
+            storage.write_text(self.spark, state, "")
+
+    def _aside(self, name: str) -> "Table":
+        """Working space that readers do not see, and that goes when the table is overwritten."""
+        return Table(self.spark, f"{self.path}/_merge/{name}")
 
     def _write(self, rows: DataFrame, partition_mode: str) -> dict:
         """Overwrite the table or only the partitions with rows, and tell what was written."""
@@ -91,7 +92,7 @@ class Table:
         if self.partition_by:
             # Few files for a small partition, and many tasks for a big one.
             rows = rows.hint("rebalance", self.partition_by)
-            metrics.append(F.collect_set(self.partition_by).alias("partitions"))
+            metrics.append(self._partitions())
         written = Observation()
         writer = self._writer(rows.observe(written, *metrics)).options(
             partitionOverwriteMode=partition_mode, overwriteSchema=partition_mode == "static"
@@ -99,10 +100,15 @@ class Table:
         writer.save(self.path, partitionBy=self.partition_by)
         return written.get
 
+    def _partitions(self) -> Column:
+        return F.collect_set(self.partition_by).alias("partitions")
+
+    def _folder(self, value: int | str) -> str:
+        return f"{self.path}/{self.partition_by}={value}"
+
     def _empty_partition(self, rows: DataFrame, value: int | str) -> None:
         """Store a partition without rows. It also keeps the schema of an empty table readable."""
-        folder = f"{self.path}/{self.partition_by}={value}"
-        self._writer(rows.drop(self.partition_by).limit(0)).save(folder)
+        self._writer(rows.drop(self.partition_by).limit(0)).save(self._folder(value))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.format).mode("overwrite")

@@ -31,7 +31,7 @@ def start_event_counts(
     )
     table = job.table("event_counts", "period")
     return [
-        job.on_update("event_counts", counts, lambda changes: upsert(table, changes, keys)),
+        job.for_each_batch("event_counts", counts, lambda changes, _: upsert(table, changes, keys)),
         job.append("late_events", events.where(~is_on_time())),
     ]
 

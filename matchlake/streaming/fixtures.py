@@ -3,7 +3,7 @@
 An event counts however late it comes, so the state keeps one small row of totals per fixture.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from matchlake.operators.results import LEAGUE, standings
 from matchlake.scaling.joins import latest
 from matchlake.schemas import MATCH_KEY
 from matchlake.streaming.events import unique_events
-from matchlake.streaming.runner import LiveJob, persisted, upsert
+from matchlake.streaming.runner import LiveJob, upsert
 
 # Fixtures of the same days have neighbouring numbers, so a batch touches few of these buckets.
 _FIXTURES_PER_RANGE = 100_000
@@ -34,7 +34,8 @@ def start_scoreboard(job: LiveJob, events: DataFrame) -> list[StreamingQuery]:
     )
     last = {f"last_{name}": F.col(f"last.{name}") for name in ("event_time", "event_type")}
     board = totals.withColumns(last).drop("last")
-    return [job.on_update("scoreboard", board, lambda rows: _store(job, "scoreboard", rows))]
+    name = "scoreboard"
+    return [job.for_each_batch(name, board, lambda changed, _: _store(job, name, changed))]
 
 
 def read_scoreboard(job: LiveJob) -> DataFrame:
@@ -47,16 +48,17 @@ def start_standings(job: LiveJob, events: DataFrame) -> list[StreamingQuery]:
     # A later full-time event can move a fixture to another season; both must then be redone.
     seasons = F.expr("collect_set(season) FILTER (WHERE event_type = 'full_time') AS seasons")
 
-    def update(changed: DataFrame) -> None:
-        results = _store(job, "results", changed.drop("seasons"))
+    def update(changed: DataFrame, _: int) -> None:
+        seen = Observation()
+        watched = changed.observe(seen, F.expr("flatten(collect_set(seasons)) AS seasons"))
+        results = _store(job, "results", watched.drop("seasons"))
         tables = job.table("standings", "season")
         if not tables.exists():
             tables.overwrite(standings(results))
-        elif touched := changed.selectExpr("explode(seasons)").distinct().collect():
-            redone = [row[0] for row in touched]
+        elif redone := seen.get["seasons"]:
             tables.replace_partitions(standings(results.where(results.season.isin(redone))), redone)
 
-    return [job.on_update("standings", finished_fixtures(events, seasons), update)]
+    return [job.for_each_batch("standings", finished_fixtures(events, seasons), update)]
 
 
 def read_standings(job: LiveJob) -> DataFrame:
@@ -68,11 +70,12 @@ def read_standings(job: LiveJob) -> DataFrame:
 def start_result_check(job: LiveJob, events: DataFrame, matches: DataFrame) -> list[StreamingQuery]:
     """Keep a verdict on whether each finished fixture agrees with the static match fact."""
 
-    def update(changed: DataFrame) -> None:
-        with persisted(check_results(changed, matches)) as verdicts:
-            _store(job, "result_check", verdicts)
+    def update(changed: DataFrame, _: int) -> None:
+        batch = job.table("changed_fixtures")
+        batch.overwrite(changed)
+        _store(job, "result_check", check_results(batch.read(changed.schema), matches))
 
-    return [job.on_update("result_check", finished_fixtures(events), update)]
+    return [job.for_each_batch("result_check", finished_fixtures(events), update)]
 
 
 def read_result_check(job: LiveJob) -> DataFrame:

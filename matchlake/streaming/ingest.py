@@ -29,7 +29,8 @@ def start_ingest(
     if bronze.exists() and not stored_batches(bronze):
         raise ValueError(f"{bronze.path} was built by a full refresh and cannot be appended to.")
 
-    def store(files: DataFrame, batch: int) -> None:
+    def store(arrived: DataFrame, batch: int) -> None:
+        files = landing.without_repeats(arrived, lake.folder("landing"))
         first_record_id = _next_record_id(bronze, batch)
         contents = {
             _partition(bronze, batch): season_files.bronze_matches(files, first_record_id),

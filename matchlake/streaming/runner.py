@@ -42,25 +42,15 @@ class LiveJob:
         return self._start(name, rows.writeStream.format(table.format).option("path", table.path))
 
     def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
         """Start passing the new and changed rows of each batch to ``handle``.
 
-        After a stop the last batch may come again, so ``handle`` must be idempotent.
+        After a stop the last batch may come again, so ``handle`` must be idempotent. It must read
+        the batch of a stateful stream exactly once.
         """
         return self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
 
-    def on_update(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame], object]
-    ) -> StreamingQuery:
-        """As ``for_each_batch`` for a stateful stream, whose batches must be computed just once."""
-
-        def handle_persisted(batch: DataFrame, _: int) -> None:
-            with persisted(batch):
-                handle(batch)
-
-        return self.for_each_batch(name, rows, handle_persisted)
-
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         settings = dict(_STREAM_SETTINGS)
@@ -71,16 +61,6 @@ class LiveJob:
             return writer.trigger(**trigger).start(checkpointLocation=progress)
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows and keep them for the block. Joins then know their true size."""
-    try:
-        rows.persist().write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
     """Replace or insert one row per key. The key must determine the row's partition."""
     table.merge(
