@@ -3,25 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LAST_MINUTE = 120
+from matchlake.functions.text import captured
+
 FULL_TIME = 90
 
 # Each quarter of an hour with its last minute, and the label of everything after full time.
 QUARTERS = {"0-15": 15, "16-30": 30, "31-45": 45, "46-60": 60, "61-75": 75, "76-90": 90}
 AFTER_FULL_TIME = "90+"
 
+# No match lasts longer than 120 minutes.
+_UP_TO_120 = "120|1[01][0-9]|[0-9]{1,2}"
+
 
 def minute(text: Column | str) -> Column:
     """The number that the text starts with, so 45 for ``45+2'``; null if none or above 120."""
-    digits = F.regexp_extract(text, r"^ *+0*([0-9]{1,3})(?![0-9])", 1)
-    number = F.nullif(digits, F.lit("")).try_cast("int")
-    return F.when(number <= LAST_MINUTE, number)
+    return captured(text, rf"^ *+0*({_UP_TO_120})(?![0-9])").try_cast("int")
 
 
 def added_time(text: Column | str) -> Column:
     """The minutes of added time, so 2 for ``45+2'``, or 0. A double, so no length overflows it."""
-    digits = F.regexp_extract(text, r"^ *+[0-9]++\+([0-9]++)", 1)
-    return F.concat(F.lit("0"), digits).try_cast("double")
+    return F.zeroifnull(captured(text, r"^ *+[0-9]++\+([0-9]++)").try_cast("double"))
 
 
 def match_clock(text: Column | str) -> Column:

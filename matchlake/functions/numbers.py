@@ -27,8 +27,10 @@ def score(text: Column) -> Column:
 
 def lenient_number(text: Column | str) -> Column:
     """A finite double from text that may have percent signs, a decimal comma or an exponent."""
-    number = stripped_match(F.translate(text, ",%", "."), _DECIMAL + _EXPONENT).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    plain = F.replace(F.replace(text, F.lit("%")), F.lit(","), F.lit("."))
+    number = stripped_match(plain, _DECIMAL + _EXPONENT).try_cast("double")
+    # The remainder keeps a finite number and makes an overflowed one NaN, with a single parse.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def statistic_digits(text: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Blank tests, white space and name folding."""
 
+import re
 import unicodedata
 from functools import cache
 
@@ -12,6 +13,10 @@ SPACE = r"[\s\x1c-\x1f\x85\p{Z}]"
 # What sources write in place of a missing name. Case matters: 'NaN' could be somebody.
 PLACEHOLDERS = ("", "-", "nan", "None", "null")
 
+# Nearly all names are such letters with single spaces, and need nothing but a small table.
+_COMMON_LETTER = "[!-~À-ÅÇ-ÏÑ-ÖÙ-Ýà-åç-ïñ-öù-ý]"
+_TIDY_NAME = rf"^{_COMMON_LETTER}++(?: {_COMMON_LETTER}++)*+\z"
+
 # No character from here on decomposes into ASCII.
 _END_OF_DECOMPOSABLE = 0x20000
 
@@ -21,9 +26,14 @@ def is_filled(text: Column | str) -> Column:
     return F.trim(text) != ""
 
 
+def captured(text: Column | str, pattern: str) -> Column:
+    """The first group of the first match, or null. Unlike ``nullif``, this matches only once."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
+
+
 def stripped_match(text: Column | str, pattern: str) -> Column:
     """The text without outer white space if all of that matches ``pattern``, else null."""
-    return F.nullif(F.regexp_extract(text, rf"^{SPACE}*+({pattern}){SPACE}*+\z", 1), F.lit(""))
+    return captured(text, rf"^{SPACE}*+({pattern}){SPACE}*+\z")
 
 
 def fold_name(name: Column) -> Column:
@@ -34,11 +44,18 @@ def fold_name(name: Column) -> Column:
     a time, so a character table does the same work without leaving the JVM.
     """
     single, several = _ascii_forms()
-    translated = F.translate(_spell_out(name, several), "".join(single), "".join(single.values()))
-    ascii_only = F.regexp_replace(translated, r"[^\x00-\x7f]+", "")
-    spaced = F.trim(F.regexp_replace(ascii_only, f"{SPACE}+", " "))
+    common = {letter: form for letter, form in single.items() if re.match(_COMMON_LETTER, letter)}
+    ascii_only = F.regexp_replace(_translate(_spell_out(name, several), single), r"\P{ASCII}+", "")
     placeholder = rf"^{SPACE}*+(?:{'|'.join(PLACEHOLDERS)}){SPACE}*+\z"
-    return F.when(~name.rlike(placeholder), spaced)
+    return (
+        F.when(name.rlike(placeholder), None)
+        .when(name.rlike(_TIDY_NAME), _translate(name, common))
+        .otherwise(F.trim(F.regexp_replace(ascii_only, f"{SPACE}+", " ")))
+    )
+
+
+def _translate(name: Column, forms: dict[str, str]) -> Column:
+    return F.translate(name, "".join(forms), "".join(forms.values()))
 
 
 def _spell_out(name: Column, forms: dict[str, str]) -> Column:

@@ -1,47 +1,26 @@
 """Strict JSON parsing and type tests on Spark's ``VARIANT`` values."""
 
-import uuid
-
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An object whose fields may have any type.
 FIELDS = "MAP<STRING, VARIANT>"
 
-# The JSON type that each opening character stands for; every other value is a number.
-_TYPE_BY_OPENING = {
-    "{": "object",
-    "[": "array",
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-}
-
-_END_MARK = uuid.uuid4().hex
-
-
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's repeated keys win. By default Spark rejects such valid JSON."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def parse_whole(text: Column | str, data_type: str) -> Column:
-    """Text that is exactly one JSON value, as ``data_type``; null for any other text or shape.
-
-    Spark's parser stops after the first value and overlooks what follows it. The text is therefore
-    parsed as the first entry of a list, which must go on with a mark that no input contains.
-    """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = F.try_variant_get(listed, "$[1]", "string") == _END_MARK
-    return F.when(complete, F.try_variant_get(listed, "$[0]", data_type))
-
-
-def json_type(value: Column | str) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null'; null for a missing value."""
-    opening = F.substring(F.to_json(value), 1, 1)
-    types = F.create_map(*(F.lit(text) for entry in _TYPE_BY_OPENING.items() for text in entry))
-    return F.when(opening.isNotNull(), F.coalesce(types[opening], F.lit("number")))
+# Casting to a struct tells objects from other values without copying their fields.
+ANY_OBJECT = "STRUCT<absent: STRING>"
+
+
+def json_type(value: Column) -> Column:
+    """One of object, array, string, number, boolean and null; a null column for no value."""
+    scalar = F.schema_of_variant(value)
+    return (
+        F.when(value.try_cast(ANY_OBJECT).isNotNull(), "object")
+        .when(value.try_cast(f"ARRAY<{ANY_OBJECT}>").isNotNull(), "array")
+        .when(scalar == "STRING", "string")
+        .when(scalar == "BOOLEAN", "boolean")
+        .when(F.is_variant_null(value), "null")
+        .when(value.isNotNull(), "number")
+    )
 
 
 def json_string(value: Column) -> Column:

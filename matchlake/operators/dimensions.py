@@ -33,7 +33,8 @@ def dim_player(goals: DataFrame, cards: DataFrame) -> DataFrame:
 
 def one_name_per_key(dimension: DataFrame, name: str) -> DataFrame:
     """The smallest spelling in column ``name`` for each key in column ``<name>_id``."""
-    return dimension.groupBy(f"{name}_id").agg(F.min(name).alias(name))
+    # Under a plain min, Spark skips the distinct of an unstored dimension and hashes every fact.
+    return dimension.groupBy(f"{name}_id").agg(F.min_by(name, name).alias(name))
 
 
 def goals_with_context(

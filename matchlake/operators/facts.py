@@ -4,6 +4,8 @@ Each fact is one scan without a shuffle. Nothing is merged or respelled here: ev
 match stays, as written. ``operators.cleansing`` offers the cleansed view.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,7 @@ _EVENT = (*_MATCH, "club", "opponent", "is_home", "player")
 
 def fact_match(bronze: DataFrame) -> DataFrame:
     """One typed row per delivery. Without two readable scores there is no winner to name."""
-    scored = _keyed(bronze).withColumns(
-        {f"{side}_score": score(F.col(f"goals.{side}")) for side in ("home", "away")}
-    )
-    return scored.selectExpr(
+    return _keyed(bronze).selectExpr(
         *_MATCH,
         "hour_text",
         "clubs.home AS home",
@@ -126,6 +125,11 @@ def is_proper_match() -> Column:
     return played & is_filled("home") & is_filled("away")
 
 
+def with_date_and_scores(bronze: DataFrame) -> DataFrame:
+    """Bronze with ``match_date``, ``home_score`` and ``away_score``, each null if unreadable."""
+    return bronze.withColumns(_typed_columns())
+
+
 def both_sides(matches: DataFrame) -> DataFrame:
     """Each row twice, with ``is_home`` true and false.
 
@@ -141,9 +145,18 @@ def side_label() -> Column:
 
 
 def _keyed(bronze: DataFrame) -> DataFrame:
-    dated = bronze.withColumn("match_date", day_first_date(F.col("date_text")))
     key = match_key("season", "round_no", "clubs.home", "clubs.away", "match_date")
-    return dated.withColumn("match_id", key)
+    return with_date_and_scores(bronze).withColumn("match_id", key)
+
+
+@cache
+def _typed_columns() -> dict[str, Column]:
+    """Built once: nearly every job starts with these, and they take many calls to the JVM."""
+    return {
+        "match_date": day_first_date(F.col("date_text")),
+        "home_score": score(F.col("goals.home")),
+        "away_score": score(F.col("goals.away")),
+    }
 
 
 def _keyed_sides(bronze: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.minutes import match_clock
-from matchlake.functions.nested import card_minutes, goal_count, goal_minutes
-from matchlake.functions.numbers import score
-from matchlake.operators.facts import club_results, side_label
+from matchlake.functions.nested import card_minutes, goal_minutes
+from matchlake.operators.facts import club_results, side_label, with_date_and_scores
 
 _SIDES = ("home", "away")
 
@@ -20,19 +19,14 @@ def comebacks(bronze: DataFrame) -> DataFrame:
 
     Only matches whose goal lists agree with the score, with every minute readable, are replayed.
     """
-    scored = bronze.select(
-        "season",
-        "clubs.home",
-        "clubs.away",
-        "goals_player",
-        *(score(F.col(f"goals.{side}")).alias(f"{side}_score") for side in _SIDES),
+    scored = with_date_and_scores(bronze).select(
+        "season", "clubs.*", "home_score", "away_score", "goals_player"
     )
-    for side in _SIDES:
-        scored = scored.where(goal_count(F.col(f"goals_player.{side}")) == F.col(f"{side}_score"))
     sides = _from_own_side(club_results(_goal_clocks(scored)))
     # The deficit peaks on conceding: the goals against so far, less those scored by then.
     deficit = F.expr(
-        """if(forall(concat(scored, conceded), goal -> goal.minute IS NOT NULL),
+        """if(size(scored) = goals_for AND size(conceded) = goals_against
+                  AND forall(concat(scored.minute, conceded.minute), minute -> minute IS NOT NULL),
               array_max(transform(sort_array(conceded),
                   (goal, earlier) -> earlier + 1 - size(filter(scored, own -> own <= goal)))),
               NULL)"""

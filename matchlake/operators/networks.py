@@ -9,6 +9,12 @@ from matchlake.scaling import windows
 from matchlake.scaling.components import with_component
 from matchlake.scaling.joins import lookup
 from matchlake.scaling.scratch import checkpoint, materialize
+from matchlake.sources.frames import small_frame
+
+# The name of PageRank's extra node. No club in a played match has a blank name.
+_POOL = ""
+
+_STEPS_PER_CHECKPOINT = 7
 
 
 def club_networks(matches: DataFrame) -> DataFrame:
@@ -24,38 +30,54 @@ def club_networks(matches: DataFrame) -> DataFrame:
     return windows.group_values(labelled, ["component"], figures).drop("component")
 
 
-def club_strength(matches: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
+def club_strength(
+    matches: DataFrame, steps: int = 20, damping: float = 0.85, max_links_per_task: int = 2_000_000
+) -> DataFrame:
     """PageRank over played matches, in which every loser passes strength on to its winner.
 
     A club that never lost passes its strength to all clubs evenly. Strengths add up to 1.
+
+    A hub has at most one link per club. While one task can take that many, a step is a single
+    shuffle; beyond that it pays for a second one, which lets Spark split the hubs.
     """
     meetings = club_results(proper_matches(matches)).groupBy("club", "opponent")
     pairs = materialize(
         meetings.agg(F.count_if("won").alias("victories"), F.count_if("lost").alias("defeats"))
     )
-    size = Observation()
     records = pairs.groupBy("club").agg(
         F.sum("victories").alias("wins"), F.sum("defeats").alias("losses")
     )
+    size = Observation()
     clubs = materialize(records.observe(size, F.count("*").alias("clubs")))
     club_count = max(size.get["clubs"], 1)
-    defeats = lookup(pairs.where("defeats > 0"), clubs, ["club"])
-    links = materialize(defeats.selectExpr("club", "opponent", "defeats / losses AS share"))
-
-    # A strength is what the club won through links plus an even share of everything else.
-    even_share, winnings = 1 / club_count, None
-    for _ in range(steps):
-        flows = _with_strength(links, winnings, even_share)
-        passed = Observation()
-        received = flows.groupBy(F.col("opponent").alias("club")).agg(
-            (F.expr("sum(strength * share)") * damping).alias("won")
+    links = checkpoint(_strength_links(pairs, clubs, club_count, damping))
+
+    # All strength starts in the pool; one extra step deals it out evenly.
+    strengths = small_frame(matches.sparkSession, [(_POOL, 1.0)], "club STRING, strength DOUBLE")
+    for step in range(1, steps + 2):
+        if club_count <= max_links_per_task:
+            flows = links.join(strengths.hint("shuffle_hash"), "club")
+        else:
+            flows = lookup(links, strengths, ["club"], "inner")
+        strengths = flows.groupBy(F.col("target").alias("club")).agg(
+            F.expr("sum(strength * share) AS strength")
         )
-        winnings = checkpoint(received.observe(passed, F.sum("won").alias("total")))
-        even_share = (1 - (passed.get["total"] or 0)) / club_count
-    return _with_strength(clubs, winnings, even_share).select("club", "strength", "wins", "losses")
+        if step % _STEPS_PER_CHECKPOINT == 0:
+            strengths = checkpoint(strengths)
+    return strengths.join(clubs, "club")
+
 
+def _strength_links(pairs: DataFrame, clubs: DataFrame, count: int, damping: float) -> DataFrame:
+    """The ``share`` of its strength that each ``club`` passes to each ``target`` in a step.
 
-def _with_strength(rows: DataFrame, winnings: DataFrame | None, even_share: float) -> DataFrame:
-    if winnings is None:
-        return rows.withColumn("strength", F.lit(even_share))
-    return lookup(rows, winnings, ["club"]).withColumn("strength", F.zeroifnull("won") + even_share)
+    What clubs spread evenly goes through a pool instead of a link to every club. The pool is paid
+    in the step in which a club receives the strength, so that it pays out without delay in the next.
+    """
+    defeats = lookup(pairs.where("defeats > 0"), clubs, ["club"]).selectExpr(
+        "club", "opponent AS target", f"{damping}D * defeats / losses AS share"
+    )
+    dealt = clubs.select(F.lit(_POOL), "club", F.lit(1 / count))
+    direct = defeats.union(dealt)
+    spills = clubs.selectExpr("club AS target", f"if(losses = 0, 1, 1 - {damping}D) AS spill")
+    pooled = lookup(direct, spills, ["target"]).groupBy("club")
+    return direct.union(pooled.agg(F.lit(_POOL), F.expr("sum(share * spill)")))

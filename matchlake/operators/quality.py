@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.dates import day_first_date
 from matchlake.functions.nested import goal_count
-from matchlake.functions.numbers import score
 from matchlake.functions.text import is_filled
 from matchlake.operators.cleansing import fold_names
-from matchlake.operators.facts import DELIVERY_ORDER
+from matchlake.operators.facts import DELIVERY_ORDER, with_date_and_scores
 from matchlake.operators.results import LEAGUE
 from matchlake.scaling.joins import lookup
 from matchlake.schemas import MATCH_KEY
@@ -26,15 +24,8 @@ def quality_report(bronze: DataFrame, events: DataFrame) -> DataFrame:
     An orphan is a live event whose match is not in Bronze. Both inputs are reduced to one row per
     match before they meet, so no flood of copies or events ends up in one task.
     """
-    deliveries = bronze.select(
-        *LEAGUE,
-        "round_no",
-        "clubs.home",
-        "clubs.away",
-        day_first_date(F.col("date_text")).alias("match_date"),
-        *(score(F.col(f"goals.{side}")).alias(f"{side}_score") for side in _SIDES),
-        *(goal_count(F.col(f"goals_player.{side}")).alias(f"{side}_listed") for side in _SIDES),
-    )
+    listed = (goal_count(F.col(f"goals_player.{side}")).alias(f"{side}_listed") for side in _SIDES)
+    deliveries = with_date_and_scores(bronze).select("*", "clubs.*", *listed)
     scored = F.expr("home_score IS NOT NULL AND away_score IS NOT NULL")
     contradicted = F.expr(
         "home_listed + away_listed > 0 AND (home_listed != home_score OR away_listed != away_score)"

@@ -9,6 +9,7 @@ from matchlake.functions.text import fold_name
 from matchlake.scaling import windows
 from matchlake.scaling.components import with_component
 from matchlake.scaling.scratch import materialize
+from matchlake.scaling.sizes import spread
 
 # In shorter names one letter is too likely to be a real difference.
 MIN_TYPO_LENGTH = 8
@@ -24,10 +25,8 @@ def typo_links(names: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     in each gap. Two names are one edit apart exactly if they share such a pattern. A pattern fits
     at most one name per ASCII character and one without, and each is linked only to the first.
     """
-    long_enough = names.where(F.length("folded") >= MIN_TYPO_LENGTH).select(*scope, "folded")
-    places = long_enough.distinct().selectExpr(
-        "*", "explode(sequence(1, length(folded) + 1)) AS place"
-    )
+    candidates = spread(_with_similar_name(names, scope), "folded")
+    places = candidates.selectExpr("*", "explode(sequence(1, length(folded) + 1)) AS place")
     patterns = F.array(*(F.overlay("folded", F.lit(_WILDCARD), "place", width) for width in (0, 1)))
     fits = places.withColumn("pattern", F.explode(patterns)).groupBy(*scope, "pattern")
     shared = fits.agg(F.collect_set("folded").alias("names")).where("size(names) > 1")
@@ -58,3 +57,21 @@ def club_spelling_groups(matches: DataFrame) -> DataFrame:
     """The spelling groups of all home and away clubs, over all competitions."""
     names = matches.selectExpr("explode(array(home, away)) AS raw_name")
     return spelling_groups(names.groupBy("raw_name").agg(F.count("*").alias("occurrences")))
+
+
+def _with_similar_name(names: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The long names that share a half with another one; no others can be one edit from any.
+
+    One edit leaves either the first or the last half of the shorter name as it is.
+    """
+    long_enough = names.where(F.length("folded") >= MIN_TYPO_LENGTH).select(*scope, "folded")
+    sized = long_enough.distinct().selectExpr(
+        "*", "explode(array(length(folded) - 1, length(folded))) AS shorter"
+    )
+    halves = sized.selectExpr(
+        "*",
+        """posexplode(array(left(folded, shorter div 2), right(folded, shorter div 2)))
+           AS (side, half)""",
+    )
+    shared = windows.group_values(halves, [*scope, "shorter", "side", "half"], {"n": F.count("*")})
+    return shared.where("n > 1").select(*scope, "folded").distinct()

@@ -1,64 +1,88 @@
 """Connected components by randomized contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-Each step merges every node into its first neighbour in a freshly hashed order. That removes a
-constant share of the nodes whatever the shape of the graph, so even a long chain takes
+The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+Each step merges every node into the first node that it can reach, in a freshly hashed order. That
+removes a constant share of the nodes whatever the shape of the graph, so even a long chain takes
 logarithmically many steps, and the number of links never grows.
+
+Each task first unites the links that it holds anyway, as a combiner would. A node then reaches
+further than its neighbours, and links that lie together, such as one league's, never shuffle.
 """
 
-from itertools import count
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import count, islice
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchlake.scaling.joins import lookup
 from matchlake.scaling.scratch import materialize
 
+# Executors get this module's code with the task, so the library need not be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# How many links a task unites at a time, which bounds its memory.
+LINKS_PER_CHUNK = 500_000
+
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
-    """Add column ``name``, equal for exactly the rows whose ``node`` values are connected.
+    """Add column ``name``, equal for exactly the rows whose ``node`` texts are connected.
 
-    ``links`` has the columns ``a`` and ``b``, in either direction. The label is one of the
-    component's nodes and is the same in every run; a node without links is its own label.
+    ``links`` has the columns ``a`` and ``b``, in either direction. The label is an arbitrary node
+    of the component; a node without links is its own label.
     """
-    labelled = rows.withColumn(name, F.col(node))
     merges = _contract(links)
-    if not merges:
-        return labelled
     # Later steps have fewer nodes, so composing from the end keeps the joins small.
     final = merges.pop()
     while merges:
-        final = _follow(merges.pop(), "_into", final)
-    return _follow(labelled, name, final)
+        final = _follow(merges.pop(), "root", final)
+    return _follow(rows.withColumn(name, F.col(node)), name, final)
 
 
 def _contract(links: DataFrame) -> list[DataFrame]:
-    """Merge nodes until no link is left. Returns each step's ``_node`` to ``_into`` table."""
+    """Merge nodes until no link is left. Returns each step's ``node`` to ``root`` table."""
     merges = []
     for step in count():
-        links, remaining = _simplify(links)
-        if not remaining:
+        ordered = links.where("a != b").selectExpr(
+            f"xxhash64({step}, a)", "a", f"xxhash64({step}, b)", "b"
+        )
+        stars = materialize(ordered.mapInArrow(_stars, "node STRING, root STRING"))
+        firsts = stars.groupBy("node").agg(
+            F.expr(f"min_by(root, xxhash64({step}, root)) AS root"),
+            F.expr("min(root) != max(root) AS joins_stars"),
+        )
+        left_over = Observation()
+        watched = firsts.observe(left_over, F.count_if("joins_stars").alias("links"))
+        merges.append(materialize(watched).drop("joins_stars"))
+        if not left_over.get["links"]:
             return merges
-        ends = links.selectExpr("stack(2, a, b, b, a) AS (_node, neighbour)")
-        candidates = [
-            F.struct(F.xxhash64(F.lit(step), end).alias("order"), F.col(end).alias("node"))
-            for end in ("_node", "neighbour")
-        ]
-        first = F.min(F.least(*candidates))["node"]
-        merges.append(materialize(ends.groupBy("_node").agg(first.alias("_into"))))
-        links = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
-
-
-def _simplify(links: DataFrame) -> tuple[DataFrame, int]:
-    """Store each link between two different nodes once, and count them."""
-    size = Observation()
-    simple = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored = materialize(simple.observe(size, F.count("*").alias("links")))
-    return stored, size.get["links"]
+        links = _follow(_follow(stars.toDF("a", "b"), "a", merges[-1]), "b", merges[-1]).distinct()
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by the one that it was merged into, if any."""
-    moves = merges.select(F.col("_node").alias(column), F.col("_into").alias("_target"))
+    moves = merges.select(F.col("node").alias(column), F.col("root").alias("_target"))
     moved = lookup(rows, moves, [column])
     return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
+
+
+def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair every node of a chunk of links with the first node that the chunk connects it to."""
+    links = (link for batch in batches for link in zip(*batch.to_pydict().values()))
+    while chunk := list(islice(links, LINKS_PER_CHUNK)):
+        parents: dict[tuple, tuple] = {}
+        for link in chunk:
+            first, second = sorted((_root(parents, link[:2]), _root(parents, link[2:])))
+            parents[second] = first
+        roots = [_root(parents, node)[1] for node in parents]
+        yield pa.record_batch({"node": [node[1] for node in parents], "root": roots})
+
+
+def _root(parents: dict[tuple, tuple], node: tuple) -> tuple:
+    while (parent := parents.setdefault(node, node)) != node:
+        parents[node] = parents[parent]
+        node = parent
+    return node

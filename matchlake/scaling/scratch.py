@@ -34,7 +34,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table, for results that several plans read.
+    """Compute the rows now into a scratch table, which cuts their lineage.
 
     Unlike a checkpoint, a table lets each reader prune columns and tells Spark its true size.
     """

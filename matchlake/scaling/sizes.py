@@ -23,6 +23,13 @@ def fits_one_task(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(limit)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give all cores a share of a small input whose rows are costly; a big one is split already."""
+    if fits_one_task(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows
+
+
 def partitions_for(rows: DataFrame) -> int:
     """The session's shuffle partitions, or fewer if the input is too small to fill them.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake import schemas
+from matchlake.scaling.sizes import spread
 
 INPUT_SCHEMAS = {
     "raw_matches": schemas.RAW_MATCHES,
@@ -13,6 +14,9 @@ INPUT_SCHEMAS = {
     "audit_log": schemas.AUDIT_LOG,
 }
 
+# JSON packs so well that a table of a few megabytes takes one core many seconds to parse.
+_DOCUMENT_KEYS = {"season_files": "file_name", "match_lines": "line_id"}
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies. It may be one file or a folder of them."""
@@ -21,4 +25,5 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    return spread(rows, _DOCUMENT_KEYS[name]) if name in _DOCUMENT_KEYS else rows

@@ -10,7 +10,7 @@ from matchlake import schemas
 from matchlake.functions import variants
 from matchlake.functions.numbers import score
 from matchlake.scaling.filters import where_computed
-from matchlake.sources.match_json import match_columns
+from matchlake.sources.match_json import match_columns, score_text, with_json
 
 _LINE = ("line_id", "landed_at", "competition", "season", "round_no")
 
@@ -49,9 +49,8 @@ def feed_results(lines: DataFrame) -> DataFrame:
     columns = []
     for side in ("home", "away"):
         club = F.try_variant_get("match.clubs", f"$.{side}", "variant")
-        goals = F.try_variant_get("match.goals", f"$.{side}", "variant")
         columns.append(variants.json_string(club).alias(side))
-        columns.append(variants.json_text(goals).alias(f"{side}_score"))
+        columns.append(score_text("match", side).alias(f"{side}_score"))
     texts = _parsed(lines).select(*_LINE, *columns, "reason")
     named = where_computed(texts, "reason IS NULL AND home IS NOT NULL AND away IS NOT NULL")
     scores = {name: score(F.col(name)) for name in ("home_score", "away_score")}
@@ -59,8 +58,7 @@ def feed_results(lines: DataFrame) -> DataFrame:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    variants.allow_repeated_keys(lines.sparkSession)
-    keyed = lines.withColumn("match", variants.parse_whole("line", variants.FIELDS)).withColumns(
+    keyed = with_json(lines, "line", "match", variants.FIELDS).withColumns(
         {
             "competition": variants.json_string(F.col("match.competition")),
             "season": variants.json_integer(F.col("match.season")),

@@ -1,10 +1,12 @@
-"""A JSON match turned into Bronze columns, repairing fields that have the wrong shape."""
+"""Strict JSON parsing, and JSON matches as Bronze columns with misshapen fields repaired."""
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake import schemas
-from matchlake.functions.variants import json_text
+from matchlake.functions.variants import ANY_OBJECT, json_text
 
 # The fields of a match that have columns of their own.
 MATCH_FIELDS = (
@@ -23,6 +25,28 @@ MATCH_FIELDS = (
 _EMPTY_PAIR = "named_struct('home', '', 'away', '')"
 _NO_CARDS = "named_struct('yellow', array(), 'red', array())"
 
+_END_MARK = uuid.uuid4().hex
+
+
+def with_json(rows: DataFrame, text: str, name: str, data_type: str) -> DataFrame:
+    """Add the JSON in column ``text`` as ``data_type``; null unless it is one value of that shape.
+
+    Spark's parser stops after the first value and overlooks what follows it. The text is therefore
+    parsed as the first entry of a list, which must go on with a mark that no input contains.
+
+    This also sets the session to accept objects with repeated keys, of which the last one wins.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    value = F.when(complete, F.try_variant_get(name, "$[0]", data_type))
+    return rows.withColumn(name, listed).withColumn(name, value)
+
+
+def score_text(match: str, side: str) -> Column:
+    """A side's score as text, whether the match gives it as a string or as a number."""
+    return json_text(F.try_variant_get(f"{match}.goals", f"$.{side}", "variant"))
+
 
 def match_columns(match: str, *other_known_fields: str) -> list[Column]:
     """The Bronze columns of the match in the ``MAP<STRING, VARIANT>`` column named ``match``.
@@ -42,8 +66,8 @@ def match_columns(match: str, *other_known_fields: str) -> list[Column]:
         listed = f"try_variant_get({match}['goalsPlayer'], '$.{side}', '{schemas.SCORER_LIST}')"
         return f"nvl({listed}, array()) AS {side}"
 
-    goals = F.expr(field("goals", "STRUCT<home: VARIANT, away: VARIANT>"))
-    scores = F.struct(*(json_text(goals[side]).alias(side) for side in ("home", "away")))
+    goals = F.expr(field("goals", ANY_OBJECT))
+    scores = F.struct(*(score_text(match, side).alias(side) for side in ("home", "away")))
     no_cards = f"named_struct('home', {_NO_CARDS}, 'away', {_NO_CARDS})"
     known = [*MATCH_FIELDS, *other_known_fields]
     return [

@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 
 from matchlake.functions import variants
 from matchlake.scaling.filters import where_computed
-from matchlake.sources.match_json import match_columns
+from matchlake.sources.match_json import match_columns, with_json
 
 ACCEPTED = "OK"
 
-# Casting to a struct tells objects from other values without copying all their fields.
-_ANY_OBJECT = "STRUCT<hour: STRING>"
-
 
 def season_of(file_name: Column | str) -> Column:
     """The first four consecutive digits of a file name, or null."""
@@ -36,7 +33,7 @@ def validate_files(files: DataFrame) -> DataFrame:
         "skipped_labels": F.expr("size(document) - size(lists)"),
     }
     accepted = F.col("status") == ACCEPTED
-    return _judged(_parsed(files, _ANY_OBJECT)).select(
+    return _judged(_parsed(files, variants.ANY_OBJECT)).select(
         "file_name",
         "status",
         "season",
@@ -46,14 +43,17 @@ def validate_files(files: DataFrame) -> DataFrame:
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """The name and status of each file that gives no Bronze rows because something is wrong."""
-    statuses = _judged(_parsed(files, _ANY_OBJECT)).select("file_name", "status")
+    statuses = _judged(_parsed(files, variants.ANY_OBJECT)).select("file_name", "status")
     return where_computed(statuses, f"status != '{ACCEPTED}'")
 
 
 def flatten_rounds(files: DataFrame) -> DataFrame:
     """One row per match of each accepted file, with the ``match`` as a map of its raw fields."""
-    accepted = where_computed(_judged(_parsed(files, variants.FIELDS)), f"status = '{ACCEPTED}'")
-    return accepted.selectExpr("file_name", "season", "inline(lists)").select(
+    # Exploding the bare column would make Spark infer a filter on it, and parse again for that.
+    lists = _judged(_parsed(files, variants.FIELDS)).selectExpr(
+        "file_name", "season", f"inline(if(status = '{ACCEPTED}', lists, NULL))"
+    )
+    return lists.select(
         "file_name",
         "season",
         round_of("label").alias("round_no"),
@@ -84,7 +84,8 @@ def shape_profile(files: DataFrame) -> DataFrame:
     fields = matches.where("match IS NOT NULL").selectExpr(
         "season", "posexplode_outer(match) AS (place, field, value)"
     )
-    shapes = fields.groupBy("season", "field", variants.json_type("value").alias("json_type")).agg(
+    json_type = variants.json_type(F.col("value")).alias("json_type")
+    shapes = fields.groupBy("season", "field", json_type).agg(
         F.count("*").alias("matches"), F.expr("count_if(nvl(place, 0) = 0) AS first_fields")
     )
     season_matches = F.sum("first_fields").over(Window.partitionBy("season"))
@@ -94,12 +95,8 @@ def shape_profile(files: DataFrame) -> DataFrame:
 
 def _parsed(files: DataFrame, match_type: str) -> DataFrame:
     """Add the ``document`` and its ``lists`` of matches; an entry that is no object is null."""
-    variants.allow_repeated_keys(files.sparkSession)
-    document = variants.parse_whole("content", f"MAP<STRING, ARRAY<{match_type}>>")
-    parsed = files.select(
-        "file_name", season_of("file_name").alias("season"), document.alias("document")
-    )
-    return parsed.selectExpr(
+    parsed = with_json(files, "content", "document", f"MAP<STRING, ARRAY<{match_type}>>")
+    return parsed.withColumn("season", season_of("file_name")).selectExpr(
         "*",
         """transform(filter(map_entries(document), entry -> entry.value IS NOT NULL),
                      entry -> struct(entry.key AS label, entry.value AS matches)) AS lists""",

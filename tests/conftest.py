@@ -1,11 +1,15 @@
+import json
 import os
 from pathlib import Path
 
 import pytest
 
 from matchlake.operators.privacy import SALT_VARIABLE
+from matchlake.plans.lake import Lake
 from matchlake.scaling.sizes import TASK_BYTES_SETTING
 from matchlake.session import build_session
+from tests.hostile import HostileData, write_tables
+from tests.small_season import SEASON
 from tests.support import SALT, session_settings
 
 
@@ -46,3 +50,16 @@ def at_scale(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("hostile"), HostileData(1).tables())
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    """A lake in which one small season has landed."""
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "league-2024.json").write_text(json.dumps(SEASON))
+    return Lake(spark, str(tmp_path))

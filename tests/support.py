@@ -2,12 +2,14 @@
 
 import math
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from matchlake.queries.sql import statement
+from matchlake.sources.frames import small_frame
 from matchlake.sources.inputs import INPUT_SCHEMAS, input_path
 
 # Made up for the tests; it protects nothing.
@@ -69,3 +71,21 @@ def _sort_key(value):
     if value is None:
         return (0,)
     return (1, float(f"{value:.9g}") if isinstance(value, float) else value)
+
+
+def match_fact(spark, results) -> DataFrame:
+    """A match fact from ``(competition, season, round_no, home, away, home_score, away_score)``."""
+    ddl = """record_id BIGINT, competition STRING, season BIGINT, round_no BIGINT,
+             home STRING, away STRING, home_score INT, away_score INT"""
+    return small_frame(spark, [(number, *row) for number, row in enumerate(results)], ddl)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run the query and return the plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def file_states(folder) -> dict[str, int]:
+    """The modification time of every file below a local folder."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

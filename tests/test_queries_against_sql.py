@@ -18,7 +18,7 @@ from matchlake.queries import (
     silver,
     sql,
 )
-from tests.hostile import HostileData, write_tables
+from tests.hostile import write_tables
 from tests.support import assert_same_rows, session_settings, stated
 
 QUERIES = {
@@ -31,11 +31,6 @@ QUERIES = {
 pytestmark = [pytest.mark.usefixtures("salt"), pytest.mark.parametrize("name", QUERIES)]
 
 
-@pytest.fixture(scope="module")
-def hostile_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("hostile"), HostileData(1).tables())
-
-
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
