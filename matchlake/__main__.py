@@ -1,38 +1,57 @@
-"""Command line: ``python -m matchlake STAGE --root FOLDER``, for schedulers and for people."""
+"""Command line: ``python -m matchlake COMMAND --root FOLDER``, for schedulers and for people."""
 
 import argparse
 import sys
 import uuid
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from matchlake import labels
-from matchlake.plans import workflow
+from matchlake.plans import controls, publishing, workflow
 from matchlake.plans.lake import Lake
 from matchlake.session import build_session
+from matchlake.streaming import ingest
+from matchlake.streaming.runner import wait_for
+
+COMMANDS = ("refresh", *workflow.STAGES, "ingest", "reconcile", "dashboard")
+
+# The rows of a report that make its command exit with 1.
+_FINDINGS = {"health-check": f"status != '{labels.HEALTHY}'", "reconcile": "NOT passed"}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one task, print its report, and return the exit code: 1 for an unhealthy table."""
+    """Run one command, print its report, and return the exit code."""
     options = _parser().parse_args(arguments)
-    spark = build_session(f"matchlake-{options.stage}")
-    lake = Lake(spark, options.root, options.format, options.by_season)
-    if options.stage == "refresh":
-        report = workflow.refresh(lake, options.execution_id).select(
-            "execution_id", "stage", "status", "records_processed"
-        )
-    else:
-        report = workflow.run_task(options.stage, lake, options.schema, options.execution_id)
-    report.show(100, truncate=80)
-    if options.stage == "health-check":
-        return int(not report.where(report["status"] != labels.HEALTHY).isEmpty())
-    return 0
+    spark = build_session(f"matchlake-{options.command}")
+    report = _run(Lake(spark, options.root, options.format, options.by_season), options)
+    report.show(truncate=80)
+    findings = _FINDINGS.get(options.command)
+    return 1 if findings and not report.where(findings).isEmpty() else 0
+
+
+def _run(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    match options.command:
+        case "refresh":
+            records = workflow.refresh(lake, options.execution_id)
+            return records.select("execution_id", "stage", "status", "records_processed")
+        case "ingest":
+            wait_for(ingest.start_ingest(lake))
+            batches = ingest.read_ingested(lake).groupBy("batch").count()
+            return batches.orderBy("batch", ascending=False)
+        case "reconcile":
+            return controls.reconcile_layers(lake)
+        case "dashboard":
+            return publishing.export_dashboard(lake).groupBy("panel").count()
+        case stage:
+            return workflow.run_task(stage, lake, options.schema, options.execution_id)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("matchlake", description="Run a task of the match lakehouse.")
     parser.add_argument(
-        "stage",
-        choices=("refresh", *workflow.STAGES),
+        "command",
+        choices=COMMANDS,
         help="refresh runs bronze, silver and gold; security needs MASKING_SALT to be set",
     )
     parser.add_argument("--root", required=True, help="the lake; files land in ROOT/landing")

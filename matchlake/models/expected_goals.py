@@ -5,8 +5,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.numbers import score, statistic_digits
-from matchlake.operators.facts import both_sides, side_label
+from matchlake.functions.numbers import statistic_digits
+from matchlake.operators.facts import both_sides, side_label, with_date_and_scores
 from matchlake.operators.statistics import STAT_NAMES
 from matchlake.scaling.scratch import materialize
 
@@ -43,21 +43,25 @@ def predict_goals(bronze: DataFrame, last_training_season: int) -> DataFrame:
 
 def side_statistics(bronze: DataFrame) -> DataFrame:
     """Each side of each match with its goals and the first usable value of each feature."""
-    return both_sides(bronze).select(
+    sides = both_sides(with_date_and_scores(bronze)).selectExpr(
         "record_id",
         "season",
         "is_home",
-        score(F.expr("if(is_home, goals.home, goals.away)")).alias("goals"),
-        *(_first_usable(STAT_NAMES[name]).alias(name) for name in FEATURE_LIMITS),
+        "if(is_home, home_score, away_score) AS goals",
+        "stats.stat AS names",
+        "if(is_home, stats.home, stats.away) AS texts",
     )
+    values = {name: _first_usable(STAT_NAMES[name]) for name in FEATURE_LIMITS}
+    return sides.withColumns(values).drop("names", "texts")
 
 
 def _first_usable(stat: str) -> Column:
-    def own_value(entry: Column) -> Column:
-        return statistic_digits(F.when(F.col("is_home"), entry["home"]).otherwise(entry["away"]))
-
-    values = F.transform(F.filter("stats", lambda entry: entry["stat"] == stat), own_value)
-    return F.get(F.array_compact(values), 0).try_cast("double")
+    """The first entry of that name nearly always serves, which spares a pass over the list."""
+    first = statistic_digits(F.get("texts", (F.array_position("names", stat) - 1).cast("int")))
+    repeated = F.size("names") - F.size(F.array_remove("names", stat)) > 1
+    named = F.filter("texts", lambda _, place: F.get("names", place) == stat)
+    usable = F.array_compact(F.transform(named, statistic_digits))
+    return F.coalesce(first, F.when(repeated, F.get(usable, 0))).try_cast("double")
 
 
 def _within(column: str, limit: int) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake import labels
-from matchlake.operators.cleansing import fold_names
 from matchlake.operators.facts import both_sides, proper_matches
 from matchlake.scaling.joins import lookup
 from matchlake.scaling.scratch import materialize
@@ -58,8 +57,7 @@ def with_strength_gap(matches: DataFrame) -> DataFrame:
     """Each played match with its ``label`` and how much stronger the home club had been."""
     margin = F.expr("bigint(home_score) - away_score")
     clipped = F.greatest(F.least(margin, F.lit(MAX_MARGIN)), F.lit(-MAX_MARGIN)).alias("margin")
-    played = proper_matches(matches).select("record_id", *MATCH_KEY, clipped)
-    rows = materialize(fold_names(played, "home", "away"))
+    rows = proper_matches(matches).select("record_id", *MATCH_KEY, clipped)
     strengths = _strength_before_round(rows)
     for side in ("home", "away"):
         table = strengths.withColumnsRenamed({"club": side, "strength": f"{side}_strength"})

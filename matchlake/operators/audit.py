@@ -66,8 +66,9 @@ def failed_tasks(log: DataFrame) -> DataFrame:
 
 
 def run_summary(log: DataFrame) -> DataFrame:
-    """One row per run. It is RECOVERED if every task succeeded in the end but some needed retries."""
-    tasks = with_timestamps(log.distinct()).groupBy("execution_id", "task_name").agg(
+    """One row per run. It is RECOVERED if all tasks succeeded, but some only on a retry."""
+    attempts = with_timestamps(log.distinct())
+    tasks = attempts.groupBy("execution_id", "task_name").agg(
         F.count("*").alias("attempts"),
         F.count_if(failed()).alias("failures"),
         F.bool_or(succeeded()).alias("done"),
@@ -108,7 +109,8 @@ def task_durations(log: DataFrame) -> DataFrame:
         F.count_if(failed()).alias("failures"),
         F.count("seconds").alias("timed_runs"),
     )
-    return with_places(counts, keys, "seconds", "timed_runs").groupBy(*keys).agg(
+    placed = with_places(counts, keys, "seconds", "timed_runs")
+    return placed.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in ("runs", "failures", "timed_runs")),
         quantile("seconds", 50).alias("median_seconds"),
         quantile("seconds", 95).alias("p95_seconds"),

@@ -85,7 +85,8 @@ def player_club_history(events: DataFrame) -> DataFrame:
     them apart.
     """
     moment = F.expr("struct(season, round_no, record_id, NOT is_home AS is_away)")
-    stays = drop_blank(events, "club").groupBy("player", "club").agg(
+    at_club = drop_blank(events, "club")
+    stays = at_club.groupBy("player", "club").agg(
         F.min(moment).alias("first_seen"),
         F.max(moment).alias("last_seen"),
         F.expr("count_if(colour IS NULL) AS goals"),

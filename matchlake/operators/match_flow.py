@@ -31,7 +31,8 @@ def comebacks(bronze: DataFrame) -> DataFrame:
                   (goal, earlier) -> earlier + 1 - size(filter(scored, own -> own <= goal)))),
               NULL)"""
     )
-    clubs = sides.withColumn("deficit", deficit).groupBy("season", "club").agg(
+    replayed = sides.withColumn("deficit", deficit)
+    clubs = replayed.groupBy("season", "club").agg(
         F.expr("count_if(deficit > 0) AS trailed"),
         F.expr("count_if(deficit > 0 AND won) AS comeback_wins"),
         F.expr("count_if(deficit > 0 AND drawn) AS comeback_draws"),

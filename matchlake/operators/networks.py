@@ -71,7 +71,7 @@ def _strength_links(pairs: DataFrame, clubs: DataFrame, count: int, damping: flo
     """The ``share`` of its strength that each ``club`` passes to each ``target`` in a step.
 
     What clubs spread evenly goes through a pool instead of a link to every club. The pool is paid
-    in the step in which a club receives the strength, so that it pays out without delay in the next.
+    in the step in which a club receives the strength, so that it can pay out in the very next one.
     """
     defeats = lookup(pairs.where("defeats > 0"), clubs, ["club"]).selectExpr(
         "club", "opponent AS target", f"{damping}D * defeats / losses AS share"

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.masking import masked, token
 from matchlake.operators.facts import club_results
-from matchlake.operators.results import totals
-from matchlake.sources.frames import small_frame
+from matchlake.sources.frames import small_frame, union_all
 
 SALT_VARIABLE = "MASKING_SALT"
 
@@ -79,10 +78,15 @@ def protected_matches(matches: DataFrame, salt: str | None = None) -> DataFrame:
 def protected_club_report(matches: DataFrame, players: DataFrame) -> DataFrame:
     """Each club's record and number of players, from the two protected tables alone."""
     sides = club_results(matches.withColumnsRenamed({"home_token": "home", "away_token": "away"}))
-    records = totals(sides.withColumnRenamed("club", "club_token"), "club_token")
-    squads = players.groupBy("club_token").agg(F.count_distinct("player_token").alias("players"))
-    clubs = records.where("club_token IS NOT NULL").join(squads, "club_token", "left")
-    return clubs.select("club_token", "played", "wins", "goals_for", "players").fillna(0)
+    results = sides.selectExpr("club AS club_token", "won", "goals_for")
+    entries = union_all([results, players.select("club_token", "player_token")])
+    clubs = entries.groupBy("club_token").agg(
+        F.expr("count(won) FILTER (WHERE club_token IS NOT NULL) AS played"),
+        F.count_if("won").alias("wins"),
+        F.zeroifnull(F.sum("goals_for")).alias("goals_for"),
+        F.count_distinct("player_token").alias("players"),
+    )
+    return clubs.where("played > 0")
 
 
 def reidentification_risk(matches: DataFrame) -> DataFrame:

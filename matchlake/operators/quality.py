@@ -13,6 +13,7 @@ from matchlake.schemas import MATCH_KEY
 from matchlake.sources.frames import union_all
 
 _SIDES = ("home", "away")
+_SCORES = ("home_score", "away_score")
 
 # A sketch of 2**14 registers has a standard error of 0.8% and takes 8 KB at most.
 _SKETCH_BITS = 14
@@ -72,18 +73,17 @@ def source_reconciliation(flat: DataFrame, matches: DataFrame) -> DataFrame:
 
     Each source's last word on a match counts, and respelled club names are the same club.
     """
-    scores = ("home_score", "away_score")
     covered = lookup(matches, flat.select(*LEAGUE).distinct(), LEAGUE, "left_semi")
     versions = union_all(
         [
-            flat.select(*MATCH_KEY, F.struct("line_no", *scores).alias("csv")),
-            covered.select(*MATCH_KEY, F.struct(*DELIVERY_ORDER, *scores).alias("json")),
+            flat.select(*MATCH_KEY, F.struct("line_no", *_SCORES).alias("csv")),
+            covered.select(*MATCH_KEY, F.struct(*DELIVERY_ORDER, *_SCORES).alias("json")),
         ]
     )
     pairs = fold_names(versions, "home", "away").groupBy(*MATCH_KEY)
     return pairs.agg(F.max("csv").alias("csv"), F.max("json").alias("json")).selectExpr(
         *MATCH_KEY,
-        *(f"{source}.{name} AS {source}_{name}" for source in ("csv", "json") for name in scores),
+        *(f"{source}.{name} AS {source}_{name}" for source in ("csv", "json") for name in _SCORES),
         """CASE WHEN json IS NULL THEN 'ONLY_CSV'
                 WHEN csv IS NULL THEN 'ONLY_JSON'
                 WHEN csv.home_score <=> json.home_score AND csv.away_score <=> json.away_score
@@ -100,10 +100,34 @@ def player_counts(events: DataFrame) -> DataFrame:
     sketches = events.groupBy(*LEAGUE).agg(
         F.count("*").alias("events"), F.hll_sketch_agg("player", _SKETCH_BITS).alias("sketch")
     )
-    level = F.expr("elt(int(grouping_id()) + 1, 'competition_season', 'competition', 'season', 'all')")
+    level = F.lit(["competition_season", "competition", "season", "all"])[F.grouping_id()]
     levels = sketches.cube(*LEAGUE).agg(
         level.alias("level"),
         F.sum("events").alias("events"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("players"),
     )
     return levels.select("level", *LEAGUE, "events", "players")
+
+
+def result_corrections(matches: DataFrame) -> DataFrame:
+    """The matches whose latest delivery has another score than their first.
+
+    They show how far back, and how long after the fact, published tables can still change. The
+    ``effect`` is SCORE_ADDED, SCORE_WITHDRAWN, RESULT_CHANGED or else GOALS_CHANGED.
+    """
+    version = F.struct(*DELIVERY_ORDER, *_SCORES)
+    deliveries = fold_names(matches, "home", "away").groupBy(*MATCH_KEY)
+    ends = deliveries.agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    before = "sign(bigint(first.home_score) - first.away_score)"
+    after = "sign(bigint(last.home_score) - last.away_score)"
+    same_score = "first.home_score <=> last.home_score AND first.away_score <=> last.away_score"
+    return ends.where(f"NOT ({same_score}) AND nvl({before}, {after}) IS NOT NULL").selectExpr(
+        *MATCH_KEY,
+        *(f"{end}.{name} AS {end}_{name}" for end in ("first", "last") for name in _SCORES),
+        f"""CASE WHEN {before} IS NULL THEN 'SCORE_ADDED'
+                 WHEN {after} IS NULL THEN 'SCORE_WITHDRAWN'
+                 WHEN {before} != {after} THEN 'RESULT_CHANGED'
+                 ELSE 'GOALS_CHANGED' END AS effect""",
+        "first.ingested_at AS first_ingested_at",
+        "last.ingested_at AS last_ingested_at",
+    )

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, islice
+from itertools import cycle, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,21 +21,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchlake.operators.facts import both_sides, proper_matches
+from matchlake.scaling.hot_groups import by_group_size
 from matchlake.scaling.joins import lookup
-from matchlake.scaling.scratch import materialize
-from matchlake.scaling.sizes import fits_one_task
+from matchlake.scaling.scratch import materialize, scratch_folder
 from matchlake.sources.frames import small_frame, union_all
 
 # Executors get this module's code with the task, so the library need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# About a minute of work for one task.
-MAX_STREAMED_PAIRINGS = 20_000_000
-
 _RATINGS = "competition STRING, season BIGINT, club STRING, rating DOUBLE, played BIGINT"
 _ROUND = ("competition", "season", "round_no")
 _ROWS_PER_BATCH = 10_000
 
+# Hundreds of joins in a row only beat one task on a far bigger group than a window would split.
+_STREAMING_HEADROOM = 20
+
 
 @dataclass(frozen=True)
 class EloRules:
@@ -51,9 +51,7 @@ class EloRules:
         return 1 / (1 + 10 ** ((away_rating - home_rating - self.home_bonus) / self.spread))
 
 
-def elo_ratings(
-    matches: DataFrame, rules: EloRules = EloRules(), max_streamed: int = MAX_STREAMED_PAIRINGS
-) -> DataFrame:
+def elo_ratings(matches: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
     """Each club's rating in each competition after every season in which it played there.
 
     All matches of a round use the ratings from before it. A club with several matches in a round
@@ -64,13 +62,12 @@ def elo_ratings(
         F.count("*").alias("matches"),
         F.expr("sum(sign(bigint(home_score) - away_score) + 1) / 2 AS home_result"),
     )
-    if fits_one_task(pairings):
-        return _rate_streamed(pairings, rules)
-    pairings = materialize(pairings)
-    sizes = pairings.groupBy("competition").count()
-    huge = materialize(sizes.where(F.col("count") > max_streamed).select("competition"))
-    return _rate_streamed(pairings.join(huge, "competition", "left_anti"), rules).unionByName(
-        _rate_by_joins(pairings.join(huge, "competition", "left_semi"), rules)
+    return by_group_size(
+        pairings,
+        ["competition"],
+        partial(_rate_streamed, rules=rules),
+        partial(_rate_by_joins, rules=rules),
+        _STREAMING_HEADROOM,
     )
 
 
@@ -115,12 +112,13 @@ def _rate_by_joins(pairings: DataFrame, rules: EloRules) -> DataFrame:
     calendar = sorted(pairings.select("season", "round_no").distinct().collect())
     ratings = small_frame(pairings.sparkSession, [], _RATINGS)
     season_ends = [ratings]
+    turns = cycle([scratch_folder(pairings.sparkSession, "ratings") for _ in range(2)])
     for season, matchdays in groupby(calendar, itemgetter(0)):
         in_season = F.col("season") == season
         for _, round_no in matchdays:
             matchday = pairings.where(in_season & (F.col("round_no") == round_no))
-            ratings = materialize(_play_round(ratings, matchday, season, rules))
-        season_ends.append(ratings.where(in_season))
+            ratings = materialize(_play_round(ratings, matchday, season, rules), next(turns))
+        season_ends.append(materialize(ratings.where(in_season)))
     return union_all(season_ends)
 
 

@@ -17,9 +17,8 @@ def champions(records: DataFrame) -> DataFrame:
 
     ``records`` is the standings mart or the unranked ``season_totals``.
     """
-    return _leaders(records).select(*LEAGUE, "club", "points", "played").orderBy(
-        F.desc("season"), "competition", "club"
-    )
+    leaders = _leaders(records).select(*LEAGUE, "club", "points", "played")
+    return leaders.orderBy(F.desc("season"), "competition", "club")
 
 
 def title_counts(records: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Control figures read back from the stored layers, to reconcile a build with its source."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.operators.facts import DRAW_POINTS, WIN_POINTS
 from matchlake.plans.lake import LAYER_OF, PROTECTED, Lake
 from matchlake.plans.layers import read_tables
 from matchlake.sources.frames import union_all
@@ -37,6 +39,18 @@ _TOKENS = {
     "protected_matches": ("match_token", "home_token", "away_token"),
 }
 
+# Figures that must be equal, each as a table and an aggregate of it, the source table first.
+_RESULT_POINTS = f"{WIN_POINTS} * count_if(NOT is_draw) + 2 * {DRAW_POINTS} * count_if(is_draw)"
+_IDENTITIES = {
+    "fact_rows": (("matches", "count(*)"), ("fact_match", "count(*)")),
+    "trend_matches": (("fact_match", "count(*)"), ("season_goal_trend", "sum(matches)")),
+    "table_matches": (("fact_match", "2 * count(*)"), ("standings", "sum(played)")),
+    "table_points": (("fact_match", _RESULT_POINTS), ("standings", "sum(points)")),
+    "side_points": (("standings", "sum(points)"), ("home_away_performance", "sum(points)")),
+    "scorer_goals": (("fact_goal", "count(*)"), ("scorer_ranking", "sum(goals)")),
+    "club_cards": (("fact_card", "count(*)"), ("cards_by_club", "sum(yellow_cards + red_cards)")),
+}
+
 
 def silver_controls(lake: Lake) -> DataFrame:
     """Each Silver table's stage label, rows and distinct keys."""
@@ -58,6 +72,24 @@ def protected_controls(lake: Lake) -> DataFrame:
     return union_all(_token_controls(*table) for table in read_tables(lake, PROTECTED).items())
 
 
+def reconcile_layers(lake: Lake) -> DataFrame:
+    """Check that the stored layers agree with each other, as they do after one whole refresh.
+
+    A failed check points to a table that is stale or half written. All figures of a table come
+    from one pass over it.
+    """
+    terms = defaultdict(list)
+    for check, sides in _IDENTITIES.items():
+        for role, (name, figure) in zip(("expected", "actual"), sides):
+            terms[name].append(f"struct('{check}', '{role}', nvl({figure}, 0))")
+    figures = union_all(
+        rows.selectExpr(f"inline(array({', '.join(terms[name])})) AS (check_name, role, figure)")
+        for name, rows in read_tables(lake, terms).items()
+    )
+    checks = figures.groupBy("check_name").pivot("role", ["expected", "actual"]).max("figure")
+    return checks.withColumn("passed", F.expr("expected = actual"))
+
+
 def _controls(lake: Lake, figures: Mapping[str, Column], figure_name: str) -> DataFrame:
     return union_all(
         rows.agg(

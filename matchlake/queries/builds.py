@@ -52,6 +52,14 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.table_health(lake, tuple(LAYERS)).select("layer", "table_name", "row_count")
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Silver and Gold, and check that their totals agree with each other and with Bronze."""
+    lake = lake_on_bronze(spark, data_dir)
+    layers.build_silver(lake, FACTS)
+    layers.build_gold(lake)
+    return controls.reconcile_layers(lake)
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run season files through Bronze and Silver to Gold, and return the run's audit records."""
     records = workflow.refresh(lake_on_season_files(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.operators import audit, quality
+from matchlake.operators import audit, feed, quality
 from matchlake.queries.silver import bronze, fact_match
 from matchlake.sources import flat_files, season_files
 from matchlake.sources.inputs import read_input
@@ -50,6 +50,16 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_reconciliation(flat, fact_match(spark, data_dir))
 
 
+def result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches whose score changed between their first and their latest delivery."""
+    return quality.result_corrections(fact_match(spark, data_dir))
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies, late events and typical delays of the live feed per competition and season."""
+    return feed.feed_latency(read_input(spark, data_dir, "match_events"))
+
+
 def season_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed file can be ingested, why not, and how much it holds."""
     return season_files.validate_files(read_input(spark, data_dir, "season_files"))

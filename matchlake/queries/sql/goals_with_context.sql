@@ -5,7 +5,8 @@ SELECT g.record_id, g.match_id, g.is_home, g.minute_text,
        if(g.is_home, m.home_coach, m.away_coach) AS coach, m.home_score, m.away_score
 FROM fact_goal g
 JOIN (SELECT * FROM fact_match
-      QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY ingested_at DESC, record_id DESC) = 1
+      QUALIFY row_number() OVER (PARTITION BY match_id
+                                 ORDER BY ingested_at DESC, record_id DESC) = 1
      ) m ON m.match_id = g.match_id
 LEFT JOIN (SELECT *, min(player) OVER (PARTITION BY player_id) AS standard FROM dim_player) p
        ON p.player = g.player AND p.club IS NOT DISTINCT FROM g.club

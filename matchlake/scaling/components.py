@@ -34,7 +34,7 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> D
     ``links`` has the columns ``a`` and ``b``, in either direction. The label is an arbitrary node
     of the component; a node without links is its own label.
     """
-    merges = _contract(links)
+    merges = _merge_steps(links)
     # Later steps have fewer nodes, so composing from the end keeps the joins small.
     final = merges.pop()
     while merges:
@@ -42,7 +42,7 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> D
     return _follow(rows.withColumn(name, F.col(node)), name, final)
 
 
-def _contract(links: DataFrame) -> list[DataFrame]:
+def _merge_steps(links: DataFrame) -> list[DataFrame]:
     """Merge nodes until no link is left. Returns each step's ``node`` to ``root`` table."""
     merges = []
     for step in count():

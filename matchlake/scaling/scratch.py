@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.sources import storage
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -22,9 +27,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage, which is removed when this application ends."""
+    """A new, empty folder on shared storage.
+
+    It is removed at the end of the enclosing ``scratch_scope``, or else of this application.
+    """
     name = f"matchlake-{purpose}-{uuid.uuid4().hex}"
-    return storage.make_temporary_folder(spark, shared_folder(spark), name)
+    folder = storage.TemporaryFolder(spark, shared_folder(spark), name)
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that this thread takes in the block, as a long-lived job must.
+
+    DataFrames from the block may depend on that space, so store or collect them inside it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -33,12 +55,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows now into a scratch table, which cuts their lineage.
 
     Unlike a checkpoint, a table lets each reader prune columns and tells Spark its true size.
+    A long loop can take turns between two scratch folders instead of leaving a table per step.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/rows"
-    rows.write.parquet(path)
+    path = f"{folder or scratch_folder(spark, 'rows')}/rows"
+    rows.write.parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)

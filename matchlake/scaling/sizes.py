@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 TASK_BYTES_SETTING = "spark.matchlake.taskBytes"
-DEFAULT_TASK_BYTES = 64 * 1024 * 1024
+DEFAULT_TASK_BYTES = 256 * 1024 * 1024
 
 _MIN_PARTITION_BYTES = 1024 * 1024
 
@@ -30,10 +30,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partitions_for(rows: DataFrame) -> int:
     """The session's shuffle partitions, or fewer if the input is too small to fill them.
 
     Streams need this because adaptive execution does not merge their small partitions.
     """
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(configured, 2 + input_bytes(rows) // _MIN_PARTITION_BYTES)
+    return min(shuffle_partitions(rows), 2 + input_bytes(rows) // _MIN_PARTITION_BYTES)

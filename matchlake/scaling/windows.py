@@ -3,10 +3,10 @@
 A plain window sorts each group in one task. That is fine for a group bounded by the calendar, such
 as a club's seasons, but not for an open cup or a stand-in club with a third of all matches.
 
-The functions here use a plain window only if the whole input fits one task. Otherwise they cut the
-rows into *slices*, consecutive ranges of the sort order that are even in size whatever the skew,
-run the window inside each slice, and then mend the few groups that cross from one slice into the
-next. Both ways give the same rows. Rows that tie in ``order`` must be interchangeable.
+The functions here use a plain window for groups that are known to fit one task. They cut hot groups
+into *slices*, consecutive ranges of the sort order that are even in size whatever the skew, run the
+window inside each slice, and then mend what crosses from one slice into the next. Both ways give
+the same rows. Rows that tie in ``order`` must be interchangeable.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,9 +14,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from matchlake.scaling.hot_groups import by_group_size
 from matchlake.scaling.joins import lookup
 from matchlake.scaling.scratch import materialize
-from matchlake.scaling.sizes import fits_one_task
+from matchlake.scaling.sizes import fits_one_task, shuffle_partitions
 
 Keys = Sequence[str]
 Order = Sequence[Column | str]
@@ -29,19 +30,19 @@ def running_totals(
 ) -> DataFrame:
     """Add the sum of each non-null amount from the start of the row's group to the row itself."""
 
-    def totals(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.sum(amount).over(_so_far(window)) for name, amount in amounts.items()}
+    def plain(groups: DataFrame, within: Keys = keys) -> DataFrame:
+        so_far = _so_far(_window(within, order))
+        return groups.withColumns({name: F.sum(n).over(so_far) for name, n in amounts.items()})
 
-    if _is_plain(rows, keys):
-        return rows.withColumns(totals(_window(keys, order)))
+    def sliced(groups: DataFrame) -> DataFrame:
+        local = materialize(plain(_slice(groups, keys, order), [*keys, _SLICE]))
+        slices = local.groupBy(*keys, _SLICE).agg(
+            *(F.sum(amount).alias(name) for name, amount in amounts.items())
+        )
+        earlier = _window(keys, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
+        return _carry(local, slices, keys, {name: F.sum(name).over(earlier) for name in amounts})
 
-    in_slice = _window([*keys, _SLICE], order)
-    local = materialize(_slice(rows, keys, order).withColumns(totals(in_slice)))
-    slices = local.groupBy(*keys, _SLICE).agg(
-        *(F.sum(amount).alias(name) for name, amount in amounts.items())
-    )
-    earlier = _window(keys, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
-    return _carry(local, slices, keys, {name: F.sum(name).over(earlier) for name in amounts})
+    return by_group_size(rows, keys, plain, sliced)
 
 
 def row_number(rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFrame:
@@ -54,38 +55,28 @@ def run_number(
 ) -> DataFrame:
     """Number each group's runs of consecutive rows with equal ``values``, from 1."""
     value = F.struct(*values)
+    return by_group_size(
+        rows,
+        keys,
+        lambda groups: _number_runs(groups, _window(keys, order), value, name),
+        lambda groups: _number_sliced_runs(groups, keys, order, value, name),
+    )
 
-    def number(source: DataFrame, window: WindowSpec) -> DataFrame:
-        starts = source.withColumn(name, ~value.eqNullSafe(F.lag(value).over(window)))
-        return starts.withColumn(name, F.count_if(name).over(_so_far(window)))
 
-    if _is_plain(rows, keys):
-        return number(rows, _window(keys, order))
+def dense_rank(rows: DataFrame, keys: Keys, by: Sequence[str], name: str) -> DataFrame:
+    """Rank each group's rows, greatest ``by`` first and nulls last. Ties leave no gaps."""
+    order = [F.desc_nulls_last(column) for column in by]
 
-    local = materialize(number(_slice(rows, keys, order), _window([*keys, _SLICE], order)))
-    slices = local.groupBy(*keys, _SLICE).agg(
-        F.max(name).alias("_runs"),
-        F.min_by(value, name).alias("_first"),
-        F.max_by(value, name).alias("_last"),
-    )
-    across = _window(keys, [_SLICE])
-    continues = F.col("_first").eqNullSafe(F.lag("_last").over(across))
-    slices = slices.withColumn("_new_runs", F.col("_runs") - continues.cast("int"))
-    offset = F.sum("_new_runs").over(_so_far(across)) - F.col("_runs")
-    return _carry(local, slices, keys, {name: offset})
+    def plain(groups: DataFrame) -> DataFrame:
+        return groups.withColumn(name, F.dense_rank().over(_window(keys, order)))
 
+    def sliced(groups: DataFrame) -> DataFrame:
+        # The hash lets even one huge tie spread over several slices.
+        salted = [*order, F.xxhash64(*groups.columns)]
+        ranked = _number_sliced_runs(groups, keys, salted, F.struct(*by), name)
+        return ranked.withColumn(name, F.col(name).cast("int"))
 
-def dense_rank(
-    rows: DataFrame, keys: Keys, by: Sequence[str], name: str, descending: bool = True
-) -> DataFrame:
-    """Rank each group's rows by the columns ``by``, nulls last. Ties share a rank, without gaps."""
-    direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    order = [direction(column) for column in by]
-    if _is_plain(rows, keys):
-        return rows.withColumn(name, F.dense_rank().over(_window(keys, order)))
-    # The hash lets even one huge tie spread over several slices.
-    ranked = run_number(rows, keys, [*order, F.xxhash64(*rows.columns)], by, name)
-    return ranked.withColumn(name, F.col(name).cast("int"))
+    return by_group_size(rows, keys, plain, sliced)
 
 
 def dense_rank_by_count(rows: DataFrame, keys: Keys, count: str, name: str) -> DataFrame:
@@ -107,23 +98,24 @@ def look_back(
 ) -> DataFrame:
     """Add new window ``columns`` that look at no more than ``depth`` preceding rows."""
     whole = columns(_window(keys, order))
-    if _is_plain(rows, keys):
-        return rows.withColumns(whole)
 
-    in_slice = _window([*keys, _SLICE], order)
-    edges = {
-        "_head": F.row_number().over(in_slice) <= depth,
-        "_tail": F.lead(_SLICE, depth).over(in_slice).isNull(),
-    }
-    local = materialize(_slice(rows, keys, order).withColumns({**columns(in_slice), **edges}))
-    # Only a slice's first rows lack predecessors, and those are heads or tails themselves.
-    mended = local.where("_head OR _tail").withColumns(whole).where("_head")
-    return local.where("NOT _head").unionByName(mended).drop(_SLICE, *edges)
+    def sliced(groups: DataFrame) -> DataFrame:
+        in_slice = _window([*keys, _SLICE], order)
+        edges = {
+            "_head": F.row_number().over(in_slice) <= depth,
+            "_tail": F.lead(_SLICE, depth).over(in_slice).isNull(),
+        }
+        local = materialize(_slice(groups, keys, order).withColumns({**columns(in_slice), **edges}))
+        # Only a slice's first rows lack predecessors, and those are heads or tails themselves.
+        mended = local.where("_head OR _tail").withColumns(whole).where("_head")
+        return local.where("NOT _head").unionByName(mended).drop(_SLICE, *edges)
+
+    return by_group_size(rows, keys, lambda groups: groups.withColumns(whole), sliced)
 
 
 def group_values(rows: DataFrame, keys: Keys, aggregates: Mapping[str, Column]) -> DataFrame:
     """Add aggregates of the whole group to each of its rows."""
-    if _is_plain(rows, keys):
+    if fits_one_task(rows):
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
     rows = materialize(rows)
@@ -131,8 +123,25 @@ def group_values(rows: DataFrame, keys: Keys, aggregates: Mapping[str, Column])
     return lookup(rows, groups, keys)
 
 
-def _is_plain(rows: DataFrame, keys: Keys) -> bool:
-    return bool(keys) and fits_one_task(rows)
+def _number_runs(rows: DataFrame, window: WindowSpec, value: Column, name: str) -> DataFrame:
+    starts = rows.withColumn(name, ~value.eqNullSafe(F.lag(value).over(window)))
+    return starts.withColumn(name, F.count_if(name).over(_so_far(window)))
+
+
+def _number_sliced_runs(
+    rows: DataFrame, keys: Keys, order: Order, value: Column, name: str
+) -> DataFrame:
+    in_slice, across = _window([*keys, _SLICE], order), _window(keys, [_SLICE])
+    local = materialize(_number_runs(_slice(rows, keys, order), in_slice, value, name))
+    slices = local.groupBy(*keys, _SLICE).agg(
+        F.max(name).alias("_runs"),
+        F.min_by(value, name).alias("_first"),
+        F.max_by(value, name).alias("_last"),
+    )
+    continues = F.col("_first").eqNullSafe(F.lag("_last").over(across))
+    slices = slices.withColumn("_new_runs", F.col("_runs") - continues.cast("int"))
+    offset = F.sum("_new_runs").over(_so_far(across)) - F.col("_runs")
+    return _carry(local, slices, keys, {name: offset})
 
 
 def _window(keys: Keys, order: Order) -> WindowSpec:
@@ -145,7 +154,9 @@ def _so_far(window: WindowSpec) -> WindowSpec:
 
 def _slice(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:
     """Add slice numbers. Spark picks the bounds anew for each job, so materialize the result."""
-    return rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    # Left to the window's own hashing, several slices would collide in one task.
+    return sliced.repartitionById(shuffle_partitions(rows), _SLICE)
 
 
 def _carry(

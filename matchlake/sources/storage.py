@@ -51,15 +51,21 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a folder that did not exist before and have it removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{name}"
-    system, location = _locate(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A folder that did not exist before, and that goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{name}"
+        self._system, self._location = _locate(spark, self.path)
+        if self._system.exists(self._location):
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def _matches(spark: SparkSession, folder: str, pattern: str) -> list[JavaObject]:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.functions.dates import seconds_between
-from matchlake.streaming.events import is_on_time, on_time_events
+from matchlake.operators.feed import is_on_time
+from matchlake.streaming.events import on_time_events
 from matchlake.streaming.runner import LiveJob, upsert
 
 AFTER_RED_MINUTES = 15

@@ -4,20 +4,14 @@ The feed arrives in order of ``received_at``, give or take ``FEED_DISORDER_MINUT
 event are identical, so one that comes after its original has left the state is simply too late.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# An event is on time if it is received at most this long after it happened.
-ALLOWED_DELAY_MINUTES = 10
+from matchlake.operators.feed import ALLOWED_DELAY_MINUTES, is_on_time
 
 FEED_DISORDER_MINUTES = 60
 
 
-def is_on_time() -> Column:
-    """Whether an event has a time and was received soon enough after it."""
-    return F.expr(f"(received_at <= event_time + INTERVAL {ALLOWED_DELAY_MINUTES} MINUTES) IS TRUE")
-
-
 def unique_events(events: DataFrame) -> DataFrame:
     """Every event once, however late, with its type in lower case."""
     watched = _lower_case_types(events).withWatermark(

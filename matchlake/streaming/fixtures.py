@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchlake.operators.facts import DELIVERY_ORDER
 from matchlake.operators.results import LEAGUE, standings
 from matchlake.scaling.joins import latest
+from matchlake.scaling.scratch import scratch_scope
 from matchlake.schemas import MATCH_KEY
 from matchlake.streaming.events import unique_events
 from matchlake.streaming.runner import LiveJob, upsert
@@ -53,10 +54,12 @@ def start_standings(job: LiveJob, events: DataFrame) -> list[StreamingQuery]:
         watched = changed.observe(seen, F.expr("flatten(collect_set(seasons)) AS seasons"))
         results = _store(job, "results", watched.drop("seasons"))
         tables = job.table("standings", "season")
-        if not tables.exists():
-            tables.overwrite(standings(results))
-        elif redone := seen.get["seasons"]:
-            tables.replace_partitions(standings(results.where(results.season.isin(redone))), redone)
+        with scratch_scope():
+            if not tables.exists():
+                tables.overwrite(standings(results))
+            elif redone := seen.get["seasons"]:
+                affected = results.where(F.col("season").isin(redone))
+                tables.replace_partitions(standings(affected), redone)
 
     return [job.for_each_batch("standings", finished_fixtures(events, seasons), update)]
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +18,8 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -56,7 +59,7 @@ class LiveJob:
         settings = dict(_STREAM_SETTINGS)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _session_settings(self.spark, settings):
+        with _STARTING, _session_settings(self.spark, settings):
             progress = f"{self.folder}/progress/{name}"
             return writer.trigger(**trigger).start(checkpointLocation=progress)
 

@@ -6,11 +6,10 @@ import pytest
 
 from matchlake.operators.privacy import SALT_VARIABLE
 from matchlake.plans.lake import Lake
-from matchlake.scaling.sizes import TASK_BYTES_SETTING
 from matchlake.session import build_session
 from tests.hostile import HostileData, write_tables
 from tests.small_season import SEASON
-from tests.support import SALT, session_settings
+from tests.support import AT_SCALE, SALT, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -42,13 +41,7 @@ def salt(monkeypatch) -> str:
 
 @pytest.fixture
 def at_scale(spark):
-    """Makes small inputs take the plans of huge ones: sliced windows and shuffled joins."""
-    settings = {
-        TASK_BYTES_SETTING: "0",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AT_SCALE):
         yield
 
 

@@ -76,6 +76,9 @@ class HostileData(random.Random):
         player, time = self.choice(PEOPLE), self.choice(MINUTES)
         return {"player": player, "position": position, "number": number, "time": time}
 
+    def side_cards(self):
+        return self.maybe({"yellow": self.some(self.card, 3), "red": self.some(self.card, 2)})
+
     def scorer(self):
         return {"player": self.choice(PEOPLE), "gols": self.some(lambda: self.choice(MINUTES), 2)}
 
@@ -88,9 +91,7 @@ class HostileData(random.Random):
         match = {
             "clubs": self.names(CLUBS),
             "goals": self.names(SCORES),
-            "cards": self.pair(
-                lambda: self.maybe({"yellow": self.some(self.card, 3), "red": self.some(self.card, 2)})
-            ),
+            "cards": self.pair(self.side_cards),
             "hour": self.choice(["19:00", "", None]),
             "date": self.choice(DATES),
             "coach": self.names(PEOPLE[:2] * 12 + PEOPLE),

@@ -9,12 +9,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from matchlake.queries.sql import statement
+from matchlake.scaling.hot_groups import GROUP_ROWS_SETTING
+from matchlake.scaling.sizes import TASK_BYTES_SETTING
 from matchlake.sources.frames import small_frame
 from matchlake.sources.inputs import INPUT_SCHEMAS, input_path
 
 # Made up for the tests; it protects nothing.
 SALT = "test-salt"
 
+# Makes small inputs take the plans of huge ones: hot groups and shuffled joins.
+AT_SCALE = {
+    TASK_BYTES_SETTING: "0",
+    GROUP_ROWS_SETTING: "10",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @contextmanager
 def session_settings(spark, settings):
@@ -88,4 +98,5 @@ def executed_plan(rows: DataFrame) -> str:
 
 def file_states(folder) -> dict[str, int]:
     """The modification time of every file below a local folder."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    paths = Path(folder).rglob("*")
+    return {str(path): path.stat().st_mtime_ns for path in paths if path.is_file()}

@@ -8,7 +8,8 @@ from statistics import mean
 import pytest
 
 from matchlake.operators import networks, ratings, spellings
-from tests.support import assert_same_rows, match_fact, rows_of
+from matchlake.scaling.hot_groups import GROUP_ROWS_SETTING
+from tests.support import assert_same_rows, match_fact, rows_of, session_settings
 
 ODD_MATCHES = [
     ("cup", 2020, 1, "Hub", "Hub", 1, 0),
@@ -27,7 +28,7 @@ def played():
         clubs = draw.sample([f"C{n}" for n in range(12)], 2)
         if draw.random() < 0.4:
             clubs[draw.randrange(2)] = "Hub"
-        when = draw.choice(["cup", "cup", "league"]), draw.choice([2020, 2022]), draw.choice([2, 10])
+        when = draw.choice(["cup", "cup", "liga"]), draw.choice([2020, 2022]), draw.choice([2, 10])
         matches.append((*when, *clubs, draw.randrange(3), draw.randrange(3)))
     return matches + matches[:9]
 
@@ -53,9 +54,9 @@ def test_elo_streamed(spark, played):
     assert_same_rows(actual, elo_by_hand(played))
 
 
-@pytest.mark.parametrize("max_streamed", [0, 60], ids=["all by joins", "only the cup by joins"])
-def test_elo_of_competitions_too_big_for_a_task(spark, played, at_scale, max_streamed):
-    actual = ratings.elo_ratings(match_fact(spark, played + ODD_MATCHES), max_streamed=max_streamed)
+def test_elo_with_a_cup_too_big_for_a_task(spark, played, at_scale):
+    with session_settings(spark, {GROUP_ROWS_SETTING: "3"}):
+        actual = ratings.elo_ratings(match_fact(spark, played + ODD_MATCHES))
     assert_same_rows(actual, elo_by_hand(played))
 
 
@@ -93,7 +94,9 @@ def test_networks(spark, at_scale):
     assert_same_rows(networks.club_networks(matches), expected)
 
 
-def one_edit_apart(a: str, b: str) -> bool:
+def linked(a: str, b: str) -> bool:
+    if a == b or min(len(a), len(b)) < 8:
+        return a == b
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
     short, long = sorted((a, b), key=len)
@@ -106,14 +109,11 @@ def test_spelling_groups_miss_no_link(spark, at_scale):
     for _ in range(300):
         name = draw.choice(names)
         at = draw.randint(0, len(name))
-        names.append(name[:at] + draw.choice(["", "A", "b", "AB"]) + name[at + draw.randint(0, 1) :])
+        typed = draw.choice(["", "A", "b", "AB"])
+        names.append(name[:at] + typed + name[at + draw.randint(0, 1) :])
     names += ["L" * 1500 + "X", "L" * 1500 + "Y", "ABCDEFGH", "ABCDEFHG", "ABCDEFG"]
     counts = Counter(names)
-    links = [
-        (a, b)
-        for a, b in combinations(counts, 2)
-        if a.upper() == b.upper() or min(len(a), len(b)) >= 8 and one_edit_apart(a.upper(), b.upper())
-    ]
+    links = [(a, b) for a, b in combinations(counts, 2) if linked(a.upper(), b.upper())]
     expected = [
         (name, name.upper(), min(group, key=lambda n: (-counts[n], n)), counts[name], len(group))
         for name, group in groups_by_hand(counts, links).items()

@@ -69,6 +69,7 @@ def test_on_sample_data_nothing_is_lost_and_a_player_keeps_one_position(spark, d
     positions = defaultdict(set)
     for event in events:
         if event["position"]:
-            positions[uid_of[event["player"], event["club"], event["season"]]].add(event["position"])
+            uid = uid_of[event["player"], event["club"], event["season"]]
+            positions[uid].add(event["position"])
     assert sum(len(seen) > 1 for seen in positions.values()) < 0.005 * len(positions)
     assert len(set(uid_of.values())) < 0.7 * len({key[:2] for key in uid_of})

@@ -1,11 +1,13 @@
 """Every query that has a DuckDB statement must return its columns, types and rows."""
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pyarrow as pa
 import pytest
 
+from matchlake.operators.privacy import SALT_VARIABLE
 from matchlake.queries import (
     builds,
     leagues,
@@ -19,7 +21,7 @@ from matchlake.queries import (
     sql,
 )
 from tests.hostile import write_tables
-from tests.support import assert_same_rows, session_settings, stated
+from tests.support import AT_SCALE, SALT, assert_same_rows, session_settings, stated
 
 QUERIES = {
     name: query
@@ -28,16 +30,38 @@ QUERIES = {
     if query.__module__ == module.__name__ and files(sql).joinpath(f"{name}.sql").is_file()
 }
 
-pytestmark = [pytest.mark.usefixtures("salt"), pytest.mark.parametrize("name", QUERIES)]
+pytestmark = pytest.mark.parametrize("name", QUERIES)
+
+
+def run_all(spark, data_dir) -> dict[str, Future]:
+    """Each query's result beside that of its statement. Small jobs mostly wait, so they overlap."""
+
+    def run(name):
+        return QUERIES[name](spark, str(data_dir)).toArrow(), stated(data_dir, name)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setenv(SALT_VARIABLE, SALT)
+        return {name: pool.submit(run, name) for name in reversed(QUERIES)}
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, data_root):
+    return run_all(spark, data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def hostile_results(spark, hostile_dir):
+    with session_settings(spark, {**AT_SCALE, "spark.sql.session.timeZone": "America/Sao_Paulo"}):
+        return run_all(spark, hostile_dir)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def empty_results(spark, tmp_path_factory):
+    return run_all(spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
 
 
-def check(spark, name, data_dir) -> int:
-    actual, expected = QUERIES[name](spark, str(data_dir)).toArrow(), stated(data_dir, name)
+def check(results: Future) -> int:
+    actual, expected = results.result()
     assert columns_of(actual) == columns_of(expected)
     assert_same_rows(actual, expected)
     return len(actual)
@@ -47,14 +71,13 @@ def columns_of(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
-def test_on_sample_data(spark, name, data_root):
-    assert check(spark, name, data_root / "sf0.01") > 0
+def test_on_sample_data(name, sample_results):
+    assert check(sample_results[name]) > 0
 
 
-def test_on_hostile_data_with_the_plans_for_huge_inputs(spark, name, hostile_dir, at_scale):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
-        assert check(spark, name, hostile_dir) > 0
+def test_on_hostile_data_with_the_plans_for_huge_inputs(name, hostile_results):
+    assert check(hostile_results[name]) > 0
 
 
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+def test_on_empty_tables(name, empty_results):
+    check(empty_results[name])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matchlake.scaling import components, scratch, windows
 from matchlake.scaling.concurrency import map_jobs
 from matchlake.scaling.joins import latest, lookup
+from matchlake.sources import storage
 from matchlake.sources.frames import small_frame
 from tests.support import assert_same_rows, executed_plan, rows_of, session_settings
 
@@ -57,7 +58,9 @@ def test_look_back_across_several_slices(skewed):
 
 def test_a_hot_group_is_cut_into_even_slices(spark, at_scale):
     rows = spark.range(80_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "id")
-    sizes = windows._slice(rows, ["key"], ["id"]).groupBy("key", "_slice").count()
+    in_slice = Window.partitionBy("key", "_slice").orderBy("id")
+    numbered = windows._slice(rows, ["key"], ["id"]).withColumn("n", F.row_number().over(in_slice))
+    sizes = numbered.where("n > 0").groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < 80_000 / 8 * 1.5
 
 
@@ -91,7 +94,8 @@ def test_components_of_long_chains_take_few_steps(spark, monkeypatch):
         components, "materialize", lambda rows: stored.append(rows) or scratch.materialize(rows)
     )
     labels = dict(components.with_component(rows, "node", links, "label").collect())
-    assert len({(node[0], label) for node, label in labels.items()}) == len(set(labels.values())) == 4
+    assert len({(node[0], label) for node, label in labels.items()}) == 4
+    assert len(set(labels.values())) == 4
     assert len(stored) <= 2 * 15
 
 
@@ -99,6 +103,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch.scratch_folder(spark, "test").startswith(scratch.shared_folder(spark))
 
 
+def test_a_scope_frees_only_its_own_scratch_space(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        folder = scratch.scratch_folder(spark, "test")
+        assert scratch.materialize(kept, folder).count() == 3
+    assert not storage.has_entries(spark, folder) and kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

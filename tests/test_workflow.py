@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from matchlake.__main__ import main
 from matchlake.operators.privacy import SALT_VARIABLE, MissingSalt
-from matchlake.plans import health, layers, publishing, workflow
+from matchlake.plans import controls, health, layers, publishing, workflow
 from matchlake.plans.lake import LAYER_OF, Lake
 from matchlake.queries import builds
 from tests.small_season import SEASON
@@ -188,10 +188,19 @@ def test_command_line(lake, capsys, monkeypatch):
     assert main(["refresh", "--root", lake.root, "--execution-id", "nightly"]) == 0
     assert main(["health-check", "--root", lake.root]) == 0
     assert "nightly" in capsys.readouterr().out
+    assert main(["dashboard", "--root", lake.root]) == 0
     with pytest.raises(MissingSalt):
         main(["security", "--root", lake.root])
 
 
+def test_reconciliation_notices_a_stale_mart(lake):
+    workflow.refresh(lake)
+    assert main(["reconcile", "--root", lake.root]) == 0
+    lake.table("scorer_ranking").overwrite(lake.spark.sql("SELECT 4L AS goals"))
+    failures = controls.reconcile_layers(lake).where("NOT passed")
+    assert rows_of(failures) == [("scorer_goals", 5, 4, False)]
+
+
 def test_recovery_drill_ends_as_an_uninterrupted_run_would(spark, data_root, salt):
     data_dir = data_root / "sf0.001"
     published = rows_of(stated(data_dir, "staged_workflow"))
