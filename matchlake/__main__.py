@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from matchlake import labels
+from matchlake.operators import audit
 from matchlake.plans import controls, publishing, workflow
 from matchlake.plans.lake import Lake
 from matchlake.session import build_session
 from matchlake.streaming import ingest
-from matchlake.streaming.runner import wait_for
 
-COMMANDS = ("refresh", *workflow.STAGES, "ingest", "reconcile", "dashboard")
+COMMANDS = ("refresh", *workflow.STAGES, "ingest", "reconcile", "dashboard", "history")
 
 # The rows of a report that make its command exit with 1.
 _FINDINGS = {"health-check": f"status != '{labels.HEALTHY}'", "reconcile": "NOT passed"}
@@ -36,13 +36,15 @@ def _run(lake: Lake, options: argparse.Namespace) -> DataFrame:
             records = workflow.refresh(lake, options.execution_id)
             return records.select("execution_id", "stage", "status", "records_processed")
         case "ingest":
-            wait_for(ingest.start_ingest(lake))
+            ingest.ingest_new_files(lake)
             batches = ingest.read_ingested(lake).groupBy("batch").count()
             return batches.orderBy("batch", ascending=False)
         case "reconcile":
             return controls.reconcile_layers(lake)
         case "dashboard":
             return publishing.export_dashboard(lake).groupBy("panel").count()
+        case "history":
+            return audit.audit_history(lake.audit.read())
         case stage:
             return workflow.run_task(stage, lake, options.schema, options.execution_id)
 

@@ -1,5 +1,6 @@
 """Blank tests, white space and name folding."""
 
+import json
 import re
 import unicodedata
 from functools import cache
@@ -60,8 +61,7 @@ def _translate(name: Column, forms: dict[str, str]) -> Column:
 
 def _spell_out(name: Column, forms: dict[str, str]) -> Column:
     """Replace the rare characters that stand for several letters, which ``translate`` cannot."""
-    entries = "\n".join(f"{character}\t{form}" for character, form in forms.items())
-    table = F.str_to_map(F.lit(entries), F.lit("\n"), F.lit("\t"))
+    table = F.from_json(F.lit(json.dumps(forms)), "MAP<STRING, STRING>")
     pieces = F.transform(F.split(name, ""), lambda character: F.nvl(table[character], character))
     return F.when(name.rlike(_character_class(forms)), F.array_join(pieces, "")).otherwise(name)
 

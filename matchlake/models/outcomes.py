@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake import labels
+from matchlake.frames import small_frame
 from matchlake.operators.facts import both_sides, proper_matches
 from matchlake.scaling.joins import lookup
 from matchlake.scaling.scratch import materialize
 from matchlake.schemas import MATCH_KEY
-from matchlake.sources.frames import small_frame
 
 # The classes of the model in order, as the probability column and the label of each.
 OUTCOMES = {"p_home": labels.HOME, "p_draw": labels.DRAW, "p_away": labels.AWAY}

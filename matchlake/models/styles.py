@@ -13,7 +13,7 @@ STYLE_FEATURES = ("shots", "possession", "pass_accuracy", "fouls")
 # A mean of fewer values says more about one match than about a style.
 MIN_VALUES = 5
 
-_POINTS_PER_PARTITION = 1_000_000
+_POINTS_PER_PARTITION = 100_000
 
 
 def playing_styles(bronze: DataFrame, styles: int = 4, seed: int = 1) -> DataFrame:

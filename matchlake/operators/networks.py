@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from matchlake.frames import small_frame
 from matchlake.operators.cleansing import fold_names
 from matchlake.operators.facts import club_results, proper_matches
 from matchlake.scaling import windows
 from matchlake.scaling.components import with_component
 from matchlake.scaling.joins import lookup
 from matchlake.scaling.scratch import checkpoint, materialize
-from matchlake.sources.frames import small_frame
 
 # The name of PageRank's extra node. No club in a played match has a blank name.
 _POOL = ""

@@ -9,9 +9,9 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.frames import small_frame, union_all
 from matchlake.functions.masking import masked, token
 from matchlake.operators.facts import club_results
-from matchlake.sources.frames import small_frame, union_all
 
 SALT_VARIABLE = "MASKING_SALT"
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.frames import union_all
 from matchlake.functions.nested import goal_count
 from matchlake.functions.text import is_filled
 from matchlake.operators.cleansing import fold_names
@@ -10,7 +11,6 @@ from matchlake.operators.facts import DELIVERY_ORDER, with_date_and_scores
 from matchlake.operators.results import LEAGUE
 from matchlake.scaling.joins import lookup
 from matchlake.schemas import MATCH_KEY
-from matchlake.sources.frames import union_all
 
 _SIDES = ("home", "away")
 _SCORES = ("home_score", "away_score")

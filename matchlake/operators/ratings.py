@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matchlake.frames import small_frame, union_all
 from matchlake.operators.facts import both_sides, proper_matches
 from matchlake.scaling.hot_groups import by_group_size
 from matchlake.scaling.joins import lookup
 from matchlake.scaling.scratch import materialize, scratch_folder
-from matchlake.sources.frames import small_frame, union_all
 
 # Executors get this module's code with the task, so the library need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

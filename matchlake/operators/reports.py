@@ -7,9 +7,9 @@ only the leaders of a huge competition ever meet in one place.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.frames import union_all
 from matchlake.functions.numbers import percent
 from matchlake.operators.results import LEAGUE, TIE_BREAKS
-from matchlake.sources.frames import union_all
 
 
 def champions(records: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.frames import union_all
 from matchlake.operators.facts import DRAW_POINTS, WIN_POINTS
 from matchlake.plans.lake import LAYER_OF, PROTECTED, Lake
 from matchlake.plans.layers import read_tables
-from matchlake.sources.frames import union_all
 
 _SILVER_KEYS = {
     "fact_match": "match_id",

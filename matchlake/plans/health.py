@@ -5,10 +5,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from matchlake import labels
-from matchlake.plans.lake import LAYER_OF, LAYERS, Lake
+from matchlake.frames import small_frame
+from matchlake.plans.lake import LAYERS, LAYER_OF, Lake
 from matchlake.scaling.concurrency import map_jobs
 from matchlake.sources.audit_log import describe_error
-from matchlake.sources.frames import small_frame
 from matchlake.sources.tables import Table
 
 # The protected layer is optional, so its absence is no finding.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from matchlake.frames import small_frame
 from matchlake.operators.audit import with_timestamps
 from matchlake.operators.reports import dashboard_panels
 from matchlake.plans.lake import LAYER_OF, Lake
@@ -9,7 +10,6 @@ from matchlake.plans.layers import read_tables
 from matchlake.scaling.concurrency import map_jobs
 from matchlake.sources.audit_log import AuditLog
 from matchlake.sources.catalog import Schema
-from matchlake.sources.frames import small_frame
 
 AUDIT_TABLE = "run_audit"
 

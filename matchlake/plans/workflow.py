@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake import labels
+from matchlake.frames import small_frame
 from matchlake.plans import layers
 from matchlake.plans.health import table_health
 from matchlake.plans.lake import Lake
 from matchlake.plans.publishing import publish_audit, publish_tables
-from matchlake.sources.frames import small_frame
 
 # Each audited stage with the folder that it reads.
 DATA_STAGES = {"bronze": "landing", "silver": "bronze", "gold": "silver", "security": "silver"}

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.queries.silver import fact_match
 from matchlake.scaling.scratch import scratch_folder
-from matchlake.scaling.sizes import partitions_for
+from matchlake.scaling.sizes import input_bytes, partitions_for
 from matchlake.sources.archive import replay
 from matchlake.sources.inputs import read_input
 from matchlake.streaming import activity, alerts, fixtures
@@ -23,6 +23,9 @@ Start = Callable[[LiveJob, DataFrame], list[StreamingQuery]]
 
 DELIVERIES = 2
 
+# State expires only between batches, so a big archive gets more deliveries than were asked for.
+_BATCH_BYTES_PER_PARTITION = 16 * 1024 * 1024
+
 
 def live_event_counts(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
@@ -75,8 +78,9 @@ def _replay_events(spark: SparkSession, data_dir: str, start: Start, deliveries:
 
 
 def _replay(rows: DataFrame, arrival: Column, start: Start, deliveries: int) -> LiveJob:
-    folder = scratch_folder(rows.sparkSession, "replay")
-    job = LiveJob(rows.sparkSession, folder, state_partitions=partitions_for(rows))
-    for stream in replay(rows, arrival, f"{folder}/inbox", deliveries):
+    spark, partitions = rows.sparkSession, partitions_for(rows)
+    job = LiveJob(spark, scratch_folder(spark, "live"), state_partitions=partitions)
+    needed = input_bytes(rows) // (partitions * _BATCH_BYTES_PER_PARTITION)
+    for stream in replay(rows, arrival, max(deliveries, needed)):
         wait_for(start(job, stream))
     return job

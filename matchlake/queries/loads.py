@@ -13,8 +13,7 @@ from matchlake.schemas import MATCH_KEY
 from matchlake.sources import flat_files, match_feed
 from matchlake.sources.archive import restore_files, restore_json_lines
 from matchlake.sources.inputs import read_input
-from matchlake.streaming.ingest import read_ingested, start_ingest, stored_batches
-from matchlake.streaming.runner import wait_for
+from matchlake.streaming.ingest import ingest_new_files, read_ingested, stored_batches
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +87,11 @@ def incremental_ingest(
     arrived_early = F.col("arrived_at") < stopped_at
 
     restore_files(files.where(arrived_early), lake.folder("landing"))
-    wait_for(start_ingest(lake))
+    ingest_new_files(lake)
     first_run = stored_batches(lake.table("matches"))
     restore_files(files.where(~arrived_early), lake.folder("landing"))
-    wait_for(start_ingest(lake))
-    wait_for(start_ingest(lake))
+    ingest_new_files(lake)
+    ingest_new_files(lake)
 
     per_file = read_ingested(lake).groupBy("source_file", "competition", "season")
     return per_file.agg(

@@ -15,7 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.sources import storage
+from matchlake import storage
+from matchlake.scaling.scratch import scratch_folder
 
 # Executors get this module's code with the task, so the library need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,19 +40,28 @@ def restore_json_lines(rows: DataFrame, folder: str) -> None:
     rows.write.json(folder, mode="append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
-def replay(rows: DataFrame, arrival: Column, inbox: str, deliveries: int) -> Iterator[DataFrame]:
-    """Deliver the rows to a folder in instalments, yielding the folder's stream after each.
+def replay(rows: DataFrame, arrival: Column, deliveries: int) -> Iterator[DataFrame]:
+    """Deliver the rows to a new inbox in instalments, yielding the inbox's stream after each.
 
     ``arrival`` is a non-null number by which the instalments follow each other. They are about
     equal in size, and the caller is expected to consume one before it asks for the next.
     """
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
-    bounds = sorted(set(cuts or []))
-    instalment = sum(((arrival > bound).cast("int") for bound in bounds), F.lit(0))
-    for number in range(len(bounds) + 1):
-        rows.where(instalment == number).write.parquet(inbox, mode="append")
-        yield rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
+    spark = rows.sparkSession
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    cuts = rows.agg(F.percentile_approx(arrival, shares, 20 * deliveries)).first()[0] or []
+    passed_cuts = F.size(F.filter(F.lit(cuts[:-1]), lambda cut: arrival > cut))
+    waiting, inbox = scratch_folder(spark, "waiting"), scratch_folder(spark, "inbox")
+    rows.withColumn("instalment", passed_cuts).write.parquet(waiting, "append", "instalment")
+
+    stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+    instalments = storage.visible_entries(spark, waiting)
+    for name in sorted(instalments, key=lambda name: int(name.partition("=")[2])):
+        storage.rename(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+        yield stream
+    if not instalments:
+        # An empty file still makes a batch, from which a job creates its tables.
+        rows.write.parquet(inbox, "append")
+        yield stream
 
 
 def _write(address: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

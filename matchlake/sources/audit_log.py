@@ -9,9 +9,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake import labels, schemas
-from matchlake.sources import storage
-from matchlake.sources.frames import small_frame
+from matchlake import labels, schemas, storage
+from matchlake.frames import small_frame
 
 MAX_MESSAGE_LENGTH = 2000
 

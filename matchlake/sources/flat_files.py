@@ -7,9 +7,9 @@ The readers take rows of ``file_name``, ``line_no`` and ``line``. Line 1 is the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.frames import union_all
 from matchlake.functions.dates import day_first_date
 from matchlake.functions.numbers import score
-from matchlake.sources.frames import union_all
 
 # The fields that every kind of file starts with, and those that follow in each kind.
 NUMBERS = ("match_no", "round_no")

@@ -7,7 +7,7 @@ Percent escapes in a file name are decoded, which lets a name hold what a file s
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.sources import storage
+from matchlake import storage
 
 _NAME_WITH_GLOB = r"*{\[,\],\{,\},\*,\?,\\}*"
 

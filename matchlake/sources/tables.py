@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchlake.sources import storage
+from matchlake import storage
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "pending"

@@ -39,9 +39,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def add_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Write a new file under a hidden name and then reveal it, so no reader sees half of it."""
     write_text(spark, f"{folder}/_{name}", text)
-    system, hidden = _locate(spark, f"{folder}/_{name}")
-    if not system.rename(hidden, _locate(spark, f"{folder}/{name}")[1]):
-        raise OSError(f"Could not add {name} to {folder}")
+    rename(spark, f"{folder}/_{name}", f"{folder}/{name}")
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use yet."""
+    system, target = _locate(spark, new_path)
+    if system.exists(target) or not system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"Could not rename {path} to {new_path}")
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:

@@ -74,9 +74,10 @@ def start_result_check(job: LiveJob, events: DataFrame, matches: DataFrame) -> l
     """Keep a verdict on whether each finished fixture agrees with the static match fact."""
 
     def update(changed: DataFrame, _: int) -> None:
-        batch = job.table("changed_fixtures")
-        batch.overwrite(changed)
-        _store(job, "result_check", check_results(batch.read(changed.schema), matches))
+        batch, seen = job.table("changed_fixtures"), Observation()
+        batch.overwrite(changed.observe(seen, F.collect_set("season").alias("seasons")))
+        candidates = matches.where(F.col("season").isin(seen.get["seasons"]))
+        _store(job, "result_check", check_results(batch.read(changed.schema), candidates))
 
     return [job.for_each_batch("result_check", finished_fixtures(events), update)]
 

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlake import schemas
+from matchlake import schemas, storage
+from matchlake.frames import small_frame
 from matchlake.plans.lake import Lake
 from matchlake.scaling.concurrency import map_jobs
-from matchlake.sources import landing, season_files, storage
-from matchlake.sources.frames import small_frame
+from matchlake.session import session_settings
+from matchlake.sources import landing, season_files
 from matchlake.sources.tables import Table
-from matchlake.streaming.runner import LiveJob
+from matchlake.streaming.runner import LiveJob, wait_for
 
 
 def start_ingest(
@@ -43,6 +44,15 @@ def start_ingest(
     return [LiveJob(lake.spark, lake.root, interval).for_each_batch("bronze", arrivals, store)]
 
 
+def ingest_new_files(lake: Lake) -> None:
+    """Take what has landed since the last run, and return when it is stored."""
+    # Spark would otherwise spend a task on looking up each new file.
+    cores = str(lake.spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    with session_settings(lake.spark, listing):
+        wait_for(start_ingest(lake))
+
+
 def read_ingested(lake: Lake) -> DataFrame:
     """The Bronze rows stored so far, each with its ``batch``; none before the first file lands."""
     bronze, ddl = lake.table("matches"), f"{schemas.RAW_MATCHES}, extra_fields STRING, batch BIGINT"

@@ -1,7 +1,6 @@
 """How streaming jobs are started, and how their updates reach a stored table."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchlake.scaling.joins import lookup
+from matchlake.session import session_settings
 from matchlake.sources.tables import Table
 
 _STREAM_SETTINGS = {
@@ -59,7 +59,8 @@ class LiveJob:
         settings = dict(_STREAM_SETTINGS)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _STARTING, _session_settings(self.spark, settings):
+        # A query takes its own copy of the session's settings as it starts.
+        with _STARTING, session_settings(self.spark, settings):
             progress = f"{self.folder}/progress/{name}"
             return writer.trigger(**trigger).start(checkpointLocation=progress)
 
@@ -81,16 +82,3 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings just long enough for a starting query to take its copy of the session."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

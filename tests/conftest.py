@@ -6,10 +6,10 @@ import pytest
 
 from matchlake.operators.privacy import SALT_VARIABLE
 from matchlake.plans.lake import Lake
-from matchlake.session import build_session
+from matchlake.session import build_session, session_settings
 from tests.hostile import HostileData, write_tables
 from tests.small_season import SEASON
-from tests.support import AT_SCALE, SALT, session_settings
+from tests.support import AT_SCALE, SALT
 
 
 @pytest.fixture(scope="session")

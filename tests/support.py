@@ -1,17 +1,16 @@
 """Helpers shared by the tests."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from matchlake.frames import small_frame
 from matchlake.queries.sql import statement
 from matchlake.scaling.hot_groups import GROUP_ROWS_SETTING
 from matchlake.scaling.sizes import TASK_BYTES_SETTING
-from matchlake.sources.frames import small_frame
 from matchlake.sources.inputs import INPUT_SCHEMAS, input_path
 
 # Made up for the tests; it protects nothing.
@@ -26,21 +25,6 @@ AT_SCALE = {
 }
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_sql(data_dir, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables of a data folder."""
     with duckdb.connect() as connection:

@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from matchlake.frames import small_frame
 from matchlake.functions import dates, masking, minutes, numbers
 from matchlake.functions.text import fold_name
-from matchlake.sources.frames import small_frame
 
 
 def evaluate(spark, function, texts) -> dict:

@@ -9,7 +9,8 @@ import pytest
 
 from matchlake.operators import networks, ratings, spellings
 from matchlake.scaling.hot_groups import GROUP_ROWS_SETTING
-from tests.support import assert_same_rows, match_fact, rows_of, session_settings
+from matchlake.session import session_settings
+from tests.support import assert_same_rows, match_fact, rows_of
 
 ODD_MATCHES = [
     ("cup", 2020, 1, "Hub", "Hub", 1, 0),

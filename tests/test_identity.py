@@ -4,10 +4,10 @@ from collections import defaultdict
 
 import pytest
 
+from matchlake.frames import small_frame
 from matchlake.operators import identity
 from matchlake.queries import players
 from matchlake.scaling.scratch import materialize
-from matchlake.sources.frames import small_frame
 from tests.support import stated
 
 # Each person's mentions as (name, club, season, competition, shirt). One without a shirt is a goal.

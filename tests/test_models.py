@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from matchlake.models.outcomes import OUTCOMES, predict_outcomes
 from matchlake.models.styles import STYLE_FEATURES
 from matchlake.queries import players, silver, strength
+from matchlake.session import session_settings
 from tests.hostile import write_tables
-from tests.support import assert_same_rows, rows_of, session_settings, stated
+from tests.support import assert_same_rows, rows_of, stated
 
 MODELS = [
     strength.match_outcome_model,

@@ -5,12 +5,13 @@ import re
 
 import pytest
 
+from matchlake.frames import small_frame
 from matchlake.operators import privacy
 from matchlake.queries import leagues, matches, monitoring, players, silver
+from matchlake.session import session_settings
 from matchlake.sources import match_feed, season_files
-from matchlake.sources.frames import small_frame
 from matchlake.sources.inputs import read_input
-from tests.support import executed_plan, session_settings
+from tests.support import executed_plan
 
 
 @pytest.fixture

@@ -20,8 +20,9 @@ from matchlake.queries import (
     silver,
     sql,
 )
+from matchlake.session import session_settings
 from tests.hostile import write_tables
-from tests.support import AT_SCALE, SALT, assert_same_rows, session_settings, stated
+from tests.support import AT_SCALE, SALT, assert_same_rows, stated
 
 QUERIES = {
     name: query

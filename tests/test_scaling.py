@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from matchlake import storage
+from matchlake.frames import small_frame
 from matchlake.scaling import components, scratch, windows
 from matchlake.scaling.concurrency import map_jobs
 from matchlake.scaling.joins import latest, lookup
-from matchlake.sources import storage
-from matchlake.sources.frames import small_frame
-from tests.support import assert_same_rows, executed_plan, rows_of, session_settings
+from matchlake.session import session_settings
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 
 def by_id():

@@ -9,11 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake.frames import small_frame
 from matchlake.plans import loads
 from matchlake.queries import silver
 from matchlake.sources import flat_files, landing, match_feed, season_files
 from matchlake.sources.archive import restore_files
-from matchlake.sources.frames import small_frame
 from matchlake.sources.inputs import read_input
 from matchlake.sources.tables import Table
 from matchlake.streaming.runner import upsert

@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchlake import schemas
+from matchlake.frames import small_frame
 from matchlake.plans import layers
 from matchlake.queries import live
-from matchlake.sources.frames import small_frame
 from matchlake.sources.tables import Table
 from matchlake.streaming import activity, alerts, fixtures, ingest
 from matchlake.streaming.runner import LiveJob, wait_for
@@ -124,15 +124,15 @@ def test_a_batch_repeated_after_a_crash_counts_once(feed, monkeypatch):
 
 
 def test_incremental_ingest_takes_each_file_once(lake, monkeypatch):
-    wait_for(ingest.start_ingest(lake))
+    ingest.ingest_new_files(lake)
     Path(lake.folder("landing"), "league-2003 [1].json").write_text(json.dumps(SEASON))
     Path(lake.folder("landing"), "league-2004.json").write_text(json.dumps(SEASON))
     Path(lake.folder("landing"), "league-2005.json").write_text('{"final": []}')
     stop_once_after(monkeypatch, "overwrite")
     with pytest.raises(StreamingQueryException):
-        wait_for(ingest.start_ingest(lake))
+        ingest.ingest_new_files(lake)
     for _ in range(2):
-        wait_for(ingest.start_ingest(lake))
+        ingest.ingest_new_files(lake)
 
     bronze = ingest.read_ingested(lake)
     assert rows_of(bronze.groupBy("season").count()) == [(2003, 4), (2004, 4), (2024, 4)]

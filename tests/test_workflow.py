@@ -187,7 +187,9 @@ def test_command_line(lake, capsys, monkeypatch):
     assert main(["health-check", "--root", lake.root]) == 1
     assert main(["refresh", "--root", lake.root, "--execution-id", "nightly"]) == 0
     assert main(["health-check", "--root", lake.root]) == 0
-    assert "nightly" in capsys.readouterr().out
+    capsys.readouterr()
+    assert main(["history", "--root", lake.root]) == 0
+    assert capsys.readouterr().out.count("nightly") == 3
     assert main(["dashboard", "--root", lake.root]) == 0
     with pytest.raises(MissingSalt):
         main(["security", "--root", lake.root])
