@@ -50,8 +50,9 @@ def goals_with_context(
     keyed = goals.select(
         *own, player_key("player", "club").alias("player_id"), name_key("club").alias("club_id")
     )
-    joined = lookup(keyed, current, ["match_id"])
-    for name, dimension in {"player": players, "club": clubs, "stadium": stadiums}.items():
+    venues = lookup(current, one_name_per_key(stadiums, "stadium"), ["stadium_id"])
+    joined = lookup(keyed, venues, ["match_id"])
+    for name, dimension in {"player": players, "club": clubs}.items():
         joined = lookup(joined, one_name_per_key(dimension, name), [f"{name}_id"])
     return joined.selectExpr(
         *own,

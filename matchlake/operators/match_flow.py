@@ -23,15 +23,11 @@ def comebacks(bronze: DataFrame) -> DataFrame:
         "season", "clubs.*", "home_score", "away_score", "goals_player"
     )
     sides = _from_own_side(club_results(_goal_clocks(scored)))
-    # The deficit peaks on conceding: the goals against so far, less those scored by then.
-    deficit = F.expr(
-        """if(size(scored) = goals_for AND size(conceded) = goals_against
-                  AND forall(concat(scored.minute, conceded.minute), minute -> minute IS NOT NULL),
-              array_max(transform(sort_array(conceded),
-                  (goal, earlier) -> earlier + 1 - size(filter(scored, own -> own <= goal)))),
-              NULL)"""
+    complete = F.expr(
+        """size(scored) = goals_for AND size(conceded) = goals_against
+           AND forall(concat(scored.minute, conceded.minute), minute -> minute IS NOT NULL)"""
     )
-    replayed = sides.withColumn("deficit", deficit)
+    replayed = sides.withColumn("deficit", F.when(complete, _largest_deficit()))
     clubs = replayed.groupBy("season", "club").agg(
         F.expr("count_if(deficit > 0) AS trailed"),
         F.expr("count_if(deficit > 0 AND won) AS comeback_wins"),
@@ -70,6 +66,17 @@ def red_card_impact(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _largest_deficit() -> Column:
+    """Own goals sort first among simultaneous ones, so those never open a gap on their own."""
+    steps = """sort_array(concat(transform(scored, clock -> struct(clock, -1 AS step)),
+                                 transform(conceded, clock -> struct(clock, 1 AS step)))).step"""
+    return F.expr(
+        f"""aggregate({steps}, struct(0 AS now, 0 AS worst), (gap, step) ->
+                struct(gap.now + step AS now, greatest(gap.worst, gap.now + step) AS worst)
+            ).worst"""
+    )
+
+
 def _goal_clocks(matches: DataFrame) -> DataFrame:
     return matches.withColumns(
         {f"{side}_goals": _clocks(goal_minutes(F.col(f"goals_player.{side}"))) for side in _SIDES}

@@ -4,12 +4,15 @@ Every delivery counts, and a match without a score counts as played for no point
 through ``dedup_matches`` or ``proper_matches`` first for stricter tables.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.numbers import percent, rounded_ratio
 from matchlake.operators.cleansing import dedup_matches, drop_blank
 from matchlake.operators.facts import (
+    DRAW_POINTS,
     WIN_POINTS,
     club_results,
     is_proper_match,
@@ -28,34 +31,42 @@ TIE_BREAKS = ("points", "wins", "goal_diff", "goals_for")
 _POINTS = ("points", "played", "points_pct")
 
 
-def totals(sides: DataFrame, *keys: str) -> DataFrame:
+@dataclass(frozen=True)
+class TableRules:
+    """How results become a table, for leagues and eras that count differently."""
+
+    win_points: int = WIN_POINTS
+    draw_points: int = DRAW_POINTS
+    tie_breaks: tuple[str, ...] = TIE_BREAKS
+
+
+def totals(sides: DataFrame, *keys: str, rules: TableRules = TableRules()) -> DataFrame:
     """The record of each group of match sides. Spark skips the totals that a caller leaves out."""
-    summed = sides.groupBy(*keys).agg(
-        F.sum("points").alias("points"),
-        F.count("*").alias("played"),
-        F.count_if("won").alias("wins"),
-        F.count_if("drawn").alias("draws"),
+    wins, draws, played = F.count_if("won"), F.count_if("drawn"), F.count("*")
+    scored, conceded = F.sum("goals_for"), F.sum("goals_against")
+    points = wins * rules.win_points + draws * rules.draw_points
+    return sides.groupBy(*keys).agg(
+        points.alias("points"),
+        played.alias("played"),
+        wins.alias("wins"),
+        draws.alias("draws"),
         F.count_if("lost").alias("losses"),
-        F.sum("goals_for").alias("goals_for"),
-        F.sum("goals_against").alias("goals_against"),
-    )
-    return summed.withColumns(
-        {
-            "goal_diff": F.expr("goals_for - goals_against"),
-            "points_pct": rounded_ratio(F.col("points") * 100, F.col("played") * WIN_POINTS),
-        }
+        scored.alias("goals_for"),
+        conceded.alias("goals_against"),
+        (scored - conceded).alias("goal_diff"),
+        rounded_ratio(points * 100, played * rules.win_points).alias("points_pct"),
     )
 
 
-def season_totals(matches: DataFrame) -> DataFrame:
+def season_totals(matches: DataFrame, rules: TableRules = TableRules()) -> DataFrame:
     """Each club's record in each competition and season, not yet ranked."""
-    return totals(club_results(matches), *LEAGUE, "club")
+    return totals(club_results(matches), *LEAGUE, "club", rules=rules)
 
 
-def standings(matches: DataFrame) -> DataFrame:
+def standings(matches: DataFrame, rules: TableRules = TableRules()) -> DataFrame:
     """The league table of every competition and season. Fully tied clubs share a rank."""
-    records = season_totals(matches)
-    ranked = windows.dense_rank(records, LEAGUE, TIE_BREAKS, "rank")
+    records = season_totals(matches, rules)
+    ranked = windows.dense_rank(records, LEAGUE, rules.tie_breaks, "rank")
     return ranked.select(*LEAGUE, "rank", *records.columns[len(LEAGUE) :])
 
 

@@ -30,5 +30,5 @@ def lake_on_season_files(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def new_schema(lake: Lake) -> Schema:
-    """A catalog schema that nothing else uses."""
+    """A catalog schema that nothing else uses. A permanent catalog keeps it until it is dropped."""
     return lake.schema(f"matchlake_{uuid.uuid4().hex}")

@@ -82,11 +82,14 @@ def dense_rank(rows: DataFrame, keys: Keys, by: Sequence[str], name: str) -> Dat
 def dense_rank_by_count(rows: DataFrame, keys: Keys, count: str, name: str) -> DataFrame:
     """Rank each group's rows by a column that counts input rows, greatest first.
 
-    Only the distinct counts are ranked. They are few: k of them take k * k / 2 input rows.
+    Only the distinct counts are ranked. They are few: k of them take k * k / 2 input rows, so a
+    trillion rows give under 1.5 million, which is why those of a single group can be broadcast.
     """
+    if not fits_one_task(rows):
+        rows = materialize(rows)
     counts = rows.select(*keys, count).distinct()
     ranks = counts.withColumn(name, F.dense_rank().over(_window(keys, [F.desc(count)])))
-    return lookup(rows, ranks, [*keys, count])
+    return lookup(rows, ranks if keys else F.broadcast(ranks), [*keys, count])
 
 
 def look_back(

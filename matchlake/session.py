@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One club can own a third of the rows: splitting its partition is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that pack into a megabyte can still be seconds of parsing, so merge less eagerly.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A refresh generates several hundred classes. Keep them, and share them with the streams.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

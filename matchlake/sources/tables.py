@@ -45,9 +45,9 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Collection[int]) -> int:
         """Make the chosen partitions hold exactly their share of ``rows``; touch no other file."""
-        chosen = rows.where(F.col(self.partition_by).isin(list(values)))
-        written = self._write(chosen, "dynamic")
-        for value in set(values) - set(written["partitions"]):
+        chosen = {int(value) for value in values}
+        written = self._write(rows.where(F.col(self.partition_by).isin(chosen)), "dynamic")
+        for value in chosen - set(written["partitions"]):
             self._empty_partition(rows, value)
         return written["rows"]
 
