@@ -1,6 +1,7 @@
 """Command line: ``python -m matchlake COMMAND --root FOLDER``, for schedulers and for people."""
 
 import argparse
+import logging
 import sys
 import uuid
 from collections.abc import Sequence
@@ -8,13 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from matchlake import labels
+from matchlake.frames import small_frame
 from matchlake.operators import audit
-from matchlake.plans import controls, publishing, workflow
+from matchlake.plans import controls, layers, loads, publishing, workflow
 from matchlake.plans.lake import Lake
 from matchlake.session import build_session
+from matchlake.sources import landing, match_feed
 from matchlake.streaming import ingest
 
-COMMANDS = ("refresh", *workflow.STAGES, "ingest", "reconcile", "dashboard", "history")
+LOADS = ("ingest", "seasons", "load-feed", "load-csv")
+REPORTS = ("reconcile", "dashboard", "history")
+COMMANDS = ("refresh", *workflow.STAGES, *LOADS, *REPORTS)
 
 # The rows of a report that make its command exit with 1.
 _FINDINGS = {"health-check": f"status != '{labels.HEALTHY}'", "reconcile": "NOT passed"}
@@ -23,6 +28,8 @@ _FINDINGS = {"health-check": f"status != '{labels.HEALTHY}'", "reconcile": "NOT
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print its report, and return the exit code."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("matchlake").setLevel(logging.INFO)
     spark = build_session(f"matchlake-{options.command}")
     report = _run(Lake(spark, options.root, options.format, options.by_season), options)
     report.show(truncate=80)
@@ -39,6 +46,15 @@ def _run(lake: Lake, options: argparse.Namespace) -> DataFrame:
             ingest.ingest_new_files(lake)
             batches = ingest.read_ingested(lake).groupBy("batch").count()
             return batches.orderBy("batch", ascending=False)
+        case "seasons":
+            counts = layers.refresh_seasons(lake, options.seasons)
+            return small_frame(lake.spark, counts.items(), "table_name STRING, row_count BIGINT")
+        case "load-feed":
+            lines = match_feed.read_lines(lake.spark, lake.folder("feed_inbox"))
+            return loads.load_feed(lake, lines).selectExpr("count(*) AS matches")
+        case "load-csv":
+            lines = landing.read_numbered_lines(lake.spark, lake.folder("csv_inbox"))
+            return loads.load_flat_files(lake, lines)["matches"].selectExpr("count(*) AS matches")
         case "reconcile":
             return controls.reconcile_layers(lake)
         case "dashboard":
@@ -63,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--format", default="parquet", help="file format of the tables")
     parser.add_argument("--by-season", action="store_true", help="partition the facts by season")
+    parser.add_argument("--seasons", type=int, nargs="+", default=[], help="seasons to rebuild")
     return parser
 
 

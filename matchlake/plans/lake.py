@@ -62,7 +62,7 @@ class Lake:
         return Table(self.spark, f"{self.folder(folder)}/{name}", self.format, partition_by)
 
     def schema(self, name: str) -> Schema:
-        """A catalog schema that, unless it exists already, keeps its tables under the root."""
+        """A catalog schema that keeps its tables under the root."""
         return Schema(self.spark, name, f"{self.folder('catalog')}/{name}", self.format)
 
     @property

@@ -58,7 +58,7 @@ def merge_feed(lake: Lake, lines: DataFrame) -> None:
     changes = match_feed.feed_results(lines).selectExpr(
         *MATCH_KEY, *_SCORES, "'INSERTED' AS action", "line_id AS source_id", "landed_at AS as_of"
     )
-    current_results(lake).merge(changes, _newest_version)
+    current_results(lake).merge(changes, MATCH_KEY, _newest_version)
 
 
 def _newest_version(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.scaling.joins import lookup
-from matchlake.scaling.scratch import materialize
+from matchlake.scaling.scratch import materialize, reusable
 from matchlake.scaling.sizes import fits_one_task
 
 GROUP_ROWS_SETTING = "spark.matchlake.maxGroupRows"
@@ -25,10 +25,10 @@ def by_group_size(
     """
     if not keys:
         return hot(rows)
+    rows = reusable(rows)
     if fits_one_task(rows):
         return ordinary(rows)
     limit = headroom * int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    rows = materialize(rows)
     hot_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
     if hot_keys.isEmpty():
         return ordinary(rows)

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake import storage
+from matchlake.scaling.sizes import fits_one_task
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -65,3 +66,8 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder or scratch_folder(spark, 'rows')}/rows"
     rows.write.parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """The rows, materialized unless their input is so small that reading it again is cheaper."""
+    return rows if fits_one_task(rows) else materialize(rows)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchlake.scaling.hot_groups import by_group_size
 from matchlake.scaling.joins import lookup
-from matchlake.scaling.scratch import materialize
+from matchlake.scaling.scratch import materialize, reusable
 from matchlake.scaling.sizes import fits_one_task, shuffle_partitions
 
 Keys = Sequence[str]
@@ -85,8 +85,7 @@ def dense_rank_by_count(rows: DataFrame, keys: Keys, count: str, name: str) -> D
     Only the distinct counts are ranked. They are few: k of them take k * k / 2 input rows, so a
     trillion rows give under 1.5 million, which is why those of a single group can be broadcast.
     """
-    if not fits_one_task(rows):
-        rows = materialize(rows)
+    rows = reusable(rows)
     counts = rows.select(*keys, count).distinct()
     ranks = counts.withColumn(name, F.dense_rank().over(_window(keys, [F.desc(count)])))
     return lookup(rows, ranks if keys else F.broadcast(ranks), [*keys, count])
@@ -118,10 +117,10 @@ def look_back(
 
 def group_values(rows: DataFrame, keys: Keys, aggregates: Mapping[str, Column]) -> DataFrame:
     """Add aggregates of the whole group to each of its rows."""
+    rows = reusable(rows)
     if fits_one_task(rows):
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
-    rows = materialize(rows)
     groups = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
     return lookup(rows, groups, keys)
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from matchlake.frames import small_frame
 
 MAX_MESSAGE_LENGTH = 2000
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class AuditLog:
@@ -76,6 +79,7 @@ class AuditLog:
         line = json.dumps({**record, **outcome, "end_time": ended, "log_time": _now()})
         name = f"{prefix}-{number:06d}-{uuid.uuid4().hex}.json"
         storage.add_file(self.spark, self.folder, name, line + "\n")
+        _LOG.info("Task %s of run %s: %s", record["task_name"], record["execution_id"], status)
 
 
 def describe_error(error: Exception) -> str:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake import storage
+
 # The only names that are put into SQL text.
 _PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
@@ -14,7 +16,7 @@ _PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 class Schema:
     """A schema named ``schema`` or ``catalog.schema``.
 
-    A new schema keeps its tables under ``location``, or wherever the catalog does by default.
+    Its tables lie under ``location`` or, without one, wherever the catalog manages them.
     """
 
     spark: SparkSession
@@ -29,15 +31,18 @@ class Schema:
         """Create the schema if it is absent."""
         statement = f"CREATE SCHEMA IF NOT EXISTS {self.qualified()}"
         if self.location:
-            escaped = self.location.replace("\\", "\\\\").replace("'", "\\'")
-            statement += f" LOCATION '{escaped}'"
+            folder = storage.absolute_path(self.spark, self.location)
+            statement += " LOCATION '{}'".format(folder.replace("\\", "\\\\").replace("'", "\\'"))
         self.spark.sql(statement)
 
     def publish(self, table: str, rows: DataFrame) -> int:
         """Create or replace a table as a copy of the rows, and return their number."""
-        copied = Observation()
+        name, copied = self.qualified(table), Observation()
         writer = rows.observe(copied, F.count("*").alias("rows")).write
-        writer.saveAsTable(self.qualified(table), self.format, "overwrite", overwriteSchema=True)
+        if self.location:
+            # Without a path, Spark refuses to replace the files of a table that it has forgotten.
+            writer.option("path", storage.absolute_path(self.spark, f"{self.location}/{table}"))
+        writer.saveAsTable(name, self.format, "overwrite", overwriteSchema=True)
         return copied.get["rows"]
 
     def read(self, table: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Tables stored as folders of files, and the ways in which jobs change them."""
 
-from collections.abc import Callable, Collection
+import logging
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -8,7 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake import storage
+from matchlake.scaling.joins import lookup
 
+Resolve = Callable[[DataFrame, DataFrame], DataFrame]
+
+_LOG = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "pending"
 
@@ -38,43 +43,55 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows and the schema. Returns the row count, taken during the write."""
-        written = self._write(rows, "static")
+        written = self._write(self._gathered(rows), "static")
         if self.partition_by and not written["rows"]:
             self._empty_partition(rows, _NULL_PARTITION)
         return written["rows"]
 
     def replace_partitions(self, rows: DataFrame, values: Collection[int]) -> int:
         """Make the chosen partitions hold exactly their share of ``rows``; touch no other file."""
+        if self.exists() and not storage.has_entries(self.spark, self.path, "*=*"):
+            raise ValueError(f"{self.path} was stored without partitions; overwrite it first.")
         chosen = {int(value) for value in values}
-        written = self._write(rows.where(F.col(self.partition_by).isin(chosen)), "dynamic")
+        share = rows.where(F.col(self.partition_by).isin(chosen))
+        written = self._write(self._gathered(share), "dynamic")
         for value in chosen - set(written["partitions"]):
             self._empty_partition(rows, value)
         return written["rows"]
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self, changes: DataFrame, keys: Sequence[str], resolve: Resolve | None = None
     ) -> None:
-        """Rewrite the partitions that ``changes`` touches as ``combine(stored, changes)``.
+        """Replace or insert one row per key. The key must determine the row's partition.
+
+        Without ``resolve``, ``changes`` holds the new rows. Otherwise they are ``resolve(stored,
+        changes)`` for the stored rows with those keys, which must not change if it is repeated.
+        ``changes`` is computed exactly once, as the batch of a stateful stream has to be.
 
-        The new partitions are first written aside and marked as pending. If the job stops while it
-        swaps them in, the next merge completes the swap before it reads, so no row is lost. For a
-        repeated merge to double nothing, ``combine`` must be idempotent. ``changes`` is computed
-        exactly once, as the batch of a stateful stream has to be.
+        Only the touched partitions are rewritten, and beside few changes they are not shuffled.
+        They are first written aside and marked as pending. If the job stops while it swaps them
+        in, the next merge completes the swap before it reads, so no row is lost or doubled.
         """
-        schema = changes.schema
+        schema, seen = changes.schema, Observation()
         self._complete_merge(schema)
-        seen = Observation()
         self._aside("changes").overwrite(changes.observe(seen, self._partitions()))
         changes, touched = self._aside("changes").read(schema), seen.get["partitions"]
-        merged = combine(self.read(schema).where(F.col(self.partition_by).isin(touched)), changes)
-        if any(storage.has_entries(self.spark, self._folder(value)) for value in touched):
-            self._aside("rows").overwrite(merged)
-            storage.write_text(self.spark, self._aside("state").path, _PENDING)
-            self._complete_merge(schema)
-        elif touched:
-            self._write(merged, "dynamic")
-        elif not self.exists():
-            self._empty_partition(changes, _NULL_PARTITION)
+
+        if not any(storage.has_entries(self.spark, self._folder(value)) for value in touched):
+            self._write(resolve(changes.limit(0), changes) if resolve else changes, "dynamic")
+            if not self.exists():
+                self._empty_partition(changes, _NULL_PARTITION)
+            return
+
+        stored = self.read(schema).where(F.col(self.partition_by).isin(touched))
+        changed_keys = changes.select(*keys)
+        if resolve:
+            changed_keys = changed_keys.distinct()
+            changes = resolve(lookup(stored, changed_keys, keys, "left_semi"), changes)
+        kept = lookup(stored, changed_keys, keys, "left_anti")
+        self._aside("rows").overwrite(kept.unionByName(changes))
+        storage.write_text(self.spark, self._aside("state").path, _PENDING)
+        self._complete_merge(schema)
 
     def _complete_merge(self, schema: StructType) -> None:
         state = self._aside("state").path
@@ -86,19 +103,23 @@ class Table:
         """Working space that readers do not see, and that goes when the table is overwritten."""
         return Table(self.spark, f"{self.path}/_merge/{name}")
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Gives a small partition few files, and a big one many tasks."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
     def _write(self, rows: DataFrame, partition_mode: str) -> dict:
         """Overwrite the table or only the partitions with rows, and tell what was written."""
         metrics = [F.count("*").alias("rows")]
         if self.partition_by:
-            # Few files for a small partition, and many tasks for a big one.
-            rows = rows.hint("rebalance", self.partition_by)
             metrics.append(self._partitions())
         written = Observation()
         writer = self._writer(rows.observe(written, *metrics)).options(
             partitionOverwriteMode=partition_mode, overwriteSchema=partition_mode == "static"
         )
         writer.save(self.path, partitionBy=self.partition_by)
-        return written.get
+        figures = written.get
+        _LOG.info("Wrote %d rows to %s", figures["rows"], self.path)
+        return figures
 
     def _partitions(self) -> Column:
         return F.collect_set(self.partition_by).alias("partitions")

@@ -49,6 +49,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that it means the same to a catalog."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Make a folder if it is absent, and return its full address including the scheme."""
     system, location = _locate(spark, folder)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchlake.functions.dates import seconds_between
 from matchlake.operators.feed import is_on_time
 from matchlake.streaming.events import on_time_events
-from matchlake.streaming.runner import LiveJob, upsert
+from matchlake.streaming.runner import LiveJob
 
 AFTER_RED_MINUTES = 15
 
@@ -32,7 +32,7 @@ def start_event_counts(
     )
     table = job.table("event_counts", "period")
     return [
-        job.for_each_batch("event_counts", counts, lambda changes, _: upsert(table, changes, keys)),
+        job.for_each_batch("event_counts", counts, lambda changes, _: table.merge(changes, keys)),
         job.append("late_events", events.where(~is_on_time())),
     ]
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.operators.audit import failed, succeeded
-from matchlake.streaming.runner import LiveJob, upsert
+from matchlake.streaming.runner import LiveJob
 
 _ALERT_KEY = ("execution_id", "task_name")
 
@@ -35,7 +35,7 @@ def start_failure_alerts(job: LiveJob, log: DataFrame, buckets: int = 64) -> lis
     bucket = F.pmod(F.xxhash64(*_ALERT_KEY), buckets)
     alerts = tasks.where("failures > 0").withColumn("bucket", bucket)
     table = job.table("alerts", "bucket")
-    return [job.for_each_batch("alerts", alerts, lambda rows, _: upsert(table, rows, _ALERT_KEY))]
+    return [job.for_each_batch("alerts", alerts, lambda rows, _: table.merge(rows, _ALERT_KEY))]
 
 
 def read_failure_alerts(job: LiveJob) -> DataFrame:

@@ -13,7 +13,7 @@ from matchlake.scaling.joins import latest
 from matchlake.scaling.scratch import scratch_scope
 from matchlake.schemas import MATCH_KEY
 from matchlake.streaming.events import unique_events
-from matchlake.streaming.runner import LiveJob, upsert
+from matchlake.streaming.runner import LiveJob
 
 # Fixtures of the same days have neighbouring numbers, so a batch touches few of these buckets.
 _FIXTURES_PER_RANGE = 100_000
@@ -130,5 +130,5 @@ def _store(job: LiveJob, name: str, fixtures: DataFrame) -> DataFrame:
     """Upsert one row per fixture into a table of the job, and return all stored rows."""
     bucket = F.expr(f"pmod(fixture_id div {_FIXTURES_PER_RANGE}, {_BUCKETS})")
     table, changes = job.table(name, "bucket"), fixtures.withColumn("bucket", bucket)
-    upsert(table, changes, ["fixture_id"])
+    table.merge(changes, ["fixture_id"])
     return table.read(changes.schema)

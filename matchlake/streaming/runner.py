@@ -1,4 +1,4 @@
-"""How streaming jobs are started, and how their updates reach a stored table."""
+"""How streaming jobs are started and awaited."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,7 +7,6 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from matchlake.scaling.joins import lookup
 from matchlake.session import session_settings
 from matchlake.sources.tables import Table
 
@@ -65,14 +64,6 @@ class LiveJob:
             return writer.trigger(**trigger).start(checkpointLocation=progress)
 
 
-def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Replace or insert one row per key. The key must determine the row's partition."""
-    table.merge(
-        changes,
-        lambda stored, new: lookup(stored, new.select(*keys), keys, "left_anti").unionByName(new),
-    )
-
-
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until the queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -16,7 +16,6 @@ from matchlake.sources import flat_files, landing, match_feed, season_files
 from matchlake.sources.archive import restore_files
 from matchlake.sources.inputs import read_input
 from matchlake.sources.tables import Table
-from matchlake.streaming.runner import upsert
 from tests.support import assert_same_rows, file_states, rows_of, stated
 
 FILES = "file_name STRING, content STRING"
@@ -99,7 +98,7 @@ def table(spark, tmp_path) -> Table:
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     untouched = file_states(f"{table.path}/part=2")
-    upsert(table, small_frame(spark, [("a", 2, 1), (None, 2, 3)], ROWS), ["key"])
+    table.merge(small_frame(spark, [("a", 2, 1), (None, 2, 3)], ROWS), ["key"])
     assert rows_of(table.read()) == [(None, 2, 3), ("a", 2, 1), ("b", 1, 1), ("c", 1, 2)]
     assert file_states(f"{table.path}/part=2") == untouched
 
@@ -116,8 +115,8 @@ def test_a_merge_that_stops_while_swapping_loses_nothing(spark, table, monkeypat
     changes = small_frame(spark, [("a", 2, 1)], ROWS)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "_write", stop_with_the_partition_emptied)
-        upsert(table, changes, ["key"])
-    upsert(table, changes, ["key"])
+        table.merge(changes, ["key"])
+    table.merge(changes, ["key"])
     assert rows_of(table.read()) == [("a", 2, 1), ("b", 1, 1), ("c", 1, 2)]
 
 

@@ -1,6 +1,7 @@
 """The layer builds, the audited workflow, publishing and the health check on a real folder."""
 
 import json
+import os
 import uuid
 from dataclasses import replace
 from pathlib import Path
@@ -90,6 +91,17 @@ def test_publishing_again_leaves_exact_copies(built):
     assert schema.read("run_audit").count() == 4
 
 
+def test_publishing_works_from_a_relative_root_and_a_catalog_that_forgot_the_tables(lake):
+    lake = replace(lake, root=os.path.relpath(lake.root) + "/it's here")
+    lake.table("dim_club").overwrite(lake.spark.range(3))
+    for _ in range(2):
+        schema = lake.schema(f"s_{uuid.uuid4().hex}")
+        schema = replace(schema, location=lake.folder("catalog"))
+        publishing.publish_tables(lake, schema)
+        assert schema.read("silver_dim_club").count() == 3
+    assert Path(lake.folder("catalog"), "silver_dim_club").is_dir()
+
+
 def test_a_resumed_run_leaves_finished_stages_and_old_records_alone(lake):
     with pytest.raises(MissingSalt):
         workflow.refresh(lake, "run", ALL_DATA_STAGES, salt="")
@@ -195,6 +207,21 @@ def test_command_line(lake, capsys, monkeypatch):
         main(["security", "--root", lake.root])
 
 
+def test_command_line_loads(lake):
+    inboxes = {
+        "feed_inbox/a.jsonl": '{"competition": "x", "season": 2026, "round": 1}',
+        "csv_inbox/x-2026-matches.csv": "header\n1,1,1/5/26,,A,B,1,0,\n",
+    }
+    for name, text in inboxes.items():
+        Path(lake.root, name).parent.mkdir()
+        Path(lake.root, name).write_text(text)
+    for command in ("load-feed", "load-csv", "ingest", "silver"):
+        assert main([command, "--root", lake.root]) == 0
+    assert [lake.side_table(name, "matches").read().count() for name in ("feed", "flat")] == [1, 1]
+    with pytest.raises(ValueError, match="without partitions"):
+        main(["seasons", "--root", lake.root, "--by-season", "--seasons", "2024"])
+
+
 def test_reconciliation_notices_a_stale_mart(lake):
     workflow.refresh(lake)
     assert main(["reconcile", "--root", lake.root]) == 0
