@@ -51,12 +51,11 @@ def quality_report(bronze: DataFrame, events: DataFrame) -> DataFrame:
 
 def season_coverage(bronze: DataFrame) -> DataFrame:
     """Per competition and season: its rounds, and its matches with statistics, goals and cards."""
-    filled = F.exists("stats", lambda entry: is_filled(entry["home"]) | is_filled(entry["away"]))
+    # Texts joined together are blank only if each of them is.
+    filled = is_filled(F.concat_ws("", "stats.home", "stats.away"))
+    booked = [f"cards.{side}.{colour}.player" for side in _SIDES for colour in ("yellow", "red")]
+    carded = is_filled(F.concat_ws("", *booked))
     goals = goal_count(F.col("goals_player.home")) + goal_count(F.col("goals_player.away"))
-    booked = F.array(
-        *(f"cards.{side}.{colour}.player" for side in _SIDES for colour in ("yellow", "red"))
-    )
-    carded = F.exists(booked, lambda players: F.exists(players, lambda name: is_filled(name)))
     return bronze.groupBy(*LEAGUE).agg(
         F.count_distinct("round_no").alias("rounds"),
         F.max("round_no").alias("last_round"),

@@ -8,9 +8,10 @@ import re
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +27,25 @@ _UNSAFE_IN_NAME = r"^[._]|_\Z|[%/:\\\x00-\x1f]|\.(?=(?:gz|gzip|bz2|zst|zstd|lz4|
 
 
 def restore_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` to a file called ``file_name``, from the executors.
+    """Land each row's ``content`` under its ``file_name``, from the executors.
 
-    A retried task writes the same files again, so losing an executor does no harm.
+    On a mounted file system these are plain files, and a retried task writes the same ones again.
     """
-    address = storage.make_folder(files.sparkSession, folder)
-    written = files.select("file_name", "content").mapInArrow(partial(_write, address), "n INT")
+    address = urlsplit(storage.make_folder(files.sparkSession, folder))
+    if address.scheme != "file":
+        restore_as_folders(files, folder)
+        return
+    write = partial(_write, unquote(address.path))
+    written = files.select("file_name", "content").mapInArrow(write, "nothing INT")
     written.write.format("noop").mode("append").save()
 
 
+def restore_as_folders(files: DataFrame, folder: str) -> None:
+    """Land each file as ``file_name=NAME/part-*``, which Spark can write to any file system."""
+    writer = files.select("file_name", "content").write
+    writer.mode("append").partitionBy("file_name").text(folder)
+
+
 def restore_json_lines(rows: DataFrame, folder: str) -> None:
     """Add the rows to a folder of JSON Lines files."""
     rows.write.json(folder, mode="append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
@@ -64,11 +75,9 @@ def replay(rows: DataFrame, arrival: Column, deliveries: int) -> Iterator[DataFr
         yield stream
 
 
-def _write(address: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, folder = FileSystem.from_uri(address)
+def _write(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(*batch.columns):
             safe_name = re.sub(_UNSAFE_IN_NAME, lambda found: f"%{ord(found[0]):02X}", name.as_py())
-            with system.open_output_stream(f"{folder}/{safe_name}", compression=None) as file:
-                file.write(content.as_buffer())
+            Path(folder, safe_name).write_bytes(content.as_buffer())
     yield from ()

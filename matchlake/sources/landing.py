@@ -2,14 +2,16 @@
 
 A file holds one season of one competition, so it is small and the data grows by more files.
 Percent escapes in a file name are decoded, which lets a name hold what a file system forbids.
+A file that Spark wrote, as ``file_name=NAME/part-*``, goes by the name of its folder.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import storage
+from matchlake.functions.text import captured
 
-_NAME_WITH_GLOB = r"*{\[,\],\{,\},\*,\?,\\}*"
+_GLOB_CHARACTERS = "[]{}*?\\"
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,10 +28,11 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 def without_repeats(batch: DataFrame, folder: str) -> DataFrame:
     """A batch of ``stream_files`` with each file once.
 
-    Spark reads the whole batch again for every file with a glob character in its name, such as
+    Spark reads the whole batch again for every file with a glob character in its path, such as
     ``liga-2020 [1].json``. Only a folder with such a name pays for the shuffle that undoes this.
     """
-    if storage.has_entries(batch.sparkSession, folder, _NAME_WITH_GLOB):
+    any_name = "*{" + ",".join(f"\\{character}" for character in _GLOB_CHARACTERS) + "}*"
+    if storage.has_entries(batch.sparkSession, folder, any_name):
         return batch.dropDuplicates(["file_name"])
     return batch
 
@@ -42,8 +45,9 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _named(files: DataFrame) -> DataFrame:
-    # Spark reports the name as part of a URI, which escapes it a second time.
-    name = _unescaped(_unescaped(F.col("_metadata.file_name")))
+    folder_name = captured("_metadata.file_path", r"/file_name=([^/]*)/part-[^/]*\z")
+    # Spark reports a name as part of a URI, which escapes it a second time.
+    name = _unescaped(_unescaped(F.nvl(folder_name, "_metadata.file_name")))
     return files.select(name.alias("file_name"), F.col("value").alias("content"))
 
 

@@ -34,7 +34,7 @@ def folded(name):
 
 
 def test_folding_by_example(spark):
-    cases = {" São   Paulo ": "SAO PAULO", "São Paulo": "SAO PAULO", "ﬁm 1º": "FIM 1O"}
+    cases = {" São   Paulo ": "SAO PAULO", "Sa\u0303o\u00a0Paulo": "SAO PAULO", "ﬁm 1º": "FIM 1O"}
     check(spark, fold_name, cases | {"nan": None, "\t-": None, "NaN": "NAN", "ß": "", None: None})
 
 
@@ -47,7 +47,7 @@ def test_folding_agrees_with_nfkd_for_every_assigned_character(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text("aÉn- \t\x1f\x85 ́ ﬁß´𝓐"), min_size=50))
+@given(st.lists(st.text("aÉn- \t\x1f\x85\u00a0\u0301\u2028ﬁß´𝓐"), min_size=50))
 def test_folding_handles_any_mix_of_white_space(spark, names):
     check(spark, fold_name, {name: folded(name) for name in names})
 

@@ -13,7 +13,7 @@ from matchlake.frames import small_frame
 from matchlake.plans import loads
 from matchlake.queries import silver
 from matchlake.sources import flat_files, landing, match_feed, season_files
-from matchlake.sources.archive import restore_files
+from matchlake.sources.archive import restore_as_folders, restore_files
 from matchlake.sources.inputs import read_input
 from matchlake.sources.tables import Table
 from tests.support import assert_same_rows, file_states, rows_of, stated
@@ -38,12 +38,14 @@ def test_the_last_of_repeated_keys_wins(spark):
     assert rows_of(season_files.validate_files(files)) == [("a-2020.json", "OK", 2020, 1, 2, 0)]
 
 
-def test_restored_files_keep_any_name_and_content(spark, tmp_path):
-    names = ["a (1).json", "../up.json", "_x", ".x", "a:b", "50%41+é", "x.gz", "x._COPYING_", "*?"]
-    files = [(name, f"﻿{name}\r\n\x00𝓐\n") for name in names]
-    folder = str(tmp_path / "a folder")
-    restore_files(small_frame(spark, files, FILES), folder)
-    assert_same_rows(landing.read_files(spark, folder), files)
+@pytest.mark.parametrize(("restore", "ending"), [(restore_files, ""), (restore_as_folders, "\n")])
+def test_restored_files_keep_any_name_and_content(spark, tmp_path, restore, ending):
+    names = ["a (1).json", "../up.json", "_x", ".x", "a:b=c", "50%41+é", "x.gz", "x_", "*?"]
+    files = [(name, f"\ufeff{name}\r\n\x00𝓐\n") for name in names]
+    folder = str(tmp_path / "a földer")
+    restore(small_frame(spark, files, FILES), folder)
+    expected = [(name, content + ending) for name, content in files]
+    assert_same_rows(landing.read_files(spark, folder), expected)
 
 
 def test_csv_files_round_trip(spark, tmp_path):

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from matchlake import schemas
 from matchlake.frames import small_frame
 from matchlake.plans import layers
-from matchlake.queries import live
+from matchlake.queries import live, loads
+from matchlake.sources.archive import restore_as_folders
 from matchlake.sources.tables import Table
 from matchlake.streaming import activity, alerts, fixtures, ingest
 from matchlake.streaming.runner import LiveJob, wait_for
@@ -142,6 +143,12 @@ def test_incremental_ingest_takes_each_file_once(lake, monkeypatch):
     assert layers.build_silver(lake)["fact_goal"] == 15
 
 
+def test_incremental_ingest_of_files_restored_as_folders(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(loads, "restore_files", restore_as_folders)
+    actual = loads.incremental_ingest(spark, hostile_dir)
+    assert_same_rows(actual, stated(hostile_dir, "incremental_ingest"))
+
+
 def test_a_running_alert_job_follows_the_audit_log(lake):
     def failing_task():
         raise TimeoutError("made up: too slow")
