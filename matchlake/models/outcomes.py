@@ -10,7 +10,7 @@ from matchlake.frames import small_frame
 from matchlake.operators.facts import both_sides, proper_matches
 from matchlake.scaling.joins import lookup
 from matchlake.scaling.scratch import materialize
-from matchlake.schemas import MATCH_KEY
+from matchlake.schemas import MATCH_KEY, SIDES
 
 # The classes of the model in order, as the probability column and the label of each.
 OUTCOMES = {"p_home": labels.HOME, "p_draw": labels.DRAW, "p_away": labels.AWAY}
@@ -59,7 +59,7 @@ def with_strength_gap(matches: DataFrame) -> DataFrame:
     clipped = F.greatest(F.least(margin, F.lit(MAX_MARGIN)), F.lit(-MAX_MARGIN)).alias("margin")
     rows = proper_matches(matches).select("record_id", *MATCH_KEY, clipped)
     strengths = _strength_before_round(rows)
-    for side in ("home", "away"):
+    for side in SIDES:
         table = strengths.withColumnsRenamed({"club": side, "strength": f"{side}_strength"})
         rows = lookup(rows, table, ["competition", "season", "round_no", side])
     return rows.selectExpr(

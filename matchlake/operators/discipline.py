@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from matchlake import labels
 from matchlake.operators.facts import club_results
-from matchlake.operators.results import LEAGUE
 from matchlake.scaling import windows
+from matchlake.schemas import LEAGUE
 
 
 def cards_by_club(cards: DataFrame) -> DataFrame:

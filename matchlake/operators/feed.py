@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.dates import seconds_between
-from matchlake.operators.results import LEAGUE
 from matchlake.scaling.quantiles import quantile, with_places
+from matchlake.schemas import LEAGUE
 
 # An event is on time if it is received at most this long after it happened.
 ALLOWED_DELAY_MINUTES = 10

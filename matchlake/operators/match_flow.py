@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.minutes import match_clock
 from matchlake.functions.nested import card_minutes, goal_minutes
 from matchlake.operators.facts import club_results, side_label, with_date_and_scores
-
-_SIDES = ("home", "away")
+from matchlake.schemas import SIDES
 
 
 def comebacks(bronze: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def red_card_impact(bronze: DataFrame) -> DataFrame:
     carded = bronze.where("size(cards.home.red) > 0 OR size(cards.away.red) > 0")
     first_reds = {
         f"{side}_red": F.array_min(_readable(_clocks(card_minutes(F.col(f"cards.{side}.red")))))
-        for side in _SIDES
+        for side in SIDES
     }
     punished = carded.withColumns(first_reds).selectExpr(
         "season",
@@ -79,7 +78,7 @@ def _largest_deficit() -> Column:
 
 def _goal_clocks(matches: DataFrame) -> DataFrame:
     return matches.withColumns(
-        {f"{side}_goals": _clocks(goal_minutes(F.col(f"goals_player.{side}"))) for side in _SIDES}
+        {f"{side}_goals": _clocks(goal_minutes(F.col(f"goals_player.{side}"))) for side in SIDES}
     )
 
 

@@ -8,15 +8,8 @@ from matchlake.functions.nested import goal_count
 from matchlake.functions.text import is_filled
 from matchlake.operators.cleansing import fold_names
 from matchlake.operators.facts import DELIVERY_ORDER, with_date_and_scores
-from matchlake.operators.results import LEAGUE
 from matchlake.scaling.joins import lookup
-from matchlake.schemas import MATCH_KEY
-
-_SIDES = ("home", "away")
-_SCORES = ("home_score", "away_score")
-
-# A sketch of 2**14 registers has a standard error of 0.8% and takes 8 KB at most.
-_SKETCH_BITS = 14
+from matchlake.schemas import LEAGUE, MATCH_KEY, SCORES, SIDES
 
 
 def quality_report(bronze: DataFrame, events: DataFrame) -> DataFrame:
@@ -25,7 +18,7 @@ def quality_report(bronze: DataFrame, events: DataFrame) -> DataFrame:
     An orphan is a live event whose match is not in Bronze. Both inputs are reduced to one row per
     match before they meet, so no flood of copies or events ends up in one task.
     """
-    listed = (goal_count(F.col(f"goals_player.{side}")).alias(f"{side}_listed") for side in _SIDES)
+    listed = (goal_count(F.col(f"goals_player.{side}")).alias(f"{side}_listed") for side in SIDES)
     deliveries = with_date_and_scores(bronze).select("*", "clubs.*", *listed)
     scored = F.expr("home_score IS NOT NULL AND away_score IS NOT NULL")
     contradicted = F.expr(
@@ -53,7 +46,7 @@ def season_coverage(bronze: DataFrame) -> DataFrame:
     """Per competition and season: its rounds, and its matches with statistics, goals and cards."""
     # Texts joined together are blank only if each of them is.
     filled = is_filled(F.concat_ws("", "stats.home", "stats.away"))
-    booked = [f"cards.{side}.{colour}.player" for side in _SIDES for colour in ("yellow", "red")]
+    booked = [f"cards.{side}.{colour}.player" for side in SIDES for colour in ("yellow", "red")]
     carded = is_filled(F.concat_ws("", *booked))
     goals = goal_count(F.col("goals_player.home")) + goal_count(F.col("goals_player.away"))
     return bronze.groupBy(*LEAGUE).agg(
@@ -75,14 +68,14 @@ def source_reconciliation(flat: DataFrame, matches: DataFrame) -> DataFrame:
     covered = lookup(matches, flat.select(*LEAGUE).distinct(), LEAGUE, "left_semi")
     versions = union_all(
         [
-            flat.select(*MATCH_KEY, F.struct("line_no", *_SCORES).alias("csv")),
-            covered.select(*MATCH_KEY, F.struct(*DELIVERY_ORDER, *_SCORES).alias("json")),
+            flat.select(*MATCH_KEY, F.struct("line_no", *SCORES).alias("csv")),
+            covered.select(*MATCH_KEY, F.struct(*DELIVERY_ORDER, *SCORES).alias("json")),
         ]
     )
     pairs = fold_names(versions, "home", "away").groupBy(*MATCH_KEY)
     return pairs.agg(F.max("csv").alias("csv"), F.max("json").alias("json")).selectExpr(
         *MATCH_KEY,
-        *(f"{source}.{name} AS {source}_{name}" for source in ("csv", "json") for name in _SCORES),
+        *(f"{source}.{name} AS {source}_{name}" for source in ("csv", "json") for name in SCORES),
         """CASE WHEN json IS NULL THEN 'ONLY_CSV'
                 WHEN csv IS NULL THEN 'ONLY_JSON'
                 WHEN csv.home_score <=> json.home_score AND csv.away_score <=> json.away_score
@@ -90,31 +83,13 @@ def source_reconciliation(flat: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def player_counts(events: DataFrame) -> DataFrame:
-    """Estimated distinct player names per competition and season, each alone, and overall.
-
-    ``events`` is ``facts.player_events``. It is sketched once at the finest level; the coarser
-    levels merge those sketches, so no name is ever shuffled.
-    """
-    sketches = events.groupBy(*LEAGUE).agg(
-        F.count("*").alias("events"), F.hll_sketch_agg("player", _SKETCH_BITS).alias("sketch")
-    )
-    level = F.lit(["competition_season", "competition", "season", "all"])[F.grouping_id()]
-    levels = sketches.cube(*LEAGUE).agg(
-        level.alias("level"),
-        F.sum("events").alias("events"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("players"),
-    )
-    return levels.select("level", *LEAGUE, "events", "players")
-
-
 def result_corrections(matches: DataFrame) -> DataFrame:
     """The matches whose latest delivery has another score than their first.
 
     They show how far back, and how long after the fact, published tables can still change. The
     ``effect`` is SCORE_ADDED, SCORE_WITHDRAWN, RESULT_CHANGED or else GOALS_CHANGED.
     """
-    version = F.struct(*DELIVERY_ORDER, *_SCORES)
+    version = F.struct(*DELIVERY_ORDER, *SCORES)
     deliveries = fold_names(matches, "home", "away").groupBy(*MATCH_KEY)
     ends = deliveries.agg(F.min(version).alias("first"), F.max(version).alias("last"))
     before = "sign(bigint(first.home_score) - first.away_score)"
@@ -122,7 +97,7 @@ def result_corrections(matches: DataFrame) -> DataFrame:
     same_score = "first.home_score <=> last.home_score AND first.away_score <=> last.away_score"
     return ends.where(f"NOT ({same_score}) AND nvl({before}, {after}) IS NOT NULL").selectExpr(
         *MATCH_KEY,
-        *(f"{end}.{name} AS {end}_{name}" for end in ("first", "last") for name in _SCORES),
+        *(f"{end}.{name} AS {end}_{name}" for end in ("first", "last") for name in SCORES),
         f"""CASE WHEN {before} IS NULL THEN 'SCORE_ADDED'
                  WHEN {after} IS NULL THEN 'SCORE_WITHDRAWN'
                  WHEN {before} != {after} THEN 'RESULT_CHANGED'

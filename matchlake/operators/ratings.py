@@ -25,6 +25,7 @@ from matchlake.operators.facts import both_sides, proper_matches
 from matchlake.scaling.hot_groups import by_group_size
 from matchlake.scaling.joins import lookup
 from matchlake.scaling.scratch import materialize, scratch_folder
+from matchlake.schemas import SIDES
 
 # Executors get this module's code with the task, so the library need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,8 +34,8 @@ _RATINGS = "competition STRING, season BIGINT, club STRING, rating DOUBLE, playe
 _ROUND = ("competition", "season", "round_no")
 _ROWS_PER_BATCH = 10_000
 
-# Hundreds of joins in a row only beat one task on a far bigger group than a window would split.
-_STREAMING_HEADROOM = 20
+# Hundreds of joins in a row are only worth it for a bigger group than a window would split.
+_STREAMING_HEADROOM = 4
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,7 @@ def _rate_by_joins(pairings: DataFrame, rules: EloRules) -> DataFrame:
 
 def _play_round(ratings: DataFrame, matchday: DataFrame, season: int, rules: EloRules) -> DataFrame:
     """Every club's rating after the round, with its latest season and its matches in this one."""
-    for side in ("home", "away"):
+    for side in SIDES:
         known = ratings.selectExpr("competition", f"club AS {side}", f"rating AS {side}_rating")
         matchday = lookup(matchday, known, ["competition", side])
     rated = matchday.fillna(rules.start, ["home_rating", "away_rating"])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from matchlake.frames import union_all
 from matchlake.functions.numbers import percent
-from matchlake.operators.results import LEAGUE, TIE_BREAKS
+from matchlake.operators.results import TIE_BREAKS
+from matchlake.schemas import LEAGUE
 
 
 def champions(records: DataFrame) -> DataFrame:

@@ -22,8 +22,7 @@ from matchlake.operators.facts import (
 from matchlake.scaling import windows
 from matchlake.scaling.filters import where_computed
 from matchlake.scaling.joins import lookup
-
-LEAGUE = ("competition", "season")
+from matchlake.schemas import LEAGUE
 
 # What decides a place in the table, in order; more is better for each.
 TIE_BREAKS = ("points", "wins", "goal_diff", "goals_for")

@@ -9,12 +9,10 @@ from matchlake.operators.facts import DELIVERY_ORDER
 from matchlake.plans.lake import Lake
 from matchlake.scaling.concurrency import map_jobs
 from matchlake.scaling.joins import latest
-from matchlake.schemas import MATCH_KEY
+from matchlake.schemas import MATCH_KEY, SCORES
 from matchlake.sources import flat_files, match_feed
 from matchlake.sources.tables import Table
 
-_SCORES = ("home_score", "away_score")
-
 
 def load_feed(lake: Lake, lines: DataFrame) -> DataFrame:
     """Store the feed's matches, quarantine its other lines, and return the stored matches."""
@@ -42,9 +40,9 @@ def current_results(lake: Lake) -> Table:
 
 def seed_results(lake: Lake, matches: DataFrame) -> int:
     """Start the current results over from the latest delivery of each match in the match fact."""
-    deliveries = matches.select(*MATCH_KEY, *_SCORES, *DELIVERY_ORDER)
+    deliveries = matches.select(*MATCH_KEY, *SCORES, *DELIVERY_ORDER)
     rows = latest(deliveries, MATCH_KEY, DELIVERY_ORDER).selectExpr(
-        *MATCH_KEY, *_SCORES, "'KEPT' AS action", "record_id AS source_id", "ingested_at AS as_of"
+        *MATCH_KEY, *SCORES, "'KEPT' AS action", "record_id AS source_id", "ingested_at AS as_of"
     )
     return current_results(lake).overwrite(rows)
 
@@ -56,7 +54,7 @@ def merge_feed(lake: Lake, lines: DataFrame) -> None:
     to the seeded table. Splitting, reordering or replaying the feed gives the same table.
     """
     changes = match_feed.feed_results(lines).selectExpr(
-        *MATCH_KEY, *_SCORES, "'INSERTED' AS action", "line_id AS source_id", "landed_at AS as_of"
+        *MATCH_KEY, *SCORES, "'INSERTED' AS action", "line_id AS source_id", "landed_at AS as_of"
     )
     current_results(lake).merge(changes, MATCH_KEY, _newest_version)
 

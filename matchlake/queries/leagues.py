@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.operators import discipline, history, reports, results
-from matchlake.queries.silver import fact_card, fact_match
+from matchlake.operators import discipline, facts, history, reports, results
+from matchlake.queries.silver import fact_card, fact_match, spread_bronze
 
 
 def standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +13,7 @@ def standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """League tables from played matches only, each counted once under folded club names."""
-    return results.clean_standings(fact_match(spark, data_dir))
+    return results.clean_standings(facts.fact_match(spread_bronze(spark, data_dir)))
 
 
 def standings_by_round(spark: SparkSession, data_dir: str) -> DataFrame:

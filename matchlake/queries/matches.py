@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.operators import match_flow, reports, scoring, statistics
-from matchlake.queries.silver import bronze, fact_goal, fact_match, fact_stat
+from matchlake.queries.silver import bronze, fact_goal, fact_match, fact_stat, spread_bronze
 
 
 def season_goal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def stoppage_goal_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that each club won after falling behind, per season."""
-    return match_flow.comebacks(bronze(spark, data_dir))
+    return match_flow.comebacks(spread_bronze(spark, data_dir))
 
 
 def red_card_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +53,4 @@ def stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def club_stat_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's mean statistics per season, beside the season before."""
-    return statistics.club_stat_profile(bronze(spark, data_dir))
+    return statistics.club_stat_profile(spread_bronze(spark, data_dir))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.operators import audit, feed, quality
-from matchlake.queries.silver import bronze, fact_match
+from matchlake.operators import audit, facts, feed, quality
+from matchlake.queries.silver import bronze, fact_match, spread_bronze
 from matchlake.sources import flat_files, season_files
 from matchlake.sources.inputs import read_input
 
@@ -52,7 +52,7 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches whose score changed between their first and their latest delivery."""
-    return quality.result_corrections(fact_match(spark, data_dir))
+    return quality.result_corrections(facts.fact_match(spread_bronze(spark, data_dir)))
 
 
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.operators import history, identity, quality, reports, scoring
+from matchlake.operators import history, identity, reports, scoring
 from matchlake.queries.silver import fact_goal, player_events
 
 
@@ -28,7 +28,7 @@ def player_club_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_player_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many player names scored or were booked, per competition, season and overall."""
-    return quality.player_counts(player_events(spark, data_dir))
+    return scoring.player_counts(player_events(spark, data_dir))
 
 
 def player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

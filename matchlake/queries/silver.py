@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.operators import cleansing, dimensions, facts
+from matchlake.scaling.sizes import spread
 from matchlake.sources.inputs import read_input
 
 
@@ -11,6 +12,11 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "raw_matches")
 
 
+def spread_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze on all cores even if it is small, for queries that parse much text per row."""
+    return spread(bronze(spark, data_dir), "record_id")
+
+
 def fact_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery as one typed row with its key, date, scores and winner."""
     return facts.fact_match(bronze(spark, data_dir))
@@ -80,11 +86,11 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every statistics list as whole and as decimal numbers, null for junk."""
-    entries = bronze(spark, data_dir).selectExpr("record_id", "posexplode(stats)")
+    entries = spread_bronze(spark, data_dir).selectExpr("record_id", "posexplode(stats)")
     texts = entries.selectExpr("record_id", "pos + 1 AS entry_no", "col.*")
     return cleansing.coerce_numbers(texts, "home", "away").drop("home", "away")
 
 
 def dedup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivery of each match, whatever the spelling of its clubs."""
-    return cleansing.dedup_matches(fact_match(spark, data_dir))
+    return cleansing.dedup_matches(facts.fact_match(spread_bronze(spark, data_dir)))

@@ -6,7 +6,7 @@ from matchlake.models.expected_goals import predict_goals
 from matchlake.models.outcomes import predict_outcomes
 from matchlake.models.styles import playing_styles
 from matchlake.operators import networks, ratings, spellings
-from matchlake.queries.silver import bronze, fact_match
+from matchlake.queries.silver import fact_match, spread_bronze
 
 # Later seasons are held out, so that the predictions for them are honest.
 LAST_TRAINING_SEASON = 2022
@@ -39,9 +39,9 @@ def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def goals_from_stats_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual beside expected goals for each side in the held-out seasons."""
-    return predict_goals(bronze(spark, data_dir), LAST_TRAINING_SEASON)
+    return predict_goals(spread_bronze(spark, data_dir), LAST_TRAINING_SEASON)
 
 
 def playing_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Club seasons sorted into four playing styles."""
-    return playing_styles(bronze(spark, data_dir))
+    return playing_styles(spread_bronze(spark, data_dir))

@@ -7,6 +7,9 @@ DEFAULT_TASK_BYTES = 256 * 1024 * 1024
 
 _MIN_PARTITION_BYTES = 1024 * 1024
 
+# By default Spark does not cut files into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all sources that the rows derive from, as Spark knows it without a job.
@@ -25,8 +28,9 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give all cores a share of a small input whose rows are costly; a big one is split already."""
-    if fits_one_task(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(cores, *keys)
     return rows
 
 

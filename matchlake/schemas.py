@@ -33,5 +33,11 @@ AUDIT_LOG = """
     message STRING, log_time STRING
 """
 
+SIDES = ("home", "away")
+SCORES = ("home_score", "away_score")
+
+# What one league table covers.
+LEAGUE = ("competition", "season")
+
 # A match has no id of its own in any source; these columns name it.
-MATCH_KEY = ("competition", "season", "round_no", "home", "away")
+MATCH_KEY = (*LEAGUE, "round_no", *SIDES)

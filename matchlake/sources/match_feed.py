@@ -10,6 +10,7 @@ from matchlake import schemas
 from matchlake.functions import variants
 from matchlake.functions.numbers import score
 from matchlake.scaling.filters import where_computed
+from matchlake.schemas import SCORES, SIDES
 from matchlake.sources.match_json import match_columns, score_text, with_json
 
 _LINE = ("line_id", "landed_at", "competition", "season", "round_no")
@@ -47,13 +48,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def feed_results(lines: DataFrame) -> DataFrame:
     """The clubs and scores of each accepted line that gives both clubs as strings."""
     columns = []
-    for side in ("home", "away"):
+    for side in SIDES:
         club = F.try_variant_get("match.clubs", f"$.{side}", "variant")
         columns.append(variants.json_string(club).alias(side))
         columns.append(score_text("match", side).alias(f"{side}_score"))
     texts = _parsed(lines).select(*_LINE, *columns, "reason")
     named = where_computed(texts, "reason IS NULL AND home IS NOT NULL AND away IS NOT NULL")
-    scores = {name: score(F.col(name)) for name in ("home_score", "away_score")}
+    scores = {name: score(F.col(name)) for name in SCORES}
     return named.withColumns(scores).drop("reason")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake import schemas
 from matchlake.functions.variants import ANY_OBJECT, json_text
+from matchlake.schemas import SIDES
 
 # The fields of a match that have columns of their own.
 MATCH_FIELDS = (
@@ -67,7 +68,7 @@ def match_columns(match: str, *other_known_fields: str) -> list[Column]:
         return f"nvl({listed}, array()) AS {side}"
 
     goals = F.expr(field("goals", ANY_OBJECT))
-    scores = F.struct(*(score_text(match, side).alias(side) for side in ("home", "away")))
+    scores = F.struct(*(score_text(match, side).alias(side) for side in SIDES))
     no_cards = f"named_struct('home', {_NO_CARDS}, 'away', {_NO_CARDS})"
     known = [*MATCH_FIELDS, *other_known_fields]
     return [

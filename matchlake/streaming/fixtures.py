@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.operators.facts import DELIVERY_ORDER
-from matchlake.operators.results import LEAGUE, standings
+from matchlake.operators.results import standings
 from matchlake.scaling.joins import latest
 from matchlake.scaling.scratch import scratch_scope
-from matchlake.schemas import MATCH_KEY
+from matchlake.schemas import LEAGUE, MATCH_KEY
 from matchlake.streaming.events import unique_events
 from matchlake.streaming.runner import LiveJob
 

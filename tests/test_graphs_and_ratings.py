@@ -56,7 +56,7 @@ def test_elo_streamed(spark, played):
 
 
 def test_elo_with_a_cup_too_big_for_a_task(spark, played, at_scale):
-    with session_settings(spark, {GROUP_ROWS_SETTING: "3"}):
+    with session_settings(spark, {GROUP_ROWS_SETTING: "15"}):
         actual = ratings.elo_ratings(match_fact(spark, played + ODD_MATCHES))
     assert_same_rows(actual, elo_by_hand(played))
 

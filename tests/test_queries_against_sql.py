@@ -19,14 +19,16 @@ from matchlake.queries import (
     protected,
     silver,
     sql,
+    strength,
 )
 from matchlake.session import session_settings
 from tests.hostile import write_tables
 from tests.support import AT_SCALE, SALT, assert_same_rows, stated
 
+MODULES = (silver, leagues, matches, players, strength, protected, monitoring, loads, builds, live)
 QUERIES = {
     name: query
-    for module in (silver, leagues, matches, players, protected, monitoring, loads, builds, live)
+    for module in MODULES
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and files(sql).joinpath(f"{name}.sql").is_file()
 }

@@ -11,6 +11,7 @@ from matchlake import schemas
 from matchlake.frames import small_frame
 from matchlake.plans import layers
 from matchlake.queries import live, loads
+from matchlake.scaling.concurrency import map_jobs
 from matchlake.sources.archive import restore_as_folders
 from matchlake.sources.tables import Table
 from matchlake.streaming import activity, alerts, fixtures, ingest
@@ -63,12 +64,11 @@ def stop_once_after(monkeypatch, method: str):
     monkeypatch.setattr(Table, method, work_then_stop)
 
 
-@pytest.mark.parametrize(
-    "name", ["live_event_counts", "live_goals_after_red", "live_standings", "live_failure_alerts"]
-)
-def test_more_restarts_give_the_same_table(spark, hostile_dir, name):
-    actual = getattr(live, name)(spark, hostile_dir, deliveries=5)
-    assert_same_rows(actual, stated(hostile_dir, name))
+def test_more_restarts_give_the_same_tables(spark, hostile_dir):
+    names = ["live_event_counts", "live_goals_after_red", "live_standings", "live_failure_alerts"]
+    tables = map_jobs(spark, lambda name: getattr(live, name)(spark, hostile_dir, 5), names)
+    for name, table in tables.items():
+        assert_same_rows(table, stated(hostile_dir, name))
 
 
 def test_an_event_from_the_future_makes_no_other_event_late(feed):
