@@ -75,6 +75,7 @@ def _strength_before_round(matches: DataFrame) -> DataFrame:
     club = F.expr("if(is_home, home, away) AS club")
     matchdays = both_sides(matches).groupBy("competition", club, "season", "round_no")
     per_round = matchdays.agg(F.expr("avg(if(is_home, margin, -margin)) AS margin"))
+    # With one row per round, the calendar bounds these windows even for a stand-in club.
     career = Window.partitionBy("competition", "club").orderBy("season")
     campaign = Window.partitionBy("competition", "club", "season").orderBy("round_no")
     periods = [(1.0, campaign.rowsBetween(Window.unboundedPreceding, -1))]

@@ -101,6 +101,7 @@ def formation_performance(matches: DataFrame) -> DataFrame:
 
 def all_time_standings(matches: DataFrame) -> DataFrame:
     """Each club's totals adding up season by season, and its all-time rank in the competition."""
+    # A club has one row per season here, so a plain window will do.
     career = Window.partitionBy("competition", "club")
     so_far = career.orderBy("season")
     history = season_totals(matches).select(
@@ -125,6 +126,7 @@ def standings_by_round(matches: DataFrame) -> DataFrame:
     """
     figures = ("points", "played", "wins", "goal_diff", "goals_for")
     played = proper_matches(matches)
+    # A club has one row per round here, so a plain window will do.
     campaign = Window.partitionBy(*LEAGUE, "club").orderBy("round_no")
     progress = totals(club_results(played), *LEAGUE, "club", "round_no").select(
         *LEAGUE,

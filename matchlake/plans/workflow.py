@@ -69,7 +69,7 @@ def run_records(lake: Lake, execution_id: str) -> DataFrame:
     """The audit records of one run, numbered by ``seq`` in order of start."""
     records = lake.audit.read().where(F.col("execution_id") == execution_id)
     seq = F.row_number().over(Window.partitionBy("execution_id").orderBy("start_time"))
-    return records.select(seq.alias("seq"), "*")
+    return records.select(seq.alias("seq"), "*").orderBy("seq")
 
 
 def _run_data_stage(

@@ -5,10 +5,11 @@ Every function takes rows of ``file_name`` and ``content``. A name has the form
 flattened in the task that reads it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions import variants
+from matchlake.scaling import windows
 from matchlake.scaling.filters import where_computed
 from matchlake.sources.match_json import match_columns, with_json
 
@@ -88,9 +89,9 @@ def shape_profile(files: DataFrame) -> DataFrame:
     shapes = fields.groupBy("season", "field", json_type).agg(
         F.count("*").alias("matches"), F.expr("count_if(nvl(place, 0) = 0) AS first_fields")
     )
-    season_matches = F.sum("first_fields").over(Window.partitionBy("season"))
-    profile = shapes.withColumn("season_matches", season_matches).drop("first_fields")
-    return profile.where("field IS NOT NULL")
+    # Every match has one first field, a null one if it is empty, so no second parse counts them.
+    profile = windows.group_values(shapes, ["season"], {"season_matches": F.sum("first_fields")})
+    return profile.where("field IS NOT NULL").drop("first_fields")
 
 
 def _parsed(files: DataFrame, match_type: str) -> DataFrame:

@@ -42,23 +42,25 @@ def read_event_counts(job: LiveJob) -> DataFrame:
     return job.table("event_counts").read().drop("period")
 
 
-def start_goals_after_red(job: LiveJob, events: DataFrame) -> list[StreamingQuery]:
+def start_goals_after_red(job: LiveJob, events: DataFrame, lanes: int = 8) -> list[StreamingQuery]:
     """Append each pair of an on-time red card and a goal in the quarter of an hour after it.
 
-    The join is keyed by fixture and quarter of an hour, with each card offered to its own quarter
-    and the next, so even a flooded fixture spreads out and only near events are compared.
+    The join is keyed by fixture, quarter of an hour and lane, so even a flooded fixture spreads out
+    and only near events are compared. A goal takes one lane of its quarter; a card, which is far
+    rarer, is offered to all lanes of its own quarter and the next. Keep ``lanes`` across restarts.
     """
-    quarter = F.expr(f"floor(unix_seconds(event_time) / {AFTER_RED_MINUTES * 60})")
+    first_lane = F.expr(f"floor(unix_seconds(event_time) / {AFTER_RED_MINUTES * 60})") * lanes
 
-    def of_type(kind: str, *quarters: Column) -> DataFrame:
+    def of_type(kind: str, slot: Column) -> DataFrame:
         return on_time_events(events.where(F.lower("event_type") == kind)).select(
             "fixture_id",
-            F.explode(F.array(*quarters)).alias("quarter"),
+            slot.alias("slot"),
             *(F.col(name).alias(f"{kind}_{name}") for name in ("event_id", "event_time", "side")),
         )
 
-    reds, goals = of_type("red", quarter, quarter + 1), of_type("goal", quarter)
-    pairs = reds.join(goals, ["fixture_id", "quarter"]).where(
+    reds = of_type("red", F.explode(F.sequence(first_lane, first_lane + 2 * lanes - 1)))
+    goals = of_type("goal", first_lane + F.pmod(F.xxhash64("event_id"), lanes))
+    pairs = reds.join(goals, ["fixture_id", "slot"]).where(
         f"""goal_event_time > red_event_time
             AND goal_event_time <= red_event_time + INTERVAL {AFTER_RED_MINUTES} MINUTES"""
     )

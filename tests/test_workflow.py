@@ -108,7 +108,7 @@ def test_a_resumed_run_leaves_finished_stages_and_old_records_alone(lake):
     assert not Path(lake.folder("security")).exists()
     before = file_states(lake.root)
 
-    records = workflow.refresh(lake, "run", ALL_DATA_STAGES, SALT).orderBy("seq").collect()
+    records = workflow.refresh(lake, "run", ALL_DATA_STAGES, SALT).collect()
     assert before.items() <= file_states(lake.root).items()
     assert [record.status for record in records] == ["SUCCESS"] * 3 + ["FAILED", "SUCCESS"]
     assert records[3].message.startswith("MissingSalt: ") and records[3].records_processed is None
@@ -117,7 +117,7 @@ def test_a_resumed_run_leaves_finished_stages_and_old_records_alone(lake):
 @pytest.mark.parametrize("options", [{}, {"format": "orc", "by_season": True}])
 def test_a_second_refresh_replaces_the_rows(lake, options):
     lake = replace(lake, **options)
-    runs = [workflow.refresh(lake).orderBy("seq").collect() for _ in range(2)]
+    runs = [workflow.refresh(lake).collect() for _ in range(2)]
     assert [[record.records_processed for record in run] for run in runs] == [[4, 27, 28]] * 2
     assert runs[0][0].execution_id != runs[1][0].execution_id
     assert lake.table("fact_goal").read().count() == 5
