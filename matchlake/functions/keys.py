@@ -13,7 +13,10 @@ def match_key(
     away: Column | str,
     match_date: Column | str,
 ) -> Column:
-    """The key of a match. Null parts are skipped, so a match with a bad date still has one."""
+    """The key of a match. Null parts are skipped, so a match with a bad date still has one.
+
+    The competition is no part of it, so matches that lack both clubs can share a key.
+    """
     return F.md5(F.concat_ws(_SEPARATOR, season, round_no, home, away, match_date))
 
 

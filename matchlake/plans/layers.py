@@ -15,6 +15,7 @@ from matchlake.operators.cleansing import stamp_stage
 from matchlake.plans.lake import DIMENSIONS, FACTS, LAYER_OF, MARTS, PROTECTED, Lake
 from matchlake.scaling.concurrency import map_jobs
 from matchlake.sources import landing, season_files
+from matchlake.sources.tables import overwrite_all
 
 RowCounts = dict[str, int]
 
@@ -43,12 +44,10 @@ RECIPES = {
 def build_bronze(lake: Lake) -> RowCounts:
     """Load all season files of the landing folder. Rejected files are listed in the quarantine."""
     files = landing.read_files(lake.spark, lake.folder("landing"))
-    bronze = lake.table("matches")
-    contents = {
-        bronze: season_files.bronze_matches,
-        lake.side_table("quarantine", "season_files"): season_files.rejected_files,
-    }
-    counts = map_jobs(lake.spark, lambda table: table.overwrite(contents[table](files)), contents)
+    bronze, quarantine = lake.table("matches"), lake.side_table("quarantine", "season_files")
+    counts = overwrite_all(
+        {bronze: season_files.bronze_matches(files), quarantine: season_files.rejected_files(files)}
+    )
     return {"matches": counts[bronze]}
 
 

@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.facts import DELIVERY_ORDER
 from matchlake.plans.lake import Lake
-from matchlake.scaling.concurrency import map_jobs
 from matchlake.scaling.joins import latest
 from matchlake.schemas import MATCH_KEY, SCORES
 from matchlake.sources import flat_files, match_feed
-from matchlake.sources.tables import Table
+from matchlake.sources.tables import Table, overwrite_all
 
 
 def load_feed(lake: Lake, lines: DataFrame) -> DataFrame:
     """Store the feed's matches, quarantine its other lines, and return the stored matches."""
     table, matches = lake.side_table("feed", "matches"), match_feed.feed_matches(lines)
     quarantine = lake.side_table("quarantine", "match_lines")
-    _overwrite_all(lake, {table: matches, quarantine: match_feed.rejected_lines(lines)})
+    overwrite_all({table: matches, quarantine: match_feed.rejected_lines(lines)})
     return table.read(matches.schema)
 
 
@@ -29,7 +28,7 @@ def load_flat_files(
     tables = {kind: lake.side_table("flat", kind) for kind in kinds}
     contents = {tables[kind]: flat_files.flat_rows(lines, kind) for kind in kinds}
     quarantine = lake.side_table("quarantine", "csv_lines")
-    _overwrite_all(lake, contents | {quarantine: flat_files.malformed_lines(lines, *kinds)})
+    overwrite_all(contents | {quarantine: flat_files.malformed_lines(lines, *kinds)})
     return {kind: table.read(contents[table].schema) for kind, table in tables.items()}
 
 
@@ -65,7 +64,3 @@ def _newest_version(stored: DataFrame, changes: DataFrame) -> DataFrame:
     winners = latest(versions, MATCH_KEY, ["as_of", "from_feed", "source_id"], seeded)
     action = F.expr("if(from_feed AND seeded, 'UPDATED', action)")
     return winners.withColumn("action", action).select(*changes.columns)
-
-
-def _overwrite_all(lake: Lake, contents: dict[Table, DataFrame]) -> None:
-    map_jobs(lake.spark, lambda table: table.overwrite(contents[table]), contents)

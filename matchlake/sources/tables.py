@@ -1,7 +1,7 @@
 """Tables stored as folders of files, and the ways in which jobs change them."""
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake import storage
+from matchlake.scaling.concurrency import map_jobs
 from matchlake.scaling.joins import lookup
 
 Resolve = Callable[[DataFrame, DataFrame], DataFrame]
@@ -75,15 +76,18 @@ class Table:
         schema, seen = changes.schema, Observation()
         self._complete_merge(schema)
         self._aside("changes").overwrite(changes.observe(seen, self._partitions()))
-        changes, touched = self._aside("changes").read(schema), seen.get["partitions"]
+        changes = self._aside("changes").read(schema)
+        touched = map(self._folder, seen.get["partitions"])
+        occupied = [folder for folder in touched if storage.has_entries(self.spark, folder)]
 
-        if not any(storage.has_entries(self.spark, self._folder(value)) for value in touched):
+        if not occupied:
             self._write(resolve(changes.limit(0), changes) if resolve else changes, "dynamic")
             if not self.exists():
                 self._empty_partition(changes, _NULL_PARTITION)
             return
 
-        stored = self.read(schema).where(F.col(self.partition_by).isin(touched))
+        # Naming the folders spares every batch a listing of the whole table.
+        stored = self.spark.read.load(occupied, self.format, schema, basePath=self.path)
         changed_keys = changes.select(*keys)
         if resolve:
             changed_keys = changed_keys.distinct()
@@ -133,3 +137,9 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.format).mode("overwrite")
+
+
+def overwrite_all(contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
+    """Replace several tables side by side, and return the row count of each."""
+    spark = next(iter(contents)).spark
+    return map_jobs(spark, lambda table: table.overwrite(contents[table]), contents)

@@ -52,7 +52,8 @@ def start_standings(job: LiveJob, events: DataFrame) -> list[StreamingQuery]:
     def update(changed: DataFrame, _: int) -> None:
         seen = Observation()
         watched = changed.observe(seen, F.expr("flatten(collect_set(seasons)) AS seasons"))
-        results = _store(job, "results", watched.drop("seasons"))
+        _store(job, "results", watched)
+        results = job.table("results").read(changed.schema)
         tables = job.table("standings", "season")
         with scratch_scope():
             if not tables.exists():
@@ -71,7 +72,10 @@ def read_standings(job: LiveJob) -> DataFrame:
 
 
 def start_result_check(job: LiveJob, events: DataFrame, matches: DataFrame) -> list[StreamingQuery]:
-    """Keep a verdict on whether each finished fixture agrees with the static match fact."""
+    """Keep a verdict on whether each finished fixture agrees with the static match fact.
+
+    ``matches`` is fixed when the job starts, so restart the job after that table is rebuilt.
+    """
 
     def update(changed: DataFrame, _: int) -> None:
         batch, seen = job.table("changed_fixtures"), Observation()
@@ -126,9 +130,7 @@ def _goals(side: str) -> Column:
     return F.expr(f"count_if(event_type = 'goal' AND side = '{side}')")
 
 
-def _store(job: LiveJob, name: str, fixtures: DataFrame) -> DataFrame:
-    """Upsert one row per fixture into a table of the job, and return all stored rows."""
+def _store(job: LiveJob, name: str, fixtures: DataFrame) -> None:
+    """Replace or insert one row per fixture in a table of the job."""
     bucket = F.expr(f"pmod(fixture_id div {_FIXTURES_PER_RANGE}, {_BUCKETS})")
-    table, changes = job.table(name, "bucket"), fixtures.withColumn("bucket", bucket)
-    table.merge(changes, ["fixture_id"])
-    return table.read(changes.schema)
+    job.table(name, "bucket").merge(fixtures.withColumn("bucket", bucket), ["fixture_id"])

@@ -14,10 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from matchlake import schemas, storage
 from matchlake.frames import small_frame
 from matchlake.plans.lake import Lake
-from matchlake.scaling.concurrency import map_jobs
 from matchlake.session import session_settings
 from matchlake.sources import landing, season_files
-from matchlake.sources.tables import Table
+from matchlake.sources.tables import Table, overwrite_all
 from matchlake.streaming.runner import LiveJob, wait_for
 
 
@@ -37,7 +36,7 @@ def start_ingest(
             _partition(bronze, batch): season_files.bronze_matches(files, first_record_id),
             _partition(quarantine, batch): season_files.rejected_files(files),
         }
-        map_jobs(lake.spark, lambda table: table.overwrite(contents[table]), contents)
+        overwrite_all(contents)
 
     storage.make_folder(lake.spark, lake.folder("landing"))
     arrivals = landing.stream_files(lake.spark, lake.folder("landing"), files_per_batch)
