@@ -11,8 +11,9 @@ further than its neighbours, and links that lie together, such as one league's,
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation
@@ -29,7 +30,7 @@ LINKS_PER_CHUNK = 500_000
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
-    """Add column ``name``, equal for exactly the rows whose ``node`` texts are connected.
+    """Add column ``name``, equal for exactly the rows whose ``node`` values are connected.
 
     ``links`` has the columns ``a`` and ``b``, in either direction. The label is an arbitrary node
     of the component; a node without links is its own label.
@@ -42,14 +43,25 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> D
     return _follow(rows.withColumn(name, F.col(node)), name, final)
 
 
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Link nodes ``a`` to ``b``, where ``roots`` holds the smallest node that each one reaches."""
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+    return roots
+
+
 def _merge_steps(links: DataFrame) -> list[DataFrame]:
     """Merge nodes until no link is left. Returns each step's ``node`` to ``root`` table."""
-    merges = []
+    merges, kind = [], dict(links.dtypes)["a"]
     for step in count():
         ordered = links.where("a != b").selectExpr(
-            f"xxhash64({step}, a)", "a", f"xxhash64({step}, b)", "b"
+            "a", "b", f"xxhash64({step}, a) AS a_order", f"xxhash64({step}, b) AS b_order"
         )
-        stars = materialize(ordered.mapInArrow(_stars, "node STRING, root STRING"))
+        stars = materialize(ordered.mapInArrow(_stars, f"node {kind}, root {kind}"))
         firsts = stars.groupBy("node").agg(
             F.expr(f"min_by(root, xxhash64({step}, root)) AS root"),
             F.expr("min(root) != max(root) AS joins_stars"),
@@ -71,18 +83,23 @@ def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair every node of a chunk of links with the first node that the chunk connects it to."""
-    links = (link for batch in batches for link in zip(*batch.to_pydict().values()))
-    while chunk := list(islice(links, LINKS_PER_CHUNK)):
-        parents: dict[tuple, tuple] = {}
-        for link in chunk:
-            first, second = sorted((_root(parents, link[:2]), _root(parents, link[2:])))
-            parents[second] = first
-        roots = [_root(parents, node)[1] for node in parents]
-        yield pa.record_batch({"node": [node[1] for node in parents], "root": roots})
-
-
-def _root(parents: dict[tuple, tuple], node: tuple) -> tuple:
-    while (parent := parents.setdefault(node, node)) != node:
-        parents[node] = parents[parent]
-        node = parent
-    return node
+    for links in _chunks(batches):
+        ends = pa.concat_arrays([links["a"], links["b"]]).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[codes] = np.concatenate([links["a_order"], links["b_order"]])
+        order = np.argsort(hashes)
+        roots = unite(np.arange(len(order)), *np.split(np.argsort(order)[codes], 2))
+        nodes = ends.dictionary.take(order)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= LINKS_PER_CHUNK:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)

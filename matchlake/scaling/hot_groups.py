@@ -15,6 +15,11 @@ DEFAULT_GROUP_ROWS = 5_000_000
 Plan = Callable[[DataFrame], DataFrame]
 
 
+def max_group_rows(rows: DataFrame) -> int:
+    """The number of rows above which the session counts a group as hot."""
+    return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Plan, headroom: int = 1
 ) -> DataFrame:
@@ -28,7 +33,7 @@ def by_group_size(
     rows = reusable(rows)
     if fits_one_task(rows):
         return ordinary(rows)
-    limit = headroom * int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    limit = headroom * max_group_rows(rows)
     hot_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
     if hot_keys.isEmpty():
         return ordinary(rows)
