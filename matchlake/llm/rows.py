@@ -20,10 +20,9 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The columns of ``row`` and then the results, which replace columns of the same name."""
     replaced = {name.lower() for name in results}
     names = [name for name in packed.schema["row"].dataType.names if name.lower() not in replaced]
-    return packed.select(
-        *(F.col("row")[name].alias(name) for name in names),
-        *(column.alias(name) for name, column in results.items()),
-    )
+    # In one step, a lambda in a result would take an unpacked column for the working one.
+    computed = packed.select("row", *(column.alias(name) for name, column in results.items()))
+    return computed.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
 def row_hash() -> Column:
