@@ -9,9 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: StructType | str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow keeps Python workers out of its plan."""
-    schema = StructType.fromDDL(ddl)
+    schema = StructType.fromDDL(ddl) if isinstance(ddl, str) else ddl
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

@@ -1,20 +1,17 @@
 """The graph in which clubs are joined by their matches."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from matchlake.frames import small_frame
+from matchlake.frames import union_all
 from matchlake.operators.cleansing import fold_names
 from matchlake.operators.facts import club_results, proper_matches
 from matchlake.scaling import windows
 from matchlake.scaling.components import with_component
 from matchlake.scaling.joins import lookup
-from matchlake.scaling.scratch import checkpoint, materialize
-
-# The name of PageRank's extra node. No club in a played match has a blank name.
-_POOL = ""
-
-_STEPS_PER_CHECKPOINT = 7
+from matchlake.scaling.scratch import materialize, scratch_folder
 
 
 def club_networks(matches: DataFrame) -> DataFrame:
@@ -37,47 +34,60 @@ def club_strength(
 
     A club that never lost passes its strength to all clubs evenly. Strengths add up to 1.
 
-    A hub has at most one link per club. While one task can take that many, a step is a single
-    shuffle; beyond that it pays for a second one, which lets Spark split the hubs.
+    The links are partitioned once, so a step shuffles only strengths. A club with more than
+    ``max_links_per_task`` links has them in several lanes. What all clubs receive evenly is a
+    single number, summed while the step before is stored.
     """
     meetings = club_results(proper_matches(matches)).groupBy("club", "opponent")
     pairs = materialize(
         meetings.agg(F.count_if("won").alias("victories"), F.count_if("lost").alias("defeats"))
     )
+    lanes = F.count_if(F.col("defeats") > 0) / max(max_links_per_task, 1)
     records = pairs.groupBy("club").agg(
-        F.sum("victories").alias("wins"), F.sum("defeats").alias("losses")
+        F.sum("victories").alias("wins"),
+        F.sum("defeats").alias("losses"),
+        F.ceil(lanes).alias("lanes"),
     )
     size = Observation()
-    clubs = materialize(records.observe(size, F.count("*").alias("clubs")))
-    club_count = max(size.get["clubs"], 1)
-    links = checkpoint(_strength_links(pairs, clubs, club_count, damping))
+    figures = F.count("*").alias("clubs"), F.expr("count_if(losses = 0) AS unbeaten")
+    clubs = materialize(records.observe(size, *figures))
+    count = max(size.get["clubs"], 1)
+    strengths = clubs.withColumn("strength", F.lit(1 / count))
+    unbeaten = size.get["unbeaten"] / count
 
-    # All strength starts in the pool; one extra step deals it out evenly.
-    strengths = small_frame(matches.sparkSession, [(_POOL, 1.0)], "club STRING, strength DOUBLE")
-    for step in range(1, steps + 2):
-        if club_count <= max_links_per_task:
-            flows = links.join(strengths.hint("shuffle_hash"), "club")
-        else:
-            flows = lookup(links, strengths, ["club"], "inner")
-        strengths = flows.groupBy(F.col("target").alias("club")).agg(
-            F.expr("sum(strength * share) AS strength")
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            strengths = checkpoint(strengths)
-    return strengths.join(clubs, "club")
+    turns = cycle([scratch_folder(matches.sparkSession, "strengths") for _ in range(2)])
+    links = _strength_links(pairs, clubs, damping).persist()
+    try:
+        for _ in range(steps):
+            even = clubs.withColumn("strength", F.lit((1 - damping + damping * unbeaten) / count))
+            held, total = Observation(), F.expr("sum(if(losses = 0, strength, 0)) AS total")
+            after = _passed_on(strengths, links, even)
+            strengths = materialize(after.observe(held, total), next(turns))
+            unbeaten = held.get["total"] or 0.0
+    finally:
+        links.unpersist()
+    return strengths.select("club", "strength", "wins", "losses")
 
 
-def _strength_links(pairs: DataFrame, clubs: DataFrame, count: int, damping: float) -> DataFrame:
-    """The ``share`` of its strength that each ``club`` passes to each ``target`` in a step.
+def _strength_links(pairs: DataFrame, clubs: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its strength that each ``club`` passes to each ``target`` in a step."""
+    links = lookup(pairs.where("defeats > 0"), clubs, ["club"]).selectExpr(
+        "club",
+        "pmod(xxhash64(opponent), lanes) AS lane",
+        "opponent AS target",
+        f"{damping}D * defeats / losses AS share",
+    )
+    return links.repartition("club", "lane")
 
-    What clubs spread evenly goes through a pool instead of a link to every club. The pool is paid
-    in the step in which a club receives the strength, so that it can pay out in the very next one.
-    """
-    defeats = lookup(pairs.where("defeats > 0"), clubs, ["club"]).selectExpr(
-        "club", "opponent AS target", f"{damping}D * defeats / losses AS share"
+
+def _passed_on(strengths: DataFrame, links: DataFrame, even: DataFrame) -> DataFrame:
+    """The clubs of ``even``, each with what the links bring it added to its strength."""
+    offers = strengths.where("lanes > 0").selectExpr(
+        "club", "explode(sequence(0, lanes - 1)) AS lane", "strength"
+    )
+    flows = links.join(offers.hint("shuffle_hash"), ["club", "lane"]).selectExpr(
+        "target AS club", "strength * share AS strength"
     )
-    dealt = clubs.select(F.lit(_POOL), "club", F.lit(1 / count))
-    direct = defeats.union(dealt)
-    spills = clubs.selectExpr("club AS target", f"if(losses = 0, 1, 1 - {damping}D) AS spill")
-    pooled = lookup(direct, spills, ["target"]).groupBy("club")
-    return direct.union(pooled.agg(F.lit(_POOL), F.expr("sum(share * spill)")))
+    records = (F.max(name).alias(name) for name in ("wins", "losses", "lanes"))
+    received = union_all([even, flows]).groupBy("club")
+    return received.agg(F.sum("strength").alias("strength"), *records)

@@ -1,41 +1,37 @@
 """Elo ratings.
 
 Rounds must follow each other, but competitions are independent and so are the matches of a round.
-An ordinary competition is therefore streamed through one task in playing order, while one that is
-too big for a task advances as a series of distributed joins, one per round.
+Ordinary competitions are therefore dealt out to tasks, each of which plays one round of all of its
+competitions in a single array step. One that is too big for a task advances by distributed joins.
 """
 
 import sys
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import cycle, groupby, islice
+from itertools import cycle, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from matchlake.frames import small_frame, union_all
 from matchlake.operators.facts import both_sides, proper_matches
 from matchlake.scaling.hot_groups import by_group_size
 from matchlake.scaling.joins import lookup
-from matchlake.scaling.scratch import materialize, scratch_folder
-from matchlake.schemas import SIDES
+from matchlake.scaling.scratch import materialize, scratch_folder, scratch_scope
+from matchlake.scaling.sizes import shuffle_partitions
 
 # Executors get this module's code with the task, so the library need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RATINGS = "competition STRING, season BIGINT, club STRING, rating DOUBLE, played BIGINT"
 _ROUND = ("competition", "season", "round_no")
-_ROWS_PER_BATCH = 10_000
-
-# Hundreds of joins in a row are only worth it for a bigger group than a window would split.
-_STREAMING_HEADROOM = 4
+_CLUB = ("competition", "club")
+_ROUNDS_PER_WRITE = 4
 
 
 @dataclass(frozen=True)
@@ -48,7 +44,7 @@ class EloRules:
     k_factor: float = 20.0
 
     def expectation(self, home_rating, away_rating):
-        """The result that the home side expects, from 0 to 1. Takes numbers or columns."""
+        """The result that the home side expects, from 0 to 1. Takes arrays or columns."""
         return 1 / (1 + 10 ** ((away_rating - home_rating - self.home_bonus) / self.spread))
 
 
@@ -63,85 +59,101 @@ def elo_ratings(matches: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
         F.count("*").alias("matches"),
         F.expr("sum(sign(bigint(home_score) - away_score) + 1) / 2 AS home_result"),
     )
-    return by_group_size(
-        pairings,
-        ["competition"],
-        partial(_rate_streamed, rules=rules),
-        partial(_rate_by_joins, rules=rules),
-        _STREAMING_HEADROOM,
+    in_tasks, by_joins = (partial(rate, rules=rules) for rate in (_rate_in_tasks, _rate_by_joins))
+    return by_group_size(pairings, ["competition"], in_tasks, by_joins)
+
+
+def _rate_in_tasks(pairings: DataFrame, rules: EloRules) -> DataFrame:
+    def rate(table: pa.Table) -> pa.Table:
+        return _rate_table(table.sort_by([(name, "ascending") for name in playing_order]), rules)
+
+    playing_order, tasks = ("season", "round_no", "home", "away"), shuffle_partitions(pairings)
+    dealt = pairings.withColumn("task", F.pmod(F.hash("competition"), tasks))
+    return dealt.groupBy("task").applyInArrow(rate, _RATINGS)
+
+
+def _rate_table(pairings: pa.Table, rules: EloRules) -> pa.Table:
+    """Play whole competitions through, given their pairings in playing order."""
+    clubs, sides = _numbered_clubs(pairings)
+    seasons, rounds, counts, results = (
+        pairings[name].to_numpy() for name in ("season", "round_no", "matches", "home_result")
+    )
+    ratings, season_ends = np.full(len(clubs), float(rules.start)), []
+    for campaign in _runs(np.arange(len(pairings)), seasons):
+        played = np.zeros(len(clubs), np.int64)
+        for day in _runs(campaign, rounds):
+            surprise = results[day] - counts[day] * rules.expectation(*ratings[sides[:, day]])
+            playing, place = np.unique(sides[:, day].ravel(), return_inverse=True)
+            appearances = np.bincount(place, np.tile(counts[day], 2)).astype(np.int64)
+            surprises = np.bincount(place, np.concatenate([surprise, -surprise]))
+            ratings[playing] += rules.k_factor * surprises / appearances
+            played[playing] += appearances
+        active = np.flatnonzero(played)
+        competition, club = clubs.take(active).columns
+        season = np.full(len(active), seasons[campaign[0]])
+        columns = [competition, season, club, ratings[active], played[active]]
+        season_ends.append(pa.table(columns, ["competition", "season", "club", "rating", "played"]))
+    return pa.concat_tables(season_ends)
+
+
+def _numbered_clubs(pairings: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The clubs of all competitions, and the numbers of the pairings' home and away sides."""
+    sides = pa.concat_tables(
+        pairings.select(["competition", side]).rename_columns(_CLUB) for side in ("home", "away")
+    )
+    competition, name = (
+        column.combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+        for column in sides.columns
     )
+    _, firsts, numbers = np.unique(competition << 32 | name, return_index=True, return_inverse=True)
+    return sides.take(firsts), numbers.reshape(2, -1)
 
 
-def _rate_streamed(pairings: DataFrame, rules: EloRules) -> DataFrame:
-    schema = StructType.fromDDL(_RATINGS)
-    ordered = pairings.repartition("competition").sortWithinPartitions(*_ROUND, "home", "away")
-    return ordered.mapInArrow(partial(_rate_batches, rules, to_arrow_schema(schema)), schema)
-
-
-def _rate_batches(
-    rules: EloRules, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    pairings = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    results = _season_ratings(rules, pairings)
-    while chunk := list(islice(results, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk)), schema=schema)
-
-
-def _season_ratings(rules: EloRules, pairings: Iterable[tuple]) -> Iterator[tuple]:
-    """Play sorted pairings through, holding nothing but one competition's ratings."""
-    for competition, history in groupby(pairings, itemgetter(0)):
-        ratings = defaultdict(lambda: rules.start)
-        for season, campaign in groupby(history, itemgetter(1)):
-            played = Counter()
-            for _, matchday in groupby(campaign, itemgetter(2)):
-                surprises, appearances = defaultdict(float), defaultdict(int)
-                for *_, home, away, count, result in matchday:
-                    surprise = result - count * rules.expectation(ratings[home], ratings[away])
-                    for club, sign in ((home, 1), (away, -1)):
-                        surprises[club] += sign * surprise
-                        appearances[club] += count
-                for club, count in appearances.items():
-                    ratings[club] += rules.k_factor * surprises[club] / count
-                played.update(appearances)
-            yield from ((competition, season, club, ratings[club], n) for club, n in played.items())
+def _runs(rows: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, np.flatnonzero(np.diff(values[rows])) + 1)
 
 
 def _rate_by_joins(pairings: DataFrame, rules: EloRules) -> DataFrame:
-    """Advance all competitions together, round by round. Only the calendar is collected."""
+    """Advance all competitions together, some rounds at a time. Only the calendar is collected."""
     # Stored in playing order, each round reads only its own row groups.
     pairings = materialize(pairings.orderBy("season", "round_no", "home", "away"))
     calendar = sorted(pairings.select("season", "round_no").distinct().collect())
+    sides = both_sides(pairings).selectExpr("*", "if(is_home, home, away) AS club")
     ratings = small_frame(pairings.sparkSession, [], _RATINGS)
     season_ends = [ratings]
     turns = cycle([scratch_folder(pairings.sparkSession, "ratings") for _ in range(2)])
     for season, matchdays in groupby(calendar, itemgetter(0)):
-        in_season = F.col("season") == season
-        for _, round_no in matchdays:
-            matchday = pairings.where(in_season & (F.col("round_no") == round_no))
-            ratings = materialize(_play_round(ratings, matchday, season, rules), next(turns))
-        season_ends.append(materialize(ratings.where(in_season)))
+        campaign, rounds = sides.where(F.col("season") == season), [day[1] for day in matchdays]
+        for first in range(0, len(rounds), _ROUNDS_PER_WRITE):
+            with scratch_scope():
+                after = _play_rounds(ratings, campaign, rounds[first:][:_ROUNDS_PER_WRITE], rules)
+                ratings = materialize(after, next(turns))
+        played = campaign.groupBy(*_CLUB, "season").agg(F.sum("matches").alias("played"))
+        season_ends.append(materialize(played.join(ratings, list(_CLUB))))
     return union_all(season_ends)
 
 
-def _play_round(ratings: DataFrame, matchday: DataFrame, season: int, rules: EloRules) -> DataFrame:
-    """Every club's rating after the round, with its latest season and its matches in this one."""
-    for side in SIDES:
-        known = ratings.selectExpr("competition", f"club AS {side}", f"rating AS {side}_rating")
-        matchday = lookup(matchday, known, ["competition", side])
-    rated = matchday.fillna(rules.start, ["home_rating", "away_rating"])
-    expected = F.col("matches") * rules.expectation(F.col("home_rating"), F.col("away_rating"))
-    sides = both_sides(rated.withColumn("surprise", F.col("home_result") - expected)).selectExpr(
-        "competition",
-        "season",
-        "if(is_home, home, away) AS club",
-        "if(is_home, surprise, -surprise) AS surprise",
-        "matches",
-        "matches AS played",
-    )
+def _play_rounds(
+    ratings: DataFrame, sides: DataFrame, rounds: Sequence[int], rules: EloRules
+) -> DataFrame:
+    """Every club's rating after the rounds. Only the clubs that play in them pass through them."""
+    ratings = ratings.select(*_CLUB, "rating")
+    playing = materialize(sides.where(F.col("round_no").isin(rounds)).select(*_CLUB).distinct())
+    current = playing.join(ratings, list(_CLUB), "left").fillna(rules.start, ["rating"])
+    for round_no in rounds:
+        matchday = union_all([sides.where(F.col("round_no") == round_no), playing])
+        current = _play_round(current, matchday, rules)
+    return ratings.join(playing, list(_CLUB), "left_anti").union(current)
+
+
+def _play_round(ratings: DataFrame, matchday: DataFrame, rules: EloRules) -> DataFrame:
+    """Reads the ratings only once, so that the plan of several rounds grows in proportion."""
+    rated = lookup(matchday, ratings, _CLUB)
+    # Each club also has a row without a match, which carries it through a round that it sits out.
+    pairing = Window.partitionBy("competition", F.nvl("home", "club"), "away")
+    home = F.expr("max(if(is_home, rating, NULL))").over(pairing)
+    away = F.expr("max(if(is_home, NULL, rating))").over(pairing)
+    surprise = F.col("home_result") - F.col("matches") * rules.expectation(home, away)
+    sides = rated.withColumn("surprise", F.expr("if(is_home, 1, -1)") * surprise)
     move = F.zeroifnull(F.sum("surprise") / F.sum("matches")) * rules.k_factor
-    clubs = union_all([ratings, sides]).groupBy("competition", "club")
-    return clubs.agg(
-        F.max("season").alias("season"),
-        (F.nvl(F.max("rating"), F.lit(rules.start)) + move).alias("rating"),
-        F.sum(F.when(F.col("season") == season, F.col("played"))).alias("played"),
-    )
+    return sides.groupBy(*_CLUB).agg((F.max("rating") + move).alias("rating"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,8 +19,12 @@ def map_jobs(
 ) -> dict[Item, Result]:
     """Run ``job`` for every item. Waits for all of them, then raises the first error if any.
 
-    The jobs keep the caller's job group and tags, so cancelling the caller cancels them too.
+    The jobs keep the caller's job group and tags, so cancelling the caller cancels them too. They
+    also stay in the caller's scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        futures = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        }
     return {item: future.result() for item, future in futures.items()}

@@ -20,20 +20,18 @@ def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def by_group_size(
-    rows: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Plan, headroom: int = 1
-) -> DataFrame:
+def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Plan) -> DataFrame:
     """Apply ``ordinary`` to the groups that one task can take, and ``hot`` to all others.
 
     The groups are counted unless the whole input is too small to hold a hot one. Without keys, all
-    rows are one hot group. ``headroom`` multiplies the limit where ``hot`` is very costly.
+    rows are one group.
     """
     if not keys:
-        return hot(rows)
+        return ordinary(rows) if fits_one_task(rows) else hot(rows)
     rows = reusable(rows)
     if fits_one_task(rows):
         return ordinary(rows)
-    limit = headroom * max_group_rows(rows)
+    limit = max_group_rows(rows)
     hot_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
     if hot_keys.isEmpty():
         return ordinary(rows)

@@ -6,12 +6,16 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake import storage
 from matchlake.scaling.sizes import fits_one_task
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_SEEN_BY_EXECUTORS: set[str] = set()
+_MAX_PROBES = 256
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,21 +23,40 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="matchlake-")
-    if not context.getCheckpointDir():
+        folder = _new_folder(spark, tempfile.gettempdir(), "session").path
         context.setCheckpointDir(folder)
+    require_shared(spark, folder)
     return folder
 
 
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder of this machine's file system unless the executors see it too.
+
+    A cluster may mount one folder everywhere, so this is tried out, with a small file per core.
+    """
+    if _is_local(spark) or folder in _SEEN_BY_EXECUTORS:
+        return
+    if storage.absolute_path(spark, folder).startswith("file:"):
+        probe = _new_folder(spark, folder, "probe")
+        try:
+            for number in range(min(spark.sparkContext.defaultParallelism, _MAX_PROBES)):
+                storage.write_text(spark, f"{probe.path}/{number}", "probe")
+            spark.read.option("ignoreMissingFiles", False).text(probe.path).count()
+        except (PySparkException, Py4JJavaError) as error:
+            raise RuntimeError(f"Executors cannot read {folder}; use shared storage.") from error
+        finally:
+            probe.remove()
+    _SEEN_BY_EXECUTORS.add(folder)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage.
 
     It is removed at the end of the enclosing ``scratch_scope``, or else of this application.
     """
-    name = f"matchlake-{purpose}-{uuid.uuid4().hex}"
-    folder = storage.TemporaryFolder(spark, shared_folder(spark), name)
+    folder = _new_folder(spark, shared_folder(spark), purpose)
     if scope := _SCOPE.get():
         scope.callback(folder.remove)
     return folder.path
@@ -50,12 +73,6 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage. The cheapest way to end a step of a loop."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows now into a scratch table, which cuts their lineage.
 
@@ -71,3 +88,11 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 def reusable(rows: DataFrame) -> DataFrame:
     """The rows, materialized unless their input is so small that reading it again is cheaper."""
     return rows if fits_one_task(rows) else materialize(rows)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> storage.TemporaryFolder:
+    return storage.TemporaryFolder(spark, parent, f"matchlake-{purpose}-{uuid.uuid4().hex}")

@@ -2,15 +2,17 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake import storage
+from matchlake.frames import small_frame
 from matchlake.scaling.concurrency import map_jobs
 from matchlake.scaling.joins import lookup
+from matchlake.scaling.scratch import materialize, scratch_scope
 
 Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -18,12 +20,18 @@ _LOG = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "pending"
 
+# The only partition of a table that has no partition column.
+_WHOLE_COLUMN, _WHOLE = "table_rows", "all"
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table at a path. ``partition_by`` names a non-null ``BIGINT`` column with few values.
+    """A table at a path. ``partition_by`` names a non-null ``BIGINT`` or text column of few values.
 
-    A table takes one writer at a time. Plain file formats give readers no isolation from it.
+    Spark writes new partitions aside, and swaps them in only when the whole job has succeeded. A
+    table without a partition column is stored as one partition for the sake of that, so no failed
+    write touches what was there. A table takes one writer at a time, and a reader that has listed
+    its files before a swap must start again.
     """
 
     spark: SparkSession
@@ -38,26 +46,56 @@ class Table:
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The stored rows. Giving the schema saves the job that would read it from the files."""
         rows = self.spark.read.load(self.path, self.format, schema, ignoreCorruptFiles=False)
-        if self.partition_by and schema is None:
-            return rows.withColumn(self.partition_by, F.col(self.partition_by).cast("bigint"))
-        return rows
+        if self.partition_by and dict(rows.dtypes)[self.partition_by] in ("int", "void"):
+            rows = rows.withColumn(self.partition_by, F.col(self.partition_by).cast("bigint"))
+        return rows.drop(_WHOLE_COLUMN)
+
+    def read_partitions(self, values: Collection[int], schema: StructType) -> DataFrame:
+        """The rows of some partitions, without a listing of all the others."""
+        if folders := self._occupied(values):
+            return self.spark.read.load(folders, self.format, schema, basePath=self.path)
+        return small_frame(self.spark, [], schema)
+
+    def batches(self) -> list[int]:
+        """The numbers of the batches of a table that is built batch by batch, in order."""
+        folders = storage.visible_entries(self.spark, self.path, "batch=*")
+        return sorted(int(name.removeprefix("batch=")) for name in folders)
+
+    def batch(self, number: int) -> "Table":
+        """One batch as a table of its own, so that repeating it replaces only its rows."""
+        return replace(self, path=f"{self.path}/batch={number}")
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace all rows and the schema. Returns the row count, taken during the write."""
-        written = self._write(self._gathered(rows), "static")
-        if self.partition_by and not written["rows"]:
-            self._empty_partition(rows, _NULL_PARTITION)
+        """Replace all rows and the schema, or nothing. Returns the row count, taken on the way."""
+        before = {f"{self.path}/{name}" for name in storage.visible_entries(self.spark, self.path)}
+        if all(folder.startswith(self._folder("")) for folder in before):
+            written = self._write(self._gathered(rows))
+        else:
+            # Another layout cannot be swapped by partition, so the rows are first made safe.
+            with scratch_scope():
+                written, before = self._write(self._gathered(materialize(rows)), "static"), set()
+        emptied = before - set(map(self._folder, written["partitions"]))
+        if not before and not written["rows"]:
+            emptied = {self._folder(_NULL_PARTITION if self.partition_by else _WHOLE)}
+        for folder in emptied:
+            self._empty_partition(rows, folder)
+        if before and storage.read_text(self.spark, self._aside("state").path):
+            storage.write_text(self.spark, self._aside("state").path, "")
         return written["rows"]
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[int]) -> int:
+    def append(self, rows: DataFrame) -> list[int | str]:
+        """Add the rows, and return the partitions that they went to."""
+        return self._write(self._gathered(rows), mode="append")["partitions"]
+
+    def replace_partitions(self, rows: DataFrame, values: Collection[int | str]) -> int:
         """Make the chosen partitions hold exactly their share of ``rows``; touch no other file."""
-        if self.exists() and not storage.has_entries(self.spark, self.path, "*=*"):
+        partitioned = storage.has_entries(self.spark, self.path, f"{self.partition_by}=*")
+        if not partitioned and self.exists():
             raise ValueError(f"{self.path} was stored without partitions; overwrite it first.")
-        chosen = {int(value) for value in values}
-        share = rows.where(F.col(self.partition_by).isin(chosen))
-        written = self._write(self._gathered(share), "dynamic")
-        for value in chosen - set(written["partitions"]):
-            self._empty_partition(rows, value)
+        share = rows.where(F.col(self.partition_by).isin(set(values)))
+        written = self._write(self._gathered(share))
+        for value in set(values) - set(written["partitions"]):
+            self._empty_partition(rows, self._folder(value))
         return written["rows"]
 
     def merge(
@@ -75,68 +113,63 @@ class Table:
         """
         schema, seen = changes.schema, Observation()
         self._complete_merge(schema)
-        self._aside("changes").overwrite(changes.observe(seen, self._partitions()))
-        changes = self._aside("changes").read(schema)
-        touched = map(self._folder, seen.get["partitions"])
-        occupied = [folder for folder in touched if storage.has_entries(self.spark, folder)]
-
-        if not occupied:
-            self._write(resolve(changes.limit(0), changes) if resolve else changes, "dynamic")
-            if not self.exists():
-                self._empty_partition(changes, _NULL_PARTITION)
-            return
-
-        # Naming the folders spares every batch a listing of the whole table.
-        stored = self.spark.read.load(occupied, self.format, schema, basePath=self.path)
-        changed_keys = changes.select(*keys)
-        if resolve:
-            changed_keys = changed_keys.distinct()
-            changes = resolve(lookup(stored, changed_keys, keys, "left_semi"), changes)
-        kept = lookup(stored, changed_keys, keys, "left_anti")
-        self._aside("rows").overwrite(kept.unionByName(changes))
-        storage.write_text(self.spark, self._aside("state").path, _PENDING)
-        self._complete_merge(schema)
+        with scratch_scope():
+            changes = materialize(changes.observe(seen, self._partitions()))
+            stored = self.read_partitions(seen.get["partitions"], schema)
+            changed_keys = changes.select(*keys)
+            if resolve:
+                changed_keys = changed_keys.distinct()
+                changes = resolve(lookup(stored, changed_keys, keys, "left_semi"), changes)
+            if self._occupied(seen.get["partitions"]):
+                kept = lookup(stored, changed_keys, keys, "left_anti")
+                self._aside("rows").overwrite(kept.unionByName(changes))
+                storage.write_text(self.spark, self._aside("state").path, _PENDING)
+                self._complete_merge(schema)
+            elif not self._write(changes)["rows"] and not self.exists():
+                self._empty_partition(changes, self._folder(_NULL_PARTITION))
 
     def _complete_merge(self, schema: StructType) -> None:
         state = self._aside("state").path
         if storage.read_text(self.spark, state) == _PENDING:
-            self._write(self._aside("rows").read(schema), "dynamic")
+            self._write(self._aside("rows").read(schema))
             storage.write_text(self.spark, state, "")
 
     def _aside(self, name: str) -> "Table":
-        """Working space that readers do not see, and that goes when the table is overwritten."""
+        """Working space that readers do not see."""
         return Table(self.spark, f"{self.path}/_merge/{name}")
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Gives a small partition few files, and a big one many tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _write(self, rows: DataFrame, partition_mode: str) -> dict:
-        """Overwrite the table or only the partitions with rows, and tell what was written."""
-        metrics = [F.count("*").alias("rows")]
-        if self.partition_by:
-            metrics.append(self._partitions())
+    def _write(self, rows: DataFrame, scope: str = "dynamic", mode: str = "overwrite") -> dict:
+        """Write the partitions that have rows, or the whole table, and tell what was written."""
+        if not self.partition_by:
+            rows = rows.withColumn(_WHOLE_COLUMN, F.lit(_WHOLE))
         written = Observation()
-        writer = self._writer(rows.observe(written, *metrics)).options(
-            partitionOverwriteMode=partition_mode, overwriteSchema=partition_mode == "static"
-        )
-        writer.save(self.path, partitionBy=self.partition_by)
+        watched = rows.observe(written, F.count("*").alias("rows"), self._partitions())
+        column = self.partition_by or _WHOLE_COLUMN
+        watched.write.save(self.path, self.format, mode, column, partitionOverwriteMode=scope)
         figures = written.get
         _LOG.info("Wrote %d rows to %s", figures["rows"], self.path)
         return figures
 
     def _partitions(self) -> Column:
-        return F.collect_set(self.partition_by).alias("partitions")
+        if self.partition_by:
+            return F.collect_set(self.partition_by).alias("partitions")
+        return F.expr(f"IF(count(*) > 0, array('{_WHOLE}'), array()) AS partitions")
 
     def _folder(self, value: int | str) -> str:
-        return f"{self.path}/{self.partition_by}={value}"
+        return f"{self.path}/{self.partition_by or _WHOLE_COLUMN}={value}"
 
-    def _empty_partition(self, rows: DataFrame, value: int | str) -> None:
-        """Store a partition without rows. It also keeps the schema of an empty table readable."""
-        self._writer(rows.drop(self.partition_by).limit(0)).save(self._folder(value))
+    def _occupied(self, values: Collection[int]) -> list[str]:
+        folders = map(self._folder, values)
+        return [folder for folder in folders if storage.has_entries(self.spark, folder)]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.format).mode("overwrite")
+    def _empty_partition(self, rows: DataFrame, folder: str) -> None:
+        """Store a partition without rows. It also keeps the schema of an empty table readable."""
+        columns = rows.drop(self.partition_by or _WHOLE_COLUMN)
+        columns.limit(0).write.save(folder, self.format, "overwrite")
 
 
 def overwrite_all(contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
