@@ -1,5 +1,7 @@
 """Strict JSON parsing and type tests on Spark's ``VARIANT`` values."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,15 +11,38 @@ FIELDS = "MAP<STRING, VARIANT>"
 # Casting to a struct tells objects from other values without copying their fields.
 ANY_OBJECT = "STRUCT<absent: STRING>"
 
+# Spark keeps a number's value but not its text, so that 2.0 would come back as 2. Such numbers are
+# parsed as strings instead, between two copies of a mark that no input contains.
+_MARK = uuid.uuid4().hex
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]{0,18}+)(?![0-9.eE])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_PLAIN_INTEGER})*+)((?>{_NUMBER}))(?!\s*:)'
+
+
+def with_marked_numbers(text: Column | str) -> Column:
+    """JSON text in which every number that parsing would respell is a marked string."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, rf'$1"{_MARK}$2\{_MARK}"')
+
+
+def numbers_as_written(text: Column) -> Column:
+    """JSON text with its marked strings as numbers again."""
+    return F.replace(F.replace(text, F.lit(f'"{_MARK}')), F.lit(f'{_MARK}"'))
+
+
+def numbers_as_strings(fields: Column, text: Column) -> Column:
+    """An object, given also as JSON text, with its marked strings as plain ones. Few have any."""
+    plain = F.from_json(F.replace(text, F.lit(_MARK)), FIELDS)
+    return F.when(text.contains(_MARK), plain).otherwise(fields)
+
 
 def json_type(value: Column) -> Column:
     """One of object, array, string, number, boolean and null; a null column for no value."""
-    scalar = F.schema_of_variant(value)
     return (
         F.when(value.try_cast(ANY_OBJECT).isNotNull(), "object")
         .when(value.try_cast(f"ARRAY<{ANY_OBJECT}>").isNotNull(), "array")
-        .when(scalar == "STRING", "string")
-        .when(scalar == "BOOLEAN", "boolean")
+        .when(json_string(value).isNotNull(), "string")
+        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
         .when(F.is_variant_null(value), "null")
         .when(value.isNotNull(), "number")
     )
@@ -25,7 +50,8 @@ def json_type(value: Column) -> Column:
 
 def json_string(value: Column) -> Column:
     """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    text = value.try_cast("string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_MARK), text)
 
 
 def json_integer(value: Column) -> Column:
@@ -34,10 +60,5 @@ def json_integer(value: Column) -> Column:
 
 
 def json_text(value: Column) -> Column:
-    """A string as it is and any other value as JSON text; null for a JSON null.
-
-    A cast alone prints the number ``2.0`` as ``2``, which would then pass for a whole number.
-    """
-    text = value.try_cast("string")
-    lost_fraction = F.schema_of_variant(value).like("DECIMAL(%,0)") & (F.length(text) < 19)
-    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+    """A string as it is, and a number or boolean as it was written; null for a JSON null."""
+    return F.replace(value.try_cast("string"), F.lit(_MARK))

@@ -7,15 +7,17 @@ returns the row count of each, taken during the write.
 from collections.abc import Callable, Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from matchlake.frames import small_frame
 from matchlake.operators import dimensions, discipline, facts, privacy, results, scoring, statistics
 from matchlake.operators.cleansing import stamp_stage
 from matchlake.plans.lake import DIMENSIONS, FACTS, LAYER_OF, MARTS, PROTECTED, Lake
 from matchlake.scaling.concurrency import map_jobs
+from matchlake.scaling.scratch import scratch_scope
 from matchlake.sources import landing, season_files
-from matchlake.sources.tables import overwrite_all
+from matchlake.sources.tables import Table
 
 RowCounts = dict[str, int]
 
@@ -43,23 +45,39 @@ RECIPES = {
 
 def build_bronze(lake: Lake) -> RowCounts:
     """Load all season files of the landing folder. Rejected files are listed in the quarantine."""
-    files = landing.read_files(lake.spark, lake.folder("landing"))
-    bronze, quarantine = lake.table("matches"), lake.side_table("quarantine", "season_files")
-    counts = overwrite_all(
-        {bronze: season_files.bronze_matches(files), quarantine: season_files.rejected_files(files)}
-    )
-    return {"matches": counts[bronze]}
+    delivery = landing.whole_folder(lake.spark, lake.folder("landing"))
+    with scratch_scope():
+        count, rejected = store_delivery(delivery, lake.table("matches"))
+        lake.side_table("quarantine", "season_files").overwrite(rejected.union(hidden_files(lake)))
+    return {"matches": count}
+
+
+def store_delivery(
+    delivery: landing.Delivery, bronze: Table, first_record_id: int = 0
+) -> tuple[int, DataFrame]:
+    """Store the files' matches, parsing each once. Returns their number and the rejected files."""
+    rowless = Observation()
+    rows = season_files.bronze_matches(delivery.files, delivery.arrivals, first_record_id, rowless)
+    count = bronze.overwrite(rows)
+    return count, season_files.rejected_files(delivery.names, bronze.read(rows.schema), rowless)
+
+
+def hidden_files(lake: Lake) -> DataFrame:
+    """Quarantine rows for the season files that cannot be loaded until they are renamed."""
+    names = landing.hidden_files(lake.spark, lake.folder("landing"), "*-*.json")
+    rows = [(name, "HIDDEN") for name in names]
+    return small_frame(lake.spark, rows, "file_name STRING, status STRING")
 
 
 def build_silver(lake: Lake, tables: Collection[str] = FACTS + DIMENSIONS) -> RowCounts:
     """Store the facts, and then the dimensions from the stored facts, which are cheaper to read."""
-    counts = _build(lake, [name for name in tables if name in FACTS], _stamped)
-    return counts | _build(lake, [name for name in tables if name not in FACTS], _stamped)
+    counts = _build(lake, [name for name in tables if name in FACTS], derived)
+    return counts | _build(lake, [name for name in tables if name not in FACTS], derived)
 
 
 def build_gold(lake: Lake, tables: Collection[str] = MARTS) -> RowCounts:
     """Store the marts."""
-    return _build(lake, tables, _stamped)
+    return _build(lake, tables, derived)
 
 
 def build_protected(lake: Lake, salt: str | None = None) -> RowCounts:
@@ -77,7 +95,7 @@ def build_facts_as_of(lake: Lake, time: datetime, tables: Collection[str] = FACT
     """Store the facts from the deliveries ingested before ``time``, to restore an earlier state."""
     bronze = lake.table("matches").read().where(F.col("ingested_at") < time)
     return map_jobs(
-        lake.spark, lambda name: lake.table(name).overwrite(_stamped(name, [bronze])), tables
+        lake.spark, lambda name: lake.table(name).overwrite(derived(name, [bronze])), tables
     )
 
 
@@ -90,7 +108,7 @@ def refresh_seasons(
     bronze = lake.table("matches").read()
 
     def refresh(name: str) -> int:
-        return lake.table(name).replace_partitions(_stamped(name, [bronze]), seasons)
+        return lake.table(name).replace_partitions(derived(name, [bronze]), seasons)
 
     return map_jobs(lake.spark, refresh, tables)
 
@@ -100,6 +118,16 @@ def read_tables(lake: Lake, names: Collection[str]) -> dict[str, DataFrame]:
     return map_jobs(lake.spark, lambda name: lake.table(name).read(), names)
 
 
+def derived(name: str, inputs: list[DataFrame]) -> DataFrame:
+    """The rows of a Silver or Gold table, from the inputs that its recipe names."""
+    return stamped(name, RECIPES[name][0](*inputs))
+
+
+def stamped(name: str, rows: DataFrame) -> DataFrame:
+    """The rows with the stage label of that table and the processing time."""
+    return stamp_stage(rows, f"{LAYER_OF[name]}_{name}")
+
+
 def _build(
     lake: Lake, names: Collection[str], derive: Callable[[str, list[DataFrame]], DataFrame]
 ) -> RowCounts:
@@ -107,11 +135,7 @@ def _build(
 
     def write(name: str) -> int:
         inputs = [stored[source] for source in RECIPES[name][1:]]
-        return lake.table(name).overwrite(derive(name, inputs))
+        with scratch_scope():
+            return lake.table(name).overwrite(derive(name, inputs))
 
     return map_jobs(lake.spark, write, names)
-
-
-def _stamped(name: str, inputs: list[DataFrame]) -> DataFrame:
-    operator = RECIPES[name][0]
-    return stamp_stage(operator(*inputs), f"{LAYER_OF[name]}_{name}")

@@ -27,8 +27,9 @@ def load_flat_files(
     """Store a table per kind of flat file, quarantine malformed lines, and return the tables."""
     tables = {kind: lake.side_table("flat", kind) for kind in kinds}
     contents = {tables[kind]: flat_files.flat_rows(lines, kind) for kind in kinds}
-    quarantine = lake.side_table("quarantine", "csv_lines")
-    overwrite_all(contents | {quarantine: flat_files.malformed_lines(lines, *kinds)})
+    quarantine = lake.side_table("quarantine", "csv_lines", partition_by="kind")
+    quarantine.replace_partitions(flat_files.malformed_lines(lines, *kinds), kinds)
+    overwrite_all(contents)
     return {kind: table.read(contents[table].schema) for kind, table in tables.items()}
 
 

@@ -1,47 +1,67 @@
 """The audited refresh, as one run or as tasks that a scheduler starts one by one.
 
-Tasks share nothing but storage. What a run has done is known from its audit records alone, so any
-process can take it up.
+Tasks share nothing but storage. Each marks there that it has started and that it has succeeded, so
+any process can take a run up, and a task that was killed counts as unfinished.
 """
 
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake import labels
+from matchlake import labels, storage
 from matchlake.frames import small_frame
 from matchlake.plans import layers
 from matchlake.plans.health import table_health
 from matchlake.plans.lake import Lake
 from matchlake.plans.publishing import publish_audit, publish_tables
+from matchlake.streaming.ingest import ingest_new_files
 
 # Each audited stage with the folder that it reads.
 DATA_STAGES = {"bronze": "landing", "silver": "bronze", "gold": "silver", "security": "silver"}
 STAGES = (*DATA_STAGES, "register", "health-check")
 REFRESH_STAGES = ("bronze", "silver", "gold")
 
+_STARTED = "STARTED"
+
 
 class EarlierStageFailed(RuntimeError):
-    """A task was asked to start although a stage before it failed in the same run."""
+    """A task was asked to start although a stage before it has not succeeded in the same run."""
 
 
 def run_task(
-    stage: str, lake: Lake, schema_name: str, execution_id: str, salt: str | None = None
+    stage: str, lake: Lake, schema_name: str, execution_id: str | None, salt: str | None = None
 ) -> DataFrame:
-    """Run one of the ``STAGES`` and return its report, which has one row per table."""
+    """Run one of the ``STAGES`` and return its report, which has one row per table.
+
+    It starts only if all stages before it have succeeded under the execution id. Without an id, it
+    is a run of its own on whatever the lake holds.
+    """
     _check_stages([stage], STAGES)
     schema = lake.schema(schema_name)
-    outcomes = _outcomes(lake, execution_id)
-    for earlier in STAGES[: STAGES.index(stage)]:
-        if outcomes.get(earlier) == labels.FAILED:
-            raise EarlierStageFailed(f"Stage {earlier} failed in run {execution_id}.")
+    for earlier in STAGES[: STAGES.index(stage)] if execution_id else ():
+        if not _has_succeeded(earlier, lake, execution_id):
+            raise EarlierStageFailed(f"Stage {earlier} has not succeeded in run {execution_id}.")
+    execution_id = execution_id or str(uuid.uuid4())
     if stage == "register":
-        return publish_tables(lake, schema).union(publish_audit(lake.audit, schema))
+        with _tracked(stage, lake, execution_id):
+            return publish_tables(lake, schema).union(publish_audit(lake.audit, schema))
     if stage == "health-check":
         return table_health(lake)
-    counts = _run_data_stage(stage, lake, execution_id, salt)
+    return count_report(lake, _run_data_stage(stage, lake, execution_id, salt))
+
+
+def run_ingest(lake: Lake, execution_id: str | None = None) -> DataFrame:
+    """Take only the newly landed files as the run's bronze stage, and report the matches added."""
+    execution_id = execution_id or str(uuid.uuid4())
+    return count_report(lake, _run_data_stage("bronze", lake, execution_id, incremental=True))
+
+
+def count_report(lake: Lake, counts: layers.RowCounts) -> DataFrame:
+    """Row counts as a table."""
     return small_frame(lake.spark, counts.items(), "table_name STRING, row_count BIGINT")
 
 
@@ -58,9 +78,8 @@ def refresh(
     """
     _check_stages(stages, tuple(DATA_STAGES))
     execution_id = execution_id or str(uuid.uuid4())
-    outcomes = _outcomes(lake, execution_id)
     for stage in DATA_STAGES:
-        if stage in stages and outcomes.get(stage) != labels.SUCCESS:
+        if stage in stages and not _has_succeeded(stage, lake, execution_id):
             _run_data_stage(stage, lake, execution_id, salt)
     return run_records(lake, execution_id)
 
@@ -73,24 +92,35 @@ def run_records(lake: Lake, execution_id: str) -> DataFrame:
 
 
 def _run_data_stage(
-    stage: str, lake: Lake, execution_id: str, salt: str | None
+    stage: str, lake: Lake, execution_id: str, salt: str | None = None, incremental: bool = False
 ) -> layers.RowCounts:
     builds = {
-        "bronze": lambda: layers.build_bronze(lake),
+        "bronze": lambda: ingest_new_files(lake) if incremental else layers.build_bronze(lake),
         "silver": lambda: layers.build_silver(lake),
         "gold": lambda: layers.build_gold(lake),
         "security": lambda: layers.build_protected(lake, salt),
     }
     source, target = lake.folder(DATA_STAGES[stage]), lake.folder(stage)
-    return lake.audit.run_task(
-        builds[stage], execution_id, stage.upper(), f"build_{stage}", source, target
-    )
+    with _tracked(stage, lake, execution_id):
+        return lake.audit.run_task(
+            builds[stage], execution_id, stage.upper(), f"build_{stage}", source, target
+        )
+
+
+@contextmanager
+def _tracked(stage: str, lake: Lake, execution_id: str) -> Iterator[None]:
+    storage.write_text(lake.spark, _marker(stage, lake, execution_id), _STARTED)
+    yield
+    storage.write_text(lake.spark, _marker(stage, lake, execution_id), labels.SUCCESS)
+
+
+def _has_succeeded(stage: str, lake: Lake, execution_id: str) -> bool:
+    return storage.read_text(lake.spark, _marker(stage, lake, execution_id)) == labels.SUCCESS
 
 
-def _outcomes(lake: Lake, execution_id: str) -> dict[str, str]:
-    """The latest status of each stage that the run has tried."""
-    records = lake.audit.records_of(execution_id)
-    return {record["stage"].lower(): record["status"] for record in records}
+def _marker(stage: str, lake: Lake, execution_id: str) -> str:
+    """A run's folder is named by a hash, because an id may hold any character."""
+    return f"{lake.folder('runs')}/{hashlib.sha256(execution_id.encode()).hexdigest()}/{stage}"
 
 
 def _check_stages(stages: Sequence[str], known: Sequence[str]) -> None:

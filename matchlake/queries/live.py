@@ -68,8 +68,8 @@ def live_failure_alerts(
 ) -> DataFrame:
     """One alert per failed task, from audit records that arrive in no particular order."""
     log = read_input(spark, data_dir, "audit_log")
-    start = partial(alerts.start_failure_alerts, buckets=partitions_for(log))
-    return alerts.read_failure_alerts(_replay(log, F.hash("log_time"), start, deliveries))
+    job = _replay(log, F.hash("log_time"), alerts.start_failure_alerts, deliveries)
+    return alerts.read_failure_alerts(job)
 
 
 def _replay_events(spark: SparkSession, data_dir: str, start: Start, deliveries: int) -> LiveJob:
@@ -79,7 +79,8 @@ def _replay_events(spark: SparkSession, data_dir: str, start: Start, deliveries:
 
 def _replay(rows: DataFrame, arrival: Column, start: Start, deliveries: int) -> LiveJob:
     spark, partitions = rows.sparkSession, partitions_for(rows)
-    job = LiveJob(spark, scratch_folder(spark, "live"), state_partitions=partitions)
+    folder = scratch_folder(spark, "live")
+    job = LiveJob(spark, folder, state_partitions=partitions, buckets=partitions)
     needed = input_bytes(rows) // (partitions * _BATCH_BYTES_PER_PARTITION)
     for stream in replay(rows, arrival, max(deliveries, needed)):
         wait_for(start(job, stream))

@@ -1,12 +1,12 @@
 -- The well-formed lines of the flat files, split into fields.
 WITH split AS (
     SELECT *, regexp_extract(file_name, '^(.*)-(\d{4})-(\w+)\.csv$', ['c', 's', 'kind']) AS name,
-           regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS raw
+           regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"][^,]*|),', 1) AS raw
     FROM csv_lines
     WHERE line_no > 1
 )
 SELECT file_name, line_no, name.c AS competition, TRY_CAST(name.s AS BIGINT) AS season,
-       name.kind AS kind,
+       name.kind AS kind, line,
        [nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), '') FOR f IN raw] AS fields
 FROM split
 WHERE array_to_string(raw, ',') = line

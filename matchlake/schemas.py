@@ -15,6 +15,9 @@ RAW_MATCHES = f"""
     source_file STRING, ingested_at TIMESTAMP
 """
 
+# Bronze as it is loaded from season files, with what has no column of its own.
+BRONZE = f"{RAW_MATCHES}, extra_fields STRING, match_json STRING"
+
 SEASON_FILES = "file_name STRING, arrived_at TIMESTAMP, content STRING"
 
 MATCH_LINES = "line_id BIGINT, landed_at TIMESTAMP, line STRING"

@@ -5,7 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+REPEATED_JSON_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 SETTINGS = {
+    **REPEATED_JSON_KEYS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

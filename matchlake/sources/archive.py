@@ -4,6 +4,7 @@ Landed files and feeds are archived as tables. Restoring them as files or replay
 lets a backfill run through exactly the code that handles live input.
 """
 
+import os
 import re
 import sys
 from collections.abc import Iterable, Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake import storage
-from matchlake.scaling.scratch import scratch_folder
+from matchlake.scaling.scratch import require_shared, scratch_folder
 
 # Executors get this module's code with the task, so the library need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,7 +28,7 @@ _UNSAFE_IN_NAME = r"^[._]|_\Z|[%/:\\\x00-\x1f]|\.(?=(?:gz|gzip|bz2|zst|zstd|lz4|
 
 
 def restore_files(files: DataFrame, folder: str) -> None:
-    """Land each row's ``content`` under its ``file_name``, from the executors.
+    """Land each row's ``content`` under its ``file_name`` as of ``arrived_at``, from the executors.
 
     On a mounted file system these are plain files, and a retried task writes the same ones again.
     """
@@ -35,15 +36,15 @@ def restore_files(files: DataFrame, folder: str) -> None:
     if address.scheme != "file":
         restore_as_folders(files, folder)
         return
+    require_shared(files.sparkSession, folder)
     write = partial(_write, unquote(address.path))
-    written = files.select("file_name", "content").mapInArrow(write, "nothing INT")
+    written = _timed(files).mapInArrow(write, "nothing INT")
     written.write.format("noop").mode("append").save()
 
 
 def restore_as_folders(files: DataFrame, folder: str) -> None:
-    """Land each file as ``file_name=NAME/part-*``, which Spark can write to any file system."""
-    writer = files.select("file_name", "content").write
-    writer.mode("append").partitionBy("file_name").text(folder)
+    """Land each file in folders that name it, which Spark can write to any file system."""
+    _timed(files).write.mode("append").partitionBy("arrived_at", "file_name").text(folder)
 
 
 def restore_json_lines(rows: DataFrame, folder: str) -> None:
@@ -75,9 +76,14 @@ def replay(rows: DataFrame, arrival: Column, deliveries: int) -> Iterator[DataFr
         yield stream
 
 
+def _timed(files: DataFrame) -> DataFrame:
+    return files.selectExpr("unix_micros(arrived_at) AS arrived_at", "file_name", "content")
+
+
 def _write(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for name, content in zip(*batch.columns):
+        for micros, name, content in zip(*batch.columns):
             safe_name = re.sub(_UNSAFE_IN_NAME, lambda found: f"%{ord(found[0]):02X}", name.as_py())
             Path(folder, safe_name).write_bytes(content.as_buffer())
+            os.utime(Path(folder, safe_name), ns=(micros.as_py() * 1000,) * 2)
     yield from ()

@@ -1,6 +1,5 @@
 """The audit log: a folder of JSON Lines files with one record per finished task."""
 
-import hashlib
 import json
 import logging
 import uuid
@@ -40,11 +39,6 @@ class AuditLog:
         storage.make_folder(self.spark, self.folder)
         return self.spark.readStream.schema(schemas.AUDIT_LOG).json(self.folder)
 
-    def records_of(self, execution_id: str) -> list[dict]:
-        """The few records that ``run_task`` wrote for one run, in order, without a Spark job."""
-        names = storage.visible_entries(self.spark, self.folder, f"{_prefix(execution_id)}-*")
-        return [json.loads(storage.read_text(self.spark, f"{self.folder}/{n}")) for n in names]
-
     def run_task(
         self,
         task: Callable[[], dict[str, int]],
@@ -73,12 +67,9 @@ class AuditLog:
 
     def _append(self, record: dict, status: str, rows: int | None, message: str) -> None:
         ended = _now()
-        prefix = _prefix(record["execution_id"])
-        number = len(storage.visible_entries(self.spark, self.folder, f"{prefix}-*")) + 1
         outcome = {"status": status, "records_processed": rows, "message": message}
         line = json.dumps({**record, **outcome, "end_time": ended, "log_time": _now()})
-        name = f"{prefix}-{number:06d}-{uuid.uuid4().hex}.json"
-        storage.add_file(self.spark, self.folder, name, line + "\n")
+        storage.add_file(self.spark, self.folder, f"{uuid.uuid4().hex}.json", line + "\n")
         _LOG.info("Task %s of run %s: %s", record["task_name"], record["execution_id"], status)
 
 
@@ -87,10 +78,5 @@ def describe_error(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"[:MAX_MESSAGE_LENGTH]
 
 
-def _prefix(execution_id: str) -> str:
-    """A run's mark in file names. It is a hash because an id may hold any character."""
-    return f"run-{hashlib.sha256(execution_id.encode()).hexdigest()[:32]}"
-
-
 def _now() -> str:
     return datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")

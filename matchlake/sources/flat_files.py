@@ -24,7 +24,7 @@ FLAT_MATCH_KEY = ("competition", "season", "match_no")
 
 _FILE_NAME = r"(?s)^(.*)-([0-9]{4})-[a-z]+\.csv\z"
 _NUMBER = r'(?:[0-9]{1,18}|"[0-9]{1,18}")'
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
 def flat_rows(lines: DataFrame, kind: str) -> DataFrame:
@@ -86,5 +86,5 @@ def _is_data(kind: str) -> Column:
 
 
 def _is_well_formed(kind: str) -> Column:
-    """Spark's CSV parser forgives stray quotes and missing fields, so the form is checked first."""
+    """Spark's CSV parser forgives open quotes and missing fields, so the form is checked first."""
     return F.col("line").rlike(rf"^{_NUMBER},{_NUMBER}(?:,{_FIELD}){{{len(FIELDS[kind])}}}\z")

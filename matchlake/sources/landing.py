@@ -1,40 +1,65 @@
 """Folders of landed text files, read with one row per file or per numbered line.
 
-A file holds one season of one competition, so it is small and the data grows by more files.
-Percent escapes in a file name are decoded, which lets a name hold what a file system forbids.
-A file that Spark wrote, as ``file_name=NAME/part-*``, goes by the name of its folder.
+A file holds one season of one competition, so it is small and the data grows by more files. It
+arrived when it was last modified. Percent escapes in its name are decoded, which lets a name hold
+what a file system forbids. A file that Spark wrote, as ``arrived_at=MICROS/file_name=NAME/part-*``,
+goes by the names of its folders.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import storage
 from matchlake.functions.text import captured
 
-_GLOB_CHARACTERS = "[]{}*?\\"
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Landed files. Only ``files`` reads them, and only ``names`` need hold the empty ones."""
+
+    files: DataFrame
+    arrivals: DataFrame
+    names: DataFrame
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in the folder as ``file_name`` and ``content``."""
-    return _named(spark.read.text(folder, wholetext=True))
+    """Every file that is not empty, as ``file_name``, ``arrived_at`` and ``content``."""
+    return _named(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+
+
+def whole_folder(spark: SparkSession, folder: str) -> Delivery:
+    """All that has landed, from a single listing."""
+    files = read_files(spark, folder)
+    names = storage.listed_files(files).select(_file_name(F.col("address")))
+    return Delivery(files, files.drop("content"), names)
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The files of ``read_files`` as a stream, which takes each file once however old it is."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _named(reader.text(folder, wholetext=True))
+    return _named(reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True))
 
 
-def without_repeats(batch: DataFrame, folder: str) -> DataFrame:
-    """A batch of ``stream_files`` with each file once.
+def stream_batch(batch: DataFrame, listing: DataFrame) -> Delivery:
+    """A batch of ``stream_files``, given the ``address`` and ``modified_at`` of its files.
 
     Spark reads the whole batch again for every file with a glob character in its path, such as
-    ``liga-2020 [1].json``. Only a folder with such a name pays for the shuffle that undoes this.
+    ``liga-2020 [1].json``. Only a batch with such a name pays for the shuffle that undoes this.
     """
-    any_name = "*{" + ",".join(f"\\{character}" for character in _GLOB_CHARACTERS) + "}*"
-    if storage.has_entries(batch.sparkSession, folder, any_name):
-        return batch.dropDuplicates(["file_name"])
-    return batch
+    address = F.col("address")
+    if not listing.where(_unescaped(address).rlike(r"[\[\]{}*?\\]")).isEmpty():
+        batch = batch.dropDuplicates(["file_name"])
+    arrivals = listing.select(_file_name(address), _arrived_at(address, F.col("modified_at")))
+    return Delivery(batch, arrivals, arrivals.select("file_name"))
+
+
+def hidden_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names that match a glob but start with ``_`` or ``.``, which Spark refuses to read."""
+    return storage.visible_entries(spark, folder, f"[_.]{pattern}")
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,10 +70,21 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _named(files: DataFrame) -> DataFrame:
-    folder_name = captured("_metadata.file_path", r"/file_name=([^/]*)/part-[^/]*\z")
-    # Spark reports a name as part of a URI, which escapes it a second time.
-    name = _unescaped(_unescaped(F.nvl(folder_name, "_metadata.file_name")))
-    return files.select(name.alias("file_name"), F.col("value").alias("content"))
+    address = F.col("_metadata.file_path")
+    arrived_at = _arrived_at(address, F.col("modificationTime"))
+    return files.select(_file_name(address), arrived_at, F.col("content").cast("string"))
+
+
+def _file_name(address: Column) -> Column:
+    folder_name = captured(address, r"/file_name=([^/]*)/part-[^/]*\z")
+    name = F.nvl(folder_name, F.substring_index(address, "/", -1))
+    # An address is a URI, which escapes the name a second time.
+    return _unescaped(_unescaped(name)).alias("file_name")
+
+
+def _arrived_at(address: Column, modified_at: Column) -> Column:
+    micros = captured(address, r"/arrived_at=(-?[0-9]+)/file_name=").try_cast("bigint")
+    return F.nvl(F.timestamp_micros(micros), modified_at).alias("arrived_at")
 
 
 def _unescaped(name: Column) -> Column:

@@ -9,20 +9,28 @@ from pyspark.sql import functions as F
 from matchlake import schemas
 from matchlake.functions import variants
 from matchlake.functions.numbers import score
+from matchlake.scaling import windows
 from matchlake.scaling.filters import where_computed
 from matchlake.schemas import SCORES, SIDES
-from matchlake.sources.match_json import match_columns, score_text, with_json
+from matchlake.sources.match_json import with_json, with_match_columns
 
 _LINE = ("line_id", "landed_at", "competition", "season", "round_no")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Plain JSON Lines files as ``line_id``, ``landed_at`` (the file's time) and ``line``."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("line"),
+    """Plain JSON Lines files as ``line_id``, ``landed_at`` (the file's time) and ``line``.
+
+    Ids follow the landing time, the file's name and the place in the file, so later lines win.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_modification_time AS landed_at",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS place_in_block",
+        "value AS line",
     )
+    numbered = windows.row_number(lines, [], lines.columns[:-1], "line_id")
+    return numbered.select("line_id", "landed_at", "line")
 
 
 def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
@@ -32,11 +40,9 @@ def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
 
 def feed_matches(lines: DataFrame) -> DataFrame:
     """The accepted lines in the shape of Bronze, with ``attendance`` where a line has it."""
-    return where_computed(_parsed(lines), "reason IS NULL").select(
-        *_LINE,
-        *match_columns("match", "competition", "season", "round", "attendance"),
-        variants.json_integer(F.col("match.attendance")).alias("attendance"),
-    )
+    attendance = variants.json_integer(F.col("match.attendance")).alias("attendance")
+    accepted = where_computed(_parsed(lines), "reason IS NULL").select(*_LINE, "match", attendance)
+    return with_match_columns(accepted, "competition", "season", "round", "attendance")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -51,7 +57,8 @@ def feed_results(lines: DataFrame) -> DataFrame:
     for side in SIDES:
         club = F.try_variant_get("match.clubs", f"$.{side}", "variant")
         columns.append(variants.json_string(club).alias(side))
-        columns.append(score_text("match", side).alias(f"{side}_score"))
+        goals = F.try_variant_get("match.goals", f"$.{side}", "variant")
+        columns.append(variants.json_text(goals).alias(f"{side}_score"))
     texts = _parsed(lines).select(*_LINE, *columns, "reason")
     named = where_computed(texts, "reason IS NULL AND home IS NOT NULL AND away IS NOT NULL")
     scores = {name: score(F.col(name)) for name in SCORES}
@@ -59,7 +66,8 @@ def feed_results(lines: DataFrame) -> DataFrame:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    keyed = with_json(lines, "line", "match", variants.FIELDS).withColumns(
+    text = variants.with_marked_numbers("line")
+    keyed = with_json(lines, text, "match", variants.FIELDS).withColumns(
         {
             "competition": variants.json_string(F.col("match.competition")),
             "season": variants.json_integer(F.col("match.season")),

@@ -6,22 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake import schemas
-from matchlake.functions.variants import ANY_OBJECT, json_text
-from matchlake.schemas import SIDES
-
-# The fields of a match that have columns of their own.
-MATCH_FIELDS = (
-    "clubs",
-    "goals",
-    "cards",
-    "hour",
-    "date",
-    "coach",
-    "formation",
-    "goalsPlayer",
-    "stadium",
-    "stats",
-)
+from matchlake.functions import variants
+from matchlake.session import REPEATED_JSON_KEYS, session_settings
+
+# The fields of a match that have columns of their own, and those columns.
+MATCH_FIELDS = {
+    "clubs": "clubs",
+    "goals": "goals",
+    "cards": "cards",
+    "hour": "hour_text",
+    "date": "date_text",
+    "coach": "coach",
+    "formation": "formation",
+    "goalsPlayer": "goals_player",
+    "stadium": "stadium",
+    "stats": "stats",
+}
 
 _EMPTY_PAIR = "named_struct('home', '', 'away', '')"
 _NO_CARDS = "named_struct('yellow', array(), 'red', array())"
@@ -29,51 +29,44 @@ _NO_CARDS = "named_struct('yellow', array(), 'red', array())"
 _END_MARK = uuid.uuid4().hex
 
 
-def with_json(rows: DataFrame, text: str, name: str, data_type: str) -> DataFrame:
-    """Add the JSON in column ``text`` as ``data_type``; null unless it is one value of that shape.
+def with_json(rows: DataFrame, text: Column | str, name: str, data_type: str) -> DataFrame:
+    """Add the JSON in ``text`` as ``data_type``; null unless it is one value of that shape.
 
     Spark's parser stops after the first value and overlooks what follows it. The text is therefore
     parsed as the first entry of a list, which must go on with a mark that no input contains.
-
-    This also sets the session to accept objects with repeated keys, of which the last one wins.
+    Of an object's repeated keys, the last one wins.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
     value = F.when(complete, F.try_variant_get(name, "$[0]", data_type))
-    return rows.withColumn(name, listed).withColumn(name, value)
-
-
-def score_text(match: str, side: str) -> Column:
-    """A side's score as text, whether the match gives it as a string or as a number."""
-    return json_text(F.try_variant_get(f"{match}.goals", f"$.{side}", "variant"))
+    # The parser takes this setting as the column is added.
+    with session_settings(rows.sparkSession, REPEATED_JSON_KEYS):
+        return rows.withColumn(name, listed).withColumn(name, value)
 
 
-def match_columns(match: str, *other_known_fields: str) -> list[Column]:
-    """The Bronze columns of the match in the ``MAP<STRING, VARIANT>`` column named ``match``.
+def with_match_columns(rows: DataFrame, *other_known_fields: str) -> DataFrame:
+    """Replace ``match``, a ``MAP<STRING, VARIANT>`` with marked numbers, by its Bronze columns.
 
     A pair that is no object becomes two empty texts, and cards, scorers or statistics of the wrong
-    shape become empty lists. Fields without a column stay in ``extra_fields`` as a JSON object, so
-    the schema never changes and no field that a source adds to its matches is lost.
+    shape become empty lists. Fields without a column are in ``extra_fields`` as a JSON object.
+    ``match_json`` is the whole match before any repair, so that nothing a source sends is lost.
     """
 
     def field(name: str, data_type: str) -> str:
-        return f"try_cast({match}['{name}'] AS {data_type})"
+        return f"try_cast(fields['{name}'] AS {data_type})"
 
     def pair(name: str) -> Column:
         return F.expr(f"nvl({field(name, schemas.PAIR)}, {_EMPTY_PAIR}) AS {name}")
 
     def scorers(side: str) -> str:
-        listed = f"try_variant_get({match}['goalsPlayer'], '$.{side}', '{schemas.SCORER_LIST}')"
+        listed = f"try_variant_get(fields['goalsPlayer'], '$.{side}', '{schemas.SCORER_LIST}')"
         return f"nvl({listed}, array()) AS {side}"
 
-    goals = F.expr(field("goals", ANY_OBJECT))
-    scores = F.struct(*(score_text(match, side).alias(side) for side in SIDES))
     no_cards = f"named_struct('home', {_NO_CARDS}, 'away', {_NO_CARDS})"
-    known = [*MATCH_FIELDS, *other_known_fields]
-    return [
+    unknown = F.map_filter("match", lambda name, _: ~name.isin(*MATCH_FIELDS, *other_known_fields))
+    columns = [
         pair("clubs"),
-        F.when(goals.isNull(), F.expr(_EMPTY_PAIR)).otherwise(scores).alias("goals"),
+        pair("goals"),
         F.expr(f"nvl({field('cards', schemas.CARDS)}, {no_cards}) AS cards"),
         F.expr(f"{field('hour', 'STRING')} AS hour_text"),
         F.expr(f"{field('date', 'STRING')} AS date_text"),
@@ -82,5 +75,10 @@ def match_columns(match: str, *other_known_fields: str) -> list[Column]:
         F.expr(f"struct({scorers('home')}, {scorers('away')}) AS goals_player"),
         F.expr(f"{field('stadium', 'STRING')} AS stadium"),
         F.expr(f"nvl({field('stats', schemas.STAT_LIST)}, array()) AS stats"),
-        F.to_json(F.map_filter(match, lambda name, _: ~name.isin(known))).alias("extra_fields"),
+        variants.numbers_as_written(F.to_json(unknown)).alias("extra_fields"),
+        variants.numbers_as_written(F.col("text")).alias("match_json"),
     ]
+    place = rows.columns.index("match")
+    written = rows.withColumn("text", F.to_json("match"))
+    plain = written.withColumn("fields", variants.numbers_as_strings(F.col("match"), F.col("text")))
+    return plain.select(*rows.columns[:place], *columns, *rows.columns[place + 1 :])

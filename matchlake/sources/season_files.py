@@ -5,16 +5,19 @@ Every function takes rows of ``file_name`` and ``content``. A name has the form
 flattened in the task that reads it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from matchlake.frames import small_frame
 from matchlake.functions import variants
 from matchlake.scaling import windows
-from matchlake.scaling.filters import where_computed
-from matchlake.sources.match_json import match_columns, with_json
+from matchlake.sources.match_json import with_json, with_match_columns
 
 ACCEPTED = "OK"
 
+# More matches than fit the biggest document that Spark parses.
+_IDS_PER_FILE = 1 << 26
+
 
 def season_of(file_name: Column | str) -> Column:
     """The first four consecutive digits of a file name, or null."""
@@ -42,37 +45,56 @@ def validate_files(files: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The name and status of each file that gives no Bronze rows because something is wrong."""
-    statuses = _judged(_parsed(files, variants.ANY_OBJECT)).select("file_name", "status")
-    return where_computed(statuses, f"status != '{ACCEPTED}'")
-
+def bronze_matches(
+    files: DataFrame,
+    arrivals: DataFrame,
+    first_record_id: int = 0,
+    rowless: Observation | None = None,
+) -> DataFrame:
+    """The Bronze rows of the accepted files, repaired and with their lineage.
 
-def flatten_rounds(files: DataFrame) -> DataFrame:
-    """One row per match of each accepted file, with the ``match`` as a map of its raw fields."""
-    # Exploding the bare column would make Spark infer a filter on it, and parse again for that.
-    lists = _judged(_parsed(files, variants.FIELDS)).selectExpr(
-        "file_name", "season", f"inline(if(status = '{ACCEPTED}', lists, NULL))"
+    ``arrivals`` has each ``file_name`` once with its ``arrived_at``, which becomes ``ingested_at``.
+    Ids follow arrival, name and place in the file, so that every load agrees on the latest delivery
+    of a match. ``rowless`` notes the files that give no row, for ``rejected_files``.
+    """
+    exact = files.withColumn("content", variants.with_marked_numbers("content"))
+    # Exploding a bare column would make Spark infer a filter on it, and parse again for that.
+    matches = F.expr(
+        f"""posexplode(if(status = '{ACCEPTED}', flatten(transform(lists, list ->
+                transform(list.matches, match -> struct(list.label, match)))), NULL))"""
     )
-    return lists.select(
-        "file_name",
-        "season",
-        round_of("label").alias("round_no"),
-        F.explode("matches").alias("match"),
+    judged = _judged(_parsed(exact, variants.FIELDS)).drop("content", "document", "arrived_at")
+    if rowless:
+        gives_rows = f"status = '{ACCEPTED}' AND exists(lists, list -> size(list.matches) > 0)"
+        noted = F.expr(f"collect_set(if({gives_rows}, NULL, struct(file_name, status))) AS files")
+        judged = judged.observe(rowless, noted)
+    numbered = windows.row_number(arrivals, [], ["arrived_at", "file_name"], "number")
+    rows = judged.select("file_name", "season", matches).join(numbered, "file_name", "left")
+    return with_match_columns(
+        rows.select(
+            F.expr(f"{first_record_id} + (number - 1) * {_IDS_PER_FILE} + pos AS record_id"),
+            F.regexp_extract("file_name", "(?s)^(.*)-", 1).alias("competition"),
+            "season",
+            round_of("col.label").alias("round_no"),
+            "col.match",
+            F.col("file_name").alias("source_file"),
+            F.col("arrived_at").alias("ingested_at"),
+        )
     )
 
 
-def bronze_matches(files: DataFrame, first_record_id: int = 0) -> DataFrame:
-    """The Bronze rows of the accepted files, repaired and with their lineage."""
-    return flatten_rounds(files).select(
-        (F.monotonically_increasing_id() + first_record_id).alias("record_id"),
-        F.regexp_extract("file_name", "(?s)^(.*)-", 1).alias("competition"),
-        "season",
-        "round_no",
-        *match_columns("match"),
-        F.col("file_name").alias("source_file"),
-        F.current_timestamp().alias("ingested_at"),
-    )
+def rejected_files(names: DataFrame, bronze: DataFrame, rowless: Observation) -> DataFrame:
+    """The ``status`` of each listed ``file_name`` that something keeps out of the stored rows.
+
+    Nothing is parsed again. A file that the load neither stored nor noted was empty, since Spark
+    skips those.
+    """
+    ddl = "file_name STRING, status STRING"
+    noted = small_frame(names.sparkSession, rowless.get.get("files", []), ddl)
+    read = bronze.select(F.col("source_file").alias("file_name")).union(noted.select("file_name"))
+    empty = names.join(read.distinct(), "file_name", "left_anti").withColumn("content", F.lit(""))
+    unread = validate_files(empty).select(noted.columns)
+    return noted.where(F.col("status") != ACCEPTED).union(unread)
 
 
 def shape_profile(files: DataFrame) -> DataFrame:

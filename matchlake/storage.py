@@ -1,7 +1,7 @@
 """Small file operations on any file system that Spark can reach. No table data passes here."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def visible_entries(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> list[str]:
@@ -14,6 +14,15 @@ def has_entries(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> bo
     return len(_matches(spark, folder, pattern)) > 0
 
 
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``address`` of each file that Spark has listed for the rows, empty files included."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    addresses = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    encoder = jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = spark._jsparkSession.createDataset(addresses, encoder)
+    return DataFrame(listed.toDF(), spark).toDF("address")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
     system, location = _locate(spark, path)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.functions.dates import seconds_between
-from matchlake.operators.feed import is_on_time
-from matchlake.streaming.events import on_time_events
+from matchlake.streaming.events import DISORDER_MINUTES, on_time_events, start_windowed
 from matchlake.streaming.runner import LiveJob
 
 AFTER_RED_MINUTES = 15
@@ -15,7 +14,10 @@ _SECONDS_PER_DAY = 86_400
 
 
 def start_event_counts(
-    job: LiveJob, events: DataFrame, days_per_partition: int = 1
+    job: LiveJob,
+    events: DataFrame,
+    days_per_partition: int = 1,
+    disorder_minutes: int = DISORDER_MINUTES,
 ) -> list[StreamingQuery]:
     """Count on-time events per five minutes, competition and type; set the others aside.
 
@@ -23,18 +25,19 @@ def start_event_counts(
     the partitions that it touches, so choose long ones only for replaying history.
     """
     keys = ("window_start", "competition", "event_type")
-    groups = on_time_events(events).groupBy(F.window("event_time", "5 minutes"), *keys[1:])
+    timely = on_time_events(events, disorder_minutes)
+    groups = timely.groupBy(F.window("event_time", "5 minutes"), *keys[1:])
     totals = groups.agg(F.count("*").alias("events"), F.max("event_time").alias("last_event_time"))
     counts = totals.selectExpr(
         "window.start AS window_start",
         *totals.columns[1:],
         f"unix_seconds(window.start) div {days_per_partition * _SECONDS_PER_DAY} AS period",
     )
-    table = job.table("event_counts", "period")
-    return [
-        job.for_each_batch("event_counts", counts, lambda changes, _: table.merge(changes, keys)),
-        job.append("late_events", events.where(~is_on_time())),
-    ]
+
+    def store(changes: DataFrame, _: int) -> None:
+        job.table("event_counts", "period").merge(changes, keys)
+
+    return [start_windowed(job, "event_counts", events, counts, store, "update")]
 
 
 def read_event_counts(job: LiveJob) -> DataFrame:
@@ -42,7 +45,9 @@ def read_event_counts(job: LiveJob) -> DataFrame:
     return job.table("event_counts").read().drop("period")
 
 
-def start_goals_after_red(job: LiveJob, events: DataFrame, lanes: int = 8) -> list[StreamingQuery]:
+def start_goals_after_red(
+    job: LiveJob, events: DataFrame, lanes: int = 8, disorder_minutes: int = DISORDER_MINUTES
+) -> list[StreamingQuery]:
     """Append each pair of an on-time red card and a goal in the quarter of an hour after it.
 
     The join is keyed by fixture, quarter of an hour and lane, so even a flooded fixture spreads out
@@ -52,7 +57,7 @@ def start_goals_after_red(job: LiveJob, events: DataFrame, lanes: int = 8) -> li
     first_lane = F.expr(f"floor(unix_seconds(event_time) / {AFTER_RED_MINUTES * 60})") * lanes
 
     def of_type(kind: str, slot: Column) -> DataFrame:
-        return on_time_events(events.where(F.lower("event_type") == kind)).select(
+        return on_time_events(events, disorder_minutes, kind).select(
             "fixture_id",
             slot.alias("slot"),
             *(F.col(name).alias(f"{kind}_{name}") for name in ("event_id", "event_time", "side")),
@@ -72,9 +77,13 @@ def start_goals_after_red(job: LiveJob, events: DataFrame, lanes: int = 8) -> li
         seconds_between("red_event_time", "goal_event_time").alias("seconds_after"),
         F.when(sides_known, F.expr("red_side != goal_side")).alias("by_opponent"),
     )
-    return [job.append("goals_after_red", report)]
+
+    def store(new_pairs: DataFrame, batch: int) -> None:
+        job.table("goals_after_red").batch(batch).overwrite(new_pairs)
+
+    return [start_windowed(job, "goals_after_red", events, report, store, "append")]
 
 
 def read_goals_after_red(job: LiveJob) -> DataFrame:
     """The pairs that ``start_goals_after_red`` has stored so far."""
-    return job.table("goals_after_red").read()
+    return job.table("goals_after_red").read().drop("batch")

@@ -10,32 +10,37 @@ from matchlake.streaming.runner import LiveJob
 _ALERT_KEY = ("execution_id", "task_name")
 
 
-def start_failure_alerts(job: LiveJob, log: DataFrame, buckets: int = 64) -> list[StreamingQuery]:
+def start_failure_alerts(job: LiveJob, log: DataFrame) -> list[StreamingQuery]:
     """Keep one alert per run and task that failed, resolved once a later attempt succeeds.
 
-    Records may come in any order, so nothing can expire: the state holds one small row per run and
-    task, and a digest of each failure record by which its copies are recognized. The number of
-    ``buckets`` in the stored table must stay the same for the life of the job.
+    Records may come in any order, so nothing can expire. They are journaled instead of being held
+    as state, and all tasks of a run share one bucket.
     """
-    failures = log.where(failed()).select(
+
+    def update(records: DataFrame, _: int) -> None:
+        history = job.history("outcomes", records, _ALERT_KEY)
+        tasks = history.groupBy(*_ALERT_KEY, "bucket").agg(
+            F.count("failed_at").alias("failures"),
+            F.min("failed_at").alias("first_failure"),
+            F.max("failed_at").alias("last_failure"),
+            F.min("error_type").alias("error_type"),
+            F.expr("(max(succeeded_at) > max(failed_at)) IS TRUE AS resolved"),
+        )
+        job.table("alerts", "bucket").merge(tasks.where("failures > 0"), _ALERT_KEY)
+
+    failure = {
+        "failed_at": F.col("log_time"),
+        "error_type": F.substring_index("message", ":", 1),
+        # Tells two failures at the same time from two copies of one.
+        "digest": F.sha2(F.to_json(F.struct(*log.columns)), 256),
+    }
+    outcomes = log.where(failed() | succeeded()).select(
         *_ALERT_KEY,
-        F.col("log_time").alias("failed_at"),
-        F.substring_index("message", ":", 1).alias("error_type"),
-        F.sha2(F.to_json(F.struct("*")), 256).alias("digest"),
-    )
-    successes = log.where(succeeded()).select(*_ALERT_KEY, F.col("log_time").alias("succeeded_at"))
-    outcomes = failures.dropDuplicates(["digest"]).unionByName(successes, allowMissingColumns=True)
-    tasks = outcomes.groupBy(*_ALERT_KEY).agg(
-        F.count("failed_at").alias("failures"),
-        F.min("failed_at").alias("first_failure"),
-        F.max("failed_at").alias("last_failure"),
-        F.min("error_type").alias("error_type"),
-        F.expr("(max(succeeded_at) > max(failed_at)) IS TRUE AS resolved"),
+        *(F.when(failed(), value).alias(name) for name, value in failure.items()),
+        F.when(succeeded(), F.col("log_time")).alias("succeeded_at"),
+        F.pmod(F.xxhash64("execution_id"), job.buckets).alias("bucket"),
     )
-    bucket = F.pmod(F.xxhash64(*_ALERT_KEY), buckets)
-    alerts = tasks.where("failures > 0").withColumn("bucket", bucket)
-    table = job.table("alerts", "bucket")
-    return [job.for_each_batch("alerts", alerts, lambda rows, _: table.merge(rows, _ALERT_KEY))]
+    return [job.for_each_batch("alerts", outcomes, update)]
 
 
 def read_failure_alerts(job: LiveJob) -> DataFrame:

@@ -1,39 +1,71 @@
-"""The live event feed without its copies, using bounded state.
+"""The on-time events of the live feed without their copies, using bounded state.
 
-The feed arrives in order of ``received_at``, give or take ``FEED_DISORDER_MINUTES``. Copies of an
-event are identical, so one that comes after its original has left the state is simply too late.
+The feed is expected in order of ``received_at``, give or take ``disorder_minutes``. State is kept
+for that long, so a row that falls further behind can no longer be told from a copy. It is not
+counted, but ``start_windowed`` stores it, as it does the events that are not on time.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from matchlake.frames import union_all
 from matchlake.operators.feed import ALLOWED_DELAY_MINUTES, is_on_time
+from matchlake.scaling.filters import where_computed
+from matchlake.scaling.scratch import materialize
+from matchlake.streaming.runner import LiveJob
+
+DISORDER_MINUTES = 60
 
-FEED_DISORDER_MINUTES = 60
 
+def on_time_events(events: DataFrame, disorder_minutes: int, kind: str | None = None) -> DataFrame:
+    """Every on-time event once, or those of one kind, with a watermark on ``event_time``.
 
-def unique_events(events: DataFrame) -> DataFrame:
-    """Every event once, however late, with its type in lower case."""
-    watched = _lower_case_types(events).withWatermark(
-        "received_at", f"{FEED_DISORDER_MINUTES} minutes"
-    )
-    return watched.dropDuplicates(["event_id", "received_at"])
+    A plain watermark follows the greatest event time, so one event dated in the future would close
+    the windows of good ones. The feed's own clock, which cannot pass the real one, is therefore
+    added as a second watermark, on a branch that lets no row through. Spark advances by the slower
+    of the two. Both see the whole feed, so that state expires however rare the kind is.
+    """
+    delay = f"{ALLOWED_DELAY_MINUTES + disorder_minutes} minutes"
+    typed = lower_case_types(events)
+    timely = typed.where(is_on_time()).withWatermark("event_time", delay)
+    if kind:
+        timely = where_computed(timely, F.col("event_type") == kind)
+    clock = typed.withColumn("event_time", F.least("received_at", F.current_timestamp()))
+    silent = where_computed(clock.withWatermark("event_time", delay), "event_time > received_at")
+    return timely.unionByName(silent).dropDuplicates(["event_id", "event_time"])
 
 
-def on_time_events(events: DataFrame) -> DataFrame:
-    """Every on-time event once, with its type in lower case and a watermark on ``event_time``.
+def start_windowed(
+    job: LiveJob,
+    name: str,
+    events: DataFrame,
+    results: DataFrame,
+    store: Callable[[DataFrame, int], object],
+    mode: str,
+) -> StreamingQuery:
+    """Start storing the results of ``on_time_events``, and beside them all that they leave out.
 
-    A plain watermark follows the greatest event time, so one event dated in the future would make
-    Spark drop good ones as late. The feed's own clock is therefore added as a second watermark, on
-    a branch that lets no row through. Spark advances by the slower of the two.
+    Table ``late_events`` gets each such row, with the ``reason`` NOT_ON_TIME or BEHIND_FEED. Both
+    come from one query, so that they go by the same watermark.
     """
-    delay = f"{ALLOWED_DELAY_MINUTES + FEED_DISORDER_MINUTES} minutes"
-    typed = _lower_case_types(events)
-    timely = typed.where(is_on_time()).withWatermark("event_time", delay)
-    clock = typed.withColumn("event_time", F.col("received_at")).withWatermark("event_time", delay)
-    guarded = timely.unionByName(clock.where("event_time IS NULL"))
-    return guarded.dropDuplicates(["event_id", "event_time"])
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        behind = F.col("event.event_time") <= job.closed_until(name, batch)
+        reason = F.when(~F.col("on_time"), "NOT_ON_TIME").when(behind, "BEHIND_FEED")
+        rows = rows.withColumn("reason", reason).where("result IS NOT NULL OR reason IS NOT NULL")
+        rows = materialize(rows)
+        left_out = rows.where("reason IS NOT NULL").select("event.*", "reason")
+        job.table("late_events").batch(batch).overwrite(left_out)
+        store(rows.where("result IS NOT NULL").select("result.*"), batch)
+
+    seen = events.select(F.struct("*").alias("event"), is_on_time().alias("on_time"))
+    both = union_all([results.select(F.struct("*").alias("result")), seen])
+    return job.for_each_batch(name, both, handle, mode)
 
 
-def _lower_case_types(events: DataFrame) -> DataFrame:
+def lower_case_types(events: DataFrame) -> DataFrame:
+    """The events with their types in lower case."""
     return events.withColumn("event_type", F.lower("event_type"))

@@ -1,8 +1,12 @@
 """Live scores, and the league tables and result checks that follow from them.
 
-An event counts however late it comes, so the state keeps one small row of totals per fixture.
+An event counts however late it comes, so no watermark applies and nothing is held as stream state.
+Events are journaled by fixture, and each batch sums up its own fixtures again from their distinct
+events. Its work is that of the buckets it touches, however long the job has run.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,33 +14,35 @@ from pyspark.sql.streaming import StreamingQuery
 from matchlake.operators.facts import DELIVERY_ORDER
 from matchlake.operators.results import standings
 from matchlake.scaling.joins import latest
-from matchlake.scaling.scratch import scratch_scope
-from matchlake.schemas import LEAGUE, MATCH_KEY
-from matchlake.streaming.events import unique_events
+from matchlake.scaling.scratch import materialize
+from matchlake.schemas import LEAGUE, MATCH_KEY, SCORES
+from matchlake.streaming.events import lower_case_types
 from matchlake.streaming.runner import LiveJob
 
-# Fixtures of the same days have neighbouring numbers, so a batch touches few of these buckets.
-_FIXTURES_PER_RANGE = 100_000
-_BUCKETS = 256
+# Neighbouring numbers share a bucket, since feeds tend to number fixtures as they are scheduled.
+_FIXTURES_PER_RANGE = 1000
+
+_SCORING = ("fixture_id", "event_id", "event_type", "side")
 
 
 def start_scoreboard(job: LiveJob, events: DataFrame) -> list[StreamingQuery]:
     """Keep one row per fixture with its score, cards, status and latest event."""
-    timed = "if(event_time IS NULL, NULL, struct(event_time, event_id, event_type))"
-    fixtures = unique_events(events).groupBy("fixture_id")
-    totals = fixtures.agg(
-        F.count("*").alias("events"),
-        _goals("home").alias("home_goals"),
-        _goals("away").alias("away_goals"),
-        F.expr("count_if(event_type = 'yellow') AS yellow_cards"),
-        F.expr("count_if(event_type = 'red') AS red_cards"),
-        F.expr("count_if(event_type = 'full_time') > 0 AS finished"),
-        F.expr(f"max({timed}) AS last"),
-    )
-    last = {f"last_{name}": F.col(f"last.{name}") for name in ("event_time", "event_type")}
-    board = totals.withColumns(last).drop("last")
-    name = "scoreboard"
-    return [job.for_each_batch(name, board, lambda changed, _: _store(job, name, changed))]
+
+    def update(history: DataFrame) -> None:
+        timed = "if(event_time IS NULL, NULL, struct(event_time, event_id, event_type))"
+        totals = history.groupBy("fixture_id").agg(
+            F.count("*").alias("events"),
+            _goals("home").alias("home_goals"),
+            _goals("away").alias("away_goals"),
+            F.expr("count_if(event_type = 'yellow') AS yellow_cards"),
+            F.expr("count_if(event_type = 'red') AS red_cards"),
+            F.expr("count_if(event_type = 'full_time') > 0 AS finished"),
+            F.expr(f"max({timed}).event_time AS last_event_time"),
+            F.expr(f"max({timed}).event_type AS last_event_type"),
+        )
+        _store(job, "scoreboard", totals)
+
+    return _start(job, "scoreboard", events.select(*_SCORING, "event_time"), update)
 
 
 def read_scoreboard(job: LiveJob) -> DataFrame:
@@ -45,45 +51,57 @@ def read_scoreboard(job: LiveJob) -> DataFrame:
 
 
 def start_standings(job: LiveJob, events: DataFrame) -> list[StreamingQuery]:
-    """Keep the league tables of finished fixtures, redoing the seasons that a batch touches."""
-    # A later full-time event can move a fixture to another season; both must then be redone.
-    seasons = F.expr("collect_set(season) FILTER (WHERE event_type = 'full_time') AS seasons")
-
-    def update(changed: DataFrame, _: int) -> None:
-        seen = Observation()
-        watched = changed.observe(seen, F.expr("flatten(collect_set(seasons)) AS seasons"))
-        _store(job, "results", watched)
-        results = job.table("results").read(changed.schema)
-        tables = job.table("standings", "season")
-        with scratch_scope():
-            if not tables.exists():
-                tables.overwrite(standings(results))
-            elif redone := seen.get["seasons"]:
-                affected = results.where(F.col("season").isin(redone))
-                tables.replace_partitions(standings(affected), redone)
-
-    return [job.for_each_batch("standings", finished_fixtures(events, seasons), update)]
+    """Keep the league tables of finished fixtures, redoing only the buckets a batch touches."""
+    results, tables = job.table("results", "bucket"), job.table("standings", "bucket")
+
+    def update(history: DataFrame) -> None:
+        # A later full-time event can move a fixture to another league. It keeps a row in the bucket
+        # of each league that has named it, which counts only in that of its current one.
+        named_in = F.collect_set(F.when(F.col("event_type") == "full_time", _league_bucket(job)))
+        finished = finished_fixtures(history, named_in.alias("bucket"))
+        changed, buckets = _with_buckets(finished.withColumn("bucket", F.explode("bucket")))
+        results.merge(changed, ["fixture_id", "bucket"])
+        affected = results.read_partitions(buckets, changed.schema)
+        redone = standings(affected.where(F.col("bucket") == _league_bucket(job)))
+        redone = redone.withColumn("bucket", _league_bucket(job))
+        if tables.exists():
+            tables.replace_partitions(redone, buckets)
+        else:
+            tables.overwrite(redone)
+
+    return _start(job, "standings", events.select(*_SCORING, *MATCH_KEY), update)
 
 
 def read_standings(job: LiveJob) -> DataFrame:
     """The tables that ``start_standings`` has stored so far."""
     figures = ("rank", "points", "played", "wins", "goals_for", "goals_against")
-    return job.table("standings", "season").read().select(*LEAGUE, "club", *figures)
+    return job.table("standings").read().select(*LEAGUE, "club", *figures)
+
+
+def store_deliveries(job: LiveJob, matches: DataFrame) -> None:
+    """Give the result check the latest delivery of each match in the match fact, by league."""
+    deliveries = matches.select(*MATCH_KEY, *DELIVERY_ORDER, *SCORES)
+    current = latest(deliveries, MATCH_KEY, DELIVERY_ORDER)
+    job.table("deliveries", "bucket").overwrite(current.withColumn("bucket", _league_bucket(job)))
 
 
 def start_result_check(job: LiveJob, events: DataFrame, matches: DataFrame) -> list[StreamingQuery]:
     """Keep a verdict on whether each finished fixture agrees with the static match fact.
 
-    ``matches`` is fixed when the job starts, so restart the job after that table is rebuilt.
+    ``matches`` is read at the job's first start. Call ``store_deliveries`` after it is rebuilt.
     """
+    deliveries = job.table("deliveries", "bucket")
+    if not deliveries.exists():
+        store_deliveries(job, matches)
+    schema = matches.select(*MATCH_KEY, "record_id", *SCORES).schema
 
-    def update(changed: DataFrame, _: int) -> None:
-        batch, seen = job.table("changed_fixtures"), Observation()
-        batch.overwrite(changed.observe(seen, F.collect_set("season").alias("seasons")))
-        candidates = matches.where(F.col("season").isin(seen.get["seasons"]))
-        _store(job, "result_check", check_results(batch.read(changed.schema), candidates))
+    def update(history: DataFrame) -> None:
+        finished = finished_fixtures(history).withColumn("bucket", _league_bucket(job))
+        changed, buckets = _with_buckets(finished)
+        candidates = deliveries.read_partitions(buckets, schema)
+        _store(job, "result_check", check_results(changed, candidates))
 
-    return [job.for_each_batch("result_check", finished_fixtures(events), update)]
+    return _start(job, "result_check", events.select(*_SCORING, *MATCH_KEY), update)
 
 
 def read_result_check(job: LiveJob) -> DataFrame:
@@ -92,10 +110,9 @@ def read_result_check(job: LiveJob) -> DataFrame:
 
 
 def finished_fixtures(events: DataFrame, *extra: Column) -> DataFrame:
-    """The score of each fixture with a full-time event, the first of which names the match."""
+    """From distinct events, the score of each finished fixture. Its first full time names it."""
     naming = ", ".join(("event_id", *MATCH_KEY))
-    fixtures = unique_events(events).groupBy("fixture_id")
-    totals = fixtures.agg(
+    totals = events.groupBy("fixture_id").agg(
         F.expr(f"min(struct({naming})) FILTER (WHERE event_type = 'full_time') AS match"),
         _goals("home").alias("home_score"),
         _goals("away").alias("away_score"),
@@ -104,14 +121,11 @@ def finished_fixtures(events: DataFrame, *extra: Column) -> DataFrame:
     return totals.where("match IS NOT NULL").select("*", "match.*").drop("match", "event_id")
 
 
-def check_results(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each finished fixture beside the latest delivery of its match, with a ``verdict``."""
-    deliveries = matches.selectExpr(
-        *MATCH_KEY, *DELIVERY_ORDER, "home_score AS stored_home", "away_score AS stored_away"
+def check_results(fixtures: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each finished fixture beside the one delivery of its match, with a ``verdict``."""
+    stored = deliveries.selectExpr(
+        *MATCH_KEY, "record_id", "home_score AS stored_home", "away_score AS stored_away"
     )
-    # A batch is small beside the stored matches, so they are filtered by it before any shuffle.
-    wanted = deliveries.join(fixtures.select(*MATCH_KEY), list(MATCH_KEY), "left_semi")
-    stored = latest(wanted, MATCH_KEY, DELIVERY_ORDER)
     return fixtures.join(stored, list(MATCH_KEY), "left").selectExpr(
         "fixture_id",
         "home_score AS live_home",
@@ -126,11 +140,37 @@ def check_results(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def _start(
+    job: LiveJob, name: str, events: DataFrame, update: Callable[[DataFrame], None]
+) -> list[StreamingQuery]:
+    """Start passing all distinct events so far of each batch's fixtures to ``update``."""
+
+    def handle(batch: DataFrame, _: int) -> None:
+        update(job.history(f"{name}_events", batch, ["fixture_id"]))
+
+    bucketed = lower_case_types(events).withColumn("bucket", _fixture_bucket(job))
+    return [job.for_each_batch(name, bucketed, handle)]
+
+
 def _goals(side: str) -> Column:
     return F.expr(f"count_if(event_type = 'goal' AND side = '{side}')")
 
 
+def _fixture_bucket(job: LiveJob) -> Column:
+    return F.expr(f"pmod(fixture_id div {_FIXTURES_PER_RANGE}, {job.buckets})")
+
+
+def _league_bucket(job: LiveJob) -> Column:
+    return F.pmod("season", 10_000) * job.buckets + F.pmod(F.xxhash64("competition"), job.buckets)
+
+
+def _with_buckets(rows: DataFrame) -> tuple[DataFrame, list[int]]:
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.collect_set("bucket").alias("buckets")))
+    return stored, seen.get["buckets"]
+
+
 def _store(job: LiveJob, name: str, fixtures: DataFrame) -> None:
     """Replace or insert one row per fixture in a table of the job."""
-    bucket = F.expr(f"pmod(fixture_id div {_FIXTURES_PER_RANGE}, {_BUCKETS})")
-    job.table(name, "bucket").merge(fixtures.withColumn("bucket", bucket), ["fixture_id"])
+    bucketed = fixtures.withColumn("bucket", _fixture_bucket(job))
+    job.table(name, "bucket").merge(bucketed, ["fixture_id"])

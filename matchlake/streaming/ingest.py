@@ -5,20 +5,22 @@ batch that is repeated after a stop replaces its own partition, so no match is s
 that is edited in place is not read again; deliver it under a new name, or run a full refresh.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake import schemas, storage
 from matchlake.frames import small_frame
+from matchlake.plans import layers
 from matchlake.plans.lake import Lake
 from matchlake.session import session_settings
-from matchlake.sources import landing, season_files
-from matchlake.sources.tables import Table, overwrite_all
+from matchlake.sources import landing
+from matchlake.sources.tables import Table
 from matchlake.streaming.runner import LiveJob, wait_for
 
+# The quarantine's partition for files that no batch can take.
+_NO_BATCH = -1
+
 
 def start_ingest(
     lake: Lake, interval: str | None = None, files_per_batch: int = 100_000
@@ -26,52 +28,46 @@ def start_ingest(
     """Append the matches of new files in the landing folder to Bronze, and list rejected files."""
     bronze = lake.table("matches")
     quarantine = lake.side_table("quarantine", "season_files")
-    if bronze.exists() and not stored_batches(bronze):
+    if bronze.exists() and not bronze.batches():
         raise ValueError(f"{bronze.path} was built by a full refresh and cannot be appended to.")
 
+    job = LiveJob(lake.spark, lake.root, interval)
+
     def store(arrived: DataFrame, batch: int) -> None:
-        files = landing.without_repeats(arrived, lake.folder("landing"))
+        delivery = landing.stream_batch(arrived, job.files_of("bronze", batch))
         first_record_id = _next_record_id(bronze, batch)
-        contents = {
-            _partition(bronze, batch): season_files.bronze_matches(files, first_record_id),
-            _partition(quarantine, batch): season_files.rejected_files(files),
-        }
-        overwrite_all(contents)
+        _, rejected = layers.store_delivery(delivery, bronze.batch(batch), first_record_id)
+        quarantine.batch(batch).overwrite(rejected)
 
     storage.make_folder(lake.spark, lake.folder("landing"))
+    hidden = layers.hidden_files(lake)
+    if quarantine.batch(_NO_BATCH).exists() or not hidden.isEmpty():
+        quarantine.batch(_NO_BATCH).overwrite(hidden)
     arrivals = landing.stream_files(lake.spark, lake.folder("landing"), files_per_batch)
-    return [LiveJob(lake.spark, lake.root, interval).for_each_batch("bronze", arrivals, store)]
+    return [job.for_each_batch("bronze", arrivals, store)]
 
 
-def ingest_new_files(lake: Lake) -> None:
-    """Take what has landed since the last run, and return when it is stored."""
+def ingest_new_files(lake: Lake) -> layers.RowCounts:
+    """Take what has landed since the last run, and return the number of matches that it added."""
+    before = lake.table("matches").batches()
     # Spark would otherwise spend a task on looking up each new file.
     cores = str(lake.spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     with session_settings(lake.spark, listing):
         wait_for(start_ingest(lake))
+    return {"matches": read_ingested(lake).where(F.col("batch") > max(before, default=-1)).count()}
 
 
 def read_ingested(lake: Lake) -> DataFrame:
     """The Bronze rows stored so far, each with its ``batch``; none before the first file lands."""
-    bronze, ddl = lake.table("matches"), f"{schemas.RAW_MATCHES}, extra_fields STRING, batch BIGINT"
+    bronze, ddl = lake.table("matches"), f"{schemas.BRONZE}, batch BIGINT"
     return bronze.read(ddl) if bronze.exists() else small_frame(lake.spark, [], ddl)
 
 
-def stored_batches(bronze: Table) -> list[int]:
-    """The numbers of the batches in an incrementally built table, in order."""
-    folders = storage.visible_entries(bronze.spark, bronze.path, "batch=*")
-    return sorted(int(name.removeprefix("batch=")) for name in folders)
-
-
 def _next_record_id(bronze: Table, batch: int) -> int:
     """Ids rise from batch to batch, so only the latest earlier batch with rows needs reading."""
-    for earlier in reversed([number for number in stored_batches(bronze) if number < batch]):
-        ids = _partition(bronze, earlier).read("record_id BIGINT")
+    for earlier in reversed([number for number in bronze.batches() if number < batch]):
+        ids = bronze.batch(earlier).read("record_id BIGINT")
         if (greatest := ids.agg(F.max("record_id")).first()[0]) is not None:
             return greatest + 1
     return 0
-
-
-def _partition(table: Table, batch: int) -> Table:
-    return replace(table, path=f"{table.path}/batch={batch}")

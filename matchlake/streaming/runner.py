@@ -1,12 +1,17 @@
 """How streaming jobs are started and awaited."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from matchlake import storage
+from matchlake.scaling.joins import lookup
+from matchlake.scaling.scratch import scratch_scope
 from matchlake.session import session_settings
 from matchlake.sources.tables import Table
 
@@ -26,32 +31,60 @@ class LiveJob:
 
     With an ``interval`` such as ``'30 seconds'`` the job keeps running; without one it takes what
     has arrived and stops. ``state_partitions`` is fixed at the job's first start, and defaults to
-    the session's shuffle partitions.
+    the session's shuffle partitions. ``buckets`` must not change either. A batch reads and rewrites
+    only the buckets that it touches, so choose enough to keep each one a task's load for good.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
     state_partitions: int | None = None
+    buckets: int = 1024
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """One of the job's tables."""
         return Table(self.spark, f"{self.folder}/{name}", partition_by=partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> StreamingQuery:
-        """Start appending each row of a stream exactly once to the table of that name."""
-        table = self.table(name)
-        return self._start(name, rows.writeStream.format(table.format).option("path", table.path))
-
     def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], object],
+        mode: str = "update",
     ) -> StreamingQuery:
         """Start passing the new and changed rows of each batch to ``handle``.
 
         After a stop the last batch may come again, so ``handle`` must be idempotent. It must read
-        the batch of a stateful stream exactly once.
+        the batch of a stateful stream exactly once. Its scratch space is freed after each batch.
+        """
+        scoped = scratch_scope()(handle)
+        return self._start(name, rows.writeStream.outputMode(mode).foreachBatch(scoped))
+
+    def history(self, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add a batch to a journal, and return each distinct row that its keys have ever had.
+
+        The batch's ``bucket`` must follow from its keys. The journal takes the place of stream
+        state where nothing may expire, and a batch that is journaled twice changes no result.
         """
-        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
+        journal = self.table(name, "bucket")
+        rows = journal.read_partitions(journal.append(batch), batch.schema)
+        return lookup(rows, batch.select(*keys).distinct(), keys, "left_semi").distinct()
+
+    def files_of(self, name: str, batch: int) -> DataFrame:
+        """The ``address`` and ``modified_at`` of a batch's files, as the stream recorded them."""
+        record = f"{self._progress(name)}/sources/0/{batch}{{,.compact}}"
+        files = self.spark.read.json(record, "path STRING, timestamp BIGINT, batchId BIGINT")
+        own = files.where(F.col("batchId") == batch)
+        return own.selectExpr("path AS address", "timestamp_millis(timestamp) AS modified_at")
+
+    def closed_until(self, name: str, batch: int) -> Column:
+        """The time up to which a batch ignores rows as late: the watermark of the batch before."""
+        record = storage.read_text(self.spark, f"{self._progress(name)}/offsets/{batch - 1}")
+        millis = json.loads(record.splitlines()[1])["batchWatermarkMs"] if record else 0
+        return F.timestamp_millis(F.lit(millis))
+
+    def _progress(self, name: str) -> str:
+        return f"{self.folder}/progress/{name}"
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -60,8 +93,7 @@ class LiveJob:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query takes its own copy of the session's settings as it starts.
         with _STARTING, session_settings(self.spark, settings):
-            progress = f"{self.folder}/progress/{name}"
-            return writer.trigger(**trigger).start(checkpointLocation=progress)
+            return writer.trigger(**trigger).start(checkpointLocation=self._progress(name))
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

@@ -3,19 +3,25 @@
 import csv
 import io
 import json
+import os
 import random
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake import schemas
 from matchlake.frames import small_frame
-from matchlake.plans import loads
+from matchlake.operators import cleansing, facts
+from matchlake.plans import layers, loads
 from matchlake.queries import silver
+from matchlake.session import REPEATED_JSON_KEYS, session_settings
 from matchlake.sources import flat_files, landing, match_feed, season_files
 from matchlake.sources.archive import restore_as_folders, restore_files
 from matchlake.sources.inputs import read_input
 from matchlake.sources.tables import Table
+from matchlake.streaming import ingest
 from tests.support import assert_same_rows, file_states, rows_of, stated
 
 FILES = "file_name STRING, content STRING"
@@ -23,7 +29,8 @@ ROWS = "key STRING, value INT, part BIGINT"
 
 
 def test_misshapen_fields_are_repaired_and_unknown_ones_kept(lake):
-    bronze = season_files.bronze_matches(landing.read_files(lake.spark, lake.folder("landing")))
+    files = landing.read_files(lake.spark, lake.folder("landing"))
+    bronze = season_files.bronze_matches(files, files.drop("content"))
     first, second, _, last = bronze.orderBy("record_id").toArrow().to_pylist()
     assert json.loads(first["extra_fields"]) == {"referee": {"name": "R. Quatro", "video": True}}
     assert second["goals"] == {"home": "0", "away": "0"}
@@ -35,16 +42,59 @@ def test_misshapen_fields_are_repaired_and_unknown_ones_kept(lake):
 
 def test_the_last_of_repeated_keys_wins(spark):
     files = small_frame(spark, [("a-2020.json", '{"1": [{}], "1": [{}, {"x": 1, "x": 2}]}')], FILES)
-    assert rows_of(season_files.validate_files(files)) == [("a-2020.json", "OK", 2020, 1, 2, 0)]
+    with session_settings(spark, dict.fromkeys(REPEATED_JSON_KEYS, "false")):
+        assert rows_of(season_files.validate_files(files)) == [("a-2020.json", "OK", 2020, 1, 2, 0)]
+        assert spark.conf.get(*REPEATED_JSON_KEYS) == "false"
+
+
+def test_bronze_and_the_feed_keep_every_field_and_the_text_of_numbers(lake):
+    match = r"""{"competition": "x", "season": 2026, "round": 1, "attendance": "sold out",
+        "clubs": {"home": 2.0, "away": "a \" 1.50, [2.0", "home_id": 7}, "wind": -0,
+        "goals": {"home": 2.50, "away": 1E0, "penalties": {"home": 4}},
+        "stats": [{"stat": "Distance", "home": 104.20, "away": 99, "unit": "km"}]}"""
+    Path(lake.folder("landing"), "league-2024.json").write_text(f'{{"1": [{match}]}}')
+    Path(lake.root, "feed.jsonl").write_text(match.replace("\n", ""))
+    layers.build_bronze(lake)
+    feed = loads.load_feed(lake, match_feed.read_lines(lake.spark, f"{lake.root}/*.jsonl"))
+    for row in (lake.table("matches").read().first(), feed.first()):
+        as_text = {"parse_float": lambda text: [text], "parse_int": lambda text: [text]}
+        assert json.loads(row.match_json, **as_text) == json.loads(match, **as_text)
+        assert (*row.clubs, *row.goals) == ("2.0", 'a " 1.50, [2.0', "2.50", "1E0")
+        assert tuple(row.stats[0]) == ("104.20", "Distance", "99")
+
+
+@pytest.mark.parametrize("load", [layers.build_bronze, ingest.ingest_new_files])
+def test_no_landed_file_is_overlooked_and_the_later_one_wins(lake, load):
+    def land(name, time, *away_goals):
+        clubs = {"home": "A", "away": name[0]}
+        matches = [{"clubs": clubs, "goals": {"home": 1, "away": goals}} for goals in away_goals]
+        Path(lake.folder("landing"), name).write_text(json.dumps({"1": matches}))
+        os.utime(Path(lake.folder("landing"), name), (time, time))
+
+    land("league-2024.json", 10**9, 0)
+    land("league-2024 (1).json", 10**9 + 1, 2)
+    land("tie-2024 (1).json", 10**9, *[0] * 99)
+    land("tie-2024 (2).json", 10**9, 4, 3)
+    land("no matches-2024.json", 10**9)
+    land("_hidden-2024.json", 10**9, 0)
+    Path(lake.folder("landing"), "empty 50%-2024.json").touch()
+    load(lake)
+
+    current = cleansing.dedup_matches(facts.fact_match(lake.table("matches").read()))
+    assert rows_of(current.select("competition", "away_score")) == [("league", 2), ("tie", 3)]
+    quarantine = lake.side_table("quarantine", "season_files").read().drop("batch")
+    expected = [("_hidden-2024.json", "HIDDEN"), ("empty 50%-2024.json", "BAD_JSON")]
+    assert rows_of(quarantine) == expected
 
 
 @pytest.mark.parametrize(("restore", "ending"), [(restore_files, ""), (restore_as_folders, "\n")])
 def test_restored_files_keep_any_name_and_content(spark, tmp_path, restore, ending):
     names = ["a (1).json", "../up.json", "_x", ".x", "a:b=c", "50%41+é", "x.gz", "x_", "*?"]
-    files = [(name, f"\ufeff{name}\r\n\x00𝓐\n") for name in names]
+    arrived_at = datetime(2003, 4, 5, 6, 7, 8, 9000, timezone.utc)
+    files = [(name, arrived_at, f"\ufeff{name}\r\n\x00𝓐\n") for name in names]
     folder = str(tmp_path / "a földer")
-    restore(small_frame(spark, files, FILES), folder)
-    expected = [(name, content + ending) for name, content in files]
+    restore(small_frame(spark, files, schemas.SEASON_FILES), folder)
+    expected = [(name, time, content + ending) for name, time, content in files]
     assert_same_rows(landing.read_files(spark, folder), expected)
 
 
@@ -72,6 +122,29 @@ def test_every_flat_line_is_stored_or_quarantined(lake, hostile_dir):
     assert_same_rows(found, data_lines.select("file_name", "line_no"))
 
 
+def test_loading_one_kind_keeps_the_quarantine_of_the_others(lake):
+    lines = [
+        ("a-2020-matches.csv", 2, '1,1,,,A,B,1,0,Arena "Velha" Sul'),
+        ("a-2020-matches.csv", 3, "cut"),
+        ("a-2020-goals.csv", 2, '1,1,A,"open,3'),
+    ]
+    lines = small_frame(lake.spark, lines, schemas.CSV_LINES)
+    matches = loads.load_flat_files(lake, lines, ["matches"])["matches"]
+    loads.load_flat_files(lake, lines, ["goals", "cards"])
+    assert rows_of(matches.select("stadium")) == [('Arena "Velha" Sul',)]
+    quarantine = lake.side_table("quarantine", "csv_lines").read()
+    assert rows_of(quarantine.select("kind", "line_no")) == [("goals", 2), ("matches", 3)]
+
+
+def test_feed_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
+    for name, time, numbers in (("b", 1, range(3)), ("a", 2, range(3, 9)), ("c", 2, range(9, 999))):
+        (tmp_path / name).write_text("\n".join(map(str, numbers)))
+        os.utime(tmp_path / name, (time, time))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        lines = rows_of(match_feed.read_lines(spark, str(tmp_path)).drop("landed_at"))
+    assert lines == [(number + 1, str(number)) for number in range(999)]
+
+
 def test_plain_json_lines_load_with_a_quarantine(lake):
     late = {"competition": "x", "season": 2026, "round": 1, "attendance": 9, "leg": [2]}
     texts = [json.dumps(late), json.dumps(late | {"round": "1"}), "", "{cut"]
@@ -108,10 +181,10 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
 def test_a_merge_that_stops_while_swapping_loses_nothing(spark, table, monkeypatch):
     write = Table._write
 
-    def stop_with_the_partition_emptied(self, rows, mode):
-        if mode == "static":
-            return write(self, rows, mode)
-        self._empty_partition(rows, 1)
+    def stop_with_the_partition_emptied(self, rows):
+        if self != table:
+            return write(self, rows)
+        self._empty_partition(rows, self._folder(1))
         raise OSError("stopped")
 
     changes = small_frame(spark, [("a", 2, 1)], ROWS)
@@ -126,3 +199,16 @@ def test_overwriting_replaces_the_schema_even_with_no_rows(spark, table):
     assert table.overwrite(small_frame(spark, [], "other DATE, part BIGINT")) == 0
     assert table.read().dtypes == [("other", "date"), ("part", "bigint")]
     assert table.exists() and table.read().isEmpty()
+
+
+@pytest.mark.parametrize("before", [None, "part"])
+@pytest.mark.parametrize("after", [None, "part"])
+def test_a_failed_overwrite_leaves_the_rows_for_a_retry_to_replace(spark, tmp_path, before, after):
+    old, new = (Table(spark, str(tmp_path), partition_by=column) for column in (before, after))
+    old.overwrite(small_frame(spark, [("a", 1, 1), ("c", 1, 9)], ROWS))
+    rows = spark.range(0, 4, 1, 4).selectExpr("id AS part", "id AS other")
+    with pytest.raises(Exception, match="made-up fault"):
+        new.overwrite(rows.where("assert_true(part < 3, 'made-up fault') IS NULL"))
+    assert rows_of(old.read()) == [("a", 1, 1), ("c", 1, 9)]
+    assert new.overwrite(rows) == 4
+    assert_same_rows(new.read(), rows)

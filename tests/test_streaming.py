@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -17,16 +18,18 @@ from matchlake.sources.tables import Table
 from matchlake.streaming import activity, alerts, fixtures, ingest
 from matchlake.streaming.runner import LiveJob, wait_for
 from tests.small_season import SEASON
-from tests.support import assert_same_rows, rows_of, stated
+from tests.support import assert_same_rows, file_states, match_fact, rows_of, stated
 
 KICK_OFF = datetime(2025, 5, 1, 16, tzinfo=timezone.utc)
 DAY = 24 * 60
 
 
-def event(event_id, kind, minute, received=None, side="home", season=2025):
-    """An event of fixture 1. Times are minutes after kick-off; by default it arrives at once."""
+def event(
+    event_id, kind, minute, received=None, side="home", season=2025, fixture=1, league="liga"
+):
+    """An event. Times are minutes after kick-off; by default it arrives at once."""
     times = (KICK_OFF + timedelta(minutes=n) for n in (minute, received or minute))
-    return (event_id, 1, "liga", season, 1, "Alfa", "Beta", side, kind, None, None, *times)
+    return (event_id, fixture, league, season, 1, "Alfa", "Beta", side, kind, None, None, *times)
 
 
 class Feed:
@@ -91,6 +94,69 @@ def test_state_does_not_grow_with_the_stream(feed, start):
     assert sizes[3] == sizes[2] < 3 * sizes[0]
 
 
+def test_state_expires_without_any_red_card(feed):
+    feed.deliver(activity.start_goals_after_red, event(0, "red", 0))
+    sizes = []
+    for day in range(1, 6):
+        goals = [event(100 * day + n, "goal", day * DAY + 4 * n) for n in range(20)]
+        sizes.append(state_rows(feed.deliver(activity.start_goals_after_red, *goals)))
+    assert sizes[4] == sizes[3] == sizes[2]
+
+
+@pytest.mark.parametrize(("disorder_minutes", "behind"), [(60, [5, 6]), (DAY, [])])
+@pytest.mark.parametrize("start", [activity.start_event_counts, activity.start_goals_after_red])
+def test_a_row_behind_the_feed_is_counted_or_set_aside(feed, start, disorder_minutes, behind):
+    started = partial(start, disorder_minutes=disorder_minutes)
+    feed.deliver(started, event(1, "shot", 180))
+    # Spark closes windows one batch after the watermark has passed them.
+    feed.deliver(started, event(2, "red", 0), event(3, "goal", 1))
+    feed.deliver(started, event(5, "red", 100), event(6, "goal", 110), event(7, "shot", 110.1))
+    late = feed.job.table("late_events").read().select("event_id", "reason")
+    assert rows_of(late) == [(event_id, "BEHIND_FEED") for event_id in behind]
+    if start is activity.start_event_counts:
+        counts = activity.read_event_counts(feed.job).collect()
+        assert sum(row.events for row in counts) == 6 - len(behind)
+    else:
+        assert activity.read_goals_after_red(feed.job).count() == (1 if behind else 2)
+
+
+def test_a_goal_far_behind_the_feed_counts_exactly_once(spark, feed):
+    matches = match_fact(spark, [("liga", 2025, 1, "Alfa", "Beta", 1, 0)])
+    matches = matches.selectExpr("*", "now() AS ingested_at")
+
+    def start(job, events):
+        return [
+            *fixtures.start_scoreboard(job, events),
+            *fixtures.start_standings(job, events),
+            *fixtures.start_result_check(job, events, matches),
+        ]
+
+    def outcome():
+        points = fixtures.read_standings(feed.job).where("club = 'Alfa'").first().points
+        verdict = fixtures.read_result_check(feed.job).first().verdict
+        return fixtures.read_scoreboard(feed.job).first().home_goals, points, verdict
+
+    feed.deliver(start, event(1, "full_time", 95), event(2, "shot", 80, received=9000 * DAY))
+    feed.deliver(start, event(3, "shot", 90, received=200))
+    assert outcome() == (0, 1, "DIFFERS")
+    for _ in range(2):
+        assert state_rows(feed.deliver(start, event(4, "goal", 10))) == 0
+        assert outcome() == (1, 3, "AGREE")
+
+
+def test_one_goal_rewrites_only_the_bucket_of_its_league(feed):
+    leagues = enumerate(["liga", "copa", "serie"], 1)
+    ends = [event(n, "full_time", 95, fixture=5000 * n, league=name) for n, name in leagues]
+    feed.deliver(fixtures.start_standings, *ends)
+    before = file_states(feed.job.folder)
+    feed.deliver(fixtures.start_standings, event(9, "goal", 10, fixture=5000))
+    after = file_states(feed.job.folder)
+    changed = {Path(path).parent for path, _ in before.items() ^ after.items()}
+    tables = sorted(folder.parent.name for folder in changed if folder.name.startswith("bucket="))
+    assert tables == ["results", "standings", "standings_events"]
+    assert sum(row.points for row in fixtures.read_standings(feed.job).collect()) == 3 + 2 + 2
+
+
 def test_a_goal_pairs_with_a_card_that_arrives_after_it(feed):
     start = activity.start_goals_after_red
     feed.deliver(start, event(1, "red", 0), event(2, "goal", 15, side="away"))
