@@ -54,3 +54,8 @@ def rounded_ratio(total: Column, count: Column) -> Column:
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as an unrounded percentage of ``whole``."""
     return F.try_divide(F.try_multiply(part, F.lit(100.0)), whole)
+
+
+def saturated(value: Column, scale: float) -> Column:
+    """Close to the value where that is small beside ``scale``, and smoothly nearing it beyond."""
+    return F.tanh(value / scale) * scale

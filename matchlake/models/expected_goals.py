@@ -5,30 +5,33 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.numbers import statistic_digits
+from matchlake.functions.numbers import saturated, statistic_digits
 from matchlake.operators.facts import both_sides, side_label, with_date_and_scores
 from matchlake.operators.statistics import STAT_NAMES
 from matchlake.scaling.scratch import materialize
 
-# The most that is believable for one side in one match. Least squares would follow a single
-# mistyped value anywhere, so greater values count as these and negative ones as 0.
-FEATURE_LIMITS = {"shots": 100, "shots_on_target": 100, "possession": 100, "corners": 100}
-GOALS_LIMIT = 30
+FEATURES = ("shots", "shots_on_target", "possession", "corners")
 
 
-def predict_goals(bronze: DataFrame, last_training_season: int) -> DataFrame:
+def predict_goals(
+    bronze: DataFrame,
+    last_training_season: int,
+    feature_scale: float = 100.0,
+    goal_scale: float = 30.0,
+) -> DataFrame:
     """Learn from the sides of matches up to a season, and give ``expected_goals`` for later ones.
 
     The model is linear and solved from its normal equations, which takes one pass over the data.
-    With nothing to learn from, every side expects 0 goals.
+    Least squares would follow a single mistyped value anywhere, so features and goals saturate
+    smoothly at their scales. With nothing to learn from, every side expects 0 goals.
     """
     sides = materialize(side_statistics(bronze)).dropna()
-    inputs = [_within(name, limit) for name, limit in FEATURE_LIMITS.items()]
+    inputs = [saturated(F.col(name), feature_scale) for name in FEATURES]
     inputs.append(F.col("is_home").cast("double"))
     in_training = F.col("season") <= last_training_season
     training = sides.where(in_training).select(
         array_to_vector(F.array(*inputs)).alias("features"),
-        _within("goals", GOALS_LIMIT).alias("label"),
+        saturated(F.col("goals"), goal_scale).alias("label"),
     )
     expected = F.lit(0.0)
     if not training.isEmpty():
@@ -51,7 +54,7 @@ def side_statistics(bronze: DataFrame) -> DataFrame:
         "stats.stat AS names",
         "if(is_home, stats.home, stats.away) AS texts",
     )
-    values = {name: _first_usable(STAT_NAMES[name]) for name in FEATURE_LIMITS}
+    values = {name: _first_usable(STAT_NAMES[name]) for name in FEATURES}
     return sides.withColumns(values).drop("names", "texts")
 
 
@@ -62,7 +65,3 @@ def _first_usable(stat: str) -> Column:
     named = F.filter("texts", lambda _, place: F.get("names", place) == stat)
     usable = F.array_compact(F.transform(named, statistic_digits))
     return F.coalesce(first, F.when(repeated, F.get(usable, 0))).try_cast("double")
-
-
-def _within(column: str, limit: int) -> Column:
-    return F.expr(f"double(least(greatest({column}, 0), {limit}))")

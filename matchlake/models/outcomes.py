@@ -1,12 +1,13 @@
 """Probabilities of a home win, a draw and an away win, from what was known before the match."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake import labels
 from matchlake.frames import small_frame
+from matchlake.functions.numbers import saturated
 from matchlake.operators.facts import both_sides, proper_matches
 from matchlake.scaling.joins import lookup
 from matchlake.scaling.scratch import materialize
@@ -21,43 +22,41 @@ SEASON_WEIGHTS = (0.8, 0.6, 0.4)
 # Every club starts with this many imaginary draws, which keeps short records from looking extreme.
 PRIOR_MATCHES = 8
 
-# A rout says no more about strength than a win by this margin, and may be a typing error.
-MAX_MARGIN = 4
+# The fit depends in its last bits on the order in which tasks finish. Rounding hides them.
+_WEIGHT_DECIMALS = 6
 
 
-def predict_outcomes(matches: DataFrame, last_training_season: int) -> DataFrame:
+def predict_outcomes(
+    matches: DataFrame, last_training_season: int, margin_scale: float = 5.0
+) -> DataFrame:
     """Learn from played matches up to a season, and give probabilities for all later ones.
 
-    The model is a multinomial logistic regression on ``strength_gap``. The gap has two decimals
-    and a bounded range, so the training set reduces to a few thousand weighted rows at any scale.
+    The model is a multinomial logistic regression on ``strength_gap``. A rout says little more than
+    a clear win, and may be a typing error, so margins saturate smoothly at ``margin_scale`` goals.
     """
-    rows = materialize(with_strength_gap(matches))
+    rows = materialize(with_strength_gap(matches, margin_scale))
     in_training = F.col("season") <= last_training_season
-    counts = rows.where(in_training).groupBy("strength_gap", "label").count()
     # One imaginary match of each outcome at both ends keeps every probability positive.
-    prior = [(gap, label, 1) for gap in (-1.0, 1.0) for label in range(len(OUTCOMES))]
-    training = counts.union(
-        small_frame(rows.sparkSession, prior, "strength_gap DOUBLE, label INT, count BIGINT")
-    )
-    # A fixed row order makes the fit repeatable to the last bit.
-    training = training.repartition(1).sortWithinPartitions(*training.columns)
-    features = array_to_vector(F.array("strength_gap"))
-    learner = LogisticRegression(family="multinomial", weightCol="count", tol=1e-4)
-    model = learner.fit(training.withColumn("features", features))
-    scored = model.transform(rows.where(~in_training).withColumn("features", features))
-    probabilities = vector_to_array("probability")
-    return scored.select(
+    prior = [(gap, label) for gap in (-1.0, 1.0) for label in range(len(OUTCOMES))]
+    imaginary = small_frame(rows.sparkSession, prior, "strength_gap DOUBLE, label INT")
+    training = rows.where(in_training).select(imaginary.columns).union(imaginary.coalesce(1))
+    features = training.withColumn("features", array_to_vector(F.array("strength_gap")))
+    model = LogisticRegression(family="multinomial", tol=1e-4).fit(features)
+
+    slopes = model.coefficientMatrix.toArray()[:, 0].round(_WEIGHT_DECIMALS).tolist()
+    intercepts = model.interceptVector.toArray().round(_WEIGHT_DECIMALS).tolist()
+    odds = [F.exp(F.col("strength_gap") * slope + base) for slope, base in zip(slopes, intercepts)]
+    return rows.where(~in_training).select(
         "record_id",
         F.lit(list(OUTCOMES.values()))[F.col("label")].alias("outcome"),
-        *(probabilities[label].alias(name) for label, name in enumerate(OUTCOMES)),
+        *((own / sum(odds)).alias(name) for own, name in zip(odds, OUTCOMES)),
     )
 
 
-def with_strength_gap(matches: DataFrame) -> DataFrame:
+def with_strength_gap(matches: DataFrame, margin_scale: float) -> DataFrame:
     """Each played match with its ``label`` and how much stronger the home club had been."""
-    margin = F.expr("bigint(home_score) - away_score")
-    clipped = F.greatest(F.least(margin, F.lit(MAX_MARGIN)), F.lit(-MAX_MARGIN)).alias("margin")
-    rows = proper_matches(matches).select("record_id", *MATCH_KEY, clipped)
+    margin = saturated(F.expr("bigint(home_score) - away_score"), margin_scale)
+    rows = proper_matches(matches).select("record_id", *MATCH_KEY, margin.alias("margin"))
     strengths = _strength_before_round(rows)
     for side in SIDES:
         table = strengths.withColumnsRenamed({"club": side, "strength": f"{side}_strength"})
@@ -65,7 +64,7 @@ def with_strength_gap(matches: DataFrame) -> DataFrame:
     return rows.selectExpr(
         "record_id",
         "season",
-        "round(home_strength - away_strength, 2) AS strength_gap",
+        "home_strength - away_strength AS strength_gap",
         "int(1 - sign(margin)) AS label",
     )
 

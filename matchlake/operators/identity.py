@@ -1,45 +1,41 @@
 """One id per real player, across misspellings, transfers and shared nicknames.
 
-No two mentions are ever compared with each other. Instead, each season that a name spends at a
-club joins the widest of three groups that one person could have played through:
+A *spell* is a name's consecutive seasons at one club. It is linked to the name's next spell at that
+club, and to the spell that it can have transferred to. From the surest to the weakest, a transfer
 
-1. ``name``: everything under a full name, which follows a player through any transfer;
-2. ``shirt``: a name with one shirt number in one league, which follows a nickname through
-   transfers inside that league;
-3. ``club``: a name at one club.
+1. stays in the league and keeps the shirt, which also follows a nickname;
+2. stays in the league under a full name;
+3. takes a full name and its shirt to another league by the next season;
+4. takes a full name to another league within a season.
 
-A group is too wide if it is at two clubs in the same season more often than mid-season transfers
-would explain. A long absence then splits a group into separate careers.
+Spells meet only in blocks of one kind of transfer, name and pair of seasons, and each block is
+reduced by an aggregate. It gives a link only if that is the one pair it allows, and if neither
+spell has a closer or surer one. So namesakes elsewhere never touch a transfer inside a league.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.numbers import whole_number
 from matchlake.operators.spellings import spelling_groups
 from matchlake.scaling import windows
+from matchlake.scaling.components import with_component
 from matchlake.scaling.joins import latest, lookup
 from matchlake.scaling.scratch import materialize
 
-MAX_MID_SEASON_MOVES = 1
-
-# A name that comes back after more seasons than this belongs to somebody else.
-MAX_ABSENCE = 6
-
-_GROUPS = {
-    "name": ("standard_name",),
-    "shirt": ("standard_name", "league", "shirt"),
-    "club": ("standard_name", "standard_club"),
-}
-_STINT = ("standard_name", "standard_club", "season")
+_AT_CLUB = ("standard_name", "standard_club")
+_STINT = (*_AT_CLUB, "season")
 _TWO_WORDS = r"\P{Z}\p{Z}+\P{Z}"
 
 
-def resolve_players(events: DataFrame) -> DataFrame:
+def resolve_players(events: DataFrame, max_absence: int = 6, max_gap_abroad: int = 1) -> DataFrame:
     """One row per player, club and season as written, with the ``player_uid`` behind it.
 
-    ``events`` is ``facts.player_events``. ``matched_by`` names the group that gave the id. A
-    placeholder such as '-' names nobody, so its rows stay with a null id.
+    ``events`` is ``facts.player_events``. A name that comes back to a club or league more than
+    ``max_absence`` seasons later is somebody else, and so is one that turns up in another league
+    more than ``max_gap_abroad`` seasons later. A mention without a club goes to the only player of
+    that name in its competition at the time, if there is one. A placeholder such as '-' names
+    nobody, so its rows stay with a null id.
     """
     written = ("player", "club", "season")
     mentions = materialize(
@@ -50,11 +46,16 @@ def resolve_players(events: DataFrame) -> DataFrame:
     mentions = _standardize(mentions, "club", "standard_club")
     mentions = materialize(_standardize(mentions, "player", "standard_name", "standard_club"))
     totals = mentions.groupBy(*written, "standard_name", "standard_club").agg(
-        F.expr("sum(occurrences - cards) AS goals"), F.sum("cards").alias("cards")
+        F.min("competition").alias("league"),
+        F.expr("sum(occurrences - cards) AS goals"),
+        F.sum("cards").alias("cards"),
     )
-    identities = _careers(_grouped(_stints(mentions.where("standard_name IS NOT NULL"))))
-    return lookup(totals, identities, _STINT).select(
-        "player_uid", *written, "standard_name", "standard_club", "matched_by", "goals", "cards"
+    spells = materialize(_spells(mentions.dropna(subset=_AT_CLUB)))
+    links = _returns(spells, max_absence).union(_transfers(spells, max_absence, max_gap_abroad))
+    linked = with_component(spells, "spell", links.repartition("standard_name"), "career")
+    careers = materialize(windows.group_values(linked, ["career"], {"player_uid": F.min("spell")}))
+    return _with_player_uid(totals, careers).select(
+        "player_uid", *written, *_AT_CLUB, "goals", "cards"
     )
 
 
@@ -79,50 +80,73 @@ def _standardize(mentions: DataFrame, column: str, standard: str, *scope: str) -
     return lookup(mentions, table, [column])
 
 
-def _stints(mentions: DataFrame) -> DataFrame:
-    """Each season of a name at a club, with its usual shirt there and the club's usual league."""
-    at_club = mentions.where("standard_club IS NOT NULL").withColumns(
+def _spells(mentions: DataFrame) -> DataFrame:
+    """Each spell with its seasons, the name's usual shirt there, and the club's usual league."""
+    described = mentions.withColumns(
         {"league": F.col("competition"), "shirt": whole_number("shirt_number")}
     )
-    stints = mentions.select(*_STINT).distinct()
-    for value, keys in {"league": ["standard_club"], "shirt": _GROUPS["club"]}.items():
-        counts = at_club.dropna(subset=value).groupBy(*keys, value)
+    stays = mentions.groupBy(*_AT_CLUB).agg(F.expr("sort_array(collect_set(season)) AS seasons"))
+    for value, keys in {"league": ["standard_club"], "shirt": _AT_CLUB}.items():
+        counts = described.dropna(subset=value).groupBy(*keys, value)
         usual = latest(counts.agg(F.sum("occurrences").alias("weight")), keys, ["weight"])
-        stints = lookup(stints, usual.drop("weight"), keys)
-    return stints
-
-
-def _grouped(stints: DataFrame) -> DataFrame:
-    """Put each stint in the widest plausible ``group``, and say in ``matched_by`` which it is."""
-    for level in ("name", "shirt"):
-        presence = {
-            f"{level}_stints": F.count("standard_club"),
-            f"{level}_seasons": F.expr("collect_set(if(standard_club IS NULL, NULL, season))"),
-        }
-        stints = windows.group_values(stints, _GROUPS[level], presence)
-    by_name, by_shirt = (
-        F.expr(f"{level}_stints - size({level}_seasons) <= {MAX_MID_SEASON_MOVES}")
-        for level in ("name", "shirt")
+        stays = lookup(stays, usual.drop("weight"), keys)
+    spells = stays.selectExpr(
+        *_AT_CLUB,
+        "league",
+        "shirt",
+        """inline(arrays_zip(filter(seasons, season -> NOT array_contains(seasons, season - 1)),
+                             filter(seasons, season -> NOT array_contains(seasons, season + 1))))
+           AS (since, until)""",
+    )
+    return spells.withColumn("spell", F.md5(F.to_json(F.struct(*_AT_CLUB, "since"))))
+
+
+def _returns(spells: DataFrame, max_absence: int) -> DataFrame:
+    # The calendar bounds the spells of a name at one club, so a plain window will do.
+    in_turn = Window.partitionBy(*_AT_CLUB).orderBy("since")
+    following = F.lead(F.struct("spell", "since")).over(in_turn)
+    pairs = spells.withColumn("next", following).where(f"next.since - until <= {max_absence}")
+    return pairs.selectExpr("standard_name", "spell AS a", "next.spell AS b")
+
+
+def _transfers(spells: DataFrame, max_absence: int, max_gap_abroad: int) -> DataFrame:
+    kinds = spells.withColumn("is_full", F.col("standard_name").rlike(_TWO_WORDS)).selectExpr(
+        "standard_name",
+        "struct(since, until, spell) AS own",
+        f"""inline(array(
+                (1, league, shirt, {max_absence}, shirt IS NOT NULL),
+                (2, league, NULL AS shirt, {max_absence}, is_full IS TRUE),
+                (3, NULL AS league, shirt, {max_gap_abroad}, is_full AND shirt IS NOT NULL),
+                (4, NULL AS league, NULL AS shirt, 0, is_full IS TRUE)
+            )) AS (kind, league, shirt, max_gap, applies)""",
+    )
+    gaps = kinds.where("applies").selectExpr("*", "explode(sequence(0, max_gap)) AS gap")
+    ends = gaps.selectExpr(
+        "*", "stack(2, own.until, own, NULL, own.since - gap, NULL, own) AS (season, a, b)"
     )
-    matched_by = (
-        F.when(F.col("standard_name").rlike(_TWO_WORDS) & by_name, "name")
-        .when(F.isnotnull("shirt") & by_shirt, "shirt")
-        .otherwise("club")
+    # A spell of one season both ends and starts in it, so a block with one pair has up to two each.
+    members = (F.expr(f"array_distinct(array(min({end}), max({end}))) AS {end}") for end in "ab")
+    blocks = ends.groupBy("standard_name", "kind", "league", "shirt", "season", "gap").agg(
+        *members, F.expr("count(a) IN (1, 2) AND count(b) IN (1, 2) AS is_small")
     )
-    groups = [
-        F.when(F.col("matched_by") == level, F.to_json(F.struct("matched_by", *keys)))
-        for level, keys in _GROUPS.items()
-    ]
-    matched = stints.withColumn("matched_by", matched_by)
-    return matched.select(*_STINT, "matched_by", F.coalesce(*groups).alias("group"))
-
-
-def _careers(stints: DataFrame) -> DataFrame:
-    """Key each stint by its group and the first season since the group's last long absence."""
-    careers = windows.group_values(stints, ["group"], {"seasons": F.collect_set("season")})
-    debut = F.expr(
-        f"""array_max(filter(seasons, start -> start <= season AND NOT
-                exists(seasons, other -> other < start AND start - other <= {MAX_ABSENCE})))"""
+    pairs = blocks.where("is_small").selectExpr(
+        "standard_name",
+        "struct(kind > 2, gap, kind) AS doubt",
+        """flatten(transform(a, old -> transform(
+               filter(b, new -> old < new), new -> (old.spell AS a, new.spell AS b)))) AS pairs""",
     )
-    player_uid = F.md5(F.concat_ws("_", "group", debut)).alias("player_uid")
-    return careers.select(*_STINT, "matched_by", player_uid)
+    links = pairs.where("size(pairs) = 1").selectExpr("standard_name", "doubt", "inline(pairs)")
+    # A spell is in one block per kind and gap, which bounds these windows.
+    best = {f"best_{end}": F.min("doubt").over(Window.partitionBy(end)) for end in "ab"}
+    return links.withColumns(best).where("doubt = best_a AND doubt = best_b").drop("doubt", *best)
+
+
+def _with_player_uid(totals: DataFrame, careers: DataFrame) -> DataFrame:
+    season = F.expr("explode(sequence(since, until)) AS season")
+    stints = careers.select(*_AT_CLUB, season, "player_uid")
+    around = careers.selectExpr("*", "explode(sequence(since - 1, until + 1)) AS season")
+    in_league = ("standard_name", "league", "season")
+    only = F.expr("if(min(player_uid) = max(player_uid), min(player_uid), NULL) AS only_uid")
+    found = lookup(lookup(totals, stints, _STINT), around.groupBy(*in_league).agg(only), in_league)
+    stranger = F.when(F.isnotnull("standard_name"), F.md5(F.to_json(F.struct(*in_league))))
+    return found.withColumn("player_uid", F.coalesce("player_uid", "only_uid", stranger))

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.numbers import rounded_ratio, statistic_digits
+from matchlake.functions.numbers import statistic_digits
 from matchlake.operators.cleansing import drop_blank
 from matchlake.operators.facts import both_sides, side_label
+from matchlake.scaling.means import rounded_means
 from matchlake.scaling.quantiles import quantile, with_places
 
 # Column names, and what the sources call each statistic.
@@ -26,25 +27,24 @@ STAT_NAMES = {
 
 PROFILE = ("shots", "shots_on_target", "possession", "passes", "pass_accuracy", "fouls")
 
+AVERAGED_BY = ("season", "stat", "is_home")
+
 
 def stat_averages(stats: DataFrame) -> DataFrame:
-    """The mean of each statistic per season and side, rounded half up to two places.
+    """The exact mean of each statistic per season and side, rounded half up to two places."""
+    return averages_of(text_counts(stats))
 
-    The sum is decimal, so the rounding does not depend on the order of the rows. Only a group
-    with a value of 13 or more whole digits falls back to floating point.
-    """
-    counts = _value_counts(stats, "season", "stat", "is_home").withColumn(
-        "exact", F.col("digits").try_cast("decimal(24, 12)")
-    )
-    sums = counts.groupBy("season", "stat", side_label().alias("side")).agg(
-        F.expr("nullifzero(sum(uses)) AS uses"),
-        F.expr("sum(exact * cast(uses AS decimal(13, 0))) AS exact_total"),
-        F.expr("sum(value * uses) AS total"),
-        F.expr("count(exact) = count(value) AS is_exact"),
-    )
-    exact_mean = rounded_ratio(F.col("exact_total"), F.col("uses"))
-    mean = F.when(F.col("is_exact"), exact_mean).otherwise(F.expr("round(total / uses, 2)"))
-    return sums.where("uses > 0").select("season", "stat", "side", mean.alias("mean_value"))
+
+def text_counts(stats: DataFrame, keys: Sequence[str] = AVERAGED_BY) -> DataFrame:
+    """The ``count`` of each ``text`` in each group, so that every text is parsed only once."""
+    text = F.expr("if(is_home, home_value, away_value) AS text")
+    return both_sides(stats).groupBy(*keys, text).count()
+
+
+def averages_of(counts: DataFrame) -> DataFrame:
+    """The rows of ``stat_averages`` from ``text_counts``."""
+    means = rounded_means(_values(counts), AVERAGED_BY, "mean_value")
+    return means.select("season", "stat", side_label().alias("side"), "mean_value")
 
 
 def stat_quantiles(stats: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
@@ -53,7 +53,7 @@ def stat_quantiles(stats: DataFrame, percents: Sequence[int] = (10, 50, 90, 99))
     Statistics repeat a few hundred values, so counting them is cheaper than a sketch, and exact.
     """
     keys = ("season", "stat")
-    placed = with_places(_value_counts(stats, *keys), keys, "value", "uses")
+    placed = with_places(_values(text_counts(stats, keys)), keys, "value", "uses")
     summary = placed.groupBy(*keys).agg(
         F.sum("uses").alias("value_count"),
         F.min("value").alias("min_value"),
@@ -93,13 +93,9 @@ def club_stat_profile(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _value_counts(stats: DataFrame, *keys: str) -> DataFrame:
-    """Each text once per group, with its ``digits``, ``value`` and ``uses``; 0 if unusable."""
-    text = F.expr("if(is_home, home_value, away_value) AS text")
-    counts = both_sides(stats).groupBy(*keys, text).count()
-    return counts.withColumn("digits", statistic_digits("text")).selectExpr(
-        *keys,
-        "digits",
-        "try_cast(digits AS double) AS value",
-        "if(digits IS NULL, 0, count) AS uses",
+def _values(counts: DataFrame) -> DataFrame:
+    """Each counted text as its ``digits``, ``value`` and ``uses``; 0 if it is unusable."""
+    read = counts.withColumn("digits", statistic_digits("text")).selectExpr(
+        "*", "try_cast(digits AS double) AS value", "if(digits IS NULL, 0, count) AS uses"
     )
+    return read.drop("text", "count")

@@ -31,6 +31,20 @@ PEOPLE = {
     "same nickname and shirt, other league": [("Zezinho", "Real Sul", 2014, "south", "7")],
     "first of two full namesakes": [("José Silva", "Leste", s, "north", "5") for s in (2015, 2016)],
     "second of them": [("José Silva", "Oeste", s, "north", "5") for s in (2015, 2016)],
+    "changes club and shirt": [
+        *(("Rui Moreira", "Leste", season, "north", "2") for season in (2010, 2011)),
+        *(("Rui Moreira", "Oeste", season, "north", "6") for season in (2012, 2013)),
+    ],
+    "namesake at that time in an unrelated league": [
+        ("Rui Moreira", "Distante", season, "far", "2") for season in range(2009, 2015)
+    ],
+    **{
+        f"one of five namesakes, from {first}": [
+            ("Luís Pereira", f"C{first}", season, f"league {first}", str(first % 100))
+            for season in range(first, first + 5)
+        ]
+        for first in range(2003, 2025, 5)
+    },
     None: [("nan", "Leste", 2011, "north", "3"), ("-", None, 2011, "north", None)],
 }
 

@@ -6,8 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake import labels
+from matchlake.frames import union_all
+from matchlake.models.expected_goals import predict_goals
 from matchlake.models.outcomes import OUTCOMES, predict_outcomes
 from matchlake.models.styles import STYLE_FEATURES
+from matchlake.operators.statistics import STAT_NAMES
 from matchlake.queries import players, silver, strength
 from matchlake.session import session_settings
 from tests.hostile import write_tables
@@ -65,6 +69,26 @@ def test_expected_goals_beat_the_training_mean(spark, data_dir):
     assert np.linalg.norm(scored.goals - scored.expected_goals) / np.linalg.norm(baseline) < 0.85
 
 
+def test_expected_goals_follow_big_values_but_not_a_mistyped_one(spark, data_root):
+    bronze = silver.bronze(spark, str(data_root / "sf0.01"))
+
+    def made_up(record_id, season, goals, value):
+        entry = f"('{value}' AS home, '{{}}' AS stat, '' AS away)"
+        stats = ", ".join(map(entry.format, STAT_NAMES.values()))
+        return spark.sql(
+            f"""SELECT {record_id}L AS record_id, {season}L AS season, array({stats}) AS stats,
+                       ('{goals}' AS home, '0' AS away) AS goals"""
+        )
+
+    probes = union_all([bronze, made_up(-1, 2024, 0, 110), made_up(-2, 2024, 0, 120)])
+    clean, mistyped = (
+        predict_goals(rows, 2022).toPandas().set_index(["record_id", "side"]).expected_goals
+        for rows in (probes, union_all([probes, made_up(-3, 2020, 10**9, 5)]))
+    )
+    assert clean[-2, labels.HOME] > clean[-1, labels.HOME]
+    assert (clean - mistyped).abs().median() < 0.05
+
+
 def test_styles_explain_half_of_the_variance(spark, data_dir):
     clubs = strength.playing_style_clusters(spark, data_dir).toPandas()
     means = clubs[list(STYLE_FEATURES)]

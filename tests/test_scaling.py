@@ -1,8 +1,10 @@
 """The skew-safe building blocks give the results of the plain ones, and do split hot keys."""
 
 import random
+from fractions import Fraction
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from matchlake.frames import small_frame
 from matchlake.scaling import components, scratch, windows
 from matchlake.scaling.concurrency import map_jobs
 from matchlake.scaling.joins import latest, lookup
+from matchlake.scaling.means import rounded_means
 from matchlake.session import session_settings
 from tests.support import assert_same_rows, executed_plan, rows_of
 
@@ -120,6 +123,41 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         scratch.shared_folder(spark)
 
 
+def test_a_cluster_refuses_a_folder_that_its_executors_cannot_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    scratch.require_shared(spark, str(tmp_path / "mounted"))
+    assert not list((tmp_path / "mounted").iterdir())
+
+    def count_elsewhere(_):
+        raise PySparkException("made up: the executor has no such file")
+
+    monkeypatch.setattr(type(spark.range(0)), "count", count_elsewhere)
+    with pytest.raises(RuntimeError, match="shared storage"):
+        scratch.require_shared(spark, str(tmp_path / "private"))
+
+
+def test_means_are_exact_for_decimals_of_any_length(spark):
+    draw = random.Random(6)
+
+    def digits(most):
+        return "".join(draw.choices("0459", k=draw.randint(1, most)))
+
+    groups = [["0.0049999999999999"], ["1000000000000.09", "-1000000000000.00"], ["-.005"], ["+5."]]
+    groups += [["9" * 60 + ".015", "-" + "9" * 60, "0"], ["0.01", f"-0.{1:071}"], ["9" * 25]]
+    for size in (1, 2, 3, 7) * 50:
+        groups.append([f"{draw.choice('+-')}{digits(11)}.{digits(30)}" for _ in range(size)])
+    rows = [(key, text, 10**12) for key, texts in enumerate(groups) for text in texts]
+    expected = []
+    for key, texts in enumerate(groups):
+        mean = sum(map(Fraction, texts)) / len(texts)
+        cents = int(abs(mean) * 100 + Fraction(1, 2))
+        expected.append((key, (cents if mean > 0 else -cents) / 100))
+    counts = small_frame(spark, [*rows, (-1, None, 0)], "key INT, digits STRING, uses BIGINT")
+    assert expected[:2] == [(0, 0.0), (1, 0.05)]
+    means = dict(rows_of(rounded_means(counts, ["key"], "mean")))
+    assert means == pytest.approx(dict(expected), rel=1e-15)
+
+
 def test_a_failing_job_lets_the_others_finish_first(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
