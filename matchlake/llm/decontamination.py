@@ -137,7 +137,7 @@ class Benchmark:
 
 
 def _seeded(texts: DataFrame, min_match: int, bitmap: np.ndarray | None = None) -> DataFrame:
-    """Replace each text by its ``seeds`` that pass the bitmap, their ``words`` and their ``places``."""
+    """Each text as its ``seeds`` that pass the bitmap, with their ``words`` and ``places``."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,12 +171,13 @@ def _seeds(texts: pa.Array, min_match: int, bitmap: np.ndarray | None) -> dict[s
 
 
 def _seed_bitmap(items: DataFrame) -> np.ndarray:
-    """Two bits for each seed in at most 64 MB. A fuller bitmap only lets more seeds reach the join."""
+    """Two bits per seed in at most 64 MB. A fuller bitmap only lets more seeds reach the join."""
     seeds = items.select(F.explode("seeds").alias("seed"))
     size = min(64 << (seeds.count() * _BITS_PER_SEED // 64).bit_length(), _MAX_BITMAP_BITS)
     bits = seeds.selectExpr("explode(array(seed, shiftright(seed, 32))) AS half")
     bits = bits.select(F.col("half").bitwiseAND(size - 1).alias("bit"))
-    filled = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
+    word = F.expr("bit_or(shiftleft(1L, int(bit % 64)))")
+    filled = bits.groupBy(F.shiftright("bit", 6)).agg(word)
     places, values = filled.toArrow().columns
     bitmap = np.zeros(size // 64, np.int64)
     bitmap[places.to_numpy()] = values.to_numpy()
@@ -194,6 +195,7 @@ def _tiles(min_match: int) -> Column:
     @F.arrow_udf("ARRAY<STRUCT<start: INT, item_start: INT, length: INT>>")
     def tiles(words: pa.Array, places: pa.Array, items: pa.Array) -> pa.Array:
         pairs = zip(words, places, items, strict=True)
-        return pa.array([tile(*(part.values.to_numpy() for part in pair)) for pair in pairs], _TILES)
+        found = [tile(*(part.values.to_numpy() for part in pair)) for pair in pairs]
+        return pa.array(found, _TILES)
 
     return tiles("words", "places", "item_words")

@@ -10,7 +10,7 @@ _BITS_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 
 
 class FMIndex:
-    """Passages of word numbers from 1, each ended by a 0. ``origins`` has a number for each entry."""
+    """Passages of word numbers from 1, each ended by a 0, and a numbered origin for each entry."""
 
     def __init__(self, words: np.ndarray, origins: np.ndarray) -> None:
         suffixes = _suffix_array(words)
@@ -23,8 +23,8 @@ class FMIndex:
     ) -> np.ndarray:
         """How long an ending of each ``words[start:end]`` occurs at an origin under ``before``.
 
-        Backward search prepends one word at a time, and narrows the range of the suffixes that begin
-        with the match until no early enough one is left.
+        Backward search prepends one word at a time, and narrows the range of the suffixes that
+        begin with the match until no early enough one is left.
         """
         lengths = np.zeros(len(ends), np.int64)
         active = np.flatnonzero(starts < ends)

@@ -120,8 +120,8 @@ def identify_languages(
     default any that the model knows, and has a posterior of at least ``min_confidence``.
 
     A text that is null, has no letters or fits no language is undetermined and rejected; one of any
-    length is read whole. Null hosts form one host, and an unknown declaration counts as none. Of tied
-    languages the first in the model wins. Repeated rows each count and each get their result.
+    length is read whole. Null hosts form one host, and an unknown declaration counts as none. Of
+    tied languages the first in the model wins. Repeated rows each count and get their result.
     """
     evidence = rows.select(
         F.struct(*keep).alias("row"),
@@ -131,7 +131,8 @@ def identify_languages(
     )
     scored = materialize(evidence.withColumn("vote", _best(F.col("likelihoods"))))
     size = len(model.languages)
-    declarations = constant(_declaration_likelihoods(scored, size, smoothing), "ARRAY<ARRAY<DOUBLE>>")
+    agreement = _declaration_likelihoods(scored, size, smoothing)
+    declarations = constant(agreement, "ARRAY<ARRAY<DOUBLE>>")
     known = lookup(scored, _address_priors(scored, size, smoothing), ["host"])
 
     # A row's own vote is left out of its host's, so that its text does not count twice.

@@ -5,7 +5,7 @@ rules whose keyword is among those words are run. Where detections overlap, the
 priority wins; at equal priority a detection suppresses those that it contains, and of identical
 intervals the earlier rule wins.
 
-All of it happens inside each row with built-in functions: no shuffle, and no Python on the executors.
+All of it happens inside each row with built-in functions: no shuffle, and no Python on executors.
 """
 
 from collections import defaultdict
@@ -47,7 +47,8 @@ def standard_rules() -> list[Rule]:
             kind = line.strip("[]")
         elif line and not line.startswith("#"):
             label, keywords, signature = line.split(maxsplit=2)
-            rules.append(Rule(kind, None if label == "-" else label, keywords.split(","), signature))
+            granted = None if kind == "denial" else label
+            rules.append(Rule(kind, granted, keywords.split(","), signature))
     return rules
 
 
@@ -95,7 +96,7 @@ def _detections(rules: Sequence[Rule]) -> Column:
     The rules run on the text as ``<0>first<1>second<``, so that each match tells where it starts.
     """
     table = constant([_compiled(rule) for rule in rules], _RULES)
-    numbered = F.expr("array_join(transform(words, (word, n) -> '<' || n || '>' || word), '') || '<'")
+    numbered = F.expr("concat_ws('', transform(words, (word, n) -> '<' || n || '>' || word), '<')")
 
     def detect(text: Column) -> Column:
         def matches(number: Column) -> Column:
@@ -134,7 +135,8 @@ def _resolved(detections: Column) -> Column:
             first = count_up_to(known["starts"], found["start"] - known["longest"])
             last = count_up_to(known["starts"], found["end"] - 1)
             rivals = F.slice(detections, first + 1, last - first)
-            return found.withField("suppressed", F.exists(rivals, lambda rival: _beats(rival, found)))
+            beaten = F.exists(rivals, lambda rival: _beats(rival, found))
+            return found.withField("suppressed", beaten)
 
         return F.transform(detections, mark)
 

@@ -1,7 +1,7 @@
 """The corpus operators with production settings, on the tables of a data folder.
 
 Each query takes ``(spark, data_dir)``. The folder holds ``documents`` (doc_id, text, lang, source,
-n_chars), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text), each as ``NAME.parquet``.
+n_chars), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text) as ``NAME.parquet``.
 """
 
 import os
@@ -83,7 +83,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
-    return sharding.assign_shards(records, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+    assigned = sharding.assign_shards(records, SHARDS)
+    return assigned.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

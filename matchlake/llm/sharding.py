@@ -117,7 +117,7 @@ def _capacities(rows: int, shards: int, slack: float) -> list[int]:
 def _walk_clockwise(
     nodes: list[Node], first_ranks: list[int], capacities: list[int]
 ) -> list[_Parcel]:
-    """Hand out the ranks of all arcs. Each parcel empties an arc or fills a shard, so few result."""
+    """Hand out the ranks of all arcs. Parcels are few, as each empties an arc or fills a shard."""
     loads, next_rank, parcels = [0] * len(capacities), first_ranks[:-1], []
     waiting = sorted(range(len(nodes)), key=lambda arc: (nodes[arc].replica, nodes[arc].shard))
     for step in count():
@@ -137,4 +137,5 @@ def _with_place_in_arc(placed: DataFrame, largest_arc: int) -> DataFrame:
     order = ["point", row_hash()]
     if largest_arc > max_group_rows(placed):
         return windows.row_number(placed, ["arc"], order, "place")
-    return placed.withColumn("place", F.row_number().over(Window.partitionBy("arc").orderBy(*order)))
+    in_arc = Window.partitionBy("arc").orderBy(*order)
+    return placed.withColumn("place", F.row_number().over(in_arc))

@@ -60,9 +60,9 @@ def mark_near_duplicates(
 ) -> DataFrame:
     """Give every row its ``fingerprint`` and the ``component_id`` of its near copies.
 
-    Fingerprints within ``max_distance`` bits are linked, and a component is named after the smallest
-    id that any chain of links reaches; null if it has only null ids. Texts without words are linked
-    like any others, and repeated rows each get their result.
+    Fingerprints within ``max_distance`` bits are linked, and a component is named after the
+    smallest id that any chain of links reaches; null if it has only null ids. Texts without words
+    are linked like any others, and repeated rows each get their result.
     """
     marked = _with_leaders(docs, id_column, text, shingle_words, max_distance)
     return marked.select(
@@ -79,7 +79,7 @@ def drop_near_duplicates(
     shingle_words: int = 4,
     max_distance: int = 4,
 ) -> DataFrame:
-    """One unchanged row of each component: that with the smallest id, once even if it is repeated."""
+    """The unchanged row with the smallest id of each component, once even if it is repeated."""
     marked = _with_leaders(docs, id_column, text, shingle_words, max_distance)
     leaders = marked.where("document = leader").select("document")
     rows = pack(docs, document=document_key(id_column, text)).join(leaders, "document", "left_semi")
@@ -139,7 +139,7 @@ def _with_leaders(
 
 
 def _cells(prints: DataFrame, cell_bytes: int, max_distance: int) -> DataFrame:
-    """Put each fingerprint in a cell for every set of positions that a close pair can share first."""
+    """Put each fingerprint in a cell for every set of positions that a pair can share first."""
     choices = [
         {"mask": sum(0xFF << 8 * place for place in places), "last": max(places, default=-1)}
         for places in combinations(range(max_distance + cell_bytes), cell_bytes)

@@ -42,11 +42,11 @@ def remove_repeats(
 
     Words end at ASCII white space. A word is removed if a window covers it whose words also start
     earlier: in a document with a smaller id, or earlier in the same one. Windows are judged on the
-    input. Spans are ranges of words from 0, without their end, and kept words are joined by a space.
+    input. Spans are ranges of words from 0, without their end. Kept words are joined by a space.
 
-    A null text has no words, and one shorter than a window keeps all. Rows with the same id and text
-    are one document, and each gets its result; other rows with one id are ordered by a hash of their
-    text. ``shard_passages`` bounds the size of an index and does not affect the result.
+    A null text has no words, and one shorter than a window keeps all. Rows with the same id and
+    text are one document, and each gets its result; other rows with one id are ordered by a hash
+    of their text. ``shard_passages`` bounds the size of an index and does not affect the result.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
@@ -145,7 +145,7 @@ def _words_between(all_words: Column, spans: Column) -> Column:
 
 
 def _anchored(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The passages of some documents. Longer anchors repeat less by chance, shorter ones cut less."""
+    """The passages of some documents. Longer anchors repeat less by chance but cut more often."""
     phrase = (window + 2) // 3
     hashes, offsets = arrays.word_hashes(docs["text"], _WHITE_SPACE)
     phrases = arrays.gram_hashes(hashes, phrase).view(np.int64)
@@ -187,7 +187,8 @@ def _search(shard: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     whole = index.matching_statistics(numbers, offsets[:-1], offsets[1:], np.arange(len(shard)))
     partly = (whole < np.diff(offsets))[passage]
     matched = end - begin
-    matched[partly] = index.matching_statistics(numbers, begin[partly], end[partly], passage[partly])
+    searches = begin[partly], end[partly], passage[partly]
+    matched[partly] = index.matching_statistics(numbers, *searches)
 
     stop = shard["start"].to_numpy()[passage] + end - begin
     extended = np.diff(end - matched, append=-1) == 0

@@ -41,7 +41,7 @@ def judge_urls(
 ) -> DataFrame:
     """Add each page's ``host`` and ``path``, the ``rule`` that decides on it, and the ``verdict``.
 
-    ``rules`` has a ``verdict``, ``host`` and ``path`` per row, and may have millions of them. A rule
+    ``rules`` has a ``verdict``, ``host`` and ``path`` per row, and may run to millions. A rule
     fits its host and all subdomains if the page's path starts with its own. The longest rule wins,
     and of equally long ones a blocking one. A page that no rule fits gets ``default``.
 

@@ -29,10 +29,10 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use internally, and names that need quoting.
-CLASHING = (
-    "row document id content range run place last leads arc point rank parcel key number end before "
-    "words keys best gated counts seeds copy left vote likelihoods fingerprint count a.b `c"
-).split()
+CLASHING = """
+    row document id content range run place last leads arc point rank parcel key number end before
+    words keys best gated counts seeds copy left vote likelihoods fingerprint count a.b `c
+""".split()
 
 
 def documents(spark, texts, first_id: int = 0) -> DataFrame:

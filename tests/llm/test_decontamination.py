@@ -24,8 +24,8 @@ def plain_tiles(text, item, min_match):
     while True:
         best = (0, 0, 0)
         for item_start in range(len(item)):
-            for start in range(len(text)):
-                pairs = zip(text[start:], item[item_start:]) if text[start] == item[item_start] else ()
+            for start in (place for place, word in enumerate(text) if word == item[item_start]):
+                pairs = zip(text[start:], item[item_start:])
                 length = [*(a is not None and a == b for a, b in pairs), False].index(False)
                 best = max(best, (start, item_start, length), key=lambda tile: tile[2])
         start, item_start, length = best
@@ -56,7 +56,7 @@ def test_leaks_match_tiling_every_document_with_every_item(spark, template_words
         cuts = sorted([0, *rng.sample(range(len(item)), 3), len(item)])
         pieces = [item[a:b] for a, b in zip(cuts, cuts[1:])]
         chosen = rng.sample(pieces, rng.randint(2, 4))
-        docs.append([word for piece in chosen for word in piece + corpus.prose(rng, rng.randrange(3))])
+        docs.append(sum((piece + corpus.prose(rng, rng.randrange(3)) for piece in chosen), []))
 
     expected = []
     for doc_id, words in enumerate(docs):
@@ -65,7 +65,8 @@ def test_leaks_match_tiling_every_document_with_every_item(spark, template_words
             if (coverage := sum(tile[2] for tile in tiles) / len(item)) >= 0.6:
                 expected.append((doc_id, item_id, coverage, *map(list, zip(*tiles))))
     assert 0 < len({row[0] for row in expected}) < len(docs)
-    leaks = benchmark(spark, map(" ".join, items)).leaks(corpus.documents(spark, map(" ".join, docs)))
+    texts = corpus.documents(spark, map(" ".join, docs))
+    leaks = benchmark(spark, map(" ".join, items)).leaks(texts)
     parts = ("tiles.start", "tiles.item_start", "tiles.length")
     assert_same_rows(leaks.select("doc_id", "item_id", "coverage", *parts), expected)
 
@@ -73,7 +74,7 @@ def test_leaks_match_tiling_every_document_with_every_item(spark, template_words
 def test_odd_documents_and_items(spark):
     item = "Which river flows through Évora? The old Xarrama doesn't, quite."
     reordered = "THE OLD XARRAMA DOESN’T — quite; so: which\u00a0river flows through ÉVORA"
-    rows = [(None, reordered), (None, "clean"), (1, None), (2, ""), (3, "which river flows through")]
+    rows = [(None, reordered), (None, "ok"), (1, None), (2, ""), (3, "which river flows through")]
     rows += [(4, "filler " * 300_000 + item)] * 2 + [(4, "too short")]
     items = benchmark(spark, [None, "too short", item, item.upper(), ""])
     docs = corpus.with_clashing_columns(small_frame(spark, rows, corpus.DOCS))

@@ -29,7 +29,8 @@ def test_groups_are_whole_however_the_ranges_cut_them(spark, ranges):
     rng = random.Random(1)
     long = "word " * 200_000
     texts = [*corpus.ODD_TEXTS, long + "a", long + "b", long + "\ta"]
-    texts += ["the hot text"] * 300 + [f"{'same start ' * 9}{rng.randrange(60)}" for _ in range(300)]
+    texts += ["the hot text"] * 300
+    texts += [f"{'same start ' * 9}{rng.randrange(60)}" for _ in range(300)]
     rng.shuffle(texts)
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(ranges)}):
         assert_same_rows(mark_duplicates(corpus.documents(spark, texts)), brute_force(texts))

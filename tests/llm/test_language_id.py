@@ -70,7 +70,8 @@ def test_the_prior_of_a_host_is_smoothed_level_by_level(spark, model):
 def test_texts_without_a_known_language_are_rejected(spark, model):
     noise = "".join(random.Random(7).choices("qwxzvbjf ", k=500))
     texts = [None, "", "12 34 !!! — …", noise, "漢字" * 30]
-    found = identified(spark, model, [(text, None, "aa") for text in [*texts, AA.upper() * 9999, BB]], wanted=["aa"])
+    rows = [(text, None, "aa") for text in [*texts, AA.upper() * 9999, BB]]
+    found = identified(spark, model, rows, wanted=["aa"])
     assert [(row.language, row.accepted) for row in found] == [
         *[("und", False)] * len(texts),
         ("aa", True),

@@ -36,7 +36,8 @@ def all_rules_on_all_words(text, rules):
     for number, rule in enumerate(rules):
         for match in re.finditer(rf"(?<!\S)(?:{rule.signature})(?!\S)".replace(r"\w", r"\S"), line):
             start = line.count(" ", 0, match.start())
-            found.append((start, start + len(match[0].split(" ")), number, list(KINDS).index(rule.kind)))
+            end = start + len(match[0].split(" "))
+            found.append((start, end, number, list(KINDS).index(rule.kind)))
 
     def beats(a, b):
         if a[3] != b[3]:
@@ -58,10 +59,12 @@ def test_hand_worked_statements(spark):
 
 def test_gating_and_suppression_match_brute_force(spark):
     rng, rules = random.Random(8), standard_rules()
-    pieces = [*STATEMENTS, *"gnu lesser 2 1 0 version mit license cc by nc nd gpl not licensed under".split()]
+    words = "gnu lesser 2 1 0 version mit license cc by nc nd gpl not licensed under".split()
+    pieces = [*STATEMENTS, *words]
     texts = [*corpus.ODD_TEXTS, *(" ".join(rng.choices(pieces, k=25)) for _ in range(80))]
     found = scan_licenses(corpus.documents(spark, texts)).selectExpr("doc_id", "inline(detections)")
-    expected = [(n, *one) for n, text in enumerate(texts) for one in all_rules_on_all_words(text, rules)]
+    plain = (all_rules_on_all_words(text, rules) for text in texts)
+    expected = [(doc_id, *one) for doc_id, detections in enumerate(plain) for one in detections]
     assert_same_rows(found.select("doc_id", "start", "end", "rule", "suppressed"), expected)
 
 

@@ -63,8 +63,9 @@ def test_a_budget_beyond_all_ceilings_takes_all_epochs_of_the_listed_sources(spa
 
 def test_the_mix_repeats_and_cuts_texts(spark):
     long = "x " * 100_000
-    rows = [(1, "a", " one\ttwo  three", 15), (2, "a", None, None), *[(None, "b", long, 200_000)] * 2]
-    docs = corpus.with_clashing_columns(small_frame(spark, rows, TEXTS).withColumn("size", F.lit(-1)))
+    rows = [(1, "a", " one\ttwo  three", 15), (2, "a", None, None)]
+    table = small_frame(spark, rows + [(None, "b", long, 200_000)] * 2, TEXTS)
+    docs = corpus.with_clashing_columns(table.withColumn("size", F.lit(-1)))
     weights = mixing.listed_weights({"a": 8, "b": 150_000})
     mixed = mixing.mix(docs, weights, length="n_chars", budget=150_008)
     assert mixed.dtypes == docs.dtypes

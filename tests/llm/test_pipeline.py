@@ -27,7 +27,8 @@ def through_the_stages(spark, docs, data_dir):
 def test_each_stage_acts_on_its_own_cases(spark, sample_dir):
     marked = queries.benchmark_contamination(spark, sample_dir).where("NOT contaminated")
     clean = queries.read_corpus(spark, sample_dir).join(marked, "doc_id").where("n_chars > 2000")
-    first, second, third = (row[1] for row in sorted(clean.groupBy("lang").agg({"text": "max"}).collect())[:3])
+    one_per_language = sorted(clean.groupBy("lang").agg({"text": "max"}).collect())
+    first, second, third = (text for _, text in one_per_language[:3])
     item = queries.read_corpus(spark, sample_dir, "benchmark").orderBy("item_id").first().text
     rows = [
         *[(1, first, None, None, None)] * 2,

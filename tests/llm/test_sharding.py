@@ -19,7 +19,8 @@ def walk_key_by_key(count, shards, virtual_nodes):
     nodes = ring(shards, virtual_nodes)
     waiting, loads, placed, step = [], Counter(), [], 0
     for key in range(count):
-        point = int.from_bytes(xxhash.xxh64_digest(key.to_bytes(8, "little"), 42), "big", signed=True)
+        digest = xxhash.xxh64_digest(key.to_bytes(8, "little"), 42)
+        point = int.from_bytes(digest, "big", signed=True)
         arc = bisect_right(nodes, point, key=lambda node: node.point) % len(nodes)
         waiting.append((nodes[arc].replica, nodes[arc].shard, point, arc, key))
     while waiting:

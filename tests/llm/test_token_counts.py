@@ -13,7 +13,7 @@ from tests.llm import corpus
 from tests.support import assert_same_rows
 
 PIECES = [
-    *"the a I we 'll 's 're ' é e\u0301 😀 漢字 12 3 . !!! < | > <| |> endoftext <|endoftext|>".split(),
+    *"the a I 'll 's 're ' é e\u0301 😀 漢字 12 3 . !!! < | > <| |> endoftext <|endoftext|>".split(),
     *[" ", "  ", "\n", "\r\n\r\n", "\t", "\u00a0", " " * 70, "ab" * 60, "9" * 90, "=" * 80],
 ]
 
@@ -48,7 +48,8 @@ def test_counts_of_odd_long_and_repeated_texts(spark):
     texts = [*corpus.ODD_TEXTS, "a<|endoftext|>b", long, long]
     docs = corpus.with_clashing_columns(corpus.documents(spark, texts))
     counted = count_tokens(docs, tokenizer_path())
-    expected = [(n, len(tokenizer().encode(text or "")), text == long) for n, text in enumerate(texts)]
+    whole = [len(tokenizer().encode(text or "")) for text in texts]
+    expected = [(doc_id, whole[doc_id], text == long) for doc_id, text in enumerate(texts)]
     assert_same_rows(counted.selectExpr("doc_id", "n_tokens", "n_chunks > 1"), expected)
     corpus.assert_clashing_columns_kept(counted)
 

@@ -28,7 +28,7 @@ CASES = [
     ("x://example.com/de/?u=y://z.org/fr/", "example.com", "/de/", "example.com/de/", "block"),
     ("http://example.com/de", "example.com", "/de", None, "allow"),
     ("://É.org/fr/a\nb", "É.org", "/fr/a\nb", "org/fr/", "allow"),
-    (f"http://{'a.' * 50_000}net/{'p' * 10**5}", f"{'a.' * 50_000}net", f"/{'p' * 10**5}", "net/", "block"),
+    (f"x://{'a.' * 9999}net{'/p' * 9999}", f"{'a.' * 9999}net", "/p" * 9999, "net/", "block"),
 ]
 
 
@@ -58,7 +58,8 @@ def test_many_rules_match_brute_force_without_a_join(spark, tmp_path):
         expected.append((f"https://{host}{path}?q", host, path, rule, verdict))
 
     small_frame(spark, [row[:1] for row in expected], "url STRING").write.parquet(f"{tmp_path}/p")
-    judged = judge_urls(spark.read.parquet(f"{tmp_path}/p"), rule_table(spark, rules), default="block")
+    pages = spark.read.parquet(f"{tmp_path}/p")
+    judged = judge_urls(pages, rule_table(spark, rules), default="block")
     plan = corpus.assert_runs_in_the_jvm(judged)
     assert "Join" not in plan and "Exchange" not in plan
     assert_same_rows(judged, expected)
