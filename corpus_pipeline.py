@@ -1,8 +1,8 @@
 """From raw documents to a sharded training corpus, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. It returns
-the columns that it was given, extra ones included whatever their names, and an empty table for an
-empty one. Texts of any length are judged whole. ``sf_dir`` is the data folder of
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. It
+returns the columns that it was given, extra ones included whatever their names, and an empty table
+for an empty one. Texts of any length are judged whole. ``sf_dir`` is the data folder of
 ``matchlake.llm.queries``.
 """
 
