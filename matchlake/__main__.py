@@ -3,23 +3,30 @@
 import argparse
 import logging
 import sys
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from matchlake import labels
-from matchlake.frames import small_frame
 from matchlake.operators import audit
-from matchlake.plans import controls, layers, loads, publishing, workflow
+from matchlake.plans import (
+    backfills,
+    controls,
+    increments,
+    layers,
+    loads,
+    publishing,
+    retention,
+    workflow,
+)
 from matchlake.plans.lake import Lake
 from matchlake.session import build_session
 from matchlake.sources import landing, match_feed
-from matchlake.streaming import ingest
 
-LOADS = ("ingest", "seasons", "load-feed", "load-csv")
+LOADS = ("ingest", "seasons", "load-feed", "merge-feed", "load-csv")
+UPKEEP = ("update", "unknown-fields", "fill-gaps", "purge")
 REPORTS = ("reconcile", "dashboard", "history")
-COMMANDS = ("refresh", *workflow.STAGES, *LOADS, *REPORTS)
+COMMANDS = ("refresh", *workflow.STAGES, *LOADS, *UPKEEP, *REPORTS)
 
 # The rows of a report that make its command exit with 1.
 _FINDINGS = {"health-check": f"status != '{labels.HEALTHY}'", "reconcile": "NOT passed"}
@@ -27,7 +34,10 @@ _FINDINGS = {"health-check": f"status != '{labels.HEALTHY}'", "reconcile": "NOT
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print its report, and return the exit code."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "purge" and options.keep_from is None:
+        parser.error("purge needs --keep-from")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matchlake").setLevel(logging.INFO)
     spark = build_session(f"matchlake-{options.command}")
@@ -43,18 +53,30 @@ def _run(lake: Lake, options: argparse.Namespace) -> DataFrame:
             records = workflow.refresh(lake, options.execution_id)
             return records.select("execution_id", "stage", "status", "records_processed")
         case "ingest":
-            ingest.ingest_new_files(lake)
-            batches = ingest.read_ingested(lake).groupBy("batch").count()
-            return batches.orderBy("batch", ascending=False)
+            return workflow.run_ingest(lake, options.execution_id)
         case "seasons":
-            counts = layers.refresh_seasons(lake, options.seasons)
-            return small_frame(lake.spark, counts.items(), "table_name STRING, row_count BIGINT")
+            return workflow.count_report(lake, layers.refresh_seasons(lake, options.seasons))
         case "load-feed":
             lines = match_feed.read_lines(lake.spark, lake.folder("feed_inbox"))
             return loads.load_feed(lake, lines).selectExpr("count(*) AS matches")
+        case "merge-feed":
+            if not loads.current_results(lake).exists():
+                loads.seed_results(lake, lake.table("fact_match").read())
+            loads.merge_feed(lake, match_feed.read_lines(lake.spark, lake.folder("feed_inbox")))
+            return loads.current_results(lake).read().groupBy("action").count()
         case "load-csv":
             lines = landing.read_numbered_lines(lake.spark, lake.folder("csv_inbox"))
             return loads.load_flat_files(lake, lines)["matches"].selectExpr("count(*) AS matches")
+        case "update":
+            return increments.update_layers(lake)
+        case "unknown-fields":
+            return backfills.recover_unknown_fields(lake).groupBy("path", "json_type").count()
+        case "fill-gaps":
+            lines = landing.read_numbered_lines(lake.spark, lake.folder("csv_inbox"))
+            return backfills.fill_detail_gaps(lake, lines).groupBy("kind", "source").count()
+        case "purge":
+            retention.purge_names(lake, options.keep_from)
+            return controls.retention_controls(lake)
         case "reconcile":
             return controls.reconcile_layers(lake)
         case "dashboard":
@@ -74,12 +96,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--root", required=True, help="the lake; files land in ROOT/landing")
     parser.add_argument("--schema", default="matchlake", help="[catalog.]schema to publish in")
-    parser.add_argument(
-        "--execution-id", default=str(uuid.uuid4()), help="the run to start, join or resume"
-    )
+    parser.add_argument("--execution-id", help="the run to start, join or resume")
     parser.add_argument("--format", default="parquet", help="file format of the tables")
     parser.add_argument("--by-season", action="store_true", help="partition the facts by season")
     parser.add_argument("--seasons", type=int, nargs="+", default=[], help="seasons to rebuild")
+    parser.add_argument("--keep-from", type=int, help="first season whose names purge leaves")
     return parser
 
 

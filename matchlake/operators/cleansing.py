@@ -13,7 +13,7 @@ from matchlake.scaling.joins import latest
 from matchlake.schemas import MATCH_KEY
 
 # The lists of names in a Bronze match, by the kind of name that they hold.
-_NAME_LISTS = (
+NAME_LISTS = (
     ("club", "array(clubs.home, clubs.away)"),
     ("coach", "array(coach.home, coach.away)"),
     ("stadium", "array(stadium)"),
@@ -71,7 +71,7 @@ def name_spellings(bronze: DataFrame) -> DataFrame:
 
     Names are counted first, so each spelling is folded once however often it occurs.
     """
-    lists = ", ".join(f"struct('{kind}' AS kind, {names} AS names)" for kind, names in _NAME_LISTS)
+    lists = ", ".join(f"struct('{kind}' AS kind, {names} AS names)" for kind, names in NAME_LISTS)
     names = bronze.selectExpr(f"inline(array({lists}))").selectExpr(
         "kind", "explode(names) AS raw_name"
     )

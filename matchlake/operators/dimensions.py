@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.keys import name_key, player_key
 from matchlake.functions.text import is_filled
-from matchlake.operators.facts import DELIVERY_ORDER, player_events
+from matchlake.operators.facts import DELIVERY_ORDER, both_sides, player_events, side_events
 from matchlake.scaling.joins import latest, lookup
+from matchlake.scaling.scratch import materialize
 
 
 def dim_club(matches: DataFrame) -> DataFrame:
@@ -27,10 +28,30 @@ def dim_stadium(matches: DataFrame) -> DataFrame:
 
 def dim_player(goals: DataFrame, cards: DataFrame) -> DataFrame:
     """Every pair of player and club with a goal or a card; a player has one row per club."""
-    players = player_events(goals, cards).select("player", "club").distinct()
+    return players_of(player_events(goals, cards))
+
+
+def players_of(events: DataFrame) -> DataFrame:
+    """The rows of ``dim_player`` from goals and cards that are already in one table."""
+    players = events.select("player", "club").distinct()
     return players.select(player_key("player", "club").alias("player_id"), "player", "club")
 
 
+def all_dimensions(bronze: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The players, clubs and stadiums from a single pass over Bronze, for when none is stored."""
+    # Each side gives a row per player, and one without a player that carries the stadium.
+    players = F.array_prepend(side_events()["player"], F.lit(None).cast("string"))
+    entries = both_sides(bronze).withColumn("player", F.explode(players))
+    names = entries.selectExpr(
+        "player",
+        "if(is_home, clubs.home, clubs.away) AS club",
+        "if(player IS NULL, stadium, NULL) AS stadium",
+    )
+    distinct = materialize(names.distinct())
+    sides = distinct.where("player IS NULL").selectExpr("club AS home", "club AS away", "stadium")
+    return players_of(distinct.where(is_filled("player"))), dim_club(sides), dim_stadium(sides)
+
+
 def one_name_per_key(dimension: DataFrame, name: str) -> DataFrame:
     """The smallest spelling in column ``name`` for each key in column ``<name>_id``."""
     # Under a plain min, Spark skips the distinct of an unstored dimension and hashes every fact.

@@ -114,6 +114,28 @@ def player_events(goals: DataFrame, cards: DataFrame) -> DataFrame:
     return goals.unionByName(cards, allowMissingColumns=True)
 
 
+def player_events_of(bronze: DataFrame) -> DataFrame:
+    """The rows of ``player_events`` from a single pass over Bronze."""
+    events = _keyed_sides(bronze).select("*", F.inline(side_events())).where(is_filled("player"))
+    return events.select(*_EVENT, "minute_text", "colour", "position", "shirt_number")
+
+
+def side_events() -> Column:
+    """The goals and cards of the side that ``is_home`` stands for, as one list."""
+    goals = """flatten(transform(
+        if(is_home, goals_player.home, goals_player.away),
+        scorer -> transform(coalesce(scorer.gols, array()), minute_text -> struct(
+            scorer.player, minute_text, string(NULL) AS colour, string(NULL) AS position,
+            string(NULL) AS shirt_number))))"""
+    cards = (
+        f"""transform(if(is_home, cards.home.{colour}, cards.away.{colour}), card -> struct(
+                card.player, card.time AS minute_text, '{label}' AS colour, card.position,
+                card.number AS shirt_number))"""
+        for colour, label in {"yellow": labels.YELLOW, "red": labels.RED}.items()
+    )
+    return F.concat(*(F.expr(f"coalesce({events}, array())") for events in (goals, *cards)))
+
+
 def proper_matches(matches: DataFrame) -> DataFrame:
     """The matches that were really played."""
     return matches.where(is_proper_match())

@@ -5,13 +5,19 @@ point to one real match, which ``reidentification_risk`` measures.
 """
 
 import os
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.frames import small_frame, union_all
 from matchlake.functions.masking import masked, token
+from matchlake.functions.text import is_filled
 from matchlake.operators.facts import club_results
+from matchlake.schemas import SIDES
+
+Change = Callable[[Column], Column]
 
 SALT_VARIABLE = "MASKING_SALT"
 
@@ -46,6 +52,40 @@ def mask_columns(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({column: masked(column) for column in columns})
 
 
+def mask_expired_names(bronze: DataFrame, first_clear_season: int) -> DataFrame:
+    """Bronze with every non-blank player and coach of the earlier seasons masked.
+
+    Those rows also lose any ``match_json``, which repeats the names. All else stays as it is, null
+    structs, lists and entries included.
+    """
+
+    def hidden(name: Column) -> Column:
+        return F.when(is_filled(name), masked(name)).otherwise(name)
+
+    def within(fields: Sequence[str], change: Change) -> Change:
+        return lambda struct: reduce(
+            lambda changed, field: changed.withField(field, change(struct[field])), fields, struct
+        )
+
+    def players(entries: Column) -> Column:
+        return F.transform(entries, within(["player"], hidden))
+
+    changes = {
+        "coach": within(SIDES, hidden),
+        "goals_player": within(SIDES, players),
+        "cards": within(SIDES, within(["yellow", "red"], players)),
+        "match_json": lambda _: F.lit(None),
+    }
+    expired = F.col("season") < first_clear_season
+    return bronze.withColumns(
+        {
+            name: F.when(expired, change(F.col(name))).otherwise(F.col(name))
+            for name, change in changes.items()
+            if name in bronze.columns
+        }
+    )
+
+
 def protected_players(players: DataFrame, salt: str | None = None) -> DataFrame:
     """The player dimension without names. A stored one passes on its processing time."""
     hidden = mask_columns(pseudonymize_columns(players, "player_id", "club", salt=salt), "player")

@@ -41,22 +41,39 @@ class TableRules:
 
 def totals(sides: DataFrame, *keys: str, rules: TableRules = TableRules()) -> DataFrame:
     """The record of each group of match sides. Spark skips the totals that a caller leaves out."""
-    wins, draws, played = F.count_if("won"), F.count_if("drawn"), F.count("*")
-    scored, conceded = F.sum("goals_for"), F.sum("goals_against")
-    points = wins * rules.win_points + draws * rules.draw_points
+    return rated(counts(sides, *keys), rules)
+
+
+def counts(sides: DataFrame, *keys: str) -> DataFrame:
+    """The part of ``totals`` that adds up over any split of the matches."""
     return sides.groupBy(*keys).agg(
-        points.alias("points"),
-        played.alias("played"),
-        wins.alias("wins"),
-        draws.alias("draws"),
+        F.count("*").alias("played"),
+        F.count_if("won").alias("wins"),
+        F.count_if("drawn").alias("draws"),
         F.count_if("lost").alias("losses"),
-        scored.alias("goals_for"),
-        conceded.alias("goals_against"),
-        (scored - conceded).alias("goal_diff"),
-        rounded_ratio(points * 100, played * rules.win_points).alias("points_pct"),
+        F.sum("goals_for").alias("goals_for"),
+        F.sum("goals_against").alias("goals_against"),
     )
 
 
+def rated(records: DataFrame, rules: TableRules = TableRules()) -> DataFrame:
+    """``counts`` with the points, goal difference and share of possible points that they give."""
+    points = F.col("wins") * rules.win_points + F.col("draws") * rules.draw_points
+    keys = records.columns.index("played")
+    return records.select(
+        *records.columns[:keys],
+        points.alias("points"),
+        *records.columns[keys:],
+        F.expr("goals_for - goals_against AS goal_diff"),
+        rounded_ratio(points * 100, F.col("played") * rules.win_points).alias("points_pct"),
+    )
+
+
+def performance(records: DataFrame) -> DataFrame:
+    """The groups of ``counts`` with just their points, matches and share of the possible points."""
+    return rated(records).select(*records.columns[: records.columns.index("played")], *_POINTS)
+
+
 def season_totals(matches: DataFrame, rules: TableRules = TableRules()) -> DataFrame:
     """Each club's record in each competition and season, not yet ranked."""
     return totals(club_results(matches), *LEAGUE, "club", rules=rules)
@@ -64,7 +81,11 @@ def season_totals(matches: DataFrame, rules: TableRules = TableRules()) -> DataF
 
 def standings(matches: DataFrame, rules: TableRules = TableRules()) -> DataFrame:
     """The league table of every competition and season. Fully tied clubs share a rank."""
-    records = season_totals(matches, rules)
+    return league_tables(season_totals(matches, rules), rules)
+
+
+def league_tables(records: DataFrame, rules: TableRules = TableRules()) -> DataFrame:
+    """The rows of ``standings`` from ``season_totals``."""
     ranked = windows.dense_rank(records, LEAGUE, rules.tie_breaks, "rank")
     return ranked.select(*LEAGUE, "rank", *records.columns[len(LEAGUE) :])
 
@@ -79,14 +100,17 @@ def clean_standings(matches: DataFrame) -> DataFrame:
 
 def home_away_performance(matches: DataFrame) -> DataFrame:
     """Each club's points, and its share of the possible points, at home and away per season."""
-    keys = ("season", "club", "side")
-    return totals(club_results(matches), *keys).select(*keys, *_POINTS)
+    return performance(counts(club_results(matches), "season", "club", "side"))
 
 
 def coach_performance(matches: DataFrame) -> DataFrame:
     """Each named coach's points, and share of the possible points, per club and season."""
-    keys = ("season", "club", "coach")
-    return totals(drop_blank(match_sides(matches), "coach"), *keys).select(*keys, *_POINTS)
+    return performance(coach_counts(matches))
+
+
+def coach_counts(matches: DataFrame) -> DataFrame:
+    """The ``counts`` of each named coach per club and season."""
+    return counts(drop_blank(match_sides(matches), "coach"), "season", "club", "coach")
 
 
 def formation_performance(matches: DataFrame) -> DataFrame:

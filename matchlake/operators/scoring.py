@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.functions import minutes
 from matchlake.functions.numbers import percent, rounded_ratio
 from matchlake.scaling import windows
+from matchlake.scaling.joins import lookup
 from matchlake.schemas import LEAGUE
 
 # A sketch of 2**14 registers has a standard error of 0.8% and takes 8 KB at most.
@@ -19,10 +20,22 @@ def scorer_totals(goals: DataFrame, *keys: str) -> DataFrame:
 
 def scorer_ranking(goals: DataFrame) -> DataFrame:
     """All scorers ranked by their goals for a club, with the number of matches they scored in."""
-    per_match = scorer_totals(goals, "match_id")
-    scorers = per_match.groupBy("player", "club").agg(
-        F.sum("goals").alias("goals"), F.count("*").alias("matches_scored_in")
+    return ranked_scorers(scorer_counts(goals))
+
+
+def scorer_counts(goals: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each scorer's goals for a club, and the matches with one that ``earlier`` goals lack."""
+    per_match, is_new = scorer_totals(goals, "match_id"), F.lit(True)
+    if earlier is not None:
+        known = scorer_totals(earlier, "match_id").withColumnRenamed("goals", "earlier")
+        per_match, is_new = lookup(per_match, known, known.columns[:-1]), F.isnull("earlier")
+    return per_match.groupBy("player", "club").agg(
+        F.sum("goals").alias("goals"), F.count_if(is_new).alias("matches_scored_in")
     )
+
+
+def ranked_scorers(scorers: DataFrame) -> DataFrame:
+    """The rows of ``scorer_ranking`` from ``scorer_counts``."""
     ranked = windows.dense_rank_by_count(scorers, [], "goals", "rank")
     return ranked.select("rank", *scorers.columns)
 
@@ -59,15 +72,26 @@ def season_goal_trend(matches: DataFrame) -> DataFrame:
 
     Only a scored draw counts as a match without a winner.
     """
+    return goal_trend(season_counts(matches))
+
+
+def season_counts(matches: DataFrame) -> DataFrame:
+    """The part of ``season_goal_trend`` that adds up over any split of the matches."""
     match_goals = F.expr("bigint(home_score) + away_score")
     return matches.groupBy("season").agg(
         F.count("*").alias("matches"),
         F.sum(match_goals).alias("total_goals"),
-        rounded_ratio(F.sum(match_goals), F.nullifzero(F.count(match_goals))).alias("mean_goals"),
+        F.count(match_goals).alias("scored_matches"),
         F.expr("count_if(is_draw IS NOT TRUE)").alias("matches_with_winner"),
     )
 
 
+def goal_trend(seasons: DataFrame) -> DataFrame:
+    """The rows of ``season_goal_trend`` from ``season_counts``."""
+    mean = rounded_ratio(F.col("total_goals"), F.nullifzero("scored_matches")).alias("mean_goals")
+    return seasons.select("season", "matches", "total_goals", mean, "matches_with_winner")
+
+
 def goal_minute_histogram(goals: DataFrame) -> DataFrame:
     """Goals per quarter of an hour, reading all digits of a minute as one number.
 

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.frames import union_all
+from matchlake.functions.masking import masked
+from matchlake.functions.text import is_filled
+from matchlake.operators.cleansing import NAME_LISTS
 from matchlake.operators.facts import DRAW_POINTS, WIN_POINTS
 from matchlake.plans.lake import LAYER_OF, PROTECTED, Lake
 from matchlake.plans.layers import read_tables
@@ -39,6 +42,17 @@ _TOKENS = {
     "protected_matches": ("match_token", "home_token", "away_token"),
 }
 
+# The lists of players' and coaches' names in a row of each table that has any.
+_PERSONS = {
+    "matches": [names for kind, names in NAME_LISTS if kind in ("player", "coach")],
+    "fact_match": ["array(home_coach, away_coach)"],
+    "fact_goal": ["array(player)"],
+    "fact_card": ["array(player)"],
+    "dim_player": ["array(player)"],
+    "scorer_ranking": ["array(player)"],
+    "coach_performance": ["array(coach)"],
+}
+
 # Figures that must be equal, each as a table and an aggregate of it, the source table first.
 _RESULT_POINTS = f"{WIN_POINTS} * count_if(NOT is_draw) + 2 * {DRAW_POINTS} * count_if(is_draw)"
 _IDENTITIES = {
@@ -72,6 +86,11 @@ def protected_controls(lake: Lake) -> DataFrame:
     return union_all(_token_controls(*table) for table in read_tables(lake, PROTECTED).items())
 
 
+def retention_controls(lake: Lake) -> DataFrame:
+    """The rows of each table that names people, and its masked, clear and distinct names."""
+    return union_all(_name_controls(*table) for table in read_tables(lake, _PERSONS).items())
+
+
 def reconcile_layers(lake: Lake) -> DataFrame:
     """Check that the stored layers agree with each other, as they do after one whole refresh.
 
@@ -117,3 +136,19 @@ def _token_controls(name: str, rows: DataFrame) -> DataFrame:
         "count(token) FILTER (WHERE NOT own) AS club_token_count",
         "min(token) FILTER (WHERE own) AS smallest_token",
     )
+
+
+def _name_controls(name: str, rows: DataFrame) -> DataFrame:
+    lists = ", ".join(f"coalesce({names}, array())" for names in _PERSONS[name])
+    uses = rows.selectExpr(f"posexplode(concat({lists})) AS (place, name)")
+    names = uses.groupBy("name").agg(
+        F.count("*").alias("uses"), F.expr("count_if(place = 0) AS rows")
+    )
+    is_mask = F.when(is_filled("name"), F.col("name") == masked("name"))
+    return names.withColumn("is_mask", is_mask).selectExpr(
+        f"'{name}' AS table_name",
+        "nvl(sum(rows), 0) AS row_count",
+        "nvl(sum(uses) FILTER (WHERE is_mask), 0) AS masked_names",
+        "nvl(sum(uses) FILTER (WHERE NOT is_mask), 0) AS clear_names",
+        "count(is_mask) AS distinct_names",
+    )

@@ -2,12 +2,14 @@
 
 import uuid
 from contextlib import suppress
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.frames import union_all
 from matchlake.operators.privacy import MissingSalt, require_salt
-from matchlake.plans import controls, health, layers, publishing, workflow
+from matchlake.plans import controls, health, increments, layers, publishing, retention, workflow
 from matchlake.plans.lake import FACTS, LAYERS
 from matchlake.queries import leagues
 from matchlake.queries.scratch_lakes import (
@@ -16,6 +18,7 @@ from matchlake.queries.scratch_lakes import (
     lake_on_season_files,
     new_schema,
 )
+from matchlake.scaling.scratch import materialize
 from matchlake.sources.archive import restore_json_lines
 from matchlake.sources.inputs import read_input
 
@@ -60,6 +63,38 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.reconcile_layers(lake)
 
 
+def incremental_marts(
+    spark: SparkSession,
+    data_dir: str,
+    first_run_at: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Update the layers for the deliveries before a time, for the rest, and then for nothing new.
+
+    Returns what each run changed in each mart, beside the mart's control figures after it.
+    """
+    lake, deliveries, reports = empty_lake(spark), read_input(spark, data_dir, "raw_matches"), []
+    early = F.col("ingested_at") < first_run_at
+    for run_no, arrived in enumerate((early, ~early, None), 1):
+        if arrived is not None:
+            lake.table("matches").batch(run_no).overwrite(deliveries.where(arrived))
+        report = increments.update_layers(lake).join(controls.gold_controls(lake), "table_name")
+        reports.append(materialize(report.withColumn("run_no", F.lit(run_no))))
+    figures = ("new_deliveries", "row_count", "control_total", "inserted", "updated")
+    return union_all(reports).select("run_no", "table_name", *figures)
+
+
+def retention_purge(
+    spark: SparkSession, data_dir: str, first_clear_season: int = 2016
+) -> DataFrame:
+    """Build the layers on a copy of Bronze, purge the expired names, and count the names left."""
+    lake = empty_lake(spark)
+    lake.table("matches").overwrite(read_input(spark, data_dir, "raw_matches"))
+    layers.build_silver(lake)
+    layers.build_gold(lake)
+    retention.purge_names(lake, first_clear_season)
+    return controls.retention_controls(lake)
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run season files through Bronze and Silver to Gold, and return the run's audit records."""
     records = workflow.refresh(lake_on_season_files(spark, data_dir))

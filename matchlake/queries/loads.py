@@ -6,14 +6,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.plans import layers, loads
+from matchlake.plans import backfills, layers, loads
 from matchlake.queries.scratch_lakes import empty_lake, lake_on_bronze, lake_on_season_files
 from matchlake.queries.silver import fact_match
 from matchlake.schemas import MATCH_KEY
 from matchlake.sources import flat_files, match_feed
 from matchlake.sources.archive import restore_files, restore_json_lines
 from matchlake.sources.inputs import read_input
-from matchlake.streaming.ingest import ingest_new_files, read_ingested, stored_batches
+from matchlake.streaming.ingest import ingest_new_files, read_ingested
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,19 @@ def csv_details_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_files.details_per_match(**tables)
 
 
+def unknown_field_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the season files into Bronze, and recover from it the fields unknown to Silver."""
+    lake = lake_on_season_files(spark, data_dir)
+    layers.build_bronze(lake)
+    return backfills.recover_unknown_fields(lake)
+
+
+def detail_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete goals, cards and statistics from the flat files, and tell each match's sources."""
+    lines = read_input(spark, data_dir, "csv_lines")
+    return backfills.fill_detail_gaps(lake_on_bronze(spark, data_dir), lines)
+
+
 def match_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current results, merge the feed into them, and return the merged table."""
     lake = empty_lake(spark)
@@ -88,7 +101,7 @@ def incremental_ingest(
 
     restore_files(files.where(arrived_early), lake.folder("landing"))
     ingest_new_files(lake)
-    first_run = stored_batches(lake.table("matches"))
+    first_run = lake.table("matches").batches()
     restore_files(files.where(~arrived_early), lake.folder("landing"))
     ingest_new_files(lake)
     ingest_new_files(lake)

@@ -39,7 +39,7 @@ def fact_stat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goals and cards together: everything in which a player is named."""
-    return facts.player_events(fact_goal(spark, data_dir), fact_card(spark, data_dir))
+    return facts.player_events_of(bronze(spark, data_dir))
 
 
 def dim_club(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def dim_stadium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of player and club with its key."""
-    return dimensions.dim_player(fact_goal(spark, data_dir), fact_card(spark, data_dir))
+    return dimensions.players_of(player_events(spark, data_dir))
 
 
 def match_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,7 @@ def match_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 def goals_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each goal joined to its match, player, club and stadium."""
     goals, matches = fact_goal(spark, data_dir), fact_match(spark, data_dir)
-    players = dimensions.dim_player(goals, fact_card(spark, data_dir))
-    clubs, stadiums = dimensions.dim_club(matches), dimensions.dim_stadium(matches)
+    players, clubs, stadiums = dimensions.all_dimensions(bronze(spark, data_dir))
     return dimensions.goals_with_context(goals, matches, players, clubs, stadiums)
 
 

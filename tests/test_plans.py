@@ -6,11 +6,14 @@ import re
 import pytest
 
 from matchlake.frames import small_frame
-from matchlake.operators import privacy
+from matchlake.operators import dimensions, privacy
+from matchlake.plans import layers
 from matchlake.queries import leagues, matches, monitoring, players, silver
+from matchlake.scaling.scratch import materialize
 from matchlake.session import session_settings
 from matchlake.sources import match_feed, season_files
 from matchlake.sources.inputs import read_input
+from matchlake.sources.tables import Table
 from tests.support import executed_plan
 
 
@@ -51,8 +54,6 @@ def test_leaders_are_cut_before_the_shuffle(plan_of, query):
 @pytest.mark.parametrize(
     ("reader", "table"),
     [
-        (season_files.bronze_matches, "season_files"),
-        (season_files.rejected_files, "season_files"),
         (season_files.validate_files, "season_files"),
         (season_files.shape_profile, "season_files"),
         (match_feed.feed_matches, "match_lines"),
@@ -65,6 +66,34 @@ def test_json_is_parsed_once(plan_of, reader, table):
     assert plan.count("parseJson") == 1
 
 
+def test_the_bronze_build_reads_and_parses_each_file_once(lake, plan_of, monkeypatch):
+    plans, overwrite = [], Table.overwrite
+
+    def record(table, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return overwrite(table, rows)
+
+    monkeypatch.setattr(Table, "overwrite", record)
+    layers.build_bronze(lake)
+    assert [plan.count("content:binary") for plan in plans] == [1, 0]
+    assert plans[0].count("parseJson") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"), [(silver.dim_player, 1), (silver.goals_with_context, 3)]
+)
+def test_bronze_is_scanned_no_more_than_needed(plan_of, monkeypatch, query, scans):
+    plans = []
+
+    def record(rows):
+        plans.append(executed_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(dimensions, "materialize", record)
+    plans.append(plan_of(query))
+    assert "".join(plans).count("raw_matches.parquet") == scans
+
+
 def test_filters_do_not_repeat_the_folding(plan_of):
     folds = plan_of(silver.dedup_matches).count("translate(")
     assert plan_of(leagues.clean_standings).count("translate(") == folds > 0

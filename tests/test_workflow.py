@@ -9,11 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from matchlake import storage
 from matchlake.__main__ import main
 from matchlake.operators.privacy import SALT_VARIABLE, MissingSalt
-from matchlake.plans import controls, health, layers, publishing, workflow
+from matchlake.plans import controls, health, layers, loads, publishing, workflow
 from matchlake.plans.lake import LAYER_OF, Lake
 from matchlake.queries import builds
+from matchlake.scaling.scratch import shared_folder
 from tests.small_season import SEASON
 from tests.support import SALT, file_states, rows_of, stated
 
@@ -133,6 +135,33 @@ def test_nothing_starts_after_a_failed_stage(spark, tmp_path):
     assert rows_of(without_landing.audit.read().select("stage", "status")) == [("BRONZE", "FAILED")]
 
 
+@pytest.mark.parametrize(
+    ("stage", "step", "error"),
+    [("silver", "layers.build_silver", KeyboardInterrupt), ("register", "publish_tables", OSError)],
+)
+def test_nothing_starts_after_a_stage_that_left_no_record(lake, monkeypatch, stage, step, error):
+    def stop(*_):
+        raise error
+
+    for build in ("bronze", "silver", "gold", "protected"):
+        monkeypatch.setattr(layers, f"build_{build}", lambda *_: {})
+    monkeypatch.setattr(f"matchlake.plans.workflow.{step}", stop)
+    with pytest.raises(error):
+        for earlier in workflow.STAGES:
+            workflow.run_task(earlier, lake, "unused", "run")
+    assert lake.audit.read().where("status = 'FAILED'").isEmpty()
+    with pytest.raises(workflow.EarlierStageFailed, match=stage):
+        workflow.run_task(workflow.STAGES[workflow.STAGES.index(stage) + 1], lake, "unused", "run")
+
+
+def test_a_build_leaves_no_scratch_tables(lake, at_scale):
+    layers.build_bronze(lake)
+    layers.build_silver(lake, ["fact_match"])
+    before = storage.visible_entries(lake.spark, shared_folder(lake.spark))
+    layers.build_gold(lake, ["standings"])
+    assert storage.visible_entries(lake.spark, shared_folder(lake.spark)) == before
+
+
 def test_long_error_messages_are_cut(lake):
     def task():
         raise KeyError("x" * 5000)
@@ -208,15 +237,19 @@ def test_command_line(lake, capsys, monkeypatch):
 
 
 def test_command_line_loads(lake):
+    correction = SEASON["1"][0] | {"goals": {"home": "7", "away": "1"}}
+    correction |= {"competition": "league", "season": 2024, "round": 1}
     inboxes = {
-        "feed_inbox/a.jsonl": '{"competition": "x", "season": 2026, "round": 1}',
+        "feed_inbox/a.jsonl": json.dumps(correction),
         "csv_inbox/x-2026-matches.csv": "header\n1,1,1/5/26,,A,B,1,0,\n",
     }
     for name, text in inboxes.items():
         Path(lake.root, name).parent.mkdir()
         Path(lake.root, name).write_text(text)
-    for command in ("load-feed", "load-csv", "ingest", "silver"):
-        assert main([command, "--root", lake.root]) == 0
+    for command in ("load-feed", "load-csv", "ingest", "silver", "merge-feed"):
+        assert main([command, "--root", lake.root, "--execution-id", "run"]) == 0
+    corrected = loads.current_results(lake).read().where("action = 'UPDATED'")
+    assert rows_of(corrected.select("home", "home_score")) == [("Alfa", 7)]
     assert [lake.side_table(name, "matches").read().count() for name in ("feed", "flat")] == [1, 1]
     with pytest.raises(ValueError, match="without partitions"):
         main(["seasons", "--root", lake.root, "--by-season", "--seasons", "2024"])
