@@ -16,6 +16,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """``or_empty`` with any bytes that are not UTF-8 replaced, so that Python can read it."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z in lower case and all other characters unchanged."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm import arrays
-from matchlake.llm.columns import or_empty
+from matchlake.llm.columns import decodable
 from matchlake.llm.rows import document_key, without
 from matchlake.llm.tiling import greedy_tiles
 from matchlake.scaling.filters import where_computed
@@ -44,7 +44,9 @@ class Benchmark:
     leaked if tiles of at least ``min_match`` words cover ``min_coverage`` of its words. Items with
     the same words count once, under their smallest id, and those that are null or shorter than a
     tile match nothing. A document that is null, empty or shorter than a tile is clean, one of any
-    length is searched whole, and repeated rows each get the same verdict.
+    length is searched whole, and rows with null or repeated ids are each judged by their text. An
+    empty benchmark leaves all clean, an empty corpus gives no rows, and other columns play no part,
+    whatever they are called.
     """
 
     def __init__(
@@ -58,7 +60,7 @@ class Benchmark:
         if min_match < 1 or not 0 < min_coverage <= 1:
             raise ValueError("A tile has at least one word, and coverage lies above 0 and up to 1.")
         self._min_match = min_match
-        texts = items.select(F.col(id_column).alias("item_id"), or_empty(text).alias("text"))
+        texts = items.select(F.col(id_column).alias("item_id"), decodable(text).alias("text"))
         hashed = _seeded(texts, min_match).where("size(seeds) > 0")
         distinct = hashed.groupBy("words", "seeds").agg(F.min("item_id").alias("item_id"))
         needed = F.ceil(F.round(F.size("words") * min_coverage, 9))
@@ -98,7 +100,7 @@ class Benchmark:
 
     def _scan(self, docs: DataFrame, id_column: str, text: str) -> DataFrame:
         key = document_key(id_column, text)
-        texts = docs.select(key.alias("document"), or_empty(text).alias("text"))
+        texts = docs.select(key.alias("document"), decodable(text).alias("text"))
         return materialize(_seeded(texts, self._min_match, self._bitmap))
 
     def _leaks(self, scanned: DataFrame) -> DataFrame:

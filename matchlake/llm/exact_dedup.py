@@ -35,7 +35,8 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     the normalized text.
 
     Null and empty texts form one group, and texts of any length are compared whole. Exactly one row
-    of each group is kept, also when its id is repeated or all ids of the group are null.
+    of each group is kept, also when its id is repeated or all ids of the group are null. An empty
+    table gives no rows, and other columns play no part, whatever they are called.
     """
     grouped = _grouped(docs, F.struct(id_column), id_column, text)
     results = ("keep_id", "group_size", "kept", "text_sha256")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm import arrays
-from matchlake.llm.columns import bind, constant, or_empty
+from matchlake.llm.columns import bind, constant, decodable, or_empty
 from matchlake.llm.rows import document_key, pack, unpack, without
 from matchlake.llm.url_filter import host_of
 from matchlake.scaling.joins import lookup
@@ -37,11 +37,8 @@ _BUCKETS = 1 << _BUCKET_BITS
 _UNSEEN_SHARE = 0.02
 # How often a declaration is taken to be right until the corpus shows otherwise.
 _DECLARATION_TRUST = 0.9
-_SPACE = ord(" ")
-_LETTERS = np.array(
-    [byte if byte > 127 or chr(byte) in string.ascii_letters else _SPACE for byte in range(256)],
-    np.uint32,
-)
+_SEPARATORS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters)
+_LETTERS = np.array([0 if byte in _SEPARATORS else byte for byte in range(256)], np.uint32)
 _NO_LETTER_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}]"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 _DECLARATION = r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([a-z]+)"""
@@ -67,7 +64,7 @@ def fit_language_model(
     Texts are drawn by their hash, so the sample does not depend on partitioning. Rows without a
     label are not used. Without any, the model calls every text undetermined.
     """
-    rows = labelled.select(or_empty(text).alias("text"), F.col(label).cast("string").alias("label"))
+    rows = labelled.select(decodable(text), F.col(label).cast("string")).toDF("text", "label")
     sizes = rows.where(F.col("label") != UNDETERMINED).groupBy("label").count()
     counts = dict(sorted(sizes.orderBy(F.desc("count"), "label").take(max_languages)))
     languages = [UNDETERMINED, *counts]
@@ -79,9 +76,9 @@ def fit_language_model(
         seen = np.zeros(len(languages) * _BUCKETS, np.int64)
         for batch in batches:
             for run in arrays.text_runs(batch["text"]):
-                buckets, offsets = _trigrams(batch["text"][run])
-                language = np.repeat(batch["language"][run].to_numpy(), np.diff(offsets))
-                np.add.at(seen, language * _BUCKETS + buckets, 1)
+                for buckets, offsets in _trigrams(batch["text"][run]):
+                    language = np.repeat(batch["language"][run].to_numpy(), np.diff(offsets))
+                    np.add.at(seen, language * _BUCKETS + buckets, 1)
         yield pa.record_batch({"cell": np.flatnonzero(seen), "seen": seen[seen > 0]})
 
     tallies = sample.mapInArrow(tally, "cell BIGINT, seen BIGINT")
@@ -121,13 +118,14 @@ def identify_languages(
 
     A text that is null, has no letters or fits no language is undetermined and rejected; one of any
     length is read whole. Null hosts form one host, and an unknown declaration counts as none. Of
-    tied languages the first in the model wins. Repeated rows each count and get their result.
+    tied languages the first in the model wins. Repeated rows each count and get their result. An
+    empty table gives no rows, and columns not named are ignored, whatever they are called.
     """
     evidence = rows.select(
         F.struct(*keep).alias("row"),
         or_empty(host or F.lit("")).alias("host"),
         _number(or_empty(declared or F.lit("")), model.languages).alias("declared"),
-        _text_likelihoods(or_empty(text), model).alias("likelihoods"),
+        _text_likelihoods(decodable(text), model).alias("likelihoods"),
     )
     scored = materialize(evidence.withColumn("vote", _best(F.col("likelihoods"))))
     size = len(model.languages)
@@ -170,29 +168,29 @@ def keep_identified(
     return without(docs, key, verdicts.where("NOT accepted"))
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the trigram around each byte of a letter, and the offsets between the texts."""
+def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, the bucket of the trigram at each letter's byte, and the texts' offsets."""
     plain = pc.utf8_lower(pc.replace_substring_regex(texts, _NO_LETTER_BEYOND_ASCII, " "))
-    data, bounds = arrays.text_bytes(plain)
-    data = _LETTERS.take(np.insert(data, bounds, _SPACE))
-    letters = np.flatnonzero(data[1:-1] != _SPACE)
-    codes = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]).take(letters)
-    buckets = codes * np.uint32(0x9E3779B1) >> (32 - _BUCKET_BITS)
-    return buckets.astype(np.intp), np.searchsorted(letters, bounds + np.arange(len(bounds)))
+    for block, bounds in arrays.text_blocks(plain, _SEPARATORS):
+        data = _LETTERS.take(block)
+        letters = np.flatnonzero(data[1:-1] != 0)
+        codes = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]).take(letters)
+        buckets = codes * np.uint32(0x9E3779B1) >> (32 - _BUCKET_BITS)
+        yield buckets.astype(np.intp), np.searchsorted(letters, bounds)
 
 
 def _text_likelihoods(text: Column, model: LanguageModel) -> Column:
     """The log-likelihood of the text in each language; null if it has no letters."""
 
     def score(texts: pa.Array) -> pa.Array:
-        buckets, offsets = _trigrams(texts)
-        filled = np.diff(offsets) > 0
         sums = np.zeros((len(texts), len(model.languages)))
-        for language, table in enumerate(model.log_probabilities):
-            sums[filled, language] = np.add.reduceat(table.take(buckets), offsets[:-1][filled])
+        for buckets, offsets in _trigrams(texts):
+            filled = np.diff(offsets) > 0
+            for language, table in enumerate(model.log_probabilities):
+                sums[filled, language] += np.add.reduceat(table.take(buckets), offsets[:-1][filled])
         # Each byte lies in three trigrams, which are not three independent observations.
         found = arrays.lists(np.arange(len(texts) + 1) * sums.shape[1], sums.ravel() / 3)
-        return pc.if_else(filled, found, None)
+        return pc.if_else(sums.any(axis=1), found, None)
 
     @F.arrow_udf("ARRAY<DOUBLE>")
     def likelihoods(texts: pa.Array) -> pa.Array:

@@ -63,7 +63,8 @@ def scan_licenses(
     sorted labels of the others, and the score is their highest confidence.
 
     A null or empty text has no words, no detections and score 0. A text of any length is scanned
-    whole, and repeated rows each get their result.
+    whole, and repeated rows each get their result. An empty table stays empty, and other columns
+    stay unless they bear a result's name.
     """
     rules = standard_rules() if rules is None else rules
     rows = pack(docs, words=F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(_WORD), 0))

@@ -41,7 +41,7 @@ def repeating_weights(pattern: Sequence[float]) -> Weights:
     """The pattern's weights over and over, along the sources by code point with null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        placed = _totals_so_far(sources, [F.asc_nulls_last("source")], place=F.lit(1))
+        placed = windows.row_number(sources, [], [F.asc_nulls_last("source")], "place")
         turn = ((F.col("place") - 1) % len(pattern)).cast("int")
         return placed.withColumn("weight", F.lit(list(map(float, pattern)))[turn]).drop("place")
 
@@ -66,7 +66,8 @@ def plan_mix(
     in part. The result depends on the seed, and not on how the rows are partitioned.
 
     Null is a source of its own. A null or negative size or weight counts as 0, and nothing is taken
-    of it. Repeated rows are documents of their own, in an order fixed by their content.
+    of it. Repeated rows are documents of their own, in an order fixed by their content. An empty
+    table stays empty, and other columns stay unless they bear a result's name.
     """
     rows = pack(
         docs,
@@ -133,9 +134,8 @@ def _targets(sources: DataFrame, budget: int | None, max_epochs: int) -> DataFra
         {"weight": F.greatest("weight", F.lit(0.0)), "ceiling": F.col("source_size") * max_epochs}
     )
     fill_order = [F.desc_nulls_first(F.try_divide("ceiling", "weight")), F.col("source")]
-    sources = materialize(
-        _totals_so_far(sources, fill_order, open_weight=F.col("weight"), room=F.col("ceiling"))
-    )
+    still_open = {"open_weight": F.col("weight"), "room": F.col("ceiling")}
+    sources = materialize(windows.running_totals(sources, [], fill_order, still_open))
     corpus_size = sources.agg(F.sum("source_size")).first()[0] or 0
     in_full_sources = corpus_size * max_epochs - F.col("room")
     remaining = (corpus_size if budget is None else budget) - in_full_sources
@@ -150,9 +150,3 @@ def _targets(sources: DataFrame, budget: int | None, max_epochs: int) -> DataFra
         f"{tokens} DIV {epoch} AS epochs",
         f"{tokens} % {epoch} AS rest",
     )
-
-
-def _totals_so_far(sources: DataFrame, order: Sequence[Column], **amounts: Column) -> DataFrame:
-    """Running totals over all sources, which are sliced only if one task cannot hold them."""
-    together = sources.withColumn("corpus", F.lit(0))
-    return windows.running_totals(together, ["corpus"], order, amounts).drop("corpus")

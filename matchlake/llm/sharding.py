@@ -68,7 +68,8 @@ def assign_shards(
     passed the fewest nodes, and among those the arcs of the lowest replicas.
 
     A null key is hashed like any other. Rows with the same key each get a slot, in an order fixed
-    by their content. No other column is looked at, so texts may be null, empty or of any length.
+    by their content. Texts do not count otherwise, so they may be null, empty or of any length.
+    An empty table stays empty, and other columns stay unless they bear a result's name.
     """
     if slack < 0:
         raise ValueError("The slack cannot be negative.")

@@ -61,8 +61,11 @@ def mark_near_duplicates(
     """Give every row its ``fingerprint`` and the ``component_id`` of its near copies.
 
     Fingerprints within ``max_distance`` bits are linked, and a component is named after the
-    smallest id that any chain of links reaches; null if it has only null ids. Texts without words
-    are linked like any others, and repeated rows each get their result.
+    smallest id that any chain of links reaches; null if it has only null ids.
+
+    Null and empty texts are linked like any others, and texts of any length are hashed whole.
+    Repeated rows each get their result. An empty table gives no rows, and other columns play no
+    part, whatever they are called.
     """
     marked = _with_leaders(docs, id_column, text, shingle_words, max_distance)
     return marked.select(

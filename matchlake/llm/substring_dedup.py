@@ -47,6 +47,7 @@ def remove_repeats(
     A null text has no words, and one shorter than a window keeps all. Rows with the same id and
     text are one document, and each gets its result; other rows with one id are ordered by a hash
     of their text. ``shard_passages`` bounds the size of an index and does not affect the result.
+    An empty table stays empty, and other columns stay unless they bear a result's name.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
 from matchlake import storage
-from matchlake.llm.columns import or_empty
+from matchlake.llm.columns import decodable
 from matchlake.llm.rows import pack, unpack
 
 # More characters than a pre-tokenizer pattern looks beyond the end of its match.
@@ -63,6 +63,7 @@ def count_tokens(
     The file is one of the ``tokenizers`` library, on any file system that Spark reads. The count is
     that of encoding the whole text without added special tokens, truncation or padding, whatever
     the chunk size and overlap. A null or empty text has 0 tokens; repeated rows each get a count.
+    An empty table stays empty, and other columns stay unless they bear a result's name.
     """
     if not 0 < overlap <= chunk_characters:
         raise ValueError("The overlap must be positive and no longer than a chunk.")
@@ -81,7 +82,7 @@ def count_tokens(
             ]
             yield pa.array(counts, pa.struct({"tokens": pa.int64(), "chunks": pa.int64()}))
 
-    rows = pack(docs, counts=counted(or_empty(text)))
+    rows = pack(docs, counts=counted(decodable(text)))
     return unpack(rows, n_tokens=F.col("counts.tokens"), n_chunks=F.col("counts.chunks"))
 
 

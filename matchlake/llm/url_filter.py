@@ -47,6 +47,7 @@ def judge_urls(
 
     A null address, or one without ``://``, has an empty host and path. A rule with a null path fits
     all paths; one with a null host or verdict is ignored. Repeated pages each get their verdict.
+    An empty table stays empty, and other columns stay unless they bear a result's name.
     """
     listed = rules.dropna(subset=["verdict", "host"]).select(
         _key(F.col("verdict"), ascii_lower(F.col("host")), or_empty("path")).alias("key")

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from matchlake.frames import small_frame
 from matchlake.llm import language_id
