@@ -16,7 +16,7 @@ from matchlake.plans.lake import DIMENSIONS, FACTS, MARTS
 from matchlake.queries import builds, silver
 from matchlake.scaling.concurrency import map_jobs
 from matchlake.streaming.ingest import ingest_new_files
-from tests.small_season import SEASON, pair, scorer
+from tests.small_season import pair, scorer
 from tests.support import assert_same_rows, file_states, rows_of, stated
 
 
