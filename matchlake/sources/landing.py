@@ -19,7 +19,7 @@ _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content
 
 @dataclass(frozen=True)
 class Delivery:
-    """Landed files. Only ``files`` reads them, and only ``names`` need hold the empty ones."""
+    """Landed ``files``, the same without content, and their ``names`` with the empty ones too."""
 
     files: DataFrame
     arrivals: DataFrame
@@ -27,7 +27,10 @@ class Delivery:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file that is not empty, as ``file_name``, ``arrived_at`` and ``content``."""
+    """Each file below the folder as ``address``, ``file_name``, ``arrived_at`` and ``content``.
+
+    Spark leaves out the empty ones.
+    """
     return _named(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
 
 
@@ -50,10 +53,9 @@ def stream_batch(batch: DataFrame, listing: DataFrame) -> Delivery:
     Spark reads the whole batch again for every file with a glob character in its path, such as
     ``liga-2020 [1].json``. Only a batch with such a name pays for the shuffle that undoes this.
     """
-    address = F.col("address")
-    if not listing.where(_unescaped(address).rlike(r"[\[\]{}*?\\]")).isEmpty():
+    if not listing.where(_unescaped(F.col("address")).rlike(r"[\[\]{}*?\\]")).isEmpty():
         batch = batch.dropDuplicates(["file_name"])
-    arrivals = listing.select(_file_name(address), _arrived_at(address, F.col("modified_at")))
+    arrivals = listing.select(_lineage(F.col("address"), F.col("modified_at")))
     return Delivery(batch, arrivals, arrivals.select("file_name"))
 
 
@@ -70,9 +72,18 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _named(files: DataFrame) -> DataFrame:
-    address = F.col("_metadata.file_path")
-    arrived_at = _arrived_at(address, F.col("modificationTime"))
-    return files.select(_file_name(address), arrived_at, F.col("content").cast("string"))
+    lineage = _lineage(F.col("_metadata.file_path"), F.col("modificationTime"))
+    return files.select(*lineage, F.col("content").cast("string"))
+
+
+def _lineage(address: Column, modified_at: Column) -> list[Column]:
+    micros = captured(address, r"/arrived_at=(-?[0-9]+)/file_name=").try_cast("bigint")
+    return [
+        # Spark writes a local address now with one slash after the scheme, now with three.
+        F.replace(address, F.lit(":///"), F.lit(":/")).alias("address"),
+        _file_name(address),
+        F.nvl(F.timestamp_micros(micros), modified_at).alias("arrived_at"),
+    ]
 
 
 def _file_name(address: Column) -> Column:
@@ -82,10 +93,5 @@ def _file_name(address: Column) -> Column:
     return _unescaped(_unescaped(name)).alias("file_name")
 
 
-def _arrived_at(address: Column, modified_at: Column) -> Column:
-    micros = captured(address, r"/arrived_at=(-?[0-9]+)/file_name=").try_cast("bigint")
-    return F.nvl(F.timestamp_micros(micros), modified_at).alias("arrived_at")
-
-
 def _unescaped(name: Column) -> Column:
     return F.nvl(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

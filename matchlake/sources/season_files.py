@@ -53,7 +53,7 @@ def bronze_matches(
 ) -> DataFrame:
     """The Bronze rows of the accepted files, repaired and with their lineage.
 
-    ``arrivals`` has each ``file_name`` once with its ``arrived_at``, which becomes ``ingested_at``.
+    Both tables are as in ``landing.Delivery``, and a file's arrival becomes ``ingested_at``.
     Ids follow arrival, name and place in the file, so that every load agrees on the latest delivery
     of a match. ``rowless`` notes the files that give no row, for ``rejected_files``.
     """
@@ -69,7 +69,8 @@ def bronze_matches(
         noted = F.expr(f"collect_set(if({gives_rows}, NULL, struct(file_name, status))) AS files")
         judged = judged.observe(rowless, noted)
     numbered = windows.row_number(arrivals, [], ["arrived_at", "file_name"], "number")
-    rows = judged.select("file_name", "season", matches).join(numbered, "file_name", "left")
+    rows = judged.select("address", "file_name", "season", matches)
+    rows = rows.join(numbered.drop("file_name"), "address", "left")
     return with_match_columns(
         rows.select(
             F.expr(f"{first_record_id} + (number - 1) * {_IDS_PER_FILE} + pos AS record_id"),

@@ -71,6 +71,8 @@ def test_no_landed_file_is_overlooked_and_the_later_one_wins(lake, load):
         Path(lake.folder("landing"), name).write_text(json.dumps({"1": matches}))
         os.utime(Path(lake.folder("landing"), name), (time, time))
 
+    Path(lake.folder("landing"), "later copies").mkdir()
+    land("later copies/league-2024.json", 10**9, 0)
     land("league-2024.json", 10**9, 0)
     land("league-2024 (1).json", 10**9 + 1, 2)
     land("tie-2024 (1).json", 10**9, *[0] * 99)
@@ -80,7 +82,9 @@ def test_no_landed_file_is_overlooked_and_the_later_one_wins(lake, load):
     Path(lake.folder("landing"), "empty 50%-2024.json").touch()
     load(lake)
 
-    current = cleansing.dedup_matches(facts.fact_match(lake.table("matches").read()))
+    bronze = lake.table("matches").read()
+    assert rows_of(bronze.selectExpr("count(*)", "count(DISTINCT record_id)")) == [(104, 104)]
+    current = cleansing.dedup_matches(facts.fact_match(bronze))
     assert rows_of(current.select("competition", "away_score")) == [("league", 2), ("tie", 3)]
     quarantine = lake.side_table("quarantine", "season_files").read().drop("batch")
     expected = [("_hidden-2024.json", "HIDDEN"), ("empty 50%-2024.json", "BAD_JSON")]
@@ -95,7 +99,7 @@ def test_restored_files_keep_any_name_and_content(spark, tmp_path, restore, endi
     folder = str(tmp_path / "a földer")
     restore(small_frame(spark, files, schemas.SEASON_FILES), folder)
     expected = [(name, time, content + ending) for name, time, content in files]
-    assert_same_rows(landing.read_files(spark, folder), expected)
+    assert_same_rows(landing.read_files(spark, folder).drop("address"), expected)
 
 
 def test_csv_files_round_trip(spark, tmp_path):
