@@ -55,7 +55,7 @@ class Benchmark:
         id_column: str = "item_id",
         text: str = "text",
         min_match: int = 4,
-        min_coverage: float = 0.6,
+        min_coverage: float = 0.5,
     ) -> None:
         if min_match < 1 or not 0 < min_coverage <= 1:
             raise ValueError("A tile has at least one word, and coverage lies above 0 and up to 1.")

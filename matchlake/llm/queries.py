@@ -45,11 +45,12 @@ BASE_LICENSE_PHRASES = ("mit license", "apache license", "general public license
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 
+_IDS = {"documents": "doc_id", "pages": "page_id", "benchmark": "item_id"}
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the data folder, dealt over all cores even if it is a single small file."""
-    rows = spark.read.parquet(input_path(data_dir, name))
-    return spread(rows, rows.columns[0])
+    return spread(spark.read.parquet(input_path(data_dir, name)), _IDS[name])
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> decontamination.Benchmark:

@@ -62,7 +62,7 @@ def test_leaks_match_tiling_every_document_with_every_item(spark, template_words
     for doc_id, words in enumerate(docs):
         for item_id, item in enumerate(items):
             tiles = sorted(plain_tiles(words, item, 4))
-            if (coverage := sum(tile[2] for tile in tiles) / len(item)) >= 0.6:
+            if (coverage := sum(tile[2] for tile in tiles) / len(item)) >= 0.5:
                 expected.append((doc_id, item_id, coverage, *map(list, zip(*tiles))))
     assert 0 < len({row[0] for row in expected}) < len(docs)
     texts = corpus.documents(spark, map(" ".join, docs))
