@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold most of a benchmark item, in any order.
+    """Drop the documents that hold half or more of a benchmark item, in any order.
 
     Null and empty texts are clean. Rows with a null or repeated id are each judged by their text.
     """
