@@ -85,9 +85,11 @@ def drop_near_duplicates(
     """The unchanged row with the smallest id of each component, once even if it is repeated."""
     marked = _with_leaders(docs, id_column, text, shingle_words, max_distance)
     leaders = marked.where("document = leader").select("document")
-    rows = pack(docs, document=document_key(id_column, text)).join(leaders, "document", "left_semi")
+    # With exactly the leaders' type, the window and the join share one shuffle of the texts.
+    key = document_key(id_column, text).cast(leaders.schema["document"].dataType)
     copy = F.row_number().over(Window.partitionBy("document").orderBy(row_hash()))
-    return unpack(rows.withColumn("copy", copy).where("copy = 1"))
+    rows = pack(docs, document=key).withColumn("copy", copy).where("copy = 1")
+    return unpack(rows.join(leaders, "document", "left_semi"))
 
 
 def spanning_links(prints: DataFrame, max_distance: int, block_rows: int = 1024) -> DataFrame:

@@ -68,3 +68,14 @@ def assert_runs_in_the_jvm(rows: DataFrame) -> str:
     plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", plan)
     return plan
+
+
+def shuffles_of_texts(rows: DataFrame) -> int:
+    """How many exchanges of the plan carry a column named ``text``."""
+
+    def count(node) -> int:
+        children = node.children()
+        below = sum(count(children.apply(number)) for number in range(children.size()))
+        return below + (node.nodeName() == "Exchange" and "text" in node.schema().catalogString())
+
+    return count(rows._jdf.queryExecution().executedPlan().initialPlan())

@@ -81,3 +81,8 @@ def test_one_unchanged_row_stays_of_null_and_repeated_ids(spark):
 def test_a_distance_without_a_guaranteed_byte_is_refused(spark):
     with pytest.raises(ValueError, match="0 to 7"):
         simhash.spanning_links(small_frame(spark, [], "fingerprint BIGINT"), 8)
+
+
+def test_dropping_shuffles_the_texts_once(spark, at_scale):
+    docs = spark.range(9).selectExpr("id AS doc_id", "string(id % 3) AS text")
+    assert corpus.shuffles_of_texts(simhash.drop_near_duplicates(docs)) == 1
