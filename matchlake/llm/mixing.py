@@ -76,8 +76,9 @@ def plan_mix(
         key=F.xxhash64(F.lit(seed), id_column),
     )
     range_bits = (shuffle_partitions(docs) * _RANGES_PER_PARTITION).bit_length()
-    number = F.shiftright("key", 64 - range_bits).alias("number")
-    rows = rows.withColumn("range", F.struct("source", number)).drop("source")
+    # With exactly the stored totals' type, the join and the window share one shuffle of the rows.
+    key_range = F.struct("source", F.shiftright("key", 64 - range_bits))
+    rows = rows.withColumn("range", key_range.cast("STRUCT<source: STRING, number: BIGINT>"))
 
     totals = materialize(rows.groupBy("range").agg(F.sum("size").alias("range_size")))
     ranges = totals.select("*", "range.*")
@@ -88,7 +89,7 @@ def plan_mix(
     in_range = Window.partitionBy("range").orderBy("key", row_hash())
     so_far = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     before = F.expr("end - range_size - size") + so_far
-    summed = rows.join(ranges, "range").withColumn("before", before)
+    summed = rows.drop("source").join(ranges, "range").withColumn("before", before)
     return unpack(
         summed,
         size=F.col("size"),

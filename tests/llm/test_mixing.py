@@ -76,3 +76,8 @@ def test_the_mix_repeats_and_cuts_texts(spark):
         *[(1, " one\ttwo  three", 15)] * 2,
     ]
     corpus.assert_clashing_columns_kept(mixed)
+
+
+def test_mixing_shuffles_the_texts_once(spark, at_scale):
+    docs = spark.range(9).selectExpr("id AS doc_id", "string(id % 3) AS source", "hex(id) AS text")
+    assert corpus.shuffles_of_texts(mixing.mix(docs, mixing.repeating_weights([1]))) == 1
