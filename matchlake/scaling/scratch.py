@@ -64,7 +64,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch space that this thread takes in the block, as a long-lived job must.
+    """Free the scratch space that is taken in the block, as a long-lived job must.
 
     DataFrames from the block may depend on that space, so store or collect them inside it.
     """

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matchlake.frames import small_frame
 from matchlake.functions import variants
 from matchlake.scaling import windows
+from matchlake.scaling.scratch import materialize
 from matchlake.sources.match_json import with_json, with_match_columns
 
 ACCEPTED = "OK"
@@ -57,20 +58,21 @@ def bronze_matches(
     Ids follow arrival, name and place in the file, so that every load agrees on the latest delivery
     of a match. ``rowless`` notes the files that give no row, for ``rejected_files``.
     """
+    # Stored, the numbers have a known size, and the files stay in place unless there are very many.
+    numbered = windows.row_number(arrivals, [], ["arrived_at", "file_name", "address"], "number")
+    files = files.join(materialize(numbered.select("address", "number")), "address", "left")
     exact = files.withColumn("content", variants.with_marked_numbers("content"))
-    # Exploding a bare column would make Spark infer a filter on it, and parse again for that.
-    matches = F.expr(
-        f"""posexplode(if(status = '{ACCEPTED}', flatten(transform(lists, list ->
-                transform(list.matches, match -> struct(list.label, match)))), NULL))"""
-    )
-    judged = _judged(_parsed(exact, variants.FIELDS)).drop("content", "document", "arrived_at")
+    judged = _judged(_parsed(exact, variants.FIELDS)).drop("content", "document")
     if rowless:
         gives_rows = f"status = '{ACCEPTED}' AND exists(lists, list -> size(list.matches) > 0)"
         noted = F.expr(f"collect_set(if({gives_rows}, NULL, struct(file_name, status))) AS files")
         judged = judged.observe(rowless, noted)
-    numbered = windows.row_number(arrivals, [], ["arrived_at", "file_name"], "number")
-    rows = judged.select("address", "file_name", "season", matches)
-    rows = rows.join(numbered.drop("file_name"), "address", "left")
+    # Exploding a bare column would make Spark infer a filter on it, and parse again for that.
+    rows = judged.selectExpr(
+        "*",
+        f"""posexplode(if(status = '{ACCEPTED}', flatten(transform(lists, list ->
+                transform(list.matches, match -> struct(list.label, match)))), NULL))""",
+    )
     return with_match_columns(
         rows.select(
             F.expr(f"{first_record_id} + (number - 1) * {_IDS_PER_FILE} + pos AS record_id"),
