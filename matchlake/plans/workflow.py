@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake import labels, storage
+from matchlake import storage
 from matchlake.frames import small_frame
 from matchlake.plans import layers
 from matchlake.plans.health import table_health
@@ -25,8 +25,6 @@ DATA_STAGES = {"bronze": "landing", "silver": "bronze", "gold": "silver", "secur
 STAGES = (*DATA_STAGES, "register", "health-check")
 REFRESH_STAGES = ("bronze", "silver", "gold")
 
-_STARTED = "STARTED"
-
 
 class EarlierStageFailed(RuntimeError):
     """A task was asked to start although a stage before it has not succeeded in the same run."""
@@ -109,16 +107,19 @@ def _run_data_stage(
 
 @contextmanager
 def _tracked(stage: str, lake: Lake, execution_id: str) -> Iterator[None]:
-    storage.write_text(lake.spark, _marker(stage, lake, execution_id), _STARTED)
+    folder = _marks(stage, lake, execution_id)
+    number = len(storage.visible_entries(lake.spark, folder))
+    storage.write_text(lake.spark, f"{folder}/{number:06d}-started", "")
     yield
-    storage.write_text(lake.spark, _marker(stage, lake, execution_id), labels.SUCCESS)
+    storage.write_text(lake.spark, f"{folder}/{number + 1:06d}-succeeded", "")
 
 
 def _has_succeeded(stage: str, lake: Lake, execution_id: str) -> bool:
-    return storage.read_text(lake.spark, _marker(stage, lake, execution_id)) == labels.SUCCESS
+    marks = storage.visible_entries(lake.spark, _marks(stage, lake, execution_id))
+    return bool(marks) and marks[-1].endswith("-succeeded")
 
 
-def _marker(stage: str, lake: Lake, execution_id: str) -> str:
+def _marks(stage: str, lake: Lake, execution_id: str) -> str:
     """A run's folder is named by a hash, because an id may hold any character."""
     return f"{lake.folder('runs')}/{hashlib.sha256(execution_id.encode()).hexdigest()}/{stage}"
 

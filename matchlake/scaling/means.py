@@ -42,7 +42,9 @@ def rounded_means(counts: DataFrame, keys: Sequence[str], name: str) -> DataFram
     signed = groups.selectExpr("*", f"if({_carried('limb.total')}.carry < 0, -1, 1) AS sign")
     with_half_a_cent = _carried("sign * limb.total + if(limb.place = 0, 5 * uses, 0)")
     totals = signed.selectExpr("*", f"{with_half_a_cent} AS magnitude")
-    return totals.selectExpr(*keys, f"sign * {_quotient('10 * uses')} / 100 + 0D AS {name}")
+    # Adding zero turns a negative zero into a plain one.
+    mean = f"sign * double({_quotient('10 * uses')} || 'e-2') + 0D"
+    return totals.selectExpr(*keys, f"{mean} AS {name}")
 
 
 def _carried(amount: str) -> str:
@@ -57,11 +59,11 @@ def _carried(amount: str) -> str:
 
 
 def _quotient(divisor: str) -> str:
-    """The whole part of ``magnitude`` over the divisor."""
+    """The digits of the whole part of ``magnitude`` over the divisor."""
     part = f"(done.rest * {_BASE} + limb)"
     return f"""aggregate(
         array_prepend(magnitude.limbs, magnitude.carry),
-        named_struct('whole', 0D, 'rest', cast(0 AS {_WIDE})),
+        named_struct('whole', '', 'rest', cast(0 AS {_WIDE})),
         (done, limb) -> named_struct(
-            'whole', done.whole * {_BASE} + {part} div ({divisor}),
+            'whole', done.whole || lpad(string({part} div ({divisor})), {_DIGITS}, '0'),
             'rest', cast({part} % ({divisor}) AS {_WIDE}))).whole"""
