@@ -26,6 +26,7 @@ from matchlake.llm.tiling import greedy_tiles
 from matchlake.scaling.filters import where_computed
 from matchlake.scaling.joins import lookup
 from matchlake.scaling.scratch import materialize
+from matchlake.scaling.sizes import shuffle_partitions
 
 _SEPARATORS = bytes(
     byte for byte in range(128) if chr(byte) not in string.ascii_letters + string.digits
@@ -111,8 +112,10 @@ class Benchmark:
 
         items = self._items.select("item", "item_id", "needed", F.col("words").alias("item_words"))
         suspects = seeded.select("document", "places", "words").distinct()
-        tiled = candidates.join(suspects, "document").join(items, "item")
-        tiled = tiled.withColumn("tiles", _tiles(self._min_match))
+        paired = candidates.join(suspects, "document").join(items, "item")
+        # Pairs are small but slow to tile, so Spark must not merge their partitions by size.
+        dealt = paired.repartition(shuffle_partitions(paired), "document", "item")
+        tiled = dealt.withColumn("tiles", _tiles(self._min_match))
         covered = F.expr("aggregate(tiles, 0, (total, tile) -> total + tile.length)")
         leaks = where_computed(tiled, covered >= F.col("needed"))
         return leaks.withColumn("coverage", covered / F.size("item_words"))
