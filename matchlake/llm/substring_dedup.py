@@ -51,10 +51,11 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    rows = pack(docs, document=document_key(id_column, text), text=or_empty(text))
-    repeats = _repeats(rows.drop("row"), window, shard_passages)
+    rows, content = pack(docs, document=document_key(id_column, text)), F.col("row")[text]
+    texts = rows.select("document", or_empty(content).alias("text"))
+    repeats = _repeats(texts, window, shard_passages)
     rows = rows.join(repeats, "document", "left").select(
-        "row", words("text").alias("words"), F.coalesce("spans", F.array()).alias("spans")
+        "row", words(content).alias("words"), F.coalesce("spans", F.array()).alias("spans")
     )
     return unpack(
         rows,
