@@ -1,8 +1,20 @@
 """Salted tokens and masks for names."""
 
+import json
+import sys
+from collections.abc import Mapping
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Executors get this module's code with the task, so the library need not be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The keys that lead to names, level by level. No keys mean that a name has been reached.
+NamePaths = Mapping[str, "NamePaths"]
+
 # What stands between the salt and the value in a token, and what follows the initial in a mask.
 TOKEN_SEPARATOR = "|"
 MASK = "***"
@@ -16,3 +28,41 @@ def token(value: Column | str, salt: Column) -> Column:
 def masked(name: Column | str) -> Column:
     """The initial and a mask of fixed length, which hides the name's length; null if empty."""
     return F.when(F.length(name) > 0, F.concat(F.substring(name, 1, 1), F.lit(MASK)))
+
+
+def masked_json(text: Column, paths: NamePaths) -> Column:
+    """JSON text with the non-blank names at the paths masked, inside lists too; null stays null.
+
+    A misshapen value may hide a name, so text that stands in place of an object on a path is masked
+    as well, and so is all within an object in place of a name. Numbers elsewhere stay as written.
+    """
+
+    def rewritten(document: str | None) -> str | None:
+        if document is None:
+            return None
+        return _written(json.loads(document, parse_int=_Number, parse_float=_Number), paths)
+
+    @F.arrow_udf("STRING")
+    def mask(documents: pa.Array) -> pa.Array:
+        return pa.array((rewritten(document.as_py()) for document in documents), pa.string())
+
+    return mask(text)
+
+
+class _Number(str):
+    """A JSON number as its text."""
+
+
+def _written(value: object, paths: NamePaths | None) -> str:
+    """A parsed value as JSON again. ``paths`` is None where no name can follow."""
+    if isinstance(value, list):
+        return "[" + ",".join(_written(entry, paths) for entry in value) + "]"
+    if isinstance(value, dict):
+        fields = (
+            f"{_written(key, None)}:{_written(part, paths.get(key) if paths else paths)}"
+            for key, part in value.items()
+        )
+        return "{" + ",".join(fields) + "}"
+    if paths is not None and isinstance(value, str) and value.strip(" "):
+        value = value[0] + MASK
+    return str(value) if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)

@@ -5,24 +5,29 @@ point to one real match, which ``reidentification_risk`` measures.
 """
 
 import os
-from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from matchlake.frames import small_frame, union_all
-from matchlake.functions.masking import masked, token
+from matchlake.functions.masking import NamePaths, masked, masked_json, token
 from matchlake.functions.text import is_filled
 from matchlake.operators.facts import club_results
 from matchlake.schemas import SIDES
-
-Change = Callable[[Column], Column]
+from matchlake.sources.match_json import MATCH_FIELDS
 
 SALT_VARIABLE = "MASKING_SALT"
 
 _PUBLIC = ("season", "round_no", "match_date", "home_score", "away_score")
 
+# Where Bronze names people.
+_PERSONS: NamePaths = {
+    "coach": {side: {} for side in SIDES},
+    "goals_player": {side: {"player": {}} for side in SIDES},
+    "cards": {side: {"yellow": {"player": {}}, "red": {"player": {}}} for side in SIDES},
+}
+
 
 class MissingSalt(ValueError):
     """No masking salt was given."""
@@ -55,34 +60,20 @@ def mask_columns(rows: DataFrame, *columns: str) -> DataFrame:
 def mask_expired_names(bronze: DataFrame, first_clear_season: int) -> DataFrame:
     """Bronze with every non-blank player and coach of the earlier seasons masked.
 
-    Those rows also lose any ``match_json``, which repeats the names. All else stays as it is, null
+    The names are masked in any ``match_json`` too. All else stays as it is, unknown fields and null
     structs, lists and entries included.
     """
-
-    def hidden(name: Column) -> Column:
-        return F.when(is_filled(name), masked(name)).otherwise(name)
-
-    def within(fields: Sequence[str], change: Change) -> Change:
-        return lambda struct: reduce(
-            lambda changed, field: changed.withField(field, change(struct[field])), fields, struct
-        )
-
-    def players(entries: Column) -> Column:
-        return F.transform(entries, within(["player"], hidden))
-
-    changes = {
-        "coach": within(SIDES, hidden),
-        "goals_player": within(SIDES, players),
-        "cards": within(SIDES, within(["yellow", "red"], players)),
-        "match_json": lambda _: F.lit(None),
-    }
     expired = F.col("season") < first_clear_season
+    hidden = {
+        name: _masked_at(F.col(name), bronze.schema[name].dataType, paths)
+        for name, paths in _PERSONS.items()
+    }
+    if "match_json" in bronze.columns:
+        paths = {key: _PERSONS[name] for key, name in MATCH_FIELDS.items() if name in _PERSONS}
+        # Spark runs a Python function for every row, so only expired ones hand it their text.
+        hidden["match_json"] = masked_json(F.when(expired, F.col("match_json")), paths)
     return bronze.withColumns(
-        {
-            name: F.when(expired, change(F.col(name))).otherwise(F.col(name))
-            for name, change in changes.items()
-            if name in bronze.columns
-        }
+        {name: F.when(expired, value).otherwise(F.col(name)) for name, value in hidden.items()}
     )
 
 
@@ -139,3 +130,15 @@ def reidentification_risk(matches: DataFrame) -> DataFrame:
         F.expr("sum(if(size < 5, size, 0)) AS below_five"),
         F.max("size").alias("largest_group"),
     )
+
+
+def _masked_at(value: Column, kind: DataType, paths: NamePaths) -> Column:
+    """A nested value with the non-blank names at the paths masked."""
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda entry: _masked_at(entry, kind.elementType, paths))
+    if not paths:
+        return F.when(is_filled(value), masked(value)).otherwise(value)
+    changed = value
+    for field, rest in paths.items():
+        changed = changed.withField(field, _masked_at(value[field], kind[field].dataType, rest))
+    return changed

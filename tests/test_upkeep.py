@@ -11,7 +11,7 @@ from matchlake import schemas, storage
 from matchlake.__main__ import main
 from matchlake.frames import small_frame
 from matchlake.operators.privacy import mask_expired_names
-from matchlake.plans import backfills, controls, increments, layers
+from matchlake.plans import backfills, controls, increments, layers, retention
 from matchlake.plans.lake import DIMENSIONS, FACTS, MARTS
 from matchlake.queries import builds, silver
 from matchlake.scaling.concurrency import map_jobs
@@ -109,6 +109,27 @@ def test_masking_changes_nothing_but_expired_names(spark, hostile_dir):
     assert mask_expired_names(bronze, 2024).toArrow().to_pylist() == expected
 
 
+def test_a_purge_keeps_unknown_fields_and_masks_misshapen_names(lake):
+    def match(coach, scorer_name, booked):
+        return {
+            "coach": {"home": coach, "away": {"name": coach}, "licence": "Pro"},
+            "goalsPlayer": pair([{"player": scorer_name, "foot": "left"}, None], scorer_name),
+            "cards": pair({"red": [{"player": booked, "why": ["foul"]}, {"player": " "}]}, None),
+            "referee": {"name": 'Zé "Apito"\n', "video": True},
+            "price": 2.5,
+        }
+
+    text = json.dumps({"1": [match("Émile", "😀 Noa", '"Bo"')]}).replace("2.5", "2.50")
+    Path(lake.folder("landing"), "league-2010.json").write_text(text)
+    assert main(["refresh", "--root", lake.root]) == 0
+    unknown = rows_of(backfills.recover_unknown_fields(lake))
+    retention.purge_names(lake, 2025)
+
+    ((stored,),) = rows_of(lake.table("matches").read().where("season = 2010").select("match_json"))
+    assert json.loads(stored) == match("É***", "😀***", '"***') and '"price":2.50' in stored
+    assert rows_of(backfills.recover_unknown_fields(lake)) == unknown
+
+
 def test_unknown_fields_are_found_at_any_depth(lake):
     deep = "bottom"
     for _ in range(7):
