@@ -39,10 +39,8 @@ def players_of(events: DataFrame) -> DataFrame:
 
 def all_dimensions(bronze: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The players, clubs and stadiums from a single pass over Bronze, for when none is stored."""
-    # Each side gives a row per player, and one without a player that carries the stadium.
-    players = F.array_prepend(side_events()["player"], F.lit(None).cast("string"))
-    entries = both_sides(bronze).withColumn("player", F.explode(players))
-    names = entries.selectExpr(
+    # The rows without a player carry the stadium.
+    names = side_events(both_sides(bronze)).selectExpr(
         "player",
         "if(is_home, clubs.home, clubs.away) AS club",
         "if(player IS NULL, stadium, NULL) AS stadium",

@@ -116,24 +116,34 @@ def player_events(goals: DataFrame, cards: DataFrame) -> DataFrame:
 
 def player_events_of(bronze: DataFrame) -> DataFrame:
     """The rows of ``player_events`` from a single pass over Bronze."""
-    events = _keyed_sides(bronze).select("*", F.inline(side_events())).where(is_filled("player"))
+    events = side_events(_keyed_sides(bronze)).where(is_filled("player"))
     return events.select(*_EVENT, "minute_text", "colour", "position", "shirt_number")
 
 
-def side_events() -> Column:
-    """The goals and cards of the side that ``is_home`` stands for, as one list."""
-    goals = """flatten(transform(
-        if(is_home, goals_player.home, goals_player.away),
-        scorer -> transform(coalesce(scorer.gols, array()), minute_text -> struct(
-            scorer.player, minute_text, string(NULL) AS colour, string(NULL) AS position,
-            string(NULL) AS shirt_number))))"""
-    cards = (
-        f"""transform(if(is_home, cards.home.{colour}, cards.away.{colour}), card -> struct(
-                card.player, card.time AS minute_text, '{label}' AS colour, card.position,
-                card.number AS shirt_number))"""
-        for colour, label in {"yellow": labels.YELLOW, "red": labels.RED}.items()
+def side_events(sides: DataFrame) -> DataFrame:
+    """Each of Bronze's ``both_sides`` once per goal and card, and at least once with no ``player``.
+
+    A chain of generators stays in generated code, which one list built by lambdas would not.
+    """
+    lists = sides.selectExpr(
+        "*",
+        f"""inline(array(
+                struct(NULL, NULL, NULL),
+                struct(if(is_home, goals_player.home, goals_player.away), NULL, NULL),
+                struct(NULL, '{labels.YELLOW}', if(is_home, cards.home.yellow, cards.away.yellow)),
+                struct(NULL, '{labels.RED}', if(is_home, cards.home.red, cards.away.red))
+            )) AS (scorers, colour, shown)""",
+    )
+    entries = (
+        lists.selectExpr("*", "inline_outer(shown) AS (booked, position, shirt_number, booked_at)")
+        .selectExpr("*", "inline_outer(scorers) AS (scorer, minutes)")
+        .selectExpr("*", "posexplode_outer(minutes) AS (goal_no, scored_at)")
+    )
+    return entries.selectExpr(
+        "*",
+        "if(goal_no IS NULL, booked, scorer) AS player",
+        "coalesce(scored_at, booked_at) AS minute_text",
     )
-    return F.concat(*(F.expr(f"coalesce({events}, array())") for events in (goals, *cards)))
 
 
 def proper_matches(matches: DataFrame) -> DataFrame:

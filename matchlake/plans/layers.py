@@ -16,6 +16,7 @@ from matchlake.operators.cleansing import stamp_stage
 from matchlake.plans.lake import DIMENSIONS, FACTS, LAYER_OF, MARTS, PROTECTED, Lake
 from matchlake.scaling.concurrency import map_jobs
 from matchlake.scaling.scratch import scratch_scope
+from matchlake.session import session_settings
 from matchlake.sources import landing, season_files
 from matchlake.sources.tables import Table
 
@@ -46,7 +47,7 @@ RECIPES = {
 def build_bronze(lake: Lake) -> RowCounts:
     """Load all season files of the landing folder. Rejected files are listed in the quarantine."""
     delivery = landing.whole_folder(lake.spark, lake.folder("landing"))
-    with scratch_scope():
+    with scratch_scope(), session_settings(lake.spark, landing.PACK_BY_SIZE):
         count, rejected = store_delivery(delivery, lake.table("matches"))
         lake.side_table("quarantine", "season_files").overwrite(rejected.union(hidden_files(lake)))
     return {"matches": count}

@@ -16,6 +16,10 @@ from matchlake.functions.text import captured
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+# By default Spark weighs each file at 4 MB on top of its size. Every task then gets the same
+# number of small files, the first one all the biggest, and each writes a tiny file of its own.
+PACK_BY_SIZE = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 @dataclass(frozen=True)
 class Delivery:

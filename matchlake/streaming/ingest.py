@@ -53,7 +53,7 @@ def ingest_new_files(lake: Lake) -> layers.RowCounts:
     # Spark would otherwise spend a task on looking up each new file.
     cores = str(lake.spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    with session_settings(lake.spark, listing):
+    with session_settings(lake.spark, listing | landing.PACK_BY_SIZE):
         wait_for(start_ingest(lake))
     return {"matches": read_ingested(lake).where(F.col("batch") > max(before, default=-1)).count()}
 

@@ -2,11 +2,12 @@
 
 import hashlib
 import re
+from pathlib import Path
 
 import pytest
 
 from matchlake.frames import small_frame
-from matchlake.operators import dimensions, privacy
+from matchlake.operators import dimensions, facts, privacy
 from matchlake.plans import layers
 from matchlake.queries import leagues, matches, monitoring, players, silver
 from matchlake.scaling.scratch import materialize
@@ -14,7 +15,8 @@ from matchlake.session import session_settings
 from matchlake.sources import match_feed, season_files
 from matchlake.sources.inputs import read_input
 from matchlake.sources.tables import Table
-from tests.support import executed_plan
+from matchlake.streaming.ingest import ingest_new_files
+from tests.support import assert_same_rows, executed_plan
 
 
 @pytest.fixture
@@ -94,6 +96,23 @@ def test_bronze_is_scanned_no_more_than_needed(plan_of, monkeypatch, query, scan
     assert "".join(plans).count("raw_matches.parquet") == scans
 
 
+def test_one_pass_gives_the_goals_and_cards_without_lambdas(spark, hostile_dir):
+    bronze = silver.bronze(spark, hostile_dir)
+    events = facts.player_events_of(bronze)
+    apart = facts.player_events(facts.fact_goal(bronze), facts.fact_card(bronze))
+    assert_same_rows(events, apart.select(events.columns))
+    assert "lambdafunction" not in executed_plan(events)
+
+
+@pytest.mark.parametrize("load", [layers.build_bronze, ingest_new_files])
+def test_small_landed_files_are_packed_by_their_size(lake, load):
+    for league in range(400):
+        Path(lake.folder("landing"), f"league{league}-2024.json").write_text('{"1": [{}]}')
+    with session_settings(lake.spark, {"spark.sql.files.minPartitionNum": "2"}):
+        assert load(lake) == {"matches": 404}
+    assert len(lake.table("matches").read().inputFiles()) <= 3
+
+
 def test_filters_do_not_repeat_the_folding(plan_of):
     folds = plan_of(silver.dedup_matches).count("translate(")
     assert plan_of(leagues.clean_standings).count("translate(") == folds > 0
