@@ -10,8 +10,9 @@ with one anchor form a *passage*. Equal windows have equal anchors, so they meet
 passage whose anchor occurs nowhere else need not travel at all. Hashes only route the text: every
 match is found on the words themselves.
 
-A hot anchor is salted over several shards. Each of them reports its repeats, and hands the windows
-that come first there to a second set of shards, where they meet by their whole content.
+A hot anchor is salted over several *lanes*, each of a shard's size. Every lane reports its repeats,
+and hands the windows that come first there to a further set of shards, where they meet by their
+whole content. The lanes merge as in a tree, so no shard grows with the copies of a passage.
 """
 
 from collections.abc import Iterable, Iterator
@@ -49,8 +50,8 @@ def remove_repeats(
     of their text. ``shard_passages`` bounds the size of an index and does not affect the result.
     An empty table stays empty, and other columns stay unless they bear a result's name.
     """
-    if window < 1:
-        raise ValueError("A window has at least one word.")
+    if window < 1 or shard_passages < 2:
+        raise ValueError("A window has at least one word, and a shard at least two passages.")
     rows, content = pack(docs, document=document_key(id_column, text)), F.col("row")[text]
     texts = rows.select("document", or_empty(content).alias("text"))
     repeats = _repeats(texts, window, shard_passages)
@@ -72,15 +73,29 @@ def _repeats(texts: DataFrame, window: int, shard_passages: int) -> DataFrame:
     with scratch_scope():
         passages = _passages(texts, _routes(texts, window, shard_passages))
         found = settle(_search_shards(passages, window, shard_passages))
-        handed_on = found.where("text IS NOT NULL").selectExpr(
-            "xxhash64(text) AS route", "false AS salted", "document", "start", "text"
-        )
-        intervals = found.where("text IS NULL").union(
-            _search_shards(handed_on, window, shard_passages)
-        )
+        intervals = found.where("text IS NULL")
+        while not (firsts := found.where("text IS NOT NULL")).isEmpty():
+            passages = _in_fewer_lanes(firsts, shard_passages)
+            found = settle(_search_shards(passages, window, shard_passages))
+            intervals = intervals.union(found.where("text IS NULL"))
         return settle(_merged(intervals), folder)
 
 
+def _in_fewer_lanes(firsts: DataFrame, shard_passages: int) -> DataFrame:
+    """Route handed-on windows, of which each lane has sent one copy at most."""
+    merged = firsts.withColumn("lanes", _lanes(F.col("lanes"), shard_passages))
+    return merged.select(_route("text", F.col("lanes")), "lanes", "document", "start", "text")
+
+
+def _lanes(copies: Column, shard_passages: int) -> Column:
+    return F.ceil(copies / shard_passages).cast("int")
+
+
+def _route(content: str, lanes: Column) -> Column:
+    """The number of lanes salts the choice of one, so that each level deals its rows afresh."""
+    return F.xxhash64(content, F.pmod(F.xxhash64(lanes, "document", "start"), lanes)).alias("route")
+
+
 def _routes(texts: DataFrame, window: int, shard_passages: int) -> DataFrame:
     """For each document, the ``cuts`` of its passages that can repeat, and where they go."""
 
@@ -92,9 +107,8 @@ def _routes(texts: DataFrame, window: int, shard_passages: int) -> DataFrame:
     with scratch_scope():
         anchored = materialize(texts.mapInArrow(anchor, _located(texts, "anchor BIGINT")))
         shared = settle(anchored.groupBy("anchor").count().where("count > 1"))
-        lanes = F.ceil(F.col("count") / shard_passages)
-        route = F.xxhash64("anchor", F.pmod(F.xxhash64("document", "start"), lanes))
-        cut = F.struct(route.alias("route"), (lanes > 1).alias("salted"), "start", "end")
+        lanes = _lanes(F.col("count"), shard_passages)
+        cut = F.struct(_route("anchor", lanes), lanes.alias("lanes"), "start", "end")
         routed = anchored.join(shared, "anchor").groupBy("document")
         return settle(routed.agg(F.collect_set(cut).alias("cuts")), folder)
 
@@ -118,7 +132,7 @@ def _search_shards(passages: DataFrame, window: int, shard_passages: int) -> Dat
             yield from _search(_in_corpus_order(shard), window)
 
     ordered = passages.repartition("route").sortWithinPartitions("route")
-    return ordered.mapInArrow(search, _located(passages, "text STRING"))
+    return ordered.mapInArrow(search, _located(passages, "text STRING, lanes INT"))
 
 
 def _located(rows: DataFrame, value: str) -> str:
@@ -196,13 +210,16 @@ def _search(shard: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     extended = np.diff(end - matched, append=-1) == 0
     repeat = np.flatnonzero((matched >= window) & ~extended)
     repeats = _intervals(shard, passage[repeat], (stop - matched)[repeat], stop[repeat])
-    yield repeats.append_column("text", pa.nulls(len(repeat), pa.string()))
+    repeats = repeats.append_column("text", pa.nulls(len(repeat), pa.string()))
+    yield repeats.append_column("lanes", pa.nulls(len(repeat), pa.int32()))
 
-    new = np.flatnonzero((matched < window) & shard["salted"].to_numpy(False)[passage])
+    lanes = shard["lanes"].to_numpy()[passage]
+    new = np.flatnonzero((matched < window) & (lanes > 1))
     new_words = split.values.take((first[new, None] + np.arange(window)).ravel()).cast(pa.binary())
     new_texts = pc.binary_join(arrays.lists(np.arange(len(new) + 1) * window, new_words), b" ")
     handed_on = _intervals(shard, passage[new], stop[new] - window, stop[new])
-    yield handed_on.append_column("text", new_texts.view(pa.string()))
+    handed_on = handed_on.append_column("text", new_texts.view(pa.string()))
+    yield handed_on.append_column("lanes", lanes[new])
 
 
 def _index(texts: pa.Array, numbers: np.ndarray, offsets: np.ndarray) -> FMIndex:

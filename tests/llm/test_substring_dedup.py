@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchlake.frames import small_frame
+from matchlake.llm import substring_dedup
 from matchlake.llm.fm_index import FMIndex
 from matchlake.llm.substring_dedup import remove_repeats
 from tests.llm import corpus
@@ -61,6 +62,20 @@ def test_matches_brute_force_with_and_without_salting(spark, window, shard_passa
     assert_same_rows(cleaned.drop("text", "spans"), brute_force(texts, window))
 
 
+def test_no_shard_grows_with_the_copies_of_a_passage(spark, monkeypatch):
+    largest, search_shards = [], substring_dedup._search_shards
+
+    def record(passages, *settings):
+        largest.append(max(count for _, count in passages.groupBy("route").count().collect()))
+        return search_shards(passages, *settings)
+
+    monkeypatch.setattr(substring_dedup, "_search_shards", record)
+    texts = [f"own{number} all of them say this" for number in range(3000)]
+    cleaned = remove_repeats(corpus.documents(spark, texts), window=5, shard_passages=16)
+    assert_same_rows(cleaned.drop("text", "spans"), brute_force(texts, 5))
+    assert max(largest) <= 3 * 16
+
+
 def test_spans_with_null_and_repeated_ids(spark):
     rows = [(None, "a b c x"), (2, "a b c d e"), (2, "a b c d e"), (3, "y a b c z c d e")]
     docs = corpus.with_clashing_columns(small_frame(spark, rows, corpus.DOCS))
