@@ -9,8 +9,12 @@ ahead than that and the margin also holds any special token. So the whole text s
 the boundary. The pre-tokenizer does not look back and merges stay inside pre-tokens, so from there
 on the second chunk is right too. If the overlap has no such boundary, as inside one very long word,
 it is widened until it has one or reaches the end of the text.
+
+A text that fits one chunk needs no offsets. Where the tokenizer's definition shows that words are
+encoded independently, each task remembers the counts of the words in such texts.
 """
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from matchlake import storage
 from matchlake.llm.columns import decodable
@@ -27,6 +32,42 @@ from matchlake.llm.rows import pack, unpack
 # More characters than a pre-tokenizer pattern looks beyond the end of its match.
 _LOOKAHEAD = 8
 
+_WORD_END = re.compile(r"(?<=\S)(?= )")
+# These bound the memory of remembered counts; other words are encoded each time.
+_REMEMBERED_WORDS = 300_000
+_REMEMBERED_CHARACTERS = 32
+
+
+class ChunkCounter(dict):
+    """Counts the tokens of single chunks, and holds the counts of the words met so far.
+
+    No match of the byte-level pattern runs from a visible character on into a space, and none looks
+    back. A cut there changes no token, unless a normalizer or an added token reaches across it.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        self._by_word = (
+            tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(" " in token.content or token.rstrip for token in added)
+        )
+
+    def count(self, text: str) -> int:
+        """The number of tokens in the text."""
+        return sum(map(self.__getitem__, _WORD_END.split(text) if self._by_word else [text]))
+
+    def __missing__(self, piece: str) -> int:
+        tokens = len(self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0])
+        if len(piece) <= _REMEMBERED_CHARACTERS:
+            if len(self) >= _REMEMBERED_WORDS:
+                self.clear()
+            self[piece] = tokens
+        return tokens
+
 
 @dataclass(frozen=True)
 class _Chunk:
@@ -76,9 +117,10 @@ def count_tokens(
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        counter = ChunkCounter(tokenizer)
         for texts in batches:
             counts = [
-                spliced_count(tokenizer, text.as_py(), chunk_characters, overlap) for text in texts
+                spliced_count(counter, text.as_py(), chunk_characters, overlap) for text in texts
             ]
             yield pa.array(counts, pa.struct({"tokens": pa.int64(), "chunks": pa.int64()}))
 
@@ -87,11 +129,12 @@ def count_tokens(
 
 
 def spliced_count(
-    tokenizer: Tokenizer, text: str, chunk_characters: int, overlap: int
+    counter: ChunkCounter, text: str, chunk_characters: int, overlap: int
 ) -> tuple[int, int]:
     """The number of tokens in one text, and the number of chunks that gave them."""
     if len(text) <= chunk_characters + overlap:
-        return len(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]), 1
+        return counter.count(text), 1
+    tokenizer = counter.tokenizer
 
     def encode(start: int, end: int) -> _Chunk:
         return _Chunk(start, end, tokenizer.encode(text[start:end], add_special_tokens=False))

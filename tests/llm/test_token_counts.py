@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from matchlake.llm.token_counts import count_tokens, spliced_count
+from matchlake.llm.token_counts import ChunkCounter, count_tokens, spliced_count
 from tests.llm import corpus
 from tests.support import assert_same_rows
 
@@ -32,13 +32,30 @@ def tokenizer(name: str = "byte_bpe_50k.json") -> Tokenizer:
 @given(st.integers(), st.integers(1, 70), st.integers(0, 90))
 def test_spliced_counts_equal_whole_counts(name, seed, overlap, beyond):
     text = "".join(random.Random(seed).choices(PIECES, k=80))
-    tokens, _ = spliced_count(tokenizer(name), text, overlap + beyond, overlap)
+    tokens, _ = spliced_count(ChunkCounter(tokenizer(name)), text, overlap + beyond, overlap)
     assert tokens == len(tokenizer(name).encode(text, add_special_tokens=False))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_remembered_counts_equal_whole_counts(name):
+    rng, counter = random.Random(3), ChunkCounter(tokenizer(name))
+    pieces = [*PIECES, *" " * 12, *"\x00\x1c\x85\u1680\u180e\u2003\u200b\u2028\u3000\ufeff"]
+    for _ in range(3000):
+        text = "".join(rng.choices(pieces, k=rng.randrange(12)))
+        assert counter.count(text) == len(tokenizer(name).encode(text, add_special_tokens=False))
+
+
+@pytest.mark.parametrize("added", [AddedToken("two words"), AddedToken("two", rstrip=True)])
+def test_an_added_token_may_reach_across_a_space(added):
+    extended = Tokenizer.from_file(tokenizer_path())
+    extended.add_tokens([added])
+    text = "just two words, or two   more"
+    assert ChunkCounter(extended).count(text) == len(extended.encode(text))
+
+
 def test_the_overlap_widens_past_a_long_word():
     text = "some words " * 18 + "ab" * 700 + " more words" * 60
-    tokens, chunks = spliced_count(tokenizer(), text, 200, 64)
+    tokens, chunks = spliced_count(ChunkCounter(tokenizer()), text, 200, 64)
     assert tokens == len(tokenizer().encode(text))
     assert 1 < chunks < len(text) // 200
 
