@@ -30,5 +30,15 @@ def player_key(player: Column | str, club: Column | str) -> Column:
     return F.md5(F.concat_ws(_SEPARATOR, _comparable(player), _comparable(club)))
 
 
+def packed(key: Column | str) -> Column:
+    """A hash key as bytes, in the same order. Shuffles do not compress its hexadecimal digits."""
+    return F.to_binary(key, F.lit("hex"))
+
+
+def unpacked(key: Column | str) -> Column:
+    """A ``packed`` key as text again."""
+    return F.lower(F.hex(key))
+
+
 def _comparable(name: Column | str) -> Column:
     return F.upper(F.trim(name))

@@ -8,23 +8,26 @@ club, and to the spell that it can have transferred to. From the surest to the w
 3. takes a full name and its shirt to another league by the next season;
 4. takes a full name to another league within a season.
 
-Spells meet only in blocks of one kind of transfer, name and pair of seasons, and each block is
-reduced by an aggregate. It gives a link only if that is the one pair it allows, and if neither
+Spells meet only in blocks of one kind of transfer, name and pair of seasons, whose two sides are
+reduced by an aggregate. A block gives a link only if that is the one pair it allows, and if neither
 spell has a closer or surer one. So namesakes elsewhere never touch a transfer inside a league.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.functions.keys import packed, unpacked
 from matchlake.functions.numbers import whole_number
+from matchlake.functions.text import fold_name
 from matchlake.operators.spellings import spelling_groups
-from matchlake.scaling import windows
 from matchlake.scaling.components import with_component
+from matchlake.scaling.hot_groups import within_groups
 from matchlake.scaling.joins import latest, lookup
 from matchlake.scaling.scratch import materialize
+from matchlake.scaling.sizes import gathered
 
+_WRITTEN = ("player", "club")
 _AT_CLUB = ("standard_name", "standard_club")
-_STINT = (*_AT_CLUB, "season")
 _TWO_WORDS = r"\P{Z}\p{Z}+\P{Z}"
 
 
@@ -37,25 +40,19 @@ def resolve_players(events: DataFrame, max_absence: int = 6, max_gap_abroad: int
     that name in its competition at the time, if there is one. A placeholder such as '-' names
     nobody, so its rows stay with a null id.
     """
-    written = ("player", "club", "season")
-    mentions = materialize(
-        events.groupBy(*written, "competition", "shirt_number").agg(
-            F.count("*").alias("occurrences"), F.count("colour").alias("cards")
-        )
+    counted = events.groupBy(*_WRITTEN, "season", "competition", "shirt_number").agg(
+        F.count("*").alias("occurrences"), F.count("colour").alias("cards")
     )
-    mentions = _standardize(mentions, "club", "standard_club")
-    mentions = materialize(_standardize(mentions, "player", "standard_name", "standard_club"))
-    totals = mentions.groupBy(*written, "standard_name", "standard_club").agg(
-        F.min("competition").alias("league"),
-        F.expr("sum(occurrences - cards) AS goals"),
-        F.sum("cards").alias("cards"),
-    )
-    spells = materialize(_spells(mentions.dropna(subset=_AT_CLUB)))
-    links = _returns(spells, max_absence).union(_transfers(spells, max_absence, max_gap_abroad))
-    linked = with_component(spells, "spell", links.repartition("standard_name"), "career")
-    careers = materialize(windows.group_values(linked, ["career"], {"player_uid": F.min("spell")}))
-    return _with_player_uid(totals, careers).select(
-        "player_uid", *written, *_AT_CLUB, "goals", "cards"
+    # Stored in this order, a club's mentions pack tightly here and in the shuffles that follow.
+    mentions = materialize(counted.sortWithinPartitions("club", "player", "season"))
+    clubs = materialize(_standard_forms(mentions, "club", "standard_club"))
+    records = materialize(lookup(_records(mentions), clubs, ["club"]))
+    names = _standard_forms(records, "player", "standard_name", "standard_club")
+    records = materialize(lookup(records, names, ["player"]))
+    spells = materialize(_spells(records, _usual_leagues(mentions, clubs)))
+    careers = materialize(_careers(spells, max_absence, max_gap_abroad))
+    return _with_player_uid(records, careers).select(
+        "player_uid", *_WRITTEN, "season", *_AT_CLUB, "goals", "cards"
     )
 
 
@@ -66,39 +63,79 @@ def player_careers(resolved: DataFrame) -> DataFrame:
     return players.agg(
         F.min("season").alias("first_season"),
         F.max("season").alias("last_season"),
-        F.count_distinct("standard_club").alias("clubs"),
+        F.expr("bigint(size(collect_set(standard_club))) AS clubs"),
         F.max(known_club)["standard_club"].alias("latest_club"),
         F.sum("goals").alias("goals"),
         F.sum("cards").alias("cards"),
     )
 
 
-def _standardize(mentions: DataFrame, column: str, standard: str, *scope: str) -> DataFrame:
-    counts = mentions.groupBy(F.col(column).alias("raw_name"), *scope)
+def _standard_forms(rows: DataFrame, column: str, standard: str, *scope: str) -> DataFrame:
+    counts = rows.groupBy(F.col(column).alias("raw_name"), *scope)
     groups = spelling_groups(counts.agg(F.sum("occurrences").alias("occurrences")), scope)
-    table = groups.selectExpr(f"raw_name AS {column}", f"standard_name AS {standard}")
-    return lookup(mentions, table, [column])
+    return groups.selectExpr(f"raw_name AS {column}", f"standard_name AS {standard}")
+
+
+def _records(mentions: DataFrame) -> DataFrame:
+    """One row per player and club as written, with one entry per season and one per shirt."""
+    mentions = gathered(mentions, *_WRITTEN)
+    totals = mentions.groupBy(*_WRITTEN, "season").agg(
+        F.min("competition").alias("league"),
+        F.expr("sum(occurrences - cards) AS goals"),
+        F.sum("cards").alias("cards"),
+    )
+    seasons = totals.groupBy(*_WRITTEN).agg(
+        F.expr("sum(goals + cards) AS occurrences"),
+        F.expr("collect_list(struct(season, league, goals, cards)) AS totals"),
+    )
+    worn = mentions.withColumn("shirt", whole_number("shirt_number")).dropna(subset="shirt")
+    weights = worn.groupBy(*_WRITTEN, "shirt").agg(F.sum("occurrences").alias("weight"))
+    shirts = weights.groupBy(*_WRITTEN).agg(F.expr("collect_list(struct(shirt, weight)) AS shirts"))
+    return seasons.join(shirts, list(_WRITTEN), "left")
 
 
-def _spells(mentions: DataFrame) -> DataFrame:
+def _usual_leagues(mentions: DataFrame, clubs: DataFrame) -> DataFrame:
+    """The competition in which each club's named players are mentioned most."""
+    named = mentions.where(fold_name(F.col("player")) != "").dropna(subset="competition")
+    weight = F.sum("occurrences").alias("occurrences")
+    spelled = named.groupBy("club", F.col("competition").alias("league")).agg(weight)
+    weights = spelled.join(clubs, "club").groupBy("standard_club", "league").agg(weight)
+    return latest(weights, ["standard_club"], ["occurrences"]).drop("occurrences")
+
+
+def _spells(records: DataFrame, leagues: DataFrame) -> DataFrame:
     """Each spell with its seasons, the name's usual shirt there, and the club's usual league."""
-    described = mentions.withColumns(
-        {"league": F.col("competition"), "shirt": whole_number("shirt_number")}
+    named = records.dropna(subset=_AT_CLUB).select(*_AT_CLUB, "totals.season", "shirts")
+    spellings = gathered(named, *_AT_CLUB).groupBy(*_AT_CLUB)
+    stays = spellings.agg(
+        F.expr("sort_array(array_compact(array_distinct(flatten(collect_set(season))))) seasons"),
+        F.expr("flatten(collect_list(shirts)) AS shirts"),
     )
-    stays = mentions.groupBy(*_AT_CLUB).agg(F.expr("sort_array(collect_set(season)) AS seasons"))
-    for value, keys in {"league": ["standard_club"], "shirt": _AT_CLUB}.items():
-        counts = described.dropna(subset=value).groupBy(*keys, value)
-        usual = latest(counts.agg(F.sum("occurrences").alias("weight")), keys, ["weight"])
-        stays = lookup(stays, usual.drop("weight"), keys)
     spells = stays.selectExpr(
         *_AT_CLUB,
-        "league",
-        "shirt",
+        """array_max(transform(array_distinct(shirts.shirt), number -> struct(
+               aggregate(shirts, 0L, (n, worn) -> n + if(worn.shirt = number, worn.weight, 0)),
+               number AS shirt))).shirt AS shirt""",
         """inline(arrays_zip(filter(seasons, season -> NOT array_contains(seasons, season - 1)),
                              filter(seasons, season -> NOT array_contains(seasons, season + 1))))
            AS (since, until)""",
     )
-    return spells.withColumn("spell", F.md5(F.to_json(F.struct(*_AT_CLUB, "since"))))
+    return lookup(spells, leagues, ["standard_club"])
+
+
+def _careers(spells: DataFrame, max_absence: int, max_gap_abroad: int) -> DataFrame:
+    """Each spell with its ``uid``, the smallest key among the spells that it is linked with."""
+    key = packed(F.md5(F.to_json(F.struct(*_AT_CLUB, "since"))))
+
+    def links_of(namesakes: DataFrame) -> DataFrame:
+        keyed = namesakes.withColumn("spell", key)
+        return _returns(keyed, max_absence).union(_transfers(keyed, max_absence, max_gap_abroad))
+
+    links = within_groups(spells, ["standard_name"], links_of).repartition("standard_name")
+    linked = with_component(spells.withColumn("spell", key), "spell", links, "career")
+    # A block gives one link at most, so the calendar and the shirts bound a career.
+    uid = F.min(key).over(Window.partitionBy("career")).alias("uid")
+    return gathered(linked, "career").select(*_AT_CLUB, "league", "since", "until", uid)
 
 
 def _returns(spells: DataFrame, max_absence: int) -> DataFrame:
@@ -120,16 +157,23 @@ def _transfers(spells: DataFrame, max_absence: int, max_gap_abroad: int) -> Data
                 (4, NULL AS league, NULL AS shirt, 0, is_full IS TRUE)
             )) AS (kind, league, shirt, max_gap, applies)""",
     )
-    gaps = kinds.where("applies").selectExpr("*", "explode(sequence(0, max_gap)) AS gap")
-    ends = gaps.selectExpr(
-        "*", "stack(2, own.until, own, NULL, own.since - gap, NULL, own) AS (season, a, b)"
+    ends = kinds.where("applies").selectExpr(
+        "*", "stack(2, own.until, own, NULL, own.since, NULL, own) AS (season, a, b)"
     )
     # A spell of one season both ends and starts in it, so a block with one pair has up to two each.
-    members = (F.expr(f"array_distinct(array(min({end}), max({end}))) AS {end}") for end in "ab")
-    blocks = ends.groupBy("standard_name", "kind", "league", "shirt", "season", "gap").agg(
-        *members, F.expr("count(a) IN (1, 2) AND count(b) IN (1, 2) AS is_small")
+    members = (
+        f"if(count({end}) IN (1, 2), array_distinct(array(min({end}), max({end}))), NULL) AS {end}"
+        for end in "ab"
+    )
+    route = ("standard_name", "kind", "league", "shirt", "max_gap")
+    sides = ends.groupBy(*route, "season").agg(*map(F.expr, members))
+    calendars = sides.groupBy(*route).agg(
+        F.collect_list("a").alias("leavers"), F.collect_list("b").alias("joiners")
+    )
+    blocks = calendars.selectExpr("*", "explode(leavers) AS a").selectExpr(
+        "*", "explode(filter(joiners, new -> new[0].since - a[0].until BETWEEN 0 AND max_gap)) AS b"
     )
-    pairs = blocks.where("is_small").selectExpr(
+    pairs = blocks.withColumn("gap", F.expr("b[0].since - a[0].until")).selectExpr(
         "standard_name",
         "struct(kind > 2, gap, kind) AS doubt",
         """flatten(transform(a, old -> transform(
@@ -137,16 +181,31 @@ def _transfers(spells: DataFrame, max_absence: int, max_gap_abroad: int) -> Data
     )
     links = pairs.where("size(pairs) = 1").selectExpr("standard_name", "doubt", "inline(pairs)")
     # A spell is in one block per kind and gap, which bounds these windows.
-    best = {f"best_{end}": F.min("doubt").over(Window.partitionBy(end)) for end in "ab"}
+    best = {
+        f"best_{end}": F.min("doubt").over(Window.partitionBy("standard_name", end)) for end in "ab"
+    }
     return links.withColumns(best).where("doubt = best_a AND doubt = best_b").drop("doubt", *best)
 
 
-def _with_player_uid(totals: DataFrame, careers: DataFrame) -> DataFrame:
-    season = F.expr("explode(sequence(since, until)) AS season")
-    stints = careers.select(*_AT_CLUB, season, "player_uid")
-    around = careers.selectExpr("*", "explode(sequence(since - 1, until + 1)) AS season")
+def _with_player_uid(records: DataFrame, careers: DataFrame) -> DataFrame:
+    """Each season of the records with the id of its spell, or else as ``_with_league_uid`` does."""
+    at_club = gathered(careers, *_AT_CLUB).groupBy(*_AT_CLUB)
+    stays = at_club.agg(F.expr("collect_list(struct(since, until, uid)) AS spells"))
+    columns = (*_WRITTEN, *_AT_CLUB, F.inline("totals"))
+    seasons = records.join(stays, list(_AT_CLUB), "left").select(*columns, "spells")
+    uid = F.expr("get(filter(spells, spell -> season BETWEEN spell.since AND spell.until), 0).uid")
+    is_stray = F.expr("standard_name IS NOT NULL AND (standard_club IS NULL OR season IS NULL)")
+    placed = seasons.where(~is_stray).withColumn("player_uid", unpacked(uid)).drop("spells")
+    return placed.unionByName(_with_league_uid(records.select(*columns).where(is_stray), careers))
+
+
+def _with_league_uid(strays: DataFrame, careers: DataFrame) -> DataFrame:
+    """Give mentions without a spell the id of their league's only namesake then, or a new one."""
     in_league = ("standard_name", "league", "season")
-    only = F.expr("if(min(player_uid) = max(player_uid), min(player_uid), NULL) AS only_uid")
-    found = lookup(lookup(totals, stints, _STINT), around.groupBy(*in_league).agg(only), in_league)
-    stranger = F.when(F.isnotnull("standard_name"), F.md5(F.to_json(F.struct(*in_league))))
-    return found.withColumn("player_uid", F.coalesce("player_uid", "only_uid", stranger))
+    wanted = in_league[:2]
+    namesakes = lookup(careers, strays.select(*wanted).distinct(), wanted, "left_semi")
+    around = namesakes.selectExpr("*", "explode(sequence(since - 1, until + 1)) AS season")
+    only = F.expr("if(min(uid) = max(uid), min(uid), NULL) AS uid")
+    found = lookup(strays, around.groupBy(*in_league).agg(only), in_league)
+    stranger = F.md5(F.to_json(F.struct(*in_league)))
+    return found.withColumn("player_uid", F.coalesce(unpacked("uid"), stranger)).drop("uid")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.scaling.joins import lookup
 from matchlake.scaling.scratch import materialize, reusable
-from matchlake.scaling.sizes import fits_one_task
+from matchlake.scaling.sizes import fits_one_task, gathered
 
 GROUP_ROWS_SETTING = "spark.matchlake.maxGroupRows"
 DEFAULT_GROUP_ROWS = 5_000_000
@@ -38,3 +38,17 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Pla
     return ordinary(lookup(rows, hot_keys, keys, "left_anti")).unionByName(
         hot(lookup(rows, hot_keys, keys, "left_semi"))
     )
+
+
+def within_groups(
+    rows: DataFrame, keys: Sequence[str], plan: Plan, hot: Plan | None = None
+) -> DataFrame:
+    """Apply a plan that never looks across groups, shuffling ordinary groups once for all of it.
+
+    Hot groups are not brought together. They take the same plan, unless ``hot`` gives another.
+    """
+
+    def ordinary(groups: DataFrame) -> DataFrame:
+        return plan(gathered(groups, *keys) if keys else groups)
+
+    return by_group_size(rows, keys, ordinary, hot or plan)

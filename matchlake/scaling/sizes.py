@@ -5,6 +5,11 @@ from pyspark.sql import DataFrame
 TASK_BYTES_SETTING = "spark.matchlake.taskBytes"
 DEFAULT_TASK_BYTES = 256 * 1024 * 1024
 
+# Narrow rows take over a hundred times their stored size while a task sorts and groups them.
+PART_BYTES_SETTING = "spark.matchlake.partBytes"
+DEFAULT_PART_BYTES = 2 * 1024 * 1024
+
+_MAX_PARTS = 20_000
 _MIN_PARTITION_BYTES = 1024 * 1024
 
 # By default Spark does not cut files into smaller pieces than this.
@@ -34,6 +39,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows
 
 
+def gathered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring each group of stored rows into one task, with more tasks the more rows there are.
+
+    Windows and aggregates within the groups then need no shuffle. Left alone, Spark sizes tasks by
+    their compressed bytes, which says little about the memory that their rows take.
+    """
+    spark = rows.sparkSession
+    parts = input_bytes(rows) // int(spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+    if parts <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(min(parts, max(_MAX_PARTS, shuffle_partitions(rows))), *keys)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -80,6 +80,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """Run the query and return the rows, or another metric, of each shuffle from the last one."""
+
+    def below(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = [node.metrics().apply(metric).value()] if node.nodeName() == "Exchange" else []
+        children = node.children()
+        return own + [figure for n in range(children.size()) for figure in below(children.apply(n))]
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def file_states(folder) -> dict[str, int]:
     """The modification time of every file below a local folder."""
     paths = Path(folder).rglob("*")

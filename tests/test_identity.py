@@ -8,7 +8,7 @@ from matchlake.frames import small_frame
 from matchlake.operators import identity
 from matchlake.queries import players
 from matchlake.scaling.scratch import materialize
-from tests.support import stated
+from tests.support import shuffles, stated
 
 # Each person's mentions as (name, club, season, competition, shirt). One without a shirt is a goal.
 PEOPLE = {
@@ -87,3 +87,28 @@ def test_on_sample_data_nothing_is_lost_and_a_player_keeps_one_position(spark, d
             positions[uid].add(event["position"])
     assert sum(len(seen) > 1 for seen in positions.values()) < 0.005 * len(positions)
     assert len(set(uid_of.values())) < 0.7 * len({key[:2] for key in uid_of})
+
+
+def test_a_spell_is_not_shuffled_once_per_season_of_absence(spark, monkeypatch):
+    moved = []
+
+    def record(rows):
+        moved.extend(shuffles(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(identity, "materialize", record)
+    events = spark.range(200).selectExpr(
+        "concat('Rui ', md5(string(id div 2))) AS player",
+        "concat('C', id % 2) AS club",
+        "2000 + 20 * (id % 2) AS season",
+        "'north' AS competition",
+        "'9' AS shirt_number",
+        "'AMARELO' AS colour",
+    )
+    found = record(identity.resolve_players(events, max_absence=20))
+    assert found.select("player_uid").distinct().count() == 100
+    assert max(moved) == 200
+
+
+def test_careers_take_one_shuffle(resolved):
+    assert len(shuffles(identity.player_careers(resolved))) == 1
