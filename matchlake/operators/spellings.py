@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.text import fold_name
 from matchlake.scaling import windows
 from matchlake.scaling.components import with_component
+from matchlake.scaling.hot_groups import within_groups
 from matchlake.scaling.scratch import materialize
 from matchlake.scaling.sizes import spread
 
@@ -65,13 +66,28 @@ def _with_similar_name(names: DataFrame, scope: Sequence[str]) -> DataFrame:
     One edit leaves either the first or the last half of the shorter name as it is.
     """
     long_enough = names.where(F.length("folded") >= MIN_TYPO_LENGTH).select(*scope, "folded")
-    sized = long_enough.distinct().selectExpr(
-        "*", "explode(array(length(folded) - 1, length(folded))) AS shorter"
-    )
-    halves = sized.selectExpr(
-        "*",
-        """posexplode(array(left(folded, shorter div 2), right(folded, shorter div 2)))
-           AS (side, half)""",
-    )
-    shared = windows.group_values(halves, [*scope, "shorter", "side", "half"], {"n": F.count("*")})
-    return shared.where("n > 1").select(*scope, "folded").distinct()
+    same_half = [*scope, "shorter", "side", "half"]
+
+    def halves(group: DataFrame) -> DataFrame:
+        sized = group.distinct().selectExpr(
+            "*", "explode(array(length(folded) - 1, length(folded))) AS shorter"
+        )
+        return sized.selectExpr(
+            "*",
+            """posexplode(array(left(folded, shorter div 2), right(folded, shorter div 2)))
+               AS (side, half)""",
+        )
+
+    def sharing(counted: DataFrame) -> DataFrame:
+        return counted.where("n > 1").select(*scope, "folded").distinct()
+
+    def in_one_task(group: DataFrame) -> DataFrame:
+        count = F.count("*").over(Window.partitionBy(*same_half))
+        return sharing(halves(group).withColumn("n", count))
+
+    def across_tasks(group: DataFrame) -> DataFrame:
+        return sharing(windows.group_values(halves(group), same_half, {"n": F.count("*")}))
+
+    if scope:
+        return within_groups(long_enough, scope, in_one_task, across_tasks)
+    return across_tasks(long_enough)
