@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are designed for."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Per session and settings: how many blocks use them, and what undoes them.
+_SHARED: dict[tuple, tuple[int, ExitStack]] = {}
+_SHARED_LOCK = threading.Lock()
+
 
 def build_session(
     app_name: str = "matchlake", settings: Mapping[str, str] | None = None
@@ -48,3 +53,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def shared_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``session_settings`` for blocks that overlap in threads: the last one out undoes them."""
+    key = (spark._jsparkSession, *settings.items())
+    with _SHARED_LOCK:
+        users, undo = _SHARED.get(key, (0, ExitStack()))
+        if not users:
+            undo.enter_context(session_settings(spark, settings))
+        _SHARED[key] = users + 1, undo
+    try:
+        yield
+    finally:
+        with _SHARED_LOCK:
+            users, undo = _SHARED.pop(key)
+            if users > 1:
+                _SHARED[key] = users - 1, undo
+            else:
+                undo.close()

@@ -13,6 +13,7 @@ from matchlake.frames import small_frame
 from matchlake.scaling.concurrency import map_jobs
 from matchlake.scaling.joins import lookup
 from matchlake.scaling.scratch import materialize, scratch_scope
+from matchlake.session import shared_settings
 
 Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -23,6 +24,10 @@ _PENDING = "pending"
 # The only partition of a table that has no partition column.
 _WHOLE_COLUMN, _WHOLE = "table_rows", "all"
 
+# Spark sorts all rows by partition before it writes them, even if there is only one. With a writer
+# to spare, a task streams its rows to the file, and sorts only once it meets a second partition.
+_STREAMED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -149,7 +154,8 @@ class Table:
         written = Observation()
         watched = rows.observe(written, F.count("*").alias("rows"), self._partitions())
         column = self.partition_by or _WHOLE_COLUMN
-        watched.write.save(self.path, self.format, mode, column, partitionOverwriteMode=scope)
+        with shared_settings(rows.sparkSession, _STREAMED_WRITES):
+            watched.write.save(self.path, self.format, mode, column, partitionOverwriteMode=scope)
         figures = written.get
         _LOG.info("Wrote %d rows to %s", figures["rows"], self.path)
         return figures

@@ -1,6 +1,12 @@
 """How much the jobs shuffle, buffer and store, on made-up names and matches."""
 
+import time
+
+import pyarrow as pa
+
 from matchlake.operators import spellings
+from matchlake.session import shared_settings
+from matchlake.sources.tables import Table
 from tests.support import rows_of, shuffles
 
 
@@ -20,3 +26,27 @@ def test_typos_are_found_in_hot_and_ordinary_scopes(spark, at_scale):
         "id < 2 AS club", "concat(upper(md5(string(id div 2))), id % 2) AS folded"
     )
     assert spellings.typo_links(names, ["club"]).where("a != b").distinct().count() == 20
+
+
+def test_a_table_is_written_while_its_rows_still_arrive(spark, tmp_path):
+    def rows(_):
+        for _ in range(20):
+            yield pa.record_batch({"open_files": pa.array([0] * 20_000, pa.int64())})
+        deadline = time.monotonic() + 10
+        while not (files := list(tmp_path.rglob("*.parquet"))) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        yield pa.record_batch({"open_files": [len(files)]})
+
+    table = Table(spark, str(tmp_path / "table"))
+    table.overwrite(spark.range(1, numPartitions=1).mapInArrow(rows, "open_files BIGINT"))
+    assert rows_of(table.read().selectExpr("count(*)", "max(open_files)")) == [(400_001, 1)]
+
+
+def test_shared_settings_last_until_the_last_block_ends(spark):
+    name = "spark.matchlake.example"
+    first, second = (shared_settings(spark, {name: "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "on"
+    assert spark.conf.get(name, None) is None
