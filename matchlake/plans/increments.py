@@ -135,7 +135,8 @@ def _running_totals(lake: Lake, name: str, fact: DataFrame, done: int, last: int
     resumed = done != _NO_BATCH
     if resumed and (held := table.read().select("last_batch").first()):
         done = held.last_batch
-    totals = mart.count(fact.where(F.col("batch") > done), fact.where(F.col("batch") <= done))
+    earlier = fact.where(F.col("batch") <= done) if resumed else fact.limit(0)
+    totals = mart.count(fact.where(F.col("batch") > done), earlier)
     if resumed:
         keys = [column for column in totals.columns if column in (*mart.key, *mart.detail)]
         sums = [F.sum(column).alias(column) for column in totals.columns if column not in keys]

@@ -5,8 +5,10 @@ import time
 import pyarrow as pa
 
 from matchlake.operators import spellings
+from matchlake.plans import increments
 from matchlake.session import shared_settings
 from matchlake.sources.tables import Table
+from matchlake.streaming.ingest import ingest_new_files
 from tests.support import rows_of, shuffles
 
 
@@ -50,3 +52,16 @@ def test_shared_settings_last_until_the_last_block_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name) == "on"
     assert spark.conf.get(name, None) is None
+
+
+def test_a_first_update_does_not_look_for_earlier_goals(lake, monkeypatch):
+    plans, overwrite = {}, Table.overwrite
+
+    def record(table, rows):
+        plans[table.path] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return overwrite(table, rows)
+
+    ingest_new_files(lake)
+    monkeypatch.setattr(Table, "overwrite", record)
+    increments.update_layers(lake)
+    assert "Join" not in plans[lake.side_table("totals", "scorer_ranking").path]
