@@ -25,9 +25,9 @@ def scorer_ranking(goals: DataFrame) -> DataFrame:
 
 def scorer_counts(goals: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each scorer's goals for a club, and the matches with one that ``earlier`` goals lack."""
-    per_match, is_new = scorer_totals(goals, "match_id"), F.lit(True)
+    per_match, is_new = _per_match(goals), F.lit(True)
     if earlier is not None:
-        known = scorer_totals(earlier, "match_id").withColumnRenamed("goals", "earlier")
+        known = _per_match(earlier).withColumnRenamed("goals", "earlier")
         per_match, is_new = lookup(per_match, known, known.columns[:-1]), F.isnull("earlier")
     return per_match.groupBy("player", "club").agg(
         F.sum("goals").alias("goals"), F.count_if(is_new).alias("matches_scored_in")
@@ -115,6 +115,15 @@ def stoppage_goal_histogram(goals: DataFrame) -> DataFrame:
     return counted.where("goals IS NOT NULL").withColumn("share_pct", share)
 
 
+def _per_match(goals: DataFrame) -> DataFrame:
+    """``scorer_totals`` per match. The season is part of a match's key, so it splits no match.
+
+    A club's season repeats the same few names and keys. Kept in one task, it packs tightly, and
+    most of a scorer's matches are added up there instead of being shuffled a second time.
+    """
+    return scorer_totals(goals.repartition("season", "club"), "season", "match_id")
+
+
 def _per_minute_text(goals: DataFrame, *keys: str) -> DataFrame:
     """Goals per spelling of the minute, so that each spelling is parsed once."""
     return goals.groupBy(*keys, "minute_text").count()

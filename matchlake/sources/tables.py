@@ -28,6 +28,9 @@ _WHOLE_COLUMN, _WHOLE = "table_rows", "all"
 # to spare, a task streams its rows to the file, and sorts only once it meets a second partition.
 _STREAMED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
+# Hash keys are much of a table, and Parquet's default codec does not compress their digits at all.
+_FORMAT_OPTIONS = {"parquet": {"compression": "zstd"}}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -154,8 +157,9 @@ class Table:
         written = Observation()
         watched = rows.observe(written, F.count("*").alias("rows"), self._partitions())
         column = self.partition_by or _WHOLE_COLUMN
+        writer = watched.write.options(**_FORMAT_OPTIONS.get(self.format, {}))
         with shared_settings(rows.sparkSession, _STREAMED_WRITES):
-            watched.write.save(self.path, self.format, mode, column, partitionOverwriteMode=scope)
+            writer.save(self.path, self.format, mode, column, partitionOverwriteMode=scope)
         figures = written.get
         _LOG.info("Wrote %d rows to %s", figures["rows"], self.path)
         return figures

@@ -4,8 +4,9 @@ import time
 
 import pyarrow as pa
 
-from matchlake.operators import spellings
+from matchlake.operators import scoring, spellings
 from matchlake.plans import increments
+from matchlake.scaling.scratch import materialize
 from matchlake.session import shared_settings
 from matchlake.sources.tables import Table
 from matchlake.streaming.ingest import ingest_new_files
@@ -65,3 +66,18 @@ def test_a_first_update_does_not_look_for_earlier_goals(lake, monkeypatch):
     monkeypatch.setattr(Table, "overwrite", record)
     increments.update_layers(lake)
     assert "Join" not in plans[lake.side_table("totals", "scorer_ranking").path]
+
+
+def test_a_scorers_season_is_added_up_after_one_shuffle(spark, at_scale):
+    goals = spark.range(600).selectExpr(
+        "2024L AS season", "md5(string(id div 2)) AS match_id", "'Ana' AS player", "'Alfa' AS club"
+    )
+    counts = scoring.scorer_counts(materialize(goals))
+    assert shuffles(counts)[0] == 1
+    assert rows_of(counts) == [("Ana", "Alfa", 600, 300)]
+
+
+def test_stored_keys_take_less_room_than_their_digits(spark, tmp_path):
+    keys = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS match_id")
+    Table(spark, str(tmp_path / "table")).overwrite(keys)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 24 * 20_000
