@@ -12,6 +12,7 @@ from matchlake.operators.cleansing import dedup_matches, drop_blank, fold_names
 from matchlake.operators.statistics import STAT_NAMES
 from matchlake.scaling.filters import where_computed
 from matchlake.scaling.joins import latest, lookup
+from matchlake.scaling.scratch import materialize
 from matchlake.schemas import MATCH_KEY, SIDES
 from matchlake.sources.flat_files import FIELDS, FLAT_MATCH_KEY
 
@@ -32,21 +33,36 @@ def paired_matches(bronze: DataFrame, flat_matches: DataFrame) -> DataFrame:
     return lookup(current, latest(lines, MATCH_KEY, ["line_no"]).drop("line_no"), MATCH_KEY)
 
 
+def superseded_deliveries(bronze: DataFrame, matches: DataFrame) -> DataFrame:
+    """The ``record_id`` of each delivery that is not among the ``paired_matches``.
+
+    They are stored, so that Spark knows their size and need not shuffle Bronze if they are few.
+    """
+    return materialize(bronze.select("record_id").join(matches, "record_id", "left_anti"))
+
+
 def completed_details(
-    kind: str, matches: DataFrame, bronze: DataFrame, flat: DataFrame
+    kind: str,
+    matches: DataFrame,
+    bronze: DataFrame,
+    flat: DataFrame,
+    superseded: DataFrame | None = None,
 ) -> DataFrame:
     """One kind of detail for the ``paired_matches``, each with its match, side and ``source``.
 
     A match takes all of them from Bronze, or else all from the flat rows that name its clubs.
+    Several kinds can share one result of ``superseded_deliveries``.
     """
+    if superseded is None:
+        superseded = superseded_deliveries(bronze, matches)
     columns = ("record_id", "is_home", *DETAILS[kind])
-    nested = _nested(kind, bronze)
+    nested = _nested(kind, lookup(bronze, superseded, ["record_id"], "left_anti"))
     with_details = nested.select("record_id").distinct()
     gaps = matches.where("match_no IS NOT NULL").join(with_details, "record_id", "left_anti")
     lines = fold_names(flat.join(gaps, list(FLAT_MATCH_KEY)), "club")
     side = F.expr("CASE club WHEN home THEN true WHEN away THEN false END")
     sided = where_computed(lines.withColumn("is_home", side), "is_home IS NOT NULL")
-    sources = {NESTED: nested.join(matches, "record_id", "left_semi"), FLAT: _flat(kind, sided)}
+    sources = {NESTED: nested, FLAT: _flat(kind, sided)}
     return union_all(
         rows.select(*columns, F.lit(source).alias("source")) for source, rows in sources.items()
     )

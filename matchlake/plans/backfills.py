@@ -27,10 +27,13 @@ def fill_detail_gaps(lake: Lake, lines: DataFrame) -> DataFrame:
     """
     bronze = lake.table("matches").read()
     matches = materialize(gap_fill.paired_matches(bronze, flat_rows(lines, "matches")))
+    superseded = gap_fill.superseded_deliveries(bronze, matches)
     distinct = lines.groupBy("file_name", "line").agg(F.max("line_no").alias("line_no"))
     tables = {kind: lake.side_table("backfills", kind) for kind in gap_fill.DETAILS}
     contents = {
-        table: gap_fill.completed_details(kind, matches, bronze, flat_rows(distinct, kind))
+        table: gap_fill.completed_details(
+            kind, matches, bronze, flat_rows(distinct, kind), superseded
+        )
         for kind, table in tables.items()
     }
     overwrite_all(contents)

@@ -4,10 +4,14 @@ import time
 
 import pyarrow as pa
 
-from matchlake.operators import scoring, spellings
+from matchlake import schemas
+from matchlake.frames import small_frame
+from matchlake.operators import gap_fill, scoring, spellings
 from matchlake.plans import increments
+from matchlake.queries import silver
 from matchlake.scaling.scratch import materialize
 from matchlake.session import shared_settings
+from matchlake.sources.flat_files import flat_rows
 from matchlake.sources.tables import Table
 from matchlake.streaming.ingest import ingest_new_files
 from tests.support import rows_of, shuffles
@@ -81,3 +85,10 @@ def test_stored_keys_take_less_room_than_their_digits(spark, tmp_path):
     keys = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS match_id")
     Table(spark, str(tmp_path / "table")).overwrite(keys)
     assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 24 * 20_000
+
+
+def test_nested_details_are_not_shuffled_one_by_one(spark, hostile_dir, at_scale):
+    bronze, lines = silver.bronze(spark, hostile_dir), small_frame(spark, [], schemas.CSV_LINES)
+    matches = gap_fill.paired_matches(bronze, flat_rows(lines, "matches"))
+    details = gap_fill.completed_details("stats", matches, bronze, flat_rows(lines, "stats"))
+    assert max(shuffles(details)) <= bronze.count() < details.count()
