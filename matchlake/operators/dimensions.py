@@ -7,7 +7,7 @@ therefore share a key; join through ``one_name_per_key`` to keep facts from mult
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.keys import name_key, player_key
+from matchlake.functions.keys import name_key, packed, player_key, unpacked
 from matchlake.functions.text import is_filled
 from matchlake.operators.facts import DELIVERY_ORDER, both_sides, player_events, side_events
 from matchlake.scaling.joins import latest, lookup
@@ -59,29 +59,47 @@ def one_name_per_key(dimension: DataFrame, name: str) -> DataFrame:
 def goals_with_context(
     goals: DataFrame, matches: DataFrame, players: DataFrame, clubs: DataFrame, stadiums: DataFrame
 ) -> DataFrame:
-    """Each goal with the latest delivery of its match and the standard spelling of every name."""
-    context = ("home_score", "away_score", "home_coach", "away_coach")
-    deliveries = matches.select("match_id", *DELIVERY_ORDER, *context, "stadium")
-    current = latest(deliveries, ["match_id"], DELIVERY_ORDER).select(
-        "match_id", *context, F.when(is_filled("stadium"), name_key("stadium")).alias("stadium_id")
-    )
-    own = ("record_id", "match_id", "is_home", "minute_text")
-    keyed = goals.select(
-        *own, player_key("player", "club").alias("player_id"), name_key("club").alias("club_id")
-    )
-    venues = lookup(current, one_name_per_key(stadiums, "stadium"), ["stadium_id"])
-    joined = lookup(keyed, venues, ["match_id"])
-    for name, dimension in {"player": players, "club": clubs}.items():
-        joined = lookup(joined, one_name_per_key(dimension, name), [f"{name}_id"])
-    return joined.selectExpr(
-        *own,
-        "player_id",
-        "player",
-        "club_id",
-        "club",
-        "stadium_id",
-        "stadium",
-        "if(is_home, home_coach, away_coach) AS coach",
+    """Each goal with the latest delivery of its match and the standard spelling of every name.
+
+    The arguments are the facts and dimensions, with their hash keys. Goals take up their match,
+    the widest part, last, and a name's key travels only to its own join.
+    """
+    keys = {
+        "player": player_key("written_player", "written_club"),
+        "club": name_key("written_club"),
+        "stadium": F.when(is_filled("written_stadium"), name_key("written_stadium")),
+    }
+    # Spark knows a stored table's size, and broadcasts a small one before it shuffles any fact.
+    names = {
+        "player": _packed_names(players, "player"),
+        "club": materialize(_packed_names(clubs, "club")),
+        "stadium": materialize(_packed_names(stadiums, "stadium")),
+    }
+
+    def with_standard_name(rows: DataFrame, name: str) -> DataFrame:
+        key = f"{name}_id"
+        return lookup(rows.withColumn(key, packed(keys[name])), names[name], [key]).drop(key)
+
+    written = {name: f"written_{name}" for name in keys}
+    match_id = packed("match_id").alias("match_id")
+    context = ("home_score", "away_score", "home_coach", "away_coach", "stadium")
+    deliveries = matches.select(match_id, *DELIVERY_ORDER, *context).withColumnsRenamed(written)
+    venues = with_standard_name(deliveries, "stadium")
+    own = ("record_id", match_id, "is_home", "minute_text", "player", "club")
+    named = goals.select(*own).withColumnsRenamed(written)
+    named = with_standard_name(with_standard_name(named, "club"), "player")
+    current = latest(venues, ["match_id"], DELIVERY_ORDER).drop(*DELIVERY_ORDER)
+    return named.join(current, "match_id", "left").select(
+        "record_id",
+        unpacked("match_id").alias("match_id"),
+        "is_home",
+        "minute_text",
+        *(column for name, key in keys.items() for column in (key.alias(f"{name}_id"), name)),
+        F.expr("if(is_home, home_coach, away_coach) AS coach"),
         "home_score",
         "away_score",
     )
+
+
+def _packed_names(dimension: DataFrame, name: str) -> DataFrame:
+    return one_name_per_key(dimension.withColumn(f"{name}_id", packed(f"{name}_id")), name)

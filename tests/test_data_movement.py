@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from matchlake import schemas
 from matchlake.frames import small_frame
-from matchlake.operators import gap_fill, scoring, spellings
+from matchlake.operators import dimensions, gap_fill, scoring, spellings
 from matchlake.plans import increments
 from matchlake.queries import silver
 from matchlake.scaling.scratch import materialize
@@ -92,3 +92,27 @@ def test_nested_details_are_not_shuffled_one_by_one(spark, hostile_dir, at_scale
     matches = gap_fill.paired_matches(bronze, flat_rows(lines, "matches"))
     details = gap_fill.completed_details("stats", matches, bronze, flat_rows(lines, "stats"))
     assert max(shuffles(details)) <= bronze.count() < details.count()
+
+
+def test_goals_are_not_shuffled_with_their_match(spark, at_scale):
+    matches = spark.range(10).selectExpr(
+        "md5(string(id)) AS match_id",
+        "id AS record_id",
+        "timestamp_seconds(id) AS ingested_at",
+        "inline(array(('Alfa', 'Beta', 100, 0))) AS (home, away, home_score, away_score)",
+        "'A. Um' AS home_coach",
+        "'B. Dois' AS away_coach",
+        "repeat(string(id), 1500) AS stadium",
+    )
+    goals = spark.range(1000).selectExpr(
+        "md5(string(id % 10)) AS match_id",
+        "id % 10 AS record_id",
+        "true AS is_home",
+        "string(id % 90) AS minute_text",
+        "concat('Ana ', id % 7) AS player",
+        "if(id % 2 = 0, 'Alfa', 'ALFA ') AS club",
+    )
+    names = (dimensions.dim_club(matches), dimensions.dim_stadium(matches))
+    joined = dimensions.goals_with_context(goals, matches, dimensions.players_of(goals), *names)
+    assert sum(shuffles(joined, "dataSize")) < 1000 * 1500
+    assert joined.where("club = 'Alfa' AND stadium = repeat(record_id, 1500)").count() == 1000
