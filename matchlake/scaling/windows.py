@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from matchlake.scaling.hot_groups import by_group_size
+from matchlake.scaling.hot_groups import within_groups
 from matchlake.scaling.joins import lookup
 from matchlake.scaling.scratch import materialize, reusable
 from matchlake.scaling.sizes import fits_one_task, shuffle_partitions
@@ -42,7 +42,7 @@ def running_totals(
         earlier = _window(keys, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
         return _carry(local, slices, keys, {name: F.sum(name).over(earlier) for name in amounts})
 
-    return by_group_size(rows, keys, plain, sliced)
+    return within_groups(rows, keys, plain, sliced)
 
 
 def row_number(rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFrame:
@@ -55,7 +55,7 @@ def run_number(
 ) -> DataFrame:
     """Number each group's runs of consecutive rows with equal ``values``, from 1."""
     value = F.struct(*values)
-    return by_group_size(
+    return within_groups(
         rows,
         keys,
         lambda groups: _number_runs(groups, _window(keys, order), value, name),
@@ -76,7 +76,7 @@ def dense_rank(rows: DataFrame, keys: Keys, by: Sequence[str], name: str) -> Dat
         ranked = _number_sliced_runs(groups, keys, salted, F.struct(*by), name)
         return ranked.withColumn(name, F.col(name).cast("int"))
 
-    return by_group_size(rows, keys, plain, sliced)
+    return within_groups(rows, keys, plain, sliced)
 
 
 def dense_rank_by_count(rows: DataFrame, keys: Keys, count: str, name: str) -> DataFrame:
@@ -112,7 +112,7 @@ def look_back(
         mended = local.where("_head OR _tail").withColumns(whole).where("_head")
         return local.where("NOT _head").unionByName(mended).drop(_SLICE, *edges)
 
-    return by_group_size(rows, keys, lambda groups: groups.withColumns(whole), sliced)
+    return within_groups(rows, keys, lambda groups: groups.withColumns(whole), sliced)
 
 
 def group_values(rows: DataFrame, keys: Keys, aggregates: Mapping[str, Column]) -> DataFrame:

@@ -6,11 +6,11 @@ import pyarrow as pa
 
 from matchlake import schemas
 from matchlake.frames import small_frame
-from matchlake.operators import dimensions, gap_fill, scoring, spellings
+from matchlake.operators import dimensions, gap_fill, history, scoring, spellings
 from matchlake.plans import increments
 from matchlake.queries import silver
 from matchlake.scaling.scratch import materialize
-from matchlake.session import shared_settings
+from matchlake.session import session_settings, shared_settings
 from matchlake.sources.flat_files import flat_rows
 from matchlake.sources.tables import Table
 from matchlake.streaming.ingest import ingest_new_files
@@ -116,3 +116,20 @@ def test_goals_are_not_shuffled_with_their_match(spark, at_scale):
     joined = dimensions.goals_with_context(goals, matches, dimensions.players_of(goals), *names)
     assert sum(shuffles(joined, "dataSize")) < 1000 * 1500
     assert joined.where("club = 'Alfa' AND stadium = repeat(record_id, 1500)").count() == 1000
+
+
+def test_more_matches_get_more_tasks_for_their_streaks(spark):
+    def tasks(count):
+        matches = spark.range(count, numPartitions=1).selectExpr(
+            "id AS record_id",
+            "date_from_unix_date(int(id div 1000)) AS match_date",
+            "string(id % 500) AS home",
+            "string((id + 1) % 500) AS away",
+            "int(id % 3) AS home_score",
+            "1 AS away_score",
+        )
+        return history.club_streaks(materialize(matches)).rdd.getNumPartitions()
+
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.matchlake.partBytes": "10000"}):
+        assert tasks(12_000 * cores) > 3 * tasks(3_000 * cores)
